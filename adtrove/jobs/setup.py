@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adtrove.operators.conform import column_profile
 from adtrove.session import scratch_folder
+from adtrove.sources.database import Database
 from adtrove.sources.inputs import export_path, scan_table
 from adtrove.sources.locations import Location
 from adtrove.sources.schemas import require_schema
@@ -43,6 +44,28 @@ def load_store(spark: SparkSession, store_root: str, data_dir: str) -> None:
         table.append(rows, _LOAD_LABEL)
 
 
+def load_store_from_database(
+    database: Database,
+    store_root: str,
+    queue_table: str = "ad_queue",
+    inventory_table: str = "media_inventory",
+    log_table: str = "collect_log",
+) -> None:
+    """Append the queue, inventory and log of a SQL database to the store, unchanged and once only."""
+    store = Store(database.spark, store_root)
+    for table, source, id_column in (
+        (store.queue, queue_table, "ad_id"),
+        (store.inventory, inventory_table, "ad_id"),
+        (store.log, log_table, "msg_time"),
+    ):
+        table.append(database.read(source, table.schema.names, id_column), _LOAD_LABEL)
+
+
+def list_unused_folders(spark: SparkSession, store_root: str) -> list[str]:
+    """List the folders of replaced and failed writes. No job deletes them; a retention policy may."""
+    return [folder for table in Store(spark, store_root).tables() for folder in table.unused_folders()]
+
+
 def describe_store(spark: SparkSession, store_root: str) -> DataFrame:
     """Report the rows, nulls, empty strings and bytes in each column of the queue, inventory and log."""
     tables = _maintained(Store(spark, store_root))

@@ -11,6 +11,7 @@ from adtrove.session import checkpoint
 from adtrove.sources import schemas
 from adtrove.sources.inputs import read_parquet
 from adtrove.sources.store import Store
+from adtrove.sources.tables import ADDED
 
 
 def conform_inventory(spark: SparkSession, store_root: str) -> DataFrame:
@@ -40,15 +41,25 @@ def merge_increment(store: Store, increment: DataFrame, label: str) -> None:
 
 
 def update_latest_media(spark: SparkSession, store_root: str) -> DataFrame:
-    """Bring the table with one row per file name up to date with the inventory's writes since the last run."""
+    """Bring the table with one row per file name up to date with the inventory.
+
+    Appends since the last run are merged. After a repair, which rewrites the inventory, it is built anew.
+    """
     store = Store(spark, store_root)
     merged = {part.label for part in store.latest_media.parts()}
     for part in store.inventory.live_parts():
         if part.attempt not in merged:
-            merge_increment(store, store.inventory.read_part(part), part.attempt)
+            take_in = merge_increment if part.kind == ADDED else _rebuild_latest_media
+            take_in(store, store.inventory.read_part(part), part.attempt)
     return store.latest_media.read()
 
 
+def _rebuild_latest_media(store: Store, inventory: DataFrame, label: str) -> None:
+    named = is_filled("file_name")
+    store.unnamed_media.replace(inventory.where(~named), label)
+    store.latest_media.replace(conform.latest_rows(inventory.where(named)), label)
+
+
 def backfill_checksums(spark: SparkSession, store_root: str, files_path: str) -> DataFrame:
     """Fill in the checksums that collection failed to compute, from the stored files.
 

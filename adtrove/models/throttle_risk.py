@@ -1,16 +1,27 @@
-"""How the chance of being throttled rises with the visits of the hour before."""
+"""How the chance of being throttled rises with the visits of the hour before.
+
+The model is a logistic regression, fitted by damped Newton steps of one aggregation each. Throttles are
+rare and the counts very uneven; on such data Spark ML's IRLS can diverge and its L-BFGS stops early.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+import math
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtrove.functions.times import HOUR
 from adtrove.operators.activity import load_timeline
 from adtrove.session import checkpoint
 
+MAX_STEPS = 200
+
+# The fit ends with the step that promises less than this gain in log-likelihood.
+TOLERANCE = 1e-12
+
 
 def events_by_load(inventory: DataFrame, log: DataFrame) -> DataFrame:
     """For each number of visits in the hour before, the events at that load and the throttles among them."""
@@ -22,27 +33,69 @@ def events_by_load(inventory: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def with_risk(loads: DataFrame) -> DataFrame:
-    """Add to `events_by_load` the risk by a logistic regression on ln(1 + visits_1h).
+    """Add to `events_by_load` the risk by an unpenalised regression on ln(1 + visits_1h).
 
     The counts serve as weights, so the fit costs the same however many events there were. The risk is
     null if some load separates throttles from visits, because the likelihood then has no maximum.
     """
-    loads = checkpoint(loads)
-    log_load = F.log1p("visits_1h")
-    weights = F.array(F.col("n_events") - F.col("n_throttles"), "n_throttles")
-    outcomes = loads.select("visits_1h", F.posexplode(weights).alias("label", "weight")).where("weight > 0")
-    if not _outcomes_overlap(outcomes):
-        return loads.withColumn("risk", F.lit(None).cast("double"))
-
-    examples = outcomes.withColumn("features", array_to_vector(F.array(log_load)))
-    model = LogisticRegression(weightCol="weight", regParam=0.0, tol=1e-12, maxIter=500).fit(examples)
-    log_odds = model.intercept + float(model.coefficients[0]) * log_load
-    return loads.withColumn("risk", 1 / (1 + F.exp(-log_odds)))
-
-
-def _outcomes_overlap(outcomes: DataFrame) -> bool:
-    spans = outcomes.groupBy("label").agg(F.min("visits_1h").alias("low"), F.max("visits_1h").alias("high"))
-    match spans.collect():
-        case [one, other]:
-            return one.low < other.high and other.low < one.high
-    return False
+    counts = checkpoint(loads.withColumn("n_visits", F.col("n_events") - F.col("n_throttles")))
+    throttles, visits = counts.agg(_outline("n_throttles"), _outline("n_visits")).first()
+    if not (throttles.total and visits.total and throttles.low < visits.high and visits.low < throttles.high):
+        return counts.select(*loads.columns, F.lit(None).cast("double").alias("risk"))
+    coefficients = _maximise(counts, start=np.array([math.log(throttles.total / visits.total), 0.0]))
+    return counts.select(*loads.columns, _logistic(_log_odds(coefficients)).alias("risk"))
+
+
+def _outline(count: str) -> Column:
+    load = F.when(F.col(count) > 0, F.col("visits_1h"))
+    return F.struct(F.sum(count).alias("total"), F.min(load).alias("low"), F.max(load).alias("high"))
+
+
+def _log_odds(coefficients: np.ndarray) -> Column:
+    intercept, slope = coefficients.tolist()
+    return intercept + slope * F.log1p("visits_1h")
+
+
+def _logistic(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
+
+
+class _Likelihood(NamedTuple):
+    """The log-likelihood at some coefficients, with its first and its negated second derivatives."""
+
+    value: float
+    gradient: np.ndarray
+    curvature: np.ndarray
+
+
+def _likelihood(counts: DataFrame, coefficients: np.ndarray) -> _Likelihood:
+    x, log_odds = F.log1p("visits_1h"), _log_odds(coefficients)
+    throttles, visits = F.col("n_throttles"), F.col("n_visits")
+
+    def log_logistic(value: Column) -> Column:
+        return F.least(value, F.lit(0.0)) - F.log1p(F.exp(-F.abs(value)))
+
+    residual = throttles * _logistic(-log_odds) - visits * _logistic(log_odds)
+    variance = F.col("n_events") * _logistic(log_odds) * _logistic(-log_odds)
+    value, gradient, (flat, mixed, steep) = counts.agg(
+        F.sum(throttles * log_logistic(log_odds) + visits * log_logistic(-log_odds)),
+        F.array(F.sum(residual), F.sum(residual * x)),
+        F.array(F.sum(variance), F.sum(variance * x), F.sum(variance * x * x)),
+    ).first()
+    return _Likelihood(value, np.array(gradient), np.array([[flat, mixed], [mixed, steep]]))
+
+
+def _maximise(counts: DataFrame, start: np.ndarray) -> np.ndarray:
+    best, here, reach = start, _likelihood(counts, start), 4.0
+    for _ in range(MAX_STEPS):
+        step = np.linalg.solve(here.curvature, here.gradient)
+        if here.gradient @ step < TOLERANCE:
+            return best + step
+        length = min(reach, np.linalg.norm(step))
+        trial = best + step * length / np.linalg.norm(step)
+        there = _likelihood(counts, trial)
+        if there.value >= here.value or math.isclose(there.value, here.value, rel_tol=TOLERANCE):
+            best, here, reach = trial, there, max(reach, 2 * length)
+        else:
+            reach = length / 2
+    raise ArithmeticError(f"the fit did not settle within {MAX_STEPS} steps")

@@ -59,19 +59,21 @@ def log_as_text(messages: DataFrame) -> DataFrame:
     return messages.select(format_time("msg_time").alias("msg_time"), "message")
 
 
-def superseding_rows(latest: DataFrame, increment: DataFrame) -> DataFrame:
-    """The rows of an inventory `increment` that become their file name's row in the table `latest`.
+def latest_rows(inventory: DataFrame) -> DataFrame:
+    """Each file name's row with the greatest import_time text. The other columns, in order, settle ties.
 
-    The greatest import_time wins, and the other columns settle ties, so the outcome doesn't depend on
-    how or in what order increments come. Spark keeps one row per name and task before it shuffles.
+    Spark keeps one row per name and task before it shuffles, so a much repeated name does no harm.
     """
-    others = [name for name in schemas.INVENTORY.names if name not in ("file_name", "import_time")]
-    best_first = Window.partitionBy("file_name").orderBy(
-        F.desc_nulls_last("import_time"), *map(F.asc_nulls_last, others), "is_new"
-    )
-    rivals = latest.withColumn("is_new", F.lit(False)).unionByName(increment.withColumn("is_new", F.lit(True)))
-    winners = rivals.withColumn("place", F.row_number().over(best_first)).where(F.col("place") == 1)
-    return winners.where("is_new").drop("place", "is_new")
+    others = [name for name in inventory.columns if name not in ("file_name", "import_time")]
+    best_first = [F.desc_nulls_last("import_time"), *map(F.asc_nulls_last, others)]
+    place = F.row_number().over(Window.partitionBy("file_name").orderBy(*best_first))
+    return inventory.withColumn("place", place).where(F.col("place") == 1).drop("place")
+
+
+def superseding_rows(latest: DataFrame, increment: DataFrame) -> DataFrame:
+    """The rows of an inventory `increment` that are new to the table `latest` or beat their row in it."""
+    old, new = latest.withColumn("is_new", F.lit(False)), increment.withColumn("is_new", F.lit(True))
+    return latest_rows(old.unionByName(new)).where("is_new").drop("is_new")
 
 
 def column_profile(table: DataFrame, table_name: str) -> DataFrame:

@@ -55,6 +55,9 @@ class Store:
         self.collected_filter = self._table("collected_filter", schemas.BLOOM_FILTER, required=True)
         self.no_media_model = self._table("no_media_model", schemas.NO_MEDIA_MODEL, required=True)
 
+    def tables(self) -> list[StoredTable]:
+        return [table for table in vars(self).values() if isinstance(table, StoredTable)]
+
     def stream_checkpoint(self, stream: str) -> str:
         """Where a stream keeps its progress and state, beside the tables that they describe."""
         return f"{self.root}/streams/{stream}"

@@ -54,7 +54,10 @@ class Part(NamedTuple):
 
 
 class StoredTable:
-    """A table of write-once parts. Unless it is `required`, it reads as empty before its first write."""
+    """A table of write-once parts. Unless it is `required`, it reads as empty before its first write.
+
+    A write that is given a label does nothing if a write with that label has finished before.
+    """
 
     def __init__(
         self,
@@ -99,15 +102,15 @@ class StoredTable:
             self._commit(FULL, "", lambda folder: self._save(self._no_rows(), folder))
 
     def append(self, rows: DataFrame, label: str = "") -> None:
-        """Add `rows`, unless a write with the same label already has."""
+        """Add `rows`."""
         self._commit(ADDED, label, lambda folder: self._save(rows, folder))
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make `rows` the table's content. The old content stays whole until the new one is."""
-        self._commit(FULL, "", lambda folder: self._save(rows, folder))
+        self._commit(FULL, label, lambda folder: self._save(rows, folder))
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame], label: str = "") -> None:
-        """Replace the rows by `change(rows)`, unless a write with the same label already has."""
+        """Replace the current rows by `change(rows)`."""
         self._commit(FULL, label, lambda folder: self._save(change(self.read()), folder))
 
     def link(self, source: str) -> None:
@@ -117,9 +120,9 @@ class StoredTable:
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced parts and failed writes, for a retention policy to expire."""
-        live = self.live_parts()
-        if not live:
+        if not self.exists():
             return []
+        live = self.live_parts()
         names = Location(self.spark, self.path).names()
         written = [Part(*name.split("=")[1].split(".")) for name in names if name.startswith(f"{_PART}=")]
         # A folder with a higher number may be a write that is still going on.
