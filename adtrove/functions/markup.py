@@ -15,33 +15,31 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-# Every repetition is possessive: a page of any length is scanned in linear time and constant stack.
+# Every repeated group is possessive, so a page of any length is scanned in linear time and constant stack.
 _SPACE = r"\t\n\f\r "
 _NAME_END = rf"(?=[{_SPACE}/>])"
-_TAG_NAME = rf"[a-z][^{_SPACE}/>]*+"
-_EQUALS = rf"[{_SPACE}]*+=[{_SPACE}]*+"
-_ATTRIBUTE = rf"""[^{_SPACE}/>][^{_SPACE}/>=]*+(?:{_EQUALS}(?:"[^"]*+"?+|'[^']*+'?+|[^{_SPACE}>]*+))?+"""
-_ATTRIBUTES = rf"(?:[{_SPACE}/]++|{_ATTRIBUTE})*+"
+_TAG_NAME = rf"[a-z][^{_SPACE}/>]*"
+_EQUALS = rf"[{_SPACE}]*=[{_SPACE}]*"
+_ATTRIBUTE = rf"""[^{_SPACE}/>][^{_SPACE}/>=]*(?:{_EQUALS}(?:"[^"]*"?|'[^']*'?|[^{_SPACE}>]*))?"""
+_ATTRIBUTES = rf"(?:[{_SPACE}/]+|{_ATTRIBUTE})*+"
 
 
 def _up_to(end: str, enclosed: str = "(?!)") -> str:
     """All text in front of `end`, which starts with `<` or `-` and doesn't count inside `enclosed`."""
-    return rf"(?:[^<-]++|{enclosed}|(?!{end}).)*+"
+    return rf"(?:[^<-]+|{enclosed}|(?!{end}).)*+"
 
 
 _SCRIPT_END = rf"</script{_NAME_END}"
 # Inside `<!-- -->` a script may write out a second script, whose end tag doesn't close the first.
-_WRITTEN_SCRIPT = rf"<script{_NAME_END}{_up_to(f'-->|{_SCRIPT_END}')}(?:{_SCRIPT_END})?+"
+_WRITTEN_SCRIPT = rf"<script{_NAME_END}{_up_to(f'-->|{_SCRIPT_END}')}(?:{_SCRIPT_END})?"
 _SCRIPT_COMMENT = rf"<!(?=--){_up_to(f'-->|{_SCRIPT_END}', _WRITTEN_SCRIPT)}"
 
-_WITHOUT_TAGS = (
-    r"[^<]++",
-    rf"<!--(?:-?>|{_up_to('--!?>')})",
-    rf"<script{_NAME_END}{_ATTRIBUTES}>{_up_to(_SCRIPT_END, _SCRIPT_COMMENT)}",
-    rf"<style{_NAME_END}{_ATTRIBUTES}>{_up_to(f'</style{_NAME_END}')}",
-    r"<(?:[!?]|/(?![a-z]))[^>]*+",
-    r"<(?![a-z/])",
-)
+# What a `<` can open, other than an ordinary tag.
+_COMMENT = rf"!--(?:-?>|{_up_to('--!?>')})"
+_DECLARATION = r"(?:[!?]|/(?![a-z]))[^>]*"
+_SCRIPT = rf"script{_ATTRIBUTES}>{_up_to(_SCRIPT_END, _SCRIPT_COMMENT)}"
+_STYLE = rf"style{_ATTRIBUTES}>{_up_to(f'</style{_NAME_END}')}"
+_PLAIN_TEXT = r"(?![a-z])"
 
 
 def start_tags(page: Column | str, names: tuple[str, ...]) -> Column:
@@ -49,16 +47,18 @@ def start_tags(page: Column | str, names: tuple[str, ...]) -> Column:
 
     Comments, scripts, styles and the attribute values of other tags hold no tags.
     """
-    wanted = rf"<(?:{'|'.join(names)}){_NAME_END}"
-    skipped = "|".join((*_WITHOUT_TAGS, rf"(?!{wanted})</?{_TAG_NAME}{_ATTRIBUTES}"))
-    return F.regexp_extract_all(page, F.lit(rf"(?is)\G(?:{skipped})*+({wanted}{_ATTRIBUTES}>)"), 1)
+    wanted = "|".join(names)
+    other_tag = rf"(?:/|(?!(?:{wanted}|script|style){_NAME_END})){_TAG_NAME}(?:>|{_ATTRIBUTES})"
+    skipped = rf"[^<]+|<(?:{other_tag}|{_COMMENT}|{_DECLARATION}|{_SCRIPT}|{_STYLE}|{_PLAIN_TEXT})"
+    pattern = rf"(?is)\G(?:{skipped})*+(<(?:{wanted}){_NAME_END}{_ATTRIBUTES}>)"
+    return F.regexp_extract_all(page, F.lit(pattern), 1)
 
 
 def attribute_values(tags: Column | str, name: str, attribute: str) -> Column:
     """For each of `tags` called `name`, the raw value of its first `attribute`; null where it has none."""
     wanted = rf"{attribute}(?=[{_SPACE}/>=])"
-    earlier = rf"(?:[{_SPACE}/]++|(?!{wanted}){_ATTRIBUTE})*+"
-    value = rf"""["']?+((?<=")[^"]*+|(?<=')[^']*+|[^{_SPACE}>]*+)"""
+    earlier = rf"(?:[{_SPACE}/]+|(?!{wanted}){_ATTRIBUTE})*+"
+    value = rf"""["']?((?<=")[^"]*|(?<=')[^']*|[^{_SPACE}>]*)"""
     pattern = F.lit(rf"(?i)\A<{name}{earlier}{wanted}(?:{_EQUALS}{value})?")
     named = F.filter(tags, lambda tag: tag.rlike(rf"(?i)\A<{name}{_NAME_END}"))
     return F.transform(named, lambda tag: F.get(F.regexp_extract_all(tag, pattern, 1), 0))

@@ -11,6 +11,7 @@ from adtrove.sources.file_tree import list_files, read_files, write_files
 from adtrove.sources.inputs import read_parquet
 from adtrove.sources.snapshot_files import read_snapshot_files
 from adtrove.sources.store import Store
+from adtrove.sources.tables import write_parquet
 
 
 def load_snapshot_files(spark: SparkSession, store_root: str, folder: str) -> DataFrame:
@@ -29,7 +30,8 @@ def index_media_tree(spark: SparkSession, store_root: str, tree_root: str) -> Da
 
 def pack_media_tree(spark: SparkSession, tree_root: str, files_path: str) -> None:
     """Copy a tree of loose files into a new Parquet table with a row per file, which other jobs read."""
-    read_files(list_files(spark, tree_root), tree_root).select(*schemas.FILES.names).write.parquet(files_path)
+    tree = read_files(list_files(spark, tree_root), tree_root)
+    write_parquet(tree.select(*schemas.FILES.names), files_path)
 
 
 def build_content_store(spark: SparkSession, store_root: str, files_path: str) -> DataFrame:

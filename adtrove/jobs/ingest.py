@@ -20,7 +20,7 @@ from adtrove.operators.skew import join_lookup
 from adtrove.operators.visits import VISIT, labelled_visits, processed
 from adtrove.session import checkpoint
 from adtrove.sources import schemas
-from adtrove.sources.inputs import read_parquet
+from adtrove.sources.inputs import read_parquet, with_row_id
 from adtrove.sources.store import Store
 from adtrove.sources.tables import Part
 
@@ -83,7 +83,9 @@ def ingest(spark: SparkSession, store_root: str, pages_path: str, blobs_path: st
 
     Visits that were ingested before are passed over. Returns the media rows of the latest ingestion.
     """
-    ingestion = begin_ingestion(Store(spark, store_root), pages_path, blobs_path)
+    store = Store(spark, store_root)
+    store.queue.require()
+    ingestion = begin_ingestion(store, pages_path, blobs_path)
     ingestion.finish()
     return collection.media_rows(ingestion.outcomes)
 
@@ -111,7 +113,8 @@ def store_assets(spark: SparkSession, store_root: str, blobs_path: str) -> None:
     claims = collection.claimed_paths(store.journal.read()).join(store.assets.read(), "path", "left_anti")
     claims = checkpoint(claims)
     if not claims.isEmpty():
-        store.assets.append(collection.with_content(claims, read_parquet(spark, blobs_path, schemas.BLOBS)))
+        blobs = with_row_id(read_parquet(spark, blobs_path, schemas.BLOBS))
+        store.assets.append(collection.with_content(claims, blobs))
 
 
 def daily_cycle(

@@ -41,10 +41,11 @@ def cluster_shapes(shapes: DataFrame, n_clusters: int = N_CLUSTERS) -> DataFrame
     centres = [(point.x, point.y) for point in heaviest] or [(0.0, 0.0)]
     while True:
         clusters = points.groupBy(_nearest(centres)["cluster_id"]).agg(_weighted_mean("x"), _weighted_mean("y"))
-        means = {cluster_id: (x, y) for cluster_id, x, y in clusters.collect()}
-        if all(math.dist(mean, centres[cluster_id]) <= TOLERANCE for cluster_id, mean in means.items()):
+        # A centre that has lost all its points is dropped.
+        means = [(x, y) for _, x, y in sorted(clusters.collect())] or centres
+        if len(means) == len(centres) and max(map(math.dist, means, centres)) <= TOLERANCE:
             return points.withColumn("nearest", _nearest(centres)).select(*shapes.columns, "nearest.*")
-        centres = [means.get(cluster_id, centre) for cluster_id, centre in enumerate(centres)]
+        centres = means
 
 
 def _nearest(centres: list[Centre]) -> Column:

@@ -26,6 +26,7 @@ from adtrove.operators.visits import (
     label_visits,
     processed,
 )
+from adtrove.session import checkpoint
 from adtrove.sources import schemas
 
 
@@ -153,5 +154,10 @@ def claimed_paths(outcomes: DataFrame) -> DataFrame:
 
 
 def with_content(claims: DataFrame, blobs: DataFrame) -> DataFrame:
-    """Exchange the address in each claim for the bytes that were downloaded from it."""
-    return join_lookup(claims, blobs.dropDuplicates(BLOB), BLOB, "inner").drop("url")
+    """Exchange the address in each claim for its bytes in `blobs`, whose rows have a unique row_id.
+
+    Among repeated deliveries one row is chosen by its id alone, so the bytes are shuffled only once.
+    """
+    chosen = blobs.groupBy(*BLOB).agg(F.min("row_id").alias("row_id"))
+    located = checkpoint(join_lookup(claims, chosen, BLOB, "inner").drop("url"))
+    return join_lookup(located, blobs.select("row_id", "content"), ["row_id"], "inner").drop("row_id")

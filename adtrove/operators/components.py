@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtrove.operators.skew import join_lookup
+from adtrove.operators.skew import join_small_lookup
 from adtrove.session import checkpoint
 
 # The edges that a task holds in memory at a time.
@@ -45,8 +45,8 @@ def connected_components(memberships: DataFrame, member: str, link: str) -> Data
 
     labels = passes.pop()
     for earlier in reversed(passes):
-        relabelled = join_lookup(earlier, labels.toDF("component", "merged"), ["component"])
-        labels = checkpoint(relabelled.select("node", F.coalesce("merged", "component").alias("component")))
+        relabelled = join_small_lookup(earlier, labels.toDF("component", "merged"), ["component"])
+        labels = relabelled.select("node", F.coalesce("merged", "component").alias("component"))
 
     value, is_member = F.substr("node", F.lit(2)), F.col("node").startswith(_MEMBER)
     return labels.select(

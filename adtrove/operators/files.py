@@ -18,7 +18,7 @@ from adtrove.functions.text import ascii_lower, blank_to_null, capture, is_fille
 from adtrove.functions.times import whole_seconds
 from adtrove.operators.backlog import distinct_ads
 from adtrove.operators.blobs import fingerprint, measure
-from adtrove.operators.skew import join_lookup
+from adtrove.operators.skew import join_lookup, join_small_lookup
 from adtrove.session import checkpoint
 
 # How the inventory names a file; the month folder isn't recorded.
@@ -119,7 +119,7 @@ def checksum_repairs(inventory: DataFrame, files: DataFrame) -> DataFrame:
 def apply_repairs(inventory: DataFrame, repairs: DataFrame) -> DataFrame:
     """Fill in found checksums, and add the outcome to rows that lacked one. Existing checksums stay."""
     lacking = ~is_filled("checksum")
-    repaired = join_lookup(inventory, repairs, [*FILE, "size"]).withColumns(
+    repaired = join_small_lookup(inventory, repairs, [*FILE, "size"]).withColumns(
         {
             "checksum": F.coalesce(F.when(lacking, F.col("found")), "checksum"),
             "outcome": F.when(lacking, F.coalesce("outcome", F.lit("no_file"))),

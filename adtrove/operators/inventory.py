@@ -30,16 +30,20 @@ def ad_summary(inventory: DataFrame) -> DataFrame:
 
 def link_hosts(inventory: DataFrame, redirect_prefix: str = REDIRECT_PREFIX) -> DataFrame:
     """The web hosts that ads link to, with the platform's redirects unwrapped."""
-    links = inventory.select("ad_id", "page_id", F.explode(unpack_links("all_urls")).alias("link"))
+    # All files of a visit repeat its links, which need decoding only once.
+    lists = inventory.select("ad_id", "page_id", "all_urls").distinct()
     return (
-        links.withColumn("target", link_target("link", redirect_prefix))
-        .groupBy(web_host("target").alias("host"))
+        lists.withColumn("link", F.explode(F.array_distinct(unpack_links("all_urls"))))
+        .withColumn("target", link_target("link", redirect_prefix))
+        .withColumn("host", web_host("target"))
+        .groupBy("host")
         .agg(
-            F.count_distinct("target").alias("n_targets"),
+            F.count_distinct(F.when(F.col("host").isNotNull(), F.col("target"))).alias("n_targets"),
             F.count_distinct("ad_id").alias("n_ads"),
             F.count_distinct("page_id").alias("n_pages"),
         )
-        .where(F.col("host").isNotNull())
+        # A filter on the host would be pushed down and decode every link over again.
+        .where(F.col("n_targets") > 0)
     )
 
 

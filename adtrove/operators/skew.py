@@ -14,9 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adtrove.session import checkpoint
+
 ROWS_PER_SLICE_SETTING = "spark.adtrove.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 100_000
 
+BROADCAST_BYTES_SETTING = "spark.adtrove.maxBroadcastBytes"
+DEFAULT_BROADCAST_BYTES = 32 << 20
+
 # Any key beyond the most frequent thousand has under a thousandth of the rows, and joins unsalted.
 MAX_HOT_KEYS = 1_000
 
@@ -47,6 +52,20 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return sliced.join(repeated, [*keys, "_slice"], how).drop("_slice")
 
 
+def join_small_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """`join_lookup` for a lookup that tends to be far smaller than Spark can foresee.
+
+    It is computed and measured first. If it is within the broadcast limit, `rows` aren't shuffled at all.
+    """
+    lookup = checkpoint(lookup)
+    n_bytes = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if n_bytes <= int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return join_lookup(rows, lookup, keys, how)
+
+
 def _slices_per_hot_key(rows: DataFrame, keys: list[str]) -> dict[int, int]:
     """The hash of each hot key, with the number of slices that it needs."""
     settings = rows.sparkSession.conf

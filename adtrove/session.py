@@ -15,6 +15,15 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Lets Spark clear a checkpoint once the DataFrame that needed it is gone.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The streams accept rows however late, so their state only grows and has to live on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A job is dozens of stages, and a stream repeats them for every micro-batch: keep them compiled.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    # Recording the Python call site of every column expression takes longer than planning the job.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adtrove.sources import schemas
@@ -17,7 +18,12 @@ def export_path(data_dir: str, name: str) -> str:
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The Parquet file or folder at `path`."""
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
+def with_row_id(scan: DataFrame) -> DataFrame:
+    """Add to the result of `read_parquet` a row_id that is unique and the same on every reading."""
+    return scan.withColumn("row_id", F.concat_ws("#", "_metadata.row_index", "_metadata.file_path"))
 
 
 def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,4 +50,4 @@ def stream_parquet(
         # The file source watches folders and patterns, so a single file is named as a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
     # By default, a file that is a week older than the newest would be passed over in silence.
-    return reader.option("maxFileAge", "36500d").parquet(path)
+    return reader.option("maxFileAge", "36500d").parquet(path).select(*schema.names)

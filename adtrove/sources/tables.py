@@ -31,6 +31,15 @@ FULL, ADDED, LINK = "full", "added", "link"
 _PART = "part"
 _LABEL = re.compile(r"[A-Za-z0-9_-]*")
 
+# Parquet looks at a row group's size only every 100 to 10,000 rows, too rarely when a row is a video.
+_LARGE_ROW_OPTIONS = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "10"}
+
+
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write `rows` to a new folder."""
+    options = _LARGE_ROW_OPTIONS if "content" in rows.columns else {}
+    rows.write.options(**options).partitionBy(*partition_by).parquet(path)
+
 
 class MissingTable(FileNotFoundError):
     """A table that the job can't do without was never set up."""
@@ -81,13 +90,17 @@ class StoredTable:
         """The writes that make up the table now: the last complete content and what was added since."""
         parts = self.parts()
         if self.required and not parts:
-            raise MissingTable(f"{self.path} has not been set up")
+            self.require()
         start = max((place for place, part in enumerate(parts) if part.kind != ADDED), default=0)
         return parts[start:]
 
     def exists(self) -> bool:
         return bool(self.parts())
 
+    def require(self) -> None:
+        if not self.exists():
+            raise MissingTable(f"{self.path} has not been set up")
+
     def read(self) -> DataFrame:
         """The table's rows as of now. Later writes don't change the result."""
         return self._scan(self.live_parts()).select(*self.schema.names)
@@ -141,14 +154,15 @@ class StoredTable:
         for part in parts:
             if part.kind == LINK:
                 source = Location(self.spark, f"{self._folder(part)}/_source").read_note()
-                scans.append(self.spark.read.schema(self.schema).parquet(source).withColumn(_PART, F.lit("")))
+                linked = self.spark.read.schema(self.schema).parquet(source)
+                scans.append(linked.select(*self.schema.names, F.lit("").alias(_PART)))
         if folders := [self._folder(part) for part in parts if part.kind != LINK]:
             schema = StructType([*self.schema, StructField(_PART, StringType())])
             scans.append(self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders))
         return reduce(DataFrame.unionByName, scans) if scans else self._no_rows().withColumn(_PART, F.lit(""))
 
     def _save(self, rows: DataFrame, folder: str) -> None:
-        require_schema(rows, self.schema).write.partitionBy(*self.partition_by).parquet(folder)
+        write_parquet(require_schema(rows, self.schema), folder, self.partition_by)
 
     def _commit(self, kind: str, label: str, fill: Callable[[str], None]) -> None:
         if not _LABEL.fullmatch(label):

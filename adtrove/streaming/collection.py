@@ -57,6 +57,7 @@ def stream_ingest(
     batches, restarts and batch jobs. The downloads are measured once, when the stream starts.
     """
     store = Store(spark, store_root)
+    store.queue.require()
     downloads = checkpoint(pair_video_audio(read_parquet(spark, blobs_path, schemas.BLOBS)))
 
     def ingest(snapshots: DataFrame, batch_id: int) -> None:

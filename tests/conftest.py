@@ -26,8 +26,6 @@ def spark() -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             # Nearly all of a test's time goes to planning and compiling, not to its few rows.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.codegen.cache.maxEntries": "5000",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
     )

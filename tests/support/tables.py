@@ -19,6 +19,7 @@ from adtrove.sources import schemas
 # Makes a few rows take the paths of many: hot keys are salted, and nothing is merged or broadcast.
 AS_IF_LARGE = {
     "spark.adtrove.rowsPerSlice": "3",
+    "spark.adtrove.maxBroadcastBytes": "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }

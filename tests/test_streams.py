@@ -12,7 +12,7 @@ from adtrove.streaming import collection, monitors
 from adtrove.streaming.running import Pace
 from tests.support.brute_force import BruteForce
 from tests.support.expectations import check
-from tests.support.tables import assert_same_rows, bag, deliver, records, run_sql
+from tests.support.tables import assert_same_rows, bag, deliver, frame, records, run_sql
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
@@ -85,12 +85,13 @@ def test_log_rows_count_once_and_untimed_ones_are_set_aside(spark, store, odd_di
     assert bag(store.untimed_log.read()) == bag(untimed.select("msg_time", "message"))
 
 
-def test_a_stream_with_an_interval_keeps_running(spark, store, feed):
-    path = feed("collect_log", [("2023-08-01 10:59:59", "a")])
-    stream = monitors.stream_log_counts(spark, store.root, path, Pace(interval="100 milliseconds"))
+def test_a_stream_with_an_interval_follows_the_stores_own_log(spark, store):
+    rows = [("2023-08-01 10:59:59", "a"), ("2023-08-01 10:00:00", "b")]
+    store.log.append(frame(spark, "collect_log", rows[:1]))
+    stream = monitors.stream_log_counts(spark, store.root, store.log.path, Pace(interval="100 milliseconds"))
     try:
         stream.processAllAvailable()
-        feed("collect_log", [("2023-08-01 10:00:00", "b")])
+        store.log.append(frame(spark, "collect_log", rows))
         stream.processAllAvailable()
         assert [row.n_other for row in store.hourly_log_counts.read().collect()] == [2]
     finally:
