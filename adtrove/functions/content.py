@@ -1,7 +1,7 @@
 """What a file's bytes say about it: size, checksum, an image's dimensions, an audio track's length.
 
-JPEG and WAV headers are chains of length-prefixed blocks, which no built-in function can follow, so
-headers are read in Python, straight from the Arrow buffers and without decoding pixels or samples.
+JPEG and WAV headers are chains of length-prefixed blocks of any number, so headers are read in Python,
+straight from the Arrow buffers and without decoding pixels or samples.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from collections.abc import Callable
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 IMAGE_HEADER = pa.struct({"format": pa.string(), "width": pa.int32(), "height": pa.int32()})
 AUDIO_HEADER = pa.struct(
@@ -114,13 +113,11 @@ def _read_header(read: Callable[[memoryview], tuple | None], content: pa.BinaryS
         return None
 
 
-@F.arrow_udf(from_arrow_type(IMAGE_HEADER))
-def image_header(contents: pa.Array) -> pa.Array:
-    """Format, width and height of a JPEG, PNG, GIF or WebP image; null if they can't be read."""
-    return pa.array([_read_header(_read_image, content) for content in contents], IMAGE_HEADER)
+def image_header(content: pa.BinaryScalar) -> tuple | None:
+    """The `IMAGE_HEADER` of a JPEG, PNG, GIF or WebP image; None if it can't be read."""
+    return _read_header(_read_image, content)
 
 
-@F.arrow_udf(from_arrow_type(AUDIO_HEADER))
-def audio_header(contents: pa.Array) -> pa.Array:
-    """Channels, sample rate, frames present and seconds of a PCM WAV file; null if it isn't one."""
-    return pa.array([_read_header(_read_audio, content) for content in contents], AUDIO_HEADER)
+def audio_header(content: pa.BinaryScalar) -> tuple | None:
+    """The `AUDIO_HEADER` of a PCM WAV file, counting only the frames that are present; None if it isn't one."""
+    return _read_header(_read_audio, content)

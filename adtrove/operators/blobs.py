@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructField, StructType
 
-from adtrove.functions.content import audio_header, byte_size, checksum, image_header
+from adtrove.functions.content import AUDIO_HEADER, IMAGE_HEADER, audio_header, byte_size, checksum, image_header
 from adtrove.functions.names import AUDIO, IMAGE, MEDIA_TYPES, VIDEO
 from adtrove.functions.text import format_dims
 from adtrove.operators.skew import join_lookup
@@ -13,38 +18,57 @@ from adtrove.session import checkpoint
 
 BLOB = ["url", "type"]
 
+_HEADERS = {IMAGE: (image_header, IMAGE_HEADER), AUDIO: (audio_header, AUDIO_HEADER)}
+
+
+def with_headers(rows: DataFrame) -> DataFrame:
+    """Replace content by the structs image and audio. The one for the row's type is filled, if readable.
+
+    Unlike a UDF, this doesn't make Spark hold on to the bytes until Python has answered. Those of other
+    types, the videos above all, aren't sent to Python in the first place.
+    """
+    headers = [StructField(name, from_arrow_type(header)) for name, (_, header) in _HEADERS.items()]
+    needed = rows.withColumn("content", F.when(F.col("type").isin(*_HEADERS), F.col("content")))
+    return needed.mapInArrow(_read_headers, StructType([*rows.drop("content").schema, *headers]))
+
+
+def _read_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        files = list(zip(batch["type"].to_pylist(), batch["content"]))
+        for name, (read, header) in _HEADERS.items():
+            headers = [read(content) if media_type == name else None for media_type, content in files]
+            batch = batch.append_column(name, pa.array(headers, header))
+        yield batch.drop_columns("content")
+
+
+def _headers_by_url(blobs: DataFrame, media_type: str) -> DataFrame:
+    headers = with_headers(blobs.where(F.col("type") == media_type))
+    return headers.select("url", f"{media_type}.*").dropDuplicates(["url"])
+
 
 def image_dimensions(blobs: DataFrame) -> DataFrame:
     """Format and size in pixels of each downloaded image; all null where it is unreadable."""
-    headers = blobs.where(F.col("type") == IMAGE).select("url", image_header("content").alias("header"))
-    images = headers.select("url", "header.*").dropDuplicates(["url"])
-    return images.withColumn("dims", format_dims("width", "height"))
+    return _headers_by_url(blobs, IMAGE).withColumn("dims", format_dims("width", "height"))
 
 
 def audio_duration(blobs: DataFrame) -> DataFrame:
     """Layout and length of each audio track; all null where it is unreadable."""
-    headers = blobs.where(F.col("type") == AUDIO).select("url", audio_header("content").alias("header"))
-    return headers.select("url", "header.*").dropDuplicates(["url"])
+    return _headers_by_url(blobs, AUDIO)
+
+
+def _with_fingerprint(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"size": byte_size("content"), "checksum": checksum("content")})
 
 
 def fingerprint(rows: DataFrame) -> DataFrame:
     """Replace the column content by its size and checksum."""
-    return rows.withColumns({"size": byte_size("content"), "checksum": checksum("content")}).drop("content")
+    return _with_fingerprint(rows).drop("content")
 
 
 def measure(rows: DataFrame) -> DataFrame:
-    """Like `fingerprint`, and add dims for a readable image and duration for a readable audio track.
-
-    Videos, the largest files, never reach Python.
-    """
-    media_type, content = F.col("type"), F.col("content")
-    headers = rows.withColumns(
-        {
-            "image": image_header(F.when(media_type == IMAGE, content)),
-            "duration": audio_header(F.when(media_type == AUDIO, content))["duration"],
-        }
-    )
-    return fingerprint(headers).withColumn("dims", format_dims("image.width", "image.height")).drop("image")
+    """Like `fingerprint`, and add dims for a readable image and duration for a readable audio track."""
+    measures = {"dims": format_dims("image.width", "image.height"), "duration": F.col("audio.duration")}
+    return with_headers(_with_fingerprint(rows)).withColumns(measures).drop(*_HEADERS)
 
 
 def pair_video_audio(blobs: DataFrame) -> DataFrame:

@@ -20,6 +20,9 @@ SESSION_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A row can be a whole video, so rows are read and handed to Python in small batches.
+    "spark.sql.parquet.columnarReaderBatchSize": "128",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # A job is dozens of stages, and a stream repeats them for every micro-batch: keep them compiled.
     "spark.sql.codegen.cache.maxEntries": "5000",
     # Recording the Python call site of every column expression takes longer than planning the job.

@@ -83,7 +83,8 @@ def _page(pick) -> str | None:
     tags = [
         *(f'<img src="https://cdn.example/{pick(range(8))}">' for _ in range(8)),
         *(f"<video src=//cdn.example/{pick(range(12))}></video>" for _ in range(5)),
-        *(f"<IMG alt='>' SRC = ' https://cdn.example/{pick(range(14))} '>", "<img data-src=x>", "<video><source src=x>"),
+        f"<IMG alt='>' SRC = ' https://cdn.example/{pick(range(14))} '>",
+        *("<img data-src=x>", "<video><source src=x>"),
         *('<a href="../up?a=1&amp;b=2">', "<a href>", "<a name=top>", "<a href='#é'>", "<base href=/lite/>"),
         *("<!-- <img src=x> -->", "<script>'<a href=x>'</script>", "﻿\r\n\U0001f600", "Too Many Requests"),
     ]

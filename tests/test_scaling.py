@@ -26,7 +26,7 @@ def test_a_salted_join_equals_a_plain_one(spark, as_if_large, how):
 
 
 def test_identical_rows_of_a_hot_key_are_spread_over_the_tasks(spark, as_if_large):
-    rows = spark.range(90_000, numPartitions=30).select(F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0).alias("id"))
+    rows = spark.range(90_000, numPartitions=30).selectExpr("IF(id % 3 = 0, 0, id) AS id")
     with settings(spark, {ROWS_PER_SLICE_SETTING: "1000", "spark.sql.shuffle.partitions": "20"}):
         joined = join_lookup(rows, spark.range(90_000).withColumn("extra", F.col("id")), ["id"], "inner")
         loads = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
@@ -57,11 +57,12 @@ def test_long_chains_and_hubs_contract_in_few_passes(spark, monkeypatch):
     star = [(f"s{at}", "hub") for at in range(10_000)]
     edges = chain + star + [("hub", None), ("alone", None), ("alone", None)]
     random.Random(3).shuffle(edges)
+    memberships = spark.createDataFrame(edges, "member string, link string")
 
     passes, contract = [], components._contract
     monkeypatch.setattr(components, "_contract", lambda edges, seed: passes.append(seed) or contract(edges, seed))
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}):
-        found = components.connected_components(spark.createDataFrame(edges, "member string, link string"), "member", "link")
+        found = components.connected_components(memberships, "member", "link")
     sizes = found.groupBy("component").agg(F.count("member"), F.count("link")).drop("component")
     assert bag(sizes) == bag([(20_001, 20_000), (10_000, 1), (1, 0), (1, 0)])
     assert 2 < len(passes) < 15
@@ -76,7 +77,8 @@ def test_concurrency_of_many_nested_and_touching_runs(spark, as_if_large, tmp_pa
     generator = random.Random(4)
     starts = [generator.randrange(400) for _ in range(300)]
     spans = [(start, start + generator.choice([0, 1, 2, 7, 30, 300])) for start in starts]
-    deliver(tmp_path, "page_snapshots", [visit(str(run), seq, "1", "") for run, span in enumerate(spans) for seq in span])
+    visits = [visit(str(run), seq, "1", "") for run, span in enumerate(spans) for seq in span]
+    deliver(tmp_path, "page_snapshots", visits)
     result = runs.run_concurrency(scan_table(spark, str(tmp_path), "page_snapshots"))
     assert_same_rows(result, run_sql(str(tmp_path), RUN_CONCURRENCY))
 

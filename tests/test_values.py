@@ -28,7 +28,8 @@ def test_written_durations_can_be_read_again(spark):
 
 def test_dims_need_both_sides(spark):
     cases = {"600x314": "600x314", "060x0": "60x0"} | dict.fromkeys(["600x", "6X6", "6×6", "1x2x3", "", None])
-    assert applied(spark, lambda dims: text.format_dims(text.parse_width(dims), text.parse_height(dims)), cases) == cases
+    respelled = applied(spark, lambda dims: text.format_dims(text.parse_width(dims), text.parse_height(dims)), cases)
+    assert respelled == cases
 
 
 def test_only_real_and_exactly_written_times_are_valid(spark):
