@@ -1,23 +1,32 @@
 """Every named query against its SQL, its row-by-row version or its promised bounds."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from adtrove.plans.registry import QUERIES
 from tests.support.expectations import check
-from tests.support.tables import settings
+from tests.support.tables import AS_IF_LARGE, settings
 
+# The odd rows also take the paths meant for hot keys, in a zone whose clocks skip some of their times.
+SETTINGS = {"sample": {}, "odd": {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/New_York"}, "empty": {}}
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_sample_tables(spark, sample_dir, name):
-    check(name, QUERIES[name](spark, sample_dir), sample_dir)
 
+@pytest.fixture(scope="module", params=SETTINGS)
+def checks(request, spark):
+    """The selected checks on one set of tables. They run side by side, as each leaves most cores idle."""
+    data_dir = request.getfixturevalue(f"{request.param}_dir")
+    cases = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_odd_rows_with_hot_keys_in_a_zone_with_daylight_saving(spark, odd_dir, as_if_large, name):
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        check(name, QUERIES[name](spark, odd_dir), odd_dir)
+    def run(name):
+        check(name, QUERIES[name](spark, data_dir), data_dir)
+
+    with settings(spark, SETTINGS[request.param]):
+        pool = ThreadPoolExecutor(max_workers=6)
+        yield {case["name"]: pool.submit(run, case["name"]) for case in cases if case["checks"] == request.param}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
-    check(name, QUERIES[name](spark, empty_dir), empty_dir)
+def test_query(checks, name):
+    checks[name].result()
