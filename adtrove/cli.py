@@ -17,7 +17,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from adtrove.jobs import archive, ingest, queue, setup, summaries, upkeep
+from adtrove.jobs import archive, in_database, ingest, queue, setup, summaries, upkeep
 from adtrove.plans.registry import QUERIES
 from adtrove.session import build_session
 from adtrove.sources.database import Database
@@ -27,11 +27,10 @@ from adtrove.streaming.running import Pace
 JOBS = (
     setup.set_up_store,
     setup.load_store,
-    setup.load_store_from_database,
     setup.describe_store,
+    setup.compact_store,
     setup.list_unused_folders,
     queue.refresh_queue,
-    queue.refresh_queue_in_database,
     queue.select_batch,
     queue.write_work_lists,
     queue.write_batches,
@@ -40,6 +39,10 @@ JOBS = (
     ingest.acknowledge,
     ingest.store_assets,
     ingest.daily_cycle,
+    in_database.refresh_queue_in_database,
+    in_database.select_batch_in_database,
+    in_database.ingest_in_database,
+    in_database.load_store_from_database,
     upkeep.conform_inventory,
     upkeep.parse_log,
     upkeep.update_latest_media,
@@ -75,7 +78,7 @@ def _add_command(commands: argparse.Action, name: str, function: Callable) -> No
             parser.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
             parser.add_argument("--interval", help="keep running and look for input this often, e.g. '1 minute'")
         elif hint is Database:
-            parser.add_argument("--database", type=Path, required=True, help="JSON file with url and properties")
+            parser.add_argument("--database", type=Path, required=True, help="JSON file of connection settings")
         elif hint is not SparkSession:
             required = parameter.default is parameter.empty
             parser.add_argument(
@@ -92,6 +95,7 @@ def _add_command(commands: argparse.Action, name: str, function: Callable) -> No
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="adtrove", description="Build and maintain an inventory of ad media.")
+    parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="command")
     for job in JOBS:
         _add_command(commands, job.__name__.replace("_", "-"), job)
@@ -104,7 +108,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Call the chosen function and deliver its result."""
-    options = dict(vars(arguments))
+    options = {name: value for name, value in vars(arguments).items() if name != "conf"}
     function, output = options.pop("function"), options.pop("output", None)
     if "interval" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("interval"))
@@ -126,5 +130,5 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
-    with build_session() as spark:
+    with build_session(settings=dict(setting.split("=", 1) for setting in arguments.conf)) as spark:
         run(spark, arguments)

@@ -22,7 +22,7 @@ from adtrove.session import checkpoint
 from adtrove.sources import schemas
 from adtrove.sources.inputs import read_parquet, with_row_id
 from adtrove.sources.store import Store
-from adtrove.sources.tables import Part
+from adtrove.sources.tables import ADDED, Part
 
 
 class Ingestion:
@@ -33,21 +33,25 @@ class Ingestion:
         self.outcomes = store.journal.read_part(entry)
         self._label = f"ingestion-{entry.attempt}"
 
+    @classmethod
+    def latest(cls, store: Store) -> Ingestion | None:
+        """The only ingestion that can be unfinished. A journal that was just compacted has none."""
+        entries = store.journal.parts()
+        return cls(store, entries[-1]) if entries and entries[-1].kind == ADDED else None
+
     @classmethod
     def begin(cls, store: Store, snapshots: DataFrame, downloads: DataFrame) -> Ingestion:
         """Finish the previous ingestion, then enter the visits that are new to the journal.
 
         If there are none, nothing is written and the previous ingestion is returned.
         """
-        earlier = None
-        if entries := store.journal.parts():
-            previous = cls(store, entries[-1])
+        earlier = _journal_of_runs(store, snapshots) if store.journal.exists() else None
+        if previous := cls.latest(store):
             previous.finish()
-            earlier = _journal_of_runs(store, snapshots)
             if snapshots.select(*VISIT).distinct().join(earlier, VISIT, "left_anti").isEmpty():
                 return previous
         store.journal.append(collection.visit_outcomes(snapshots, downloads, earlier))
-        return cls(store, store.journal.parts()[-1])
+        return cls.latest(store)
 
     def write_media(self) -> None:
         self.store.inventory.append(inventory_as_text(collection.media_rows(self.outcomes)), self._label)
@@ -108,7 +112,10 @@ def plan_downloads(spark: SparkSession, store_root: str, pages_path: str, blobs_
 
 
 def store_assets(spark: SparkSession, store_root: str, blobs_path: str) -> None:
-    """Store the bytes of ingested files by media type and run month. A path that is stored stays as it is."""
+    """Store the bytes of ingested files by media type and run month.
+
+    A path that is stored stays as it is. A file whose download isn't among these blobs waits for a later run.
+    """
     store = Store(spark, store_root)
     claims = collection.claimed_paths(store.journal.read()).join(store.assets.read(), "path", "left_anti")
     claims = checkpoint(claims)

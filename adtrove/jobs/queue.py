@@ -10,9 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from adtrove.functions.links import RENDER_ADDRESS
 from adtrove.operators import backlog
 from adtrove.operators.backlog import BATCH_SIZE
-from adtrove.session import checkpoint
-from adtrove.sources import schemas
-from adtrove.sources.database import Database
 from adtrove.sources.store import Store
 
 
@@ -32,22 +29,6 @@ def refresh_queue(spark: SparkSession, store_root: str, refresh_date: dt.date) -
     return store.queue.read()
 
 
-def refresh_queue_in_database(
-    database: Database,
-    refresh_date: dt.date,
-    queue_table: str = "ad_queue",
-    catalog_table: str = "ad_catalog",
-    inventory_table: str = "media_inventory",
-) -> DataFrame:
-    """Refresh the queue where the three tables live in a SQL database. Returns the new queue."""
-    # The refresh passes over these two more than once, but the database should have to serve them only once.
-    queue = checkpoint(database.read(queue_table, schemas.QUEUE.names, "ad_id"))
-    catalog = checkpoint(database.read(catalog_table, ["page_id", "id"], "id"))
-    inventory = database.read(inventory_table, ["ad_id", "import_time"], "ad_id")
-    database.replace(backlog.refreshed_queue(queue, catalog, inventory, refresh_date), queue_table)
-    return database.read(queue_table, schemas.QUEUE.names, "ad_id")
-
-
 def _open_entries(store: Store) -> DataFrame:
     return backlog.open_entries(store.queue.read(), store.inventory.read())
 

@@ -1,4 +1,4 @@
-"""Making a store and bringing existing rows into it."""
+"""Making a store, bringing existing rows into it, and keeping it tidy."""
 
 from __future__ import annotations
 
@@ -6,16 +6,16 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adtrove.jobs.ingest import Ingestion
 from adtrove.operators.conform import column_profile
 from adtrove.session import scratch_folder
-from adtrove.sources.database import Database
 from adtrove.sources.inputs import export_path, scan_table
 from adtrove.sources.locations import Location
 from adtrove.sources.schemas import require_schema
 from adtrove.sources.store import Store
 from adtrove.sources.tables import StoredTable
 
-_LOAD_LABEL = "initial-load"
+LOAD_LABEL = "initial-load"
 
 
 def _maintained(store: Store) -> dict[str, StoredTable]:
@@ -41,24 +41,16 @@ def load_store(spark: SparkSession, store_root: str, data_dir: str) -> None:
         for name, table in _maintained(Store(spark, store_root)).items()
     ]
     for table, rows in loads:
-        table.append(rows, _LOAD_LABEL)
-
-
-def load_store_from_database(
-    database: Database,
-    store_root: str,
-    queue_table: str = "ad_queue",
-    inventory_table: str = "media_inventory",
-    log_table: str = "collect_log",
-) -> None:
-    """Append the queue, inventory and log of a SQL database to the store, unchanged and once only."""
-    store = Store(database.spark, store_root)
-    for table, source, id_column in (
-        (store.queue, queue_table, "ad_id"),
-        (store.inventory, inventory_table, "ad_id"),
-        (store.log, log_table, "msg_time"),
-    ):
-        table.append(database.read(source, table.schema.names, id_column), _LOAD_LABEL)
+        table.append(rows, LOAD_LABEL)
+
+
+def compact_store(spark: SparkSession, store_root: str) -> None:
+    """Fold the appends to the inventory, log and journal into one part each. A stream leaves many small ones."""
+    store = Store(spark, store_root)
+    if ingestion := Ingestion.latest(store):
+        ingestion.finish()
+    for table in (store.inventory, store.log, store.journal):
+        table.compact()
 
 
 def list_unused_folders(spark: SparkSession, store_root: str) -> list[str]:

@@ -14,7 +14,15 @@ from adtrove.functions import names
 from adtrove.functions.content import byte_size, checksum
 from adtrove.functions.messages import no_media_ad_id
 from adtrove.functions.names import AUDIO, IMAGE, MEDIA_TYPES, SCREENSHOTS, VIDEO
-from adtrove.functions.text import ascii_lower, blank_to_null, capture, is_filled
+from adtrove.functions.text import (
+    ascii_lower,
+    blank_to_null,
+    capture,
+    format_duration,
+    is_filled,
+    parse_duration,
+    parse_size,
+)
 from adtrove.functions.times import whole_seconds
 from adtrove.operators.backlog import distinct_ads
 from adtrove.operators.blobs import fingerprint, measure
@@ -24,6 +32,9 @@ from adtrove.session import checkpoint
 # How the inventory names a file; the month folder isn't recorded.
 FILE = ["type", "file_name"]
 
+# A recorded duration may have been shortened to milliseconds.
+DURATION_TOLERANCE = 0.001
+
 
 def non_empty(files: DataFrame) -> DataFrame:
     """The files that have any bytes. An empty one is a download that never began."""
@@ -154,6 +165,35 @@ def recoverable_files(files: DataFrame, inventory: DataFrame) -> DataFrame:
     return unrecorded.select("path", *FILE, "ad_id", "size", "duration", "dims", "checksum", import_time)
 
 
+def wrong_measurements(inventory: DataFrame, files: DataFrame) -> DataFrame:
+    """Each recorded size, dims or duration that the stored bytes contradict, with the measured value.
+
+    Rows are matched to files by checksum, so a file that was altered later says nothing against its row.
+    A video's duration is that of its audio track and is checked on the audio row.
+    """
+    media = measure(_named(files).where(F.col("type").isin(*MEDIA_TYPES)).select("type", "content"))
+    truths = media.select("type", "checksum", F.struct("size", "dims", "duration").alias("truth")).distinct()
+    rows = inventory.select(*FILE, ascii_lower("checksum").alias("checksum"), "size", "dims", "duration")
+
+    truth = F.col("truth")
+    seconds_off = F.abs(parse_duration("duration") - truth["duration"])
+    checks = {
+        "size": (truth["size"].cast("string"), parse_size("size") == truth["size"]),
+        "dims": (truth["dims"], F.col("dims") == truth["dims"]),
+        "duration": (format_duration(truth["duration"]), seconds_off < DURATION_TOLERANCE),
+    }
+    findings = [
+        F.struct(
+            F.lit(name).alias("measure"),
+            F.col(name).alias("recorded"),
+            F.when(~agrees.eqNullSafe(True), measured).alias("measured"),
+        )
+        for name, (measured, agrees) in checks.items()
+    ]
+    matched = join_lookup(rows, truths, ["type", "checksum"], "inner")
+    return matched.select(*FILE, "checksum", F.inline(F.array(*findings))).dropna(subset="measured").distinct()
+
+
 def unrecorded_visits(files: DataFrame, inventory: DataFrame, log: DataFrame, queue: DataFrame) -> DataFrame:
     """Ads with a screenshot but neither an inventory row nor a message. Their files are never opened."""
     ad_id = capture(names.last_segment("path"), names.file_name_pattern(SCREENSHOTS))

@@ -16,23 +16,26 @@ from adtrove.session import checkpoint
 TILE_SIDE = 256
 
 
-def ads_with_same_media(inventory: DataFrame) -> DataFrame:
-    """Group the ads whose sets of videos and images are equal.
+def _set_digests(pairs: DataFrame, owner: str, member: str) -> DataFrame:
+    """For each `owner` in the distinct `pairs`, n_members and a digest that is equal for equal sets of members.
 
-    No set is ever gathered in one place. It is identified by its size and the sum of its members'
-    SHA-256 digests, which is as safe from collisions as the checksums are and adds up in any order.
+    No set is ever gathered in one place. The digest is the sum of the members' SHA-256 hashes, which adds
+    up in any order and is no likelier to collide than the checksums themselves.
     """
-    members = (
-        inventory.where(F.col("type").isin(VIDEO, IMAGE) & F.col("ad_id").isNotNull() & is_filled("checksum"))
-        .select("ad_id", F.sha2("checksum", 256).alias("digest"))
-        .distinct()
+    quarters = [F.conv(F.substring("hash", start, 16), 16, 10).cast("decimal(20)") for start in (1, 17, 33, 49)]
+    return (
+        pairs.withColumn("hash", F.sha2(member, 256))
+        .groupBy(owner)
+        .agg(F.count("*").alias("n_members"), F.struct(*map(F.sum, quarters)).alias("digest"))
     )
-    quarters = [F.conv(F.substring("digest", start, 16), 16, 10).cast("decimal(20)") for start in (1, 17, 33, 49)]
-    media_set = F.struct(*(F.sum(quarter) for quarter in quarters)).alias("media_set")
-    ads = checkpoint(members.groupBy("ad_id").agg(F.count("*").alias("n_checksums"), media_set))
-    same = ["n_checksums", "media_set"]
-    groups = ads.groupBy(*same).agg(F.min("ad_id").alias("group_ad_id"), F.count("*").alias("group_size"))
-    return join_lookup(ads, groups, same).select("ad_id", "n_checksums", "group_ad_id", "group_size")
+
+
+def ads_with_same_media(inventory: DataFrame) -> DataFrame:
+    """Group the ads whose sets of videos and images are equal."""
+    shown = inventory.where(F.col("type").isin(VIDEO, IMAGE) & F.col("ad_id").isNotNull() & is_filled("checksum"))
+    ads = checkpoint(_set_digests(shown.select("ad_id", "checksum").distinct(), "ad_id", "checksum"))
+    groups = ads.groupBy("digest").agg(F.min("ad_id").alias("group_ad_id"), F.count("*").alias("group_size"))
+    return join_lookup(ads, groups, ["digest"]).drop("digest").withColumnRenamed("n_members", "n_checksums")
 
 
 def top_reused_media(inventory: DataFrame, places: int = 100) -> DataFrame:
@@ -73,30 +76,37 @@ def pages_sharing_videos(inventory: DataFrame, tile_side: int = TILE_SIDE) -> Da
     """Each pair of pages with a video in common, and how far their videos overlap.
 
     The result itself grows with the square of the pages behind one video; `page_networks` shows who is
-    connected in linear space. A widely run video's pairs are cut into tiles of about `tile_side` squared,
-    which go to different tasks.
+    connected in linear space. To keep the work close to the result's size, videos with the same pages are
+    paired once for all of them. A widely run video's pairs are cut into tiles of about `tile_side`
+    squared, which go to different tasks.
     """
     runs = checkpoint(_page_videos(inventory).distinct())
-    shared = runs.groupBy("checksum").count().where(F.col("count") > 1)
-    shared = shared.select("checksum", F.ceil(F.col("count") / tile_side).alias("n_strips"))
+    shared = (
+        _set_digests(runs, "checksum", "page_id")
+        .where(F.col("n_members") > 1)
+        .groupBy("digest", F.ceil(F.col("n_members") / tile_side).alias("n_strips"))
+        .agg(F.min("checksum").alias("checksum"), F.count("*").alias("n_alike"))
+        .drop("digest")
+    )
     libraries = runs.groupBy("page_id").agg(F.count("*").alias("n_videos"))
     sharers = join_lookup(join_lookup(runs, shared, ["checksum"], "inner"), libraries, ["page_id"])
     sharers = checkpoint(sharers.withColumn("strip", F.pmod(F.xxhash64("page_id"), "n_strips")))
 
-    tile = ["checksum", "strip_a", "strip_b"]
+    tile = ["checksum", "n_alike", "strip_a", "strip_b"]
     # A fixed number of partitions, since Spark would merge them by the size of the input, not of the pairs.
     n_partitions = int(inventory.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def side(own: str, other: str) -> DataFrame:
         return sharers.select(
             "checksum",
+            "n_alike",
             F.col("strip").alias(f"strip_{own}"),
             F.explode(F.sequence(F.lit(0), F.col("n_strips") - 1)).alias(f"strip_{other}"),
             F.col("page_id").alias(f"page_{own}"),
             F.col("n_videos").alias(f"n_videos_{own}"),
         ).repartition(n_partitions, *tile)
 
-    n_shared = F.count("*")
+    n_shared = F.sum("n_alike")
     jaccard = n_shared / (F.col("n_videos_a") + F.col("n_videos_b") - n_shared)
     return (
         side("a", "b")

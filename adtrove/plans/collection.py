@@ -6,10 +6,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adtrove.jobs import ingest
+from adtrove.jobs import in_database, ingest
 from adtrove.jobs.setup import working_copy
 from adtrove.operators import blobs, collection, coverage, pages, visits
 from adtrove.plans.queue import REFRESH_DATE
+from adtrove.sources.database import embedded_database
 from adtrove.sources.inputs import export_path, scan_table, scan_tables
 
 NEXT_REFRESH_DATE = REFRESH_DATE + dt.timedelta(days=1)
@@ -117,6 +118,15 @@ def resume_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.rows_per_ad(visited, store.inventory.read(), store.log.read(), store.queue.read())
 
 
+def ingest_in_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a SQL database holds of each visited ad after an ingestion. Its embedded copy needs a local session."""
+    tables = {name: scan_table(spark, data_dir, name) for name in ("ad_queue", "media_inventory", "collect_log")}
+    with embedded_database(spark, **tables) as database:
+        in_database.ingest_in_database(database, *_delivery(data_dir))
+        stored = in_database.read_imports(database), in_database.read_log(database), in_database.read_queue(database)
+    return coverage.rows_per_ad(scan_table(spark, data_dir, "page_snapshots"), *stored)
+
+
 def daily_cycle(spark: SparkSession, data_dir: str, refresh_date: dt.date = NEXT_REFRESH_DATE) -> DataFrame:
     """The next batches after a whole day: ingestion, acknowledgement and refresh."""
     store = working_copy(spark, data_dir, "ad_catalog", "ad_queue", "media_inventory")

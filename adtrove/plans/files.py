@@ -65,6 +65,11 @@ def reconcile_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.reconcile(*scan_tables(spark, data_dir, "media_inventory", "stored_files"))
 
 
+def verify_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recorded sizes, dimensions and durations that the stored bytes contradict, with the true values."""
+    return files.wrong_measurements(*scan_tables(spark, data_dir, "media_inventory", "stored_files"))
+
+
 def unrecorded_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ads that a screenshot proves were visited, but that left neither a row nor a message."""
     tables = scan_tables(spark, data_dir, "stored_files", "media_inventory", "collect_log", "ad_queue")

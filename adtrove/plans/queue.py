@@ -6,11 +6,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adtrove.jobs import in_database
 from adtrove.jobs import queue as jobs
 from adtrove.jobs.setup import working_copy
 from adtrove.operators import backlog, coverage
-from adtrove.sources.database import Database
-from adtrove.sources.inputs import scan_table, scan_tables
+from adtrove.sources.database import embedded_database
+from adtrove.sources.inputs import scan_tables
 
 # The day that a refresh is dated when the caller names none, so that a query's result is repeatable.
 REFRESH_DATE = dt.date(2023, 8, 1)
@@ -26,11 +27,10 @@ def refresh_queue_in_database(
     spark: SparkSession, data_dir: str, refresh_date: dt.date = REFRESH_DATE
 ) -> DataFrame:
     """The same refresh, on a working copy in an embedded SQL database. Needs a local session."""
-    database = Database.embedded(spark)
-    copied = {"ad_queue": ["*"], "ad_catalog": ["page_id", "id"], "media_inventory": ["ad_id", "import_time"]}
-    for name, columns in copied.items():
-        database.append(scan_table(spark, data_dir, name).select(*columns), name)
-    return jobs.refresh_queue_in_database(database, refresh_date)
+    queue, catalog, inventory = scan_tables(spark, data_dir, "ad_queue", "ad_catalog", "media_inventory")
+    catalog, inventory = catalog.select("page_id", "id"), inventory.select("ad_id", "import_time")
+    with embedded_database(spark, ad_queue=queue, ad_catalog=catalog, media_inventory=inventory) as database:
+        return in_database.refresh_queue_in_database(database, refresh_date)
 
 
 def queue_changes(spark: SparkSession, data_dir: str, refresh_date: dt.date = REFRESH_DATE) -> DataFrame:

@@ -11,8 +11,8 @@ class Location:
     """A file or folder on any file system that Spark can read."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop = spark._jvm.org.apache.hadoop
-        self._path = self._hadoop.fs.Path(path)
+        self._apache = spark._jvm.org.apache
+        self._path = self._apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self) -> str:
@@ -33,8 +33,12 @@ class Location:
         """The sorted names in this folder; none if it doesn't exist."""
         if not self.exists():
             return []
-        paths = self._hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
-        return sorted(path.getName() for path in paths)
+        paths = self._apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
+        if not paths:
+            return []
+        # Fetched from the JVM as one text, "{<path>,<path>}", not with calls for each of what may be thousands.
+        listed = self._apache.commons.lang3.ArrayUtils.toString(paths)
+        return sorted(name[:-1] for name in listed.split(f"{paths[0].getParent()}/")[1:])
 
     def create(self, note: str = "") -> None:
         """Make a new file that holds a short note. An existing file is an error."""

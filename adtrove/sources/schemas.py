@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TEXT, INT, LONG, DOUBLE = T.StringType(), T.IntegerType(), T.LongType(), T.DoubleType()
@@ -107,6 +108,15 @@ MONTHLY_SKETCHES = _schema(type=TEXT, month=DATE, n_rows=LONG, contents=BYTES, a
 BLOOM_FILTER = _schema(block=LONG, n_blocks=LONG, words=T.ArrayType(LONG))
 NO_MEDIA_MODEL = _schema(is_default=BOOLEAN, page_id=TEXT, score=DOUBLE)
 
+# What takes the journal's place in a SQL database.
+INGESTED_VISITS = _schema(run_id=TEXT, seq=TEXT, status=TEXT)
+
+
+def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(1).select(*nulls).where(F.lit(False))
+
 
 class SchemaMismatch(ValueError):
     """Rows don't have the columns that their table declares."""

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from adtrove.sources.locations import Location
-from adtrove.sources.schemas import require_schema
+from adtrove.sources.schemas import no_rows, require_schema
 
 # A part holds all of the table's rows, adds to the parts before it, or points to rows kept elsewhere.
 FULL, ADDED, LINK = "full", "added", "link"
@@ -112,7 +112,7 @@ class StoredTable:
     def create(self) -> None:
         """Make the table, empty. An existing table keeps its rows."""
         if not self.exists():
-            self._commit(FULL, "", lambda folder: self._save(self._no_rows(), folder))
+            self.replace(no_rows(self.spark, self.schema))
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add `rows`."""
@@ -126,6 +126,11 @@ class StoredTable:
         """Replace the current rows by `change(rows)`."""
         self._commit(FULL, label, lambda folder: self._save(change(self.read()), folder))
 
+    def compact(self, max_parts: int = 1) -> None:
+        """Fold the live parts into one if there are more than `max_parts`."""
+        if len(self.live_parts()) > max_parts:
+            self.rewrite(lambda rows: rows)
+
     def link(self, source: str) -> None:
         """Make the Parquet at `source` the table's content without copying it. It is never written to."""
         target = Location(self.spark, source).qualified()
@@ -144,22 +149,17 @@ class StoredTable:
     def _folder(self, part: Part) -> str:
         return f"{self.path}/{_PART}={part.name}"
 
-    def _no_rows(self) -> DataFrame:
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-        return self.spark.range(1).select(*nulls).where(F.lit(False))
-
     def _scan(self, parts: list[Part]) -> DataFrame:
         """The rows of `parts`, each with the name of its part."""
-        scans = []
+        schema, scans = StructType([*self.schema, StructField(_PART, StringType())]), []
         for part in parts:
             if part.kind == LINK:
                 source = Location(self.spark, f"{self._folder(part)}/_source").read_note()
                 linked = self.spark.read.schema(self.schema).parquet(source)
                 scans.append(linked.select(*self.schema.names, F.lit("").alias(_PART)))
         if folders := [self._folder(part) for part in parts if part.kind != LINK]:
-            schema = StructType([*self.schema, StructField(_PART, StringType())])
             scans.append(self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders))
-        return reduce(DataFrame.unionByName, scans) if scans else self._no_rows().withColumn(_PART, F.lit(""))
+        return reduce(DataFrame.unionByName, scans) if scans else no_rows(self.spark, schema)
 
     def _save(self, rows: DataFrame, folder: str) -> None:
         write_parquet(require_schema(rows, self.schema), folder, self.partition_by)
@@ -200,5 +200,4 @@ class KeyedTable(StoredTable):
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Insert or update `rows`, which have each key once."""
         self.append(rows, label)
-        if len(self.live_parts()) > self.MAX_PARTS:
-            self.rewrite(lambda newest: newest)
+        self.compact(self.MAX_PARTS)

@@ -93,6 +93,12 @@ def _sha(content: bytes) -> str:
     return hashlib.sha256(content).hexdigest()
 
 
+def _spelled(value) -> str | None:
+    if isinstance(value, float):
+        return format(Decimal(repr(value)).normalize(), "f")
+    return None if value is None else str(value)
+
+
 def _only(row: dict, *names: str) -> dict:
     return {name: row[name] for name in names}
 
@@ -292,12 +298,7 @@ class BruteForce:
         return [row for row in self.ingest_messages() if row["message"] != THROTTLED]
 
     def append_media_as_text(self) -> list[dict]:
-        def spelled(value):
-            if isinstance(value, float):
-                return format(Decimal(repr(value)).normalize(), "f")
-            return None if value is None else str(value)
-
-        new = [{name: spelled(row[name]) for name in list(row)[2:]} for row in self.ingest_media()]
+        new = [{name: _spelled(row[name]) for name in list(row)[2:]} for row in self.ingest_media()]
         return self._table("media_inventory") + new
 
     def store_assets(self) -> list[dict]:
@@ -320,6 +321,8 @@ class BruteForce:
             for ad_id in {visit["ad_id"] for visit in self._visits}
         ]
 
+    ingest_in_database = resume_ingest
+
     def daily_cycle(self) -> list[dict]:
         inventory = self._table("media_inventory") + self.ingest_media()
         collected = {row["ad_id"] for row in inventory if row["import_time"] is not None} - {None}
@@ -357,6 +360,28 @@ class BruteForce:
             if (content := self._blobs.get((url, media_type)))
         ]
 
+    def verify_measurements(self) -> list[dict]:
+        files = self._table("stored_files")
+        contents = {(file["path"].split("/")[0], _sha(file["content"])): file["content"] for file in files}
+        findings = set()
+        for row in self._table("media_inventory"):
+            media_type, checksum = row["type"], (row["checksum"] or "").lower()
+            if media_type not in ("video", "audio", "image") or not (content := contents.get((media_type, checksum))):
+                continue
+            wrong = {}
+            if not re.fullmatch(f"0*{len(content)}", row["size"] or ""):
+                wrong["size"] = len(content)
+            if media_type == "image" and (image := read_image(content)) and image["dims"] != row["dims"]:
+                wrong["dims"] = image["dims"]
+            if media_type == "audio" and (track := read_audio(content)):
+                is_number = re.fullmatch(r"[0-9]+(\.[0-9]+)?", row["duration"] or "")
+                if not is_number or abs(float(row["duration"]) - track["duration"]) >= 0.001:
+                    wrong["duration"] = track["duration"]
+            for name, value in wrong.items():
+                findings.add((media_type, row["file_name"], checksum, name, row[name], _spelled(value)))
+        columns = ("type", "file_name", "checksum", "measure", "recorded", "measured")
+        return [dict(zip(columns, finding)) for finding in findings]
+
     def recover_unrecorded_files(self) -> list[dict]:
         recorded = {(row["type"], row["file_name"]) for row in self._table("media_inventory")}
         files = self._table("stored_files")

@@ -6,7 +6,7 @@ import pytest
 
 from adtrove import cli
 from adtrove.plans.queue_sql import REFRESH_QUEUE
-from adtrove.sources.database import Database
+from adtrove.sources.database import embedded_database
 from adtrove.sources.inputs import export_path
 from tests.support.expectations import check
 from tests.support.tables import assert_same_rows, frame, run_sql
@@ -37,11 +37,11 @@ def test_a_stream_runs_until_it_has_caught_up(adtrove, store, odd_dir):
 
 
 def test_database_settings_come_from_a_file(spark, adtrove, tmp_path, capsys):
-    database = Database.embedded(spark)
-    for name, rows in {"ad_queue": [], "media_inventory": [], "ad_catalog": [("1", "77")]}.items():
-        database.append(frame(spark, name, rows), name)
-    (tmp_path / "database.json").write_text(json.dumps({"url": database.url}))
-    adtrove(f"refresh-queue-in-database --database {tmp_path}/database.json --refresh-date 2023-08-05")
+    tables = {name: frame(spark, name) for name in ("ad_queue", "media_inventory")}
+    with embedded_database(spark, **tables, all_ads=frame(spark, "ad_catalog", [("1", "77")])) as database:
+        connection = {"url": database.url, "table_names": {"ad_catalog": "all_ads"}}
+        (tmp_path / "database.json").write_text(json.dumps(connection))
+        adtrove(f"refresh-queue-in-database --database {tmp_path}/database.json --refresh-date 2023-08-05")
     assert "77|2023-08-05" in capsys.readouterr().out
 
 

@@ -2,11 +2,12 @@
 
 import datetime as dt
 import hashlib
+import shutil
 
 import pytest
 
 from adtrove.functions.messages import THROTTLE_MESSAGE
-from adtrove.jobs import ingest
+from adtrove.jobs import ingest, setup
 from adtrove.sources.tables import StoredTable
 from tests.support import media
 from tests.support.tables import bag, deliver, frame, visit
@@ -91,6 +92,18 @@ def test_a_restart_may_find_more_pages_than_the_broken_run_had(spark, store, del
     assert_ingested_once(store)
 
 
+def test_compaction_between_ingestions_loses_and_repeats_nothing(spark, store, delivery, tmp_path):
+    for place in range(2):
+        pages = deliver(tmp_path / "first", "page_snapshots", VISITS[place : place + 1])
+        ingest.begin_ingestion(store, pages, delivery[1])
+    setup.compact_store(spark, store.root)
+    assert len(store.journal.live_parts()) == len(store.inventory.live_parts()) == 1
+    for folder in setup.list_unused_folders(spark, store.root):
+        shutil.rmtree(folder)
+    ingest.ingest(spark, store.root, *delivery)
+    assert_ingested_once(store)
+
+
 def test_an_ad_without_media_is_back_after_each_daily_cycle(spark, store, delivery, tmp_path):
     store.catalog.link(deliver(tmp_path, "ad_catalog", [("1", "2"), ("1", "3")]))
     for _ in range(2):
