@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adtrove.operators import files
+from adtrove.operators.skew import prefilter
 from adtrove.session import checkpoint
 from adtrove.sources import schemas
 from adtrove.sources.file_tree import list_files, read_files, write_files
@@ -44,7 +45,9 @@ def build_content_store(spark: SparkSession, store_root: str, files_path: str) -
     changed = files.content_manifest(stored).join(store.manifest.read(), schemas.MANIFEST.names, "left_anti")
     changed = checkpoint(changed)
     if not changed.isEmpty():
-        store.contents.append(files.distinct_contents(stored).join(store.contents.read(), "checksum", "left_anti"))
+        candidates = prefilter(stored, changed, ["path"]) if store.manifest.exists() else stored
+        contents = files.distinct_contents(candidates)
+        store.contents.append(contents.join(store.contents.read(), "checksum", "left_anti"))
         store.manifest.upsert(changed)
     return files.content_savings(store.manifest.read(), store.contents.read())
 

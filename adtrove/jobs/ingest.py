@@ -73,7 +73,7 @@ def _journal_of_runs(store: Store, snapshots: DataFrame) -> DataFrame:
 
 
 def _acknowledge(store: Store, visits: DataFrame, label: str = "") -> None:
-    store.queue.rewrite(lambda queue: backlog.without_ads(queue, processed(visits)), label)
+    store.queue.rewrite(lambda queue: backlog.acknowledged(queue, visits), label)
 
 
 def begin_ingestion(store: Store, pages_path: str, blobs_path: str) -> Ingestion:

@@ -18,7 +18,8 @@ from adtrove.functions.content import byte_size
 from adtrove.functions.links import RENDER_ADDRESS, render_url
 from adtrove.functions.text import capture
 from adtrove.operators.ordering import number_rows
-from adtrove.operators.skew import join_lookup
+from adtrove.operators.skew import join_lookup, join_small_lookup
+from adtrove.operators.visits import processed
 
 # The ads that one collector takes on in one run.
 BATCH_SIZE = 20_000
@@ -59,6 +60,11 @@ def exclude_collected(queue: DataFrame, inventory: DataFrame) -> DataFrame:
     return without_ads(queue, collected_ids(inventory))
 
 
+def acknowledged(queue: DataFrame, visits: DataFrame) -> DataFrame:
+    """The queue rows whose ad has no processed visit among the labelled `visits`, with or without media."""
+    return join_small_lookup(queue, distinct_ads(processed(visits)), ["ad_id"], "left_anti").select(*queue.columns)
+
+
 def latest_per_entry(queue: DataFrame) -> DataFrame:
     """One row per entry, with its greatest date."""
     return queue.groupBy(*ENTRY).agg(F.max("date").alias("date"))

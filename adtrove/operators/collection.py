@@ -98,17 +98,34 @@ def media_rows(outcomes: DataFrame) -> DataFrame:
     return files.select(*VISIT, *schemas.INVENTORY.names)
 
 
-def _message() -> Column:
-    is_empty = (F.col("status") == PROCESSED) & (F.size("files") == 0)
-    return F.when(F.col("status") == STOPPED, THROTTLE_MESSAGE).when(is_empty, no_media_message("ad_id"))
+def _if_stopped() -> Column:
+    return F.when(F.col("status") == STOPPED, THROTTLE_MESSAGE)
 
 
-def log_messages(outcomes: DataFrame) -> DataFrame:
-    """A message for each visit that stopped its run, and for each processed one that yielded no file."""
-    messages = outcomes.select(*VISIT, whole_seconds("fetch_time").alias("msg_time"), _message().alias("message"))
+def _if_empty() -> Column:
+    return F.when((F.col("status") == PROCESSED) & (F.size("files") == 0), no_media_message("ad_id"))
+
+
+def _logged(visits: DataFrame, message: Column) -> DataFrame:
+    messages = visits.select(*VISIT, whole_seconds("fetch_time").alias("msg_time"), message.alias("message"))
     return messages.where(F.col("message").isNotNull())
 
 
+def throttle_messages(visits: DataFrame) -> DataFrame:
+    """A message for each labelled visit that stopped its run."""
+    return _logged(visits, _if_stopped())
+
+
+def no_media_messages(outcomes: DataFrame) -> DataFrame:
+    """A message for each processed visit that yielded no file, for whatever reason."""
+    return _logged(outcomes, _if_empty())
+
+
+def log_messages(outcomes: DataFrame) -> DataFrame:
+    """The messages of both kinds. No visit has more than one."""
+    return _logged(outcomes, F.coalesce(_if_stopped(), _if_empty()))
+
+
 def visit_report(outcomes: DataFrame, queue: DataFrame) -> DataFrame:
     """Per visit: the files and bytes that it gave, its message, and the queue rows that its ad still has."""
     n_bytes = F.aggregate("files.size", F.lit(0).cast("bigint"), lambda total, size: total + size)
@@ -117,7 +134,7 @@ def visit_report(outcomes: DataFrame, queue: DataFrame) -> DataFrame:
         "ad_id",
         F.size("files").cast("bigint").alias("n_media"),
         n_bytes.alias("n_bytes"),
-        _message().alias("message"),
+        F.coalesce(_if_stopped(), _if_empty()).alias("message"),
     )
     queued = queue.groupBy("ad_id").agg(F.count("*").alias("n_queued"))
     return join_lookup(visits, queued, ["ad_id"]).select(*visits.columns, "n_queued").fillna({"n_queued": 0})

@@ -41,7 +41,8 @@ def connected_components(memberships: DataFrame, member: str, link: str) -> Data
         ties = contracted.where(F.col("root") != F.col("leader"))
         if ties.isEmpty():
             break
-        edges = ties.select(F.col("root").alias("a"), F.col("leader").alias("b")).distinct()
+        # They stay where they are: the ties of one node lie in one task, which can merge them all at once.
+        edges = ties.select(F.col("root").alias("a"), F.col("leader").alias("b"))
 
     labels = passes.pop()
     for earlier in reversed(passes):

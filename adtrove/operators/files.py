@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtrove.functions import names
@@ -26,7 +26,7 @@ from adtrove.functions.text import (
 from adtrove.functions.times import whole_seconds
 from adtrove.operators.backlog import distinct_ads
 from adtrove.operators.blobs import fingerprint, measure
-from adtrove.operators.skew import join_lookup, join_small_lookup
+from adtrove.operators.skew import join_lookup, join_small_lookup, prefilter
 from adtrove.session import checkpoint
 
 # How the inventory names a file; the month folder isn't recorded.
@@ -42,8 +42,7 @@ def non_empty(files: DataFrame) -> DataFrame:
 
 
 def _named(files: DataFrame) -> DataFrame:
-    parts = {"type": names.first_segment("path"), "file_name": names.last_segment("path")}
-    return non_empty(files).withColumns(parts)
+    return files.withColumns({"type": names.first_segment("path"), "file_name": names.last_segment("path")})
 
 
 def file_listing(files: DataFrame) -> DataFrame:
@@ -89,7 +88,7 @@ def storage_by_month(files: DataFrame) -> DataFrame:
 def reconcile(inventory: DataFrame, files: DataFrame) -> DataFrame:
     """For each media file on either side: missing, unrecorded, unverified, ok or mismatch."""
     recorded = inventory.select(*FILE, ascii_lower(blank_to_null("checksum")).alias("checksum"))
-    stored = fingerprint(_named(files)).select(*FILE, "checksum")
+    stored = fingerprint(non_empty(_named(files))).select(*FILE, "checksum")
     sides = recorded.withColumn("is_row", F.lit(True)).unionByName(stored.withColumn("is_row", F.lit(False)))
     versions = (
         sides.where(F.col("type").isin(*MEDIA_TYPES) & F.col("file_name").isNotNull())
@@ -118,7 +117,8 @@ def checksum_repairs(inventory: DataFrame, files: DataFrame) -> DataFrame:
     If the matching files differ in content, the outcome is ambiguous and nothing is found.
     """
     lacking = inventory.where(~is_filled("checksum")).select(*FILE, "size").distinct()
-    candidates = fingerprint(_named(files)).groupBy(*FILE, F.col("size").cast("string").alias("size"))
+    stored = fingerprint(non_empty(prefilter(_named(files), lacking, FILE)))
+    candidates = stored.groupBy(*FILE, F.col("size").cast("string").alias("size"))
     agree = F.min("checksum") == F.max("checksum")
     offers = candidates.agg(
         F.when(agree, F.min("checksum")).alias("found"),
@@ -139,30 +139,39 @@ def apply_repairs(inventory: DataFrame, repairs: DataFrame) -> DataFrame:
     return repaired.select(*inventory.columns, "outcome")
 
 
+def _ad_id_if_well_named() -> Column:
+    patterns = {name: names.file_name_pattern(name, ordinal="[0-9]+") for name in MEDIA_TYPES}
+    return F.coalesce(*(F.when(F.col("type") == name, capture("file_name", patterns[name])) for name in patterns))
+
+
+def _unrecorded_names(files: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Each type and file_name in the media folders that the inventory lacks. Only paths are read."""
+    stored = _named(files).where(F.col("type").isin(*MEDIA_TYPES)).select(*FILE, F.lit(False).alias("is_row"))
+    sides = stored.union(inventory.select(*FILE, F.lit(True)))
+    return sides.groupBy(*FILE).agg(F.bool_or("is_row").alias("has_row")).where("NOT has_row").drop("has_row")
+
+
 def recoverable_files(files: DataFrame, inventory: DataFrame) -> DataFrame:
     """Readable, properly named media files that the inventory doesn't know, with their measurements.
 
-    As in collection, a video needs its audio track, which lies at the same place in the audio folder.
+    As in collection, a video needs its audio track, which lies at the same place in the audio folder and
+    may well be recorded. So all files of an ad with an unrecorded one are measured.
     """
-    media_type = F.col("type")
-    ad_id = F.coalesce(
-        *(
-            F.when(media_type == name, capture("file_name", names.file_name_pattern(name, ordinal="[0-9]+")))
-            for name in MEDIA_TYPES
-        )
-    )
-    media = checkpoint(measure(_named(files).withColumn("ad_id", ad_id).where(F.col("ad_id").isNotNull())))
+    unrecorded = checkpoint(_unrecorded_names(files, inventory).withColumn("ad_id", _ad_id_if_well_named()))
+    named = _named(files).withColumn("ad_id", _ad_id_if_well_named())
+    media = checkpoint(measure(non_empty(prefilter(named, unrecorded.dropna(), ["ad_id"]))))
 
-    tracks = media.where((media_type == AUDIO) & F.col("duration").isNotNull())
+    media_type = F.col("type")
+    tracks = media.where((media_type == AUDIO) & F.col("path").endswith(".wav") & F.col("duration").isNotNull())
     video_path = F.regexp_replace("path", rf"(?s)\A{AUDIO}(.*)\.wav\z", f"{VIDEO}$1.mp4")
     durations = tracks.select(video_path.alias("path"), "duration")
     videos = media.where(media_type == VIDEO).drop("duration").join(durations, "path")
     images = media.where((media_type == IMAGE) & F.col("dims").isNotNull()).withColumn("duration", F.lit(0.0))
     readable = reduce(DataFrame.unionByName, (tracks, videos, images)).fillna({"dims": ""})
 
-    unrecorded = join_lookup(readable, inventory.select(*FILE).distinct(), FILE, "left_anti")
+    recoverable = join_small_lookup(readable, unrecorded, [*FILE, "ad_id"], "left_semi")
     import_time = whole_seconds("modified_at").alias("import_time")
-    return unrecorded.select("path", *FILE, "ad_id", "size", "duration", "dims", "checksum", import_time)
+    return recoverable.select("path", *FILE, "ad_id", "size", "duration", "dims", "checksum", import_time)
 
 
 def wrong_measurements(inventory: DataFrame, files: DataFrame) -> DataFrame:
@@ -171,7 +180,7 @@ def wrong_measurements(inventory: DataFrame, files: DataFrame) -> DataFrame:
     Rows are matched to files by checksum, so a file that was altered later says nothing against its row.
     A video's duration is that of its audio track and is checked on the audio row.
     """
-    media = measure(_named(files).where(F.col("type").isin(*MEDIA_TYPES)).select("type", "content"))
+    media = measure(non_empty(_named(files)).where(F.col("type").isin(*MEDIA_TYPES)).select("type", "content"))
     truths = media.select("type", "checksum", F.struct("size", "dims", "duration").alias("truth")).distinct()
     rows = inventory.select(*FILE, ascii_lower("checksum").alias("checksum"), "size", "dims", "duration")
 

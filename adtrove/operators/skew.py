@@ -11,7 +11,7 @@ import math
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtrove.session import checkpoint
@@ -61,11 +61,27 @@ def join_small_lookup(
     """
     lookup = checkpoint(lookup)
     n_bytes = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if n_bytes <= int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))):
+    if _may_broadcast(rows.sparkSession, n_bytes):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return join_lookup(rows, lookup, keys, how)
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least those of `rows` whose keys are in `wanted`, for rows that are too large to shuffle.
+
+    It spares the others costly work if the wanted keys are few enough to broadcast, and else keeps all rows.
+    """
+    key_hash = F.xxhash64(*keys)
+    hashes = checkpoint(wanted.select(key_hash.alias("_key_hash")).distinct())
+    if _may_broadcast(rows.sparkSession, 8 * hashes.count()):
+        return rows.join(F.broadcast(hashes), key_hash == F.col("_key_hash"), "left_semi")
+    return rows
+
+
+def _may_broadcast(spark: SparkSession, n_bytes: int) -> bool:
+    return n_bytes <= int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def _slices_per_hot_key(rows: DataFrame, keys: list[str]) -> dict[int, int]:
     """The hash of each hot key, with the number of slices that it needs."""
     settings = rows.sparkSession.conf

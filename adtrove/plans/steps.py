@@ -10,7 +10,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtrove.functions.messages import THROTTLE_MESSAGE
 from adtrove.functions.names import IMAGE, VIDEO
 from adtrove.operators import backlog, blobs, collection, visits
 from adtrove.operators.visits import VISIT
@@ -105,9 +104,9 @@ def image_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def throttle_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message that an ingestion would log for each throttled run."""
-    return collection.log_messages(_outcomes(spark, data_dir)).where(F.col("message") == THROTTLE_MESSAGE)
+    return collection.throttle_messages(visits.labelled_visits(scan_table(spark, data_dir, "page_snapshots")))
 
 
 def no_media_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message that an ingestion would log for each visit that yields no file."""
-    return collection.log_messages(_outcomes(spark, data_dir)).where(F.col("message") != THROTTLE_MESSAGE)
+    return collection.no_media_messages(_outcomes(spark, data_dir))

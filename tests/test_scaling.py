@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from adtrove.operators import backlog, blobs, components, conform, files, pages, reuse, runs
 from adtrove.operators.ordering import max_before, min_after, number_rows, sum_before, with_running
-from adtrove.operators.skew import ROWS_PER_SLICE_SETTING, join_lookup
+from adtrove.operators.skew import (
+    BROADCAST_BYTES_SETTING,
+    ROWS_PER_SLICE_SETTING,
+    join_lookup,
+    join_small_lookup,
+    prefilter,
+)
 from adtrove.plans.activity_sql import RUN_CONCURRENCY
 from adtrove.plans.duplicates_sql import PAGES_SHARING_VIDEOS
 from adtrove.sources.inputs import scan_table, scan_tables
@@ -33,6 +39,15 @@ def test_identical_rows_of_a_hot_key_are_spread_over_the_tasks(spark, as_if_larg
     assert sum(loads) == 90_000 and max(loads) < 9_000
 
 
+@pytest.mark.parametrize(("n_keys", "fits"), [(10, True), (200, False)])
+def test_only_what_measures_small_is_broadcast(spark, as_if_large, n_keys, fits):
+    rows, lookup = spark.range(1_000), spark.range(n_keys)
+    with settings(spark, {BROADCAST_BYTES_SETTING: "1000"}):
+        joined, narrowed = join_small_lookup(rows, lookup, ["id"], "inner"), prefilter(rows, lookup, ["id"])
+    assert ("Broadcast" in physical_plan(joined)) == fits and joined.count() == n_keys
+    assert "hashpartitioning" not in physical_plan(narrowed) and narrowed.count() == (n_keys if fits else 1_000)
+
+
 def test_rows_are_numbered_across_ranges(spark, as_if_large):
     values = random.Random(2).sample(range(10_000), 500)
     rows = spark.createDataFrame([(value,) for value in [None, *values]], "value int")
