@@ -45,12 +45,13 @@ class Ingestion:
 
         If there are none, nothing is written and the previous ingestion is returned.
         """
-        earlier = _journal_of_runs(store, snapshots) if store.journal.exists() else None
+        entries = store.journal.parts()
+        earlier = _journal_of_runs(store, snapshots) if entries else None
         if previous := cls.latest(store):
             previous.finish()
             if snapshots.select(*VISIT).distinct().join(earlier, VISIT, "left_anti").isEmpty():
                 return previous
-        store.journal.append(collection.visit_outcomes(snapshots, downloads, earlier))
+        store.journal.append(collection.visit_outcomes(snapshots, downloads, earlier), based_on=entries)
         return cls.latest(store)
 
     def write_media(self) -> None:

@@ -16,7 +16,7 @@ from adtrove.functions.names import AUDIO, IMAGE, VIDEO, asset_file_name, asset_
 from adtrove.functions.times import whole_seconds
 from adtrove.operators.blobs import BLOB
 from adtrove.operators.pages import wanted_media, with_addresses
-from adtrove.operators.skew import join_lookup
+from adtrove.operators.skew import join_content, join_lookup
 from adtrove.operators.visits import (
     PROCESSED,
     STOPPED,
@@ -165,16 +165,16 @@ def download_plan(snapshots: DataFrame, blobs: DataFrame, inventory: DataFrame)
 def claimed_paths(outcomes: DataFrame) -> DataFrame:
     """One row per path in the media tree that collected files need. The earliest visit gets a shared one."""
     files = outcomes.select("*", F.inline("files")).withColumn("month", month_folder("run_date"))
-    claim = F.struct("fetch_time", *VISIT, "type", "month", "file_name", "url")
+    claim = F.struct("fetch_time", *VISIT, "type", "month", "file_name", "url", "size")
     paths = files.groupBy(asset_path("type", "run_date", "file_name").alias("path"))
     return paths.agg(F.min(claim).alias("claim")).select("path", "claim.*").drop("fetch_time")
 
 
 def with_content(claims: DataFrame, blobs: DataFrame) -> DataFrame:
-    """Exchange the address in each claim for its bytes in `blobs`, whose rows have a unique row_id.
+    """Exchange address and size in each claim for its bytes in `blobs`, whose rows have a unique row_id.
 
     Among repeated deliveries one row is chosen by its id alone, so the bytes are shuffled only once.
     """
     chosen = blobs.groupBy(*BLOB).agg(F.min("row_id").alias("row_id"))
     located = checkpoint(join_lookup(claims, chosen, BLOB, "inner").drop("url"))
-    return join_lookup(located, blobs.select("row_id", "content"), ["row_id"], "inner").drop("row_id")
+    return join_content(located, blobs, "row_id").drop("row_id", "size")

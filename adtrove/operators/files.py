@@ -26,7 +26,7 @@ from adtrove.functions.text import (
 from adtrove.functions.times import whole_seconds
 from adtrove.operators.backlog import distinct_ads
 from adtrove.operators.blobs import fingerprint, measure
-from adtrove.operators.skew import join_lookup, join_small_lookup, prefilter
+from adtrove.operators.skew import join_content, join_lookup, join_small_lookup, prefilter
 from adtrove.session import checkpoint
 
 # How the inventory names a file; the month folder isn't recorded.
@@ -222,7 +222,7 @@ def unrecorded_visits(files: DataFrame, inventory: DataFrame, log: DataFrame, qu
 
 def content_manifest(files: DataFrame) -> DataFrame:
     """Which content each non-empty file has."""
-    return fingerprint(non_empty(files)).select("path", "modified_at", "checksum")
+    return fingerprint(non_empty(files)).select("path", "modified_at", "size", "checksum")
 
 
 def distinct_contents(files: DataFrame) -> DataFrame:
@@ -233,7 +233,7 @@ def distinct_contents(files: DataFrame) -> DataFrame:
 
 def restore_files(manifest: DataFrame, contents: DataFrame) -> DataFrame:
     """The files of a manifest with their bytes again."""
-    return join_lookup(manifest, contents, ["checksum"], "inner").select("path", "modified_at", "content")
+    return join_content(manifest, contents, "checksum").select("path", "modified_at", "content")
 
 
 def content_savings(manifest: DataFrame, contents: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from adtrove.functions.text import ascii_lower, is_filled
 from adtrove.functions.times import parse_time
 from adtrove.operators.components import connected_components
 from adtrove.operators.skew import join_lookup
-from adtrove.session import checkpoint
+from adtrove.session import checkpoint, shuffle_partitions
 
 # The pages along one side of a tile of `pages_sharing_videos`.
 TILE_SIDE = 256
@@ -94,7 +94,7 @@ def pages_sharing_videos(inventory: DataFrame, tile_side: int = TILE_SIDE) -> Da
 
     tile = ["checksum", "n_alike", "strip_a", "strip_b"]
     # A fixed number of partitions, since Spark would merge them by the size of the input, not of the pairs.
-    n_partitions = int(inventory.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_partitions = shuffle_partitions(inventory.sparkSession)
 
     def side(own: str, other: str) -> DataFrame:
         return sharers.select(

@@ -11,10 +11,10 @@ import math
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtrove.session import checkpoint
+from adtrove.session import checkpoint, shuffle_partitions
 
 ROWS_PER_SLICE_SETTING = "spark.adtrove.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 100_000
@@ -22,9 +22,14 @@ DEFAULT_ROWS_PER_SLICE = 100_000
 BROADCAST_BYTES_SETTING = "spark.adtrove.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
 
-# Any key beyond the most frequent thousand has under a thousandth of the rows, and joins unsalted.
+# Any key beyond the heaviest thousand has under a thousandth of the load, and joins unsalted.
 MAX_HOT_KEYS = 1_000
 
+# So many bytes of a file weigh as much as one ordinary row.
+BYTES_PER_ROW = 2_000
+
+_SLICE = "_slice"
+
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """`rows.join(lookup, keys, how)`, where `lookup` has each key at most once.
@@ -33,28 +38,30 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     repeated for each slice. Finding the hot keys runs a job over the key columns of `rows`, so
     checkpoint `rows` first if they are costly. `how` is inner, left, left_semi or left_anti.
     """
-    keys = list(keys)
-    slices = _slices_per_hot_key(rows, keys)
-    if not slices:
-        return rows.join(lookup, keys, how)
+    key_hash = _key_hash(rows, lookup, keys)
+    if slices := _slices_per_hot_key(rows, key_hash, weight=F.lit(1)):
+        # The input partition separates even identical rows and, unlike a random salt, is the same on a retry.
+        rows, lookup = _salted(rows, lookup, key_hash, slices, salt=F.spark_partition_id())
+        return rows.join(lookup, [*keys, _SLICE], how).drop(_SLICE)
+    return rows.join(lookup, list(keys), how)
 
-    hot_keys = pa.table({"_key_hash": list(slices), "_slices": list(slices.values())})
-    hot = F.broadcast(rows.sparkSession.createDataFrame(hot_keys))
 
-    def with_slices(side: DataFrame) -> DataFrame:
-        return side.withColumn("_key_hash", F.xxhash64(*keys)).join(hot, "_key_hash", "left")
+def join_content(files: DataFrame, contents: DataFrame, key: str) -> DataFrame:
+    """An inner `join_lookup` that gives `files`, which have a unique path and a size, their bytes.
 
-    n_slices = F.coalesce("_slices", F.lit(1))
-    # The input partition separates even identical rows and, unlike a random salt, is the same on a retry.
-    sliced = with_slices(rows).withColumn("_slice", F.spark_partition_id() % n_slices)
-    repeated = with_slices(lookup).withColumn("_slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))
-    sliced, repeated = (side.drop("_key_hash", "_slices") for side in (sliced, repeated))
-    return sliced.join(repeated, [*keys, "_slice"], how).drop("_slice")
+    Here a key is hot by the bytes that it fans out to: a few thousand uses of one video are enough.
+    """
+    contents = contents.select(key, "content")
+    key_hash = _key_hash(files, contents, [key])
+    if slices := _slices_per_hot_key(files, key_hash, weight=1 + F.col("size") / BYTES_PER_ROW):
+        files, contents = _salted(files, contents, key_hash, slices, salt=F.hash("path"))
+        # Left to itself, Spark might broadcast the files and make all copies in the task that read the bytes.
+        contents = contents.repartition(shuffle_partitions(files.sparkSession), key, _SLICE)
+        return files.join(contents, [key, _SLICE]).drop(_SLICE)
+    return files.join(contents, key)
 
 
-def join_small_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
-) -> DataFrame:
+def join_small_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """`join_lookup` for a lookup that tends to be far smaller than Spark can foresee.
 
     It is computed and measured first. If it is within the broadcast limit, `rows` aren't shuffled at all.
@@ -71,7 +78,7 @@ def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
 
     It spares the others costly work if the wanted keys are few enough to broadcast, and else keeps all rows.
     """
-    key_hash = F.xxhash64(*keys)
+    key_hash = _key_hash(rows, wanted, keys)
     hashes = checkpoint(wanted.select(key_hash.alias("_key_hash")).distinct())
     if _may_broadcast(rows.sparkSession, 8 * hashes.count()):
         return rows.join(F.broadcast(hashes), key_hash == F.col("_key_hash"), "left_semi")
@@ -82,12 +89,36 @@ def _may_broadcast(spark: SparkSession, n_bytes: int) -> bool:
     return n_bytes <= int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def _slices_per_hot_key(rows: DataFrame, keys: list[str]) -> dict[int, int]:
+def _key_hash(one: DataFrame, other: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of `keys` that agrees between the two tables. Equal numbers of different types would not."""
+    for key in keys:
+        if one.schema[key].simpleString() != other.schema[key].simpleString():
+            raise TypeError(f"{key} must have the same type on both sides")
+    return F.xxhash64(*keys)
+
+
+def _slices_per_hot_key(rows: DataFrame, key_hash: Column, weight: Column) -> dict[int, int]:
     """The hash of each hot key, with the number of slices that it needs."""
-    settings = rows.sparkSession.conf
-    rows_per_slice = int(settings.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
+    spark = rows.sparkSession
+    rows_per_slice = int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
     # Slices are hashed to partitions, so it takes a few per partition to fill them evenly.
-    most_slices = 4 * int(settings.get("spark.sql.shuffle.partitions"))
-    counts = rows.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > rows_per_slice)
-    hottest = counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    return {key_hash: min(math.ceil(count / rows_per_slice), most_slices) for key_hash, count in hottest}
+    most_slices = 4 * shuffle_partitions(spark)
+    loads = rows.groupBy(key_hash).agg(F.sum(weight).alias("load")).where(F.col("load") > rows_per_slice)
+    hottest = loads.orderBy(F.desc("load")).take(MAX_HOT_KEYS)
+    return {key: min(math.ceil(load / rows_per_slice), most_slices) for key, load in hottest}
+
+
+def _salted(
+    rows: DataFrame, lookup: DataFrame, key_hash: Column, slices: dict[int, int], salt: Column
+) -> tuple[DataFrame, DataFrame]:
+    """`rows`, each in one slice of its key, and `lookup`, with each row repeated in all slices of its key."""
+    hot_keys = pa.table({"_key_hash": list(slices), "_slices": list(slices.values())})
+    hot = F.broadcast(rows.sparkSession.createDataFrame(hot_keys))
+    n_slices = F.coalesce("_slices", F.lit(1))
+
+    def with_slice(side: DataFrame, number: Column) -> DataFrame:
+        counted = side.withColumn("_key_hash", key_hash).join(hot, "_key_hash", "left")
+        return counted.select(*side.columns, number.alias(_SLICE))
+
+    every_slice = F.explode(F.sequence(F.lit(0), n_slices - 1))
+    return with_slice(rows, F.pmod(salt, n_slices)), with_slice(lookup, every_slice)

@@ -80,7 +80,7 @@ MATCHED_DOWNLOADS = _schema(
 )
 ASSETS = _schema(path=TEXT, type=TEXT, month=TEXT, file_name=TEXT, run_id=TEXT, seq=LONG, content=BYTES)
 CONTENTS = _schema(checksum=TEXT, size=LONG, content=BYTES)
-MANIFEST = _schema(path=TEXT, modified_at=TIME, checksum=TEXT)
+MANIFEST = _schema(path=TEXT, modified_at=TIME, size=LONG, checksum=TEXT)
 FILE_LISTING = _schema(
     path=TEXT, type=TEXT, month=DATE, file_name=TEXT, ad_id=TEXT, ordinal=INT, size=LONG, checksum=TEXT
 )

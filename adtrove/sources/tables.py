@@ -114,9 +114,9 @@ class StoredTable:
         if not self.exists():
             self.replace(no_rows(self.spark, self.schema))
 
-    def append(self, rows: DataFrame, label: str = "") -> None:
-        """Add `rows`."""
-        self._commit(ADDED, label, lambda folder: self._save(rows, folder))
+    def append(self, rows: DataFrame, label: str = "", based_on: list[Part] | None = None) -> None:
+        """Add `rows`. If they depend on the table's content, `based_on` is its `parts` at that time."""
+        self._commit(ADDED, label, lambda folder: self._save(rows, folder), based_on)
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make `rows` the table's content. The old content stays whole until the new one is."""
@@ -164,10 +164,10 @@ class StoredTable:
     def _save(self, rows: DataFrame, folder: str) -> None:
         write_parquet(require_schema(rows, self.schema), folder, self.partition_by)
 
-    def _commit(self, kind: str, label: str, fill: Callable[[str], None]) -> None:
+    def _commit(self, kind: str, label: str, fill: Callable[[str], None], based_on: list[Part] | None = None) -> None:
         if not _LABEL.fullmatch(label):
             raise ValueError(f"a label has only letters, digits, '_' and '-': {label!r}")
-        before = self.parts()
+        before = self.parts() if based_on is None else based_on
         if label and any(part.label == label for part in before):
             return
         part = Part(f"{len(before):010d}", kind, label, uuid.uuid4().hex[:12])

@@ -63,7 +63,9 @@ def stream_log_counts(spark: SparkSession, store_root: str, log_path: str, pace:
 
     def save(changed: DataFrame, batch_id: int) -> None:
         changed = checkpoint(changed)
-        store.untimed_log.append(changed.where("untimed IS NOT NULL").select("untimed.*"), f"batch-{batch_id}")
+        set_aside = changed.where("untimed IS NOT NULL").select("untimed.*")
+        if not set_aside.isEmpty():
+            store.untimed_log.append(set_aside, f"batch-{batch_id}")
         store.hourly_log_counts.upsert(changed.where("untimed IS NULL").drop("untimed"))
 
     return start(counts.writeStream.outputMode("update").foreachBatch(save), store, "log_counts", pace)

@@ -8,7 +8,8 @@ import pytest
 
 from adtrove.functions.messages import THROTTLE_MESSAGE
 from adtrove.jobs import ingest, setup
-from adtrove.sources.tables import StoredTable
+from adtrove.operators import collection
+from adtrove.sources.tables import ConcurrentWrite, StoredTable
 from tests.support import media
 from tests.support.tables import bag, deliver, frame, visit
 
@@ -92,6 +93,18 @@ def test_a_restart_may_find_more_pages_than_the_broken_run_had(spark, store, del
     assert_ingested_once(store)
 
 
+def test_an_ingestion_that_is_overtaken_fails_and_doubles_nothing(spark, store, delivery, monkeypatch):
+    def overtaken(*arguments):
+        monkeypatch.undo()
+        ingest.ingest(spark, store.root, *delivery)
+        return collection.visit_outcomes(*arguments)
+
+    monkeypatch.setattr(collection, "visit_outcomes", overtaken)
+    with pytest.raises(ConcurrentWrite):
+        ingest.ingest(spark, store.root, *delivery)
+    assert_ingested_once(store)
+
+
 def test_compaction_between_ingestions_loses_and_repeats_nothing(spark, store, delivery, tmp_path):
     for place in range(2):
         pages = deliver(tmp_path / "first", "page_snapshots", VISITS[place : place + 1])

@@ -13,6 +13,7 @@ from adtrove.operators.ordering import max_before, min_after, number_rows, sum_b
 from adtrove.operators.skew import (
     BROADCAST_BYTES_SETTING,
     ROWS_PER_SLICE_SETTING,
+    join_content,
     join_lookup,
     join_small_lookup,
     prefilter,
@@ -39,6 +40,19 @@ def test_identical_rows_of_a_hot_key_are_spread_over_the_tasks(spark, as_if_larg
     assert sum(loads) == 90_000 and max(loads) < 9_000
 
 
+def test_the_copies_of_a_large_file_are_spread_although_they_are_few(spark):
+    files = spark.range(0, 800, numPartitions=1).selectExpr("string(id) AS path", "'film' AS name", "50000000 AS size")
+    contents = spark.range(0, 10**6, numPartitions=1).selectExpr("IF(id = 0, 'film', string(id)) name", "X'00' content")
+    joined = join_content(files, contents, "name")
+    loads = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 800 and max(loads) < 250
+
+
+def test_keys_that_would_hash_differently_are_refused(spark):
+    with pytest.raises(TypeError, match="same type"):
+        join_lookup(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), ["id"])
+
+
 @pytest.mark.parametrize(("n_keys", "fits"), [(10, True), (200, False)])
 def test_only_what_measures_small_is_broadcast(spark, as_if_large, n_keys, fits):
     rows, lookup = spark.range(1_000), spark.range(n_keys)
