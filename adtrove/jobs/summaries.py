@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adtrove.models import no_media
 from adtrove.operators import sketches
-from adtrove.operators.backlog import collected_ids, distinct_ads
-from adtrove.operators.coverage import listed_ads
+from adtrove.operators.backlog import collected_ids, distinct_ads, listed_ads
 from adtrove.session import checkpoint
 from adtrove.sources.store import Store
 

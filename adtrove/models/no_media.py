@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtrove.operators.coverage import ads_found_empty, first_state, imported_rows, listed_ads
+from adtrove.operators.backlog import imported_rows, listed_ads
+from adtrove.operators.coverage import ads_found_empty, first_state
 from adtrove.operators.skew import join_lookup
 
 # Ads whose id ends in one of these are kept out of training, to measure the model on.

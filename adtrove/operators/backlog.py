@@ -45,9 +45,19 @@ def distinct_ads(rows: DataFrame) -> DataFrame:
     return rows.select("ad_id").dropna().distinct()
 
 
+def listed_ads(catalog: DataFrame) -> DataFrame:
+    """The catalog rows that name an ad, with its id as ad_id."""
+    return catalog.where(F.col("id").isNotNull()).withColumnRenamed("id", "ad_id")
+
+
+def imported_rows(inventory: DataFrame) -> DataFrame:
+    """The inventory rows that mark their ad as collected: those with any import_time, even a malformed one."""
+    return inventory.where(F.col("import_time").isNotNull())
+
+
 def collected_ids(inventory: DataFrame) -> DataFrame:
-    """The ads that are done: any import_time marks one, even a malformed one."""
-    return distinct_ads(inventory.where(F.col("import_time").isNotNull()))
+    """Each collected ad once."""
+    return distinct_ads(imported_rows(inventory))
 
 
 def without_ads(queue: DataFrame, ads: DataFrame) -> DataFrame:
@@ -147,8 +157,8 @@ def assign_batches(entries: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
 def by_first_listing(catalog: DataFrame, inventory: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     """Uncollected ads in batches, those first listed most recently in front. Relisting moves nothing."""
     ads = (
-        catalog.where(F.col("id").isNotNull())
-        .groupBy(F.col("id").alias("ad_id"))
+        listed_ads(catalog)
+        .groupBy("ad_id")
         .agg(F.min("page_id").alias("page_id"), F.min("listed_on").alias("first_listed"))
     )
     waiting = ads.join(collected_ids(inventory), "ad_id", "left_anti")

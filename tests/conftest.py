@@ -18,11 +18,18 @@ pytest.register_assert_rewrite("tests.support.expectations")
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def executor_disk(tmp_path_factory: pytest.TempPathFactory) -> Path:
+    """Where tasks keep their shuffle output."""
+    return tmp_path_factory.mktemp("executor")
+
+
+@pytest.fixture(scope="session")
+def spark(executor_disk: Path) -> SparkSession:
     session = build_session(
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            "spark.local.dir": str(executor_disk),
             "spark.sql.shuffle.partitions": "8",
             # Nearly all of a test's time goes to planning and compiling, not to its few rows.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

@@ -22,8 +22,15 @@ START = dt.datetime(2023, 3, 12, 1, 30)
 OFFSETS = [0, 1, 1800, 3600, 3601, 5402, 7200, 9001, 86_400, 86_401, 90_000, 6 * 86_400, 7 * 86_400, -100 * 86_400]
 GOOD_TIMES = [str(START + dt.timedelta(seconds=offset)) for offset in OFFSETS]
 BAD_TIMES = [
-    *("", "2023-03-12", "2023-02-30 10:00:00", "2023-03-12T01:30:00", "2023-03-12 24:00:00"),
-    *("2023-03-12 01:30:60", "2023-3-12 01:30:00", "2023-03-12 01:30:00\n", "2023-03-12 01:30:00.5"),
+    "",
+    "2023-03-12",
+    "2023-02-30 10:00:00",
+    "2023-03-12T01:30:00",
+    "2023-03-12 24:00:00",
+    "2023-03-12 01:30:60",
+    "2023-3-12 01:30:00",
+    "2023-03-12 01:30:00\n",
+    "2023-03-12 01:30:00.5",
     "0000-01-01 00:00:00",
 ]
 TIMES = GOOD_TIMES * 3 + BAD_TIMES + [None] * 6
@@ -44,13 +51,30 @@ BROKEN = [b"", b"<svg/>", media.png(0, 5), media.jpeg(9, 9)[:15], media.wav(4, 4
 CONTENTS = {"image": IMAGES, "audio": TRACKS, "video": VIDEOS, "screenshots": IMAGES[2:4]}
 
 REDIRECT = "https://out.social.example/away?u="
-LINKS = [
-    *("https://a.example/x", "HTTP://A.Example:80", "https://u:p@x@www.a.example:8443?q", "https://ÄB.example#f"),
-    *("https://", "https://:80/", "https://[::1]:8/", "mailto:a@a.example", "https://b.example\n/x", ""),
-    *(f"{REDIRECT}https%3A%2F%2Fa.example%2Fx&h=1", f"{REDIRECT}https%3a%2f%2fc.example/a+b%2541", REDIRECT),
-    *(f"{REDIRECT}https://bad.example/%zz", f"{REDIRECT}https://bad.example/%C3", f"{REDIRECT}https://bad.example/%"),
-    *(f"{REDIRECT}https://d.example/%EF%BF%BD", f"{REDIRECT}https://bad.example/%-0", f"{REDIRECT}ftp%3A//e.example"),
+DIRECT_LINKS = [
+    "https://a.example/x",
+    "HTTP://A.Example:80",
+    "https://u:p@x@www.a.example:8443?q",
+    "https://ÄB.example#f",
+    "https://",
+    "https://:80/",
+    "https://[::1]:8/",
+    "mailto:a@a.example",
+    "https://b.example\n/x",
+    "",
 ]
+WRAPPED_LINKS = [
+    "https%3A%2F%2Fa.example%2Fx&h=1",
+    "https%3a%2f%2fc.example/a+b%2541",
+    "",
+    "https://bad.example/%zz",
+    "https://bad.example/%C3",
+    "https://bad.example/%",
+    "https://d.example/%EF%BF%BD",
+    "https://bad.example/%-0",
+    "ftp%3A//e.example",
+]
+LINKS = DIRECT_LINKS + [REDIRECT + wrapped for wrapped in WRAPPED_LINKS]
 
 
 def _file_name(pick, media_type: str | None, ad_id: str | None) -> str:
@@ -84,9 +108,17 @@ def _page(pick) -> str | None:
         *(f'<img src="https://cdn.example/{pick(range(8))}">' for _ in range(8)),
         *(f"<video src=//cdn.example/{pick(range(12))}></video>" for _ in range(5)),
         f"<IMG alt='>' SRC = ' https://cdn.example/{pick(range(14))} '>",
-        *("<img data-src=x>", "<video><source src=x>"),
-        *('<a href="../up?a=1&amp;b=2">', "<a href>", "<a name=top>", "<a href='#é'>", "<base href=/lite/>"),
-        *("<!-- <img src=x> -->", "<script>'<a href=x>'</script>", "﻿\r\n\U0001f600", "Too Many Requests"),
+        "<img data-src=x>",
+        "<video><source src=x>",
+        '<a href="../up?a=1&amp;b=2">',
+        "<a href>",
+        "<a name=top>",
+        "<a href='#é'>",
+        "<base href=/lite/>",
+        "<!-- <img src=x> -->",
+        "<script>'<a href=x>'</script>",
+        "\ufeff\r\n\U0001f600",
+        "Too Many Requests",
     ]
     page = "".join(pick(tags) for _ in range(pick(range(6))))
     return pick([page] * 25 + [page + '<img src="cut', page + "too many requests", None])

@@ -39,10 +39,8 @@ def delivery(spark, store, tmp_path):
 
 
 def inventory_row(name, media_type, address, content, duration, dims, links, time):
-    return (
-        *(name, media_type, f"https://cdn.example/{address}", str(len(content)), duration, dims, "", ""),
-        *("1", name[2], links, time, hashlib.sha256(content).hexdigest()),
-    )
+    url, checksum = f"https://cdn.example/{address}", hashlib.sha256(content).hexdigest()
+    return name, media_type, url, str(len(content)), duration, dims, "", "", "1", name[2], links, time, checksum
 
 
 def assert_ingested_once(store):
