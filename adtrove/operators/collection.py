@@ -16,7 +16,7 @@ from adtrove.functions.names import AUDIO, IMAGE, VIDEO, asset_file_name, asset_
 from adtrove.functions.times import whole_seconds
 from adtrove.operators.blobs import BLOB
 from adtrove.operators.pages import wanted_media, with_addresses
-from adtrove.operators.skew import join_content, join_lookup
+from adtrove.operators.skew import join_content, join_lookup, prefilter
 from adtrove.operators.visits import (
     PROCESSED,
     STOPPED,
@@ -84,7 +84,11 @@ def visit_outcomes(snapshots: DataFrame, downloads: DataFrame, earlier: DataFram
         visits = visits.join(earlier, VISIT, "left_anti")
     visits = label_visits(visits, earlier)
 
-    judged = require_complete_image_sets(attach_downloads(wanted_media(processed(visits)), downloads))
+    wanted = wanted_media(processed(visits))
+    if earlier is not None:
+        # One delivery among many needs few of the downloads, and shouldn't have to shuffle them all.
+        downloads = prefilter(downloads, wanted, BLOB)
+    judged = require_complete_image_sets(attach_downloads(wanted, downloads))
     files = collected_files(judged).groupBy(*VISIT).agg(F.collect_list("file").alias("files"))
     outcomes = visits.join(files, VISIT, "left").withColumn("files", F.coalesce("files", F.array()))
     return outcomes.select(*schemas.JOURNAL.names)

@@ -1,13 +1,16 @@
 """Reading tags and addresses. The broken markup here is made up for the tests."""
 
+import random
+
 import pytest
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 
-from adtrove.functions.markup import decode_attribute, resolve_url
+from adtrove.functions.markup import attribute_values, decode_attribute, resolve_url, start_tags
 from adtrove.operators.pages import with_addresses
 from tests.support.brute_force import Page
-from tests.support.tables import frame
+from tests.support.tables import applied, frame
+from tests.support.tokenizer import raw_hrefs
 
 PAGE_URL = "https://h/d/p?q"
 
@@ -67,8 +70,18 @@ def test_very_long_pages_are_read_to_their_end(spark):
         "<p " + "a=b " * many + ">",
         "<script>" + "i<j--;" * many + "</script>",
         "<!--" + "<a>-" * many + "-->",
+        "<p title='{0}'>{0}".format("a\U0001f600" * many),
     ]
-    assert list(links_of(spark, [page + "<a href=x:end>" for page in pages]).values()) == [["x:end"]] * 4
+    assert list(links_of(spark, [page + "<a href=x:end>" for page in pages]).values()) == [["x:end"]] * len(pages)
+
+
+def test_scrambled_markup_is_cut_where_an_html5_tokenizer_cuts_it(spark):
+    scraps = """<a|<a |<A href|<a href=1>|<a href="2">| href|href=|=|"|'|>|>|>|<|/|</| | |\n|x|<p|</a|!""".split("|")
+    scraps += "-|--|<!--|-->|--!>|<!|<?|<script|<script>|</script|</script>|<style>|</style>".split("|")
+    generator = random.Random(5)
+    pages = ["".join(generator.choices(scraps, k=generator.randint(1, 22))) for _ in range(30_000)]
+    found = applied(spark, lambda page: attribute_values(start_tags(page, ("a",)), "a", "href"), pages)
+    assert [page for page in pages if found[page] != raw_hrefs(page)] == []
 
 
 _values = st.sampled_from(["http://i/j/k", "/a", "b/../c", "?q=1&amp;r=2", "#f", "//g/h", "é"])

@@ -100,14 +100,15 @@ def test_long_chains_and_hubs_contract_in_few_passes(spark, monkeypatch):
     star = [(f"s{at}", "hub") for at in range(10_000)]
     edges = chain + star + [("hub", None), ("alone", None), ("alone", None)]
     random.Random(3).shuffle(edges)
-    memberships = spark.createDataFrame(edges, "member string, link string")
+    memberships = spark.createDataFrame(edges, "member string, link string").repartition(8)
 
     passes, contract = [], components._contract
     monkeypatch.setattr(components, "_contract", lambda edges, seed: passes.append(seed) or contract(edges, seed))
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}):
+    sizes = ("coalescePartitions.minPartitionSize", "advisoryPartitionSizeInBytes")
+    with settings(spark, {f"spark.sql.adaptive.{name}": "16k" for name in sizes}):
         found = components.connected_components(memberships, "member", "link")
-    sizes = found.groupBy("component").agg(F.count("member"), F.count("link")).drop("component")
-    assert bag(sizes) == bag([(20_001, 20_000), (10_000, 1), (1, 0), (1, 0)])
+    counts = found.groupBy("component").agg(F.count("member"), F.count("link")).drop("component")
+    assert bag(counts) == bag([(20_001, 20_000), (10_000, 1), (1, 0), (1, 0)])
     assert 2 < len(passes) < 15
 
 
