@@ -71,21 +71,27 @@ def measure(rows: DataFrame) -> DataFrame:
     return with_headers(_with_fingerprint(rows)).withColumns(measures).drop(*_HEADERS)
 
 
-def pair_video_audio(blobs: DataFrame) -> DataFrame:
-    """The downloads that pages can ask for: one measured row per image and per video.
+def measure_downloads(blobs: DataFrame) -> DataFrame:
+    """`measure` for the downloads that brought media. An empty one counts as failed."""
+    return measure(blobs.where(F.col("type").isin(*MEDIA_TYPES) & (byte_size("content") > 0)))
+
 
-    A video's row has audio_size, audio_checksum and duration from its audio track. Empty downloads count
-    as failed. The one aggregation both removes repeated deliveries and brings the pairs together.
+def pair_measured(measured: DataFrame) -> DataFrame:
+    """From `measure_downloads`, what pages can ask for: one row per image and per video.
+
+    A video's row has audio_size, audio_checksum and duration from its audio track. The one aggregation
+    both removes repeated deliveries and brings the pairs together.
     """
-    usable = blobs.where(F.col("type").isin(*MEDIA_TYPES) & (byte_size("content") > 0))
     is_track = F.col("type") == AUDIO
     own = [F.max(F.when(~is_track, F.col(name))).alias(name) for name in ("size", "checksum", "dims")]
     track = [F.max(F.when(is_track, F.col(name))).alias(f"audio_{name}") for name in ("size", "checksum")]
-    return (
-        measure(usable)
-        .groupBy("url", F.when(is_track, VIDEO).otherwise(F.col("type")).alias("type"))
-        .agg(*own, *track, F.max("duration").alias("duration"))
-    )
+    media_type = F.when(is_track, VIDEO).otherwise(F.col("type")).alias("type")
+    return measured.groupBy("url", media_type).agg(*own, *track, F.max("duration").alias("duration"))
+
+
+def pair_video_audio(blobs: DataFrame) -> DataFrame:
+    """Measure downloads and pair each video with its audio track."""
+    return pair_measured(measure_downloads(blobs))
 
 
 def profile_blobs(blobs: DataFrame, inventory: DataFrame) -> DataFrame:

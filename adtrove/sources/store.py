@@ -31,7 +31,9 @@ class Store:
         self.download_list = self._table("download_list", schemas.DOWNLOAD_LIST)
         self.snapshots = self._table("page_snapshots", schemas.SNAPSHOTS)
 
-        # Wanted media with their downloads. A stream writes it, and Spark's file sink keeps its own log.
+        # The figures of downloads, by themselves and with the pages that want them. Streams write these two
+        # through Spark's file sink, which keeps its own log.
+        self.measured_downloads_path = f"{self.root}/measured_downloads"
         self.matched_downloads_path = f"{self.root}/matched_downloads"
 
         # Bytes by path; bytes by checksum, with the paths that have them; the index of a file tree.

@@ -13,11 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adtrove.jobs.ingest import Ingestion
 from adtrove.jobs.queue import merge_into_queue
-from adtrove.operators.blobs import BLOB, fingerprint, pair_video_audio
+from adtrove.operators.blobs import BLOB, fingerprint, measure_downloads, pair_measured
 from adtrove.operators.files import non_empty
 from adtrove.operators.pages import wanted_media, with_addresses
 from adtrove.operators.visits import VISIT
-from adtrove.session import checkpoint
 from adtrove.sources import schemas
 from adtrove.sources.inputs import read_parquet, stream_parquet
 from adtrove.sources.store import Store
@@ -51,22 +50,30 @@ def stream_enqueue(
 def stream_ingest(
     spark: SparkSession, store_root: str, pages_path: str, blobs_path: str, pace: Pace = Pace()
 ) -> StreamingQuery:
-    """Ingest arriving pages. A run's visits must first arrive in order; repeats may come at any time.
+    """Ingest arriving pages, each with the downloads that have arrived before it.
 
-    Each micro-batch is an `Ingestion`, so the store's journal remembers visits and throttled runs across
-    batches, restarts and batch jobs. The downloads are measured once, when the stream starts.
+    A run's visits must first arrive in order; repeats may come at any time. Each micro-batch is an
+    `Ingestion`, so the store's journal remembers visits and throttled runs across batches, restarts and
+    batch jobs.
     """
     store = Store(spark, store_root)
     store.queue.require()
-    downloads = checkpoint(pair_video_audio(read_parquet(spark, blobs_path, schemas.BLOBS)))
 
     def ingest(snapshots: DataFrame, batch_id: int) -> None:
-        Ingestion.begin(store, snapshots, downloads).finish()
+        Ingestion.begin(store, snapshots, _downloads_so_far(store, blobs_path)).finish()
 
     pages = stream_parquet(spark, pages_path, schemas.SNAPSHOTS, pace.files_per_batch)
     return start(pages.writeStream.foreachBatch(ingest), store, "ingest", pace)
 
 
+def _downloads_so_far(store: Store, blobs_path: str) -> DataFrame:
+    """Catch up with the downloads. A stream of their own sees to it that each is read only once, ever."""
+    measured = measure_downloads(stream_parquet(store.spark, blobs_path, schemas.BLOBS))
+    writer = measured.writeStream.format("parquet").option("path", store.measured_downloads_path)
+    start(writer, store, "measure_downloads", Pace()).awaitTermination()
+    return pair_measured(read_parquet(store.spark, store.measured_downloads_path, measured.schema))
+
+
 def stream_match_downloads(
     spark: SparkSession, store_root: str, pages_path: str, blobs_path: str, pace: Pace = Pace()
 ) -> StreamingQuery:

@@ -55,7 +55,10 @@ def deliver(data_dir: Path, name: str, rows: Iterable[dict | tuple] = ()) -> str
     """Add a Parquet file to the table `name` of an export, and return the table's path."""
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(name, rows), folder / f"delivery-{len(list(folder.iterdir())):03d}.parquet")
+    file = folder / f"delivery-{len(list(folder.iterdir())):03d}.parquet"
+    # Hidden while it is written, so that a running stream never meets half a file.
+    pq.write_table(_arrow(name, rows), folder / ".arriving")
+    (folder / ".arriving").rename(file)
     return str(folder)
 
 

@@ -10,9 +10,10 @@ from adtrove.plans.queue import REFRESH_DATE
 from adtrove.sources.inputs import export_path, scan_table
 from adtrove.streaming import collection, monitors
 from adtrove.streaming.running import Pace
+from tests.support import media
 from tests.support.brute_force import BruteForce
 from tests.support.expectations import check
-from tests.support.tables import assert_same_rows, bag, deliver, frame, records, run_sql
+from tests.support.tables import assert_same_rows, bag, deliver, frame, records, run_sql, visit
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
@@ -58,6 +59,19 @@ def test_ingest_remembers_throttles_and_visits(spark, store, odd_dir, feed):
     assert_same_rows(store.queue.read(), run_sql(odd_dir, ACK_QUEUE))
 
 
+def test_a_running_ingest_sees_downloads_that_came_after_its_start(spark, store, feed):
+    paths = feed("page_snapshots", []), feed("media_blobs", [])
+    stream = collection.stream_ingest(spark, store.root, *paths, Pace(interval="100 milliseconds"))
+    try:
+        stream.processAllAvailable()
+        feed("media_blobs", [("https://cdn.example/icon", "image", media.png(3, 2))])
+        feed("page_snapshots", [visit("r", 1, "7", "<img src=//cdn.example/icon>")])
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert bag(store.inventory.read().select("file_name", "dims")) == bag([("x_7_1.jpg", "3x2")])
+
+
 def test_downloads_match_whichever_side_comes_first(spark, store, odd_dir, feed):
     pages, blobs = records(odd_dir, "page_snapshots"), records(odd_dir, "media_blobs")
     for page_rows, blob_rows in ((pages[:80], blobs[30:]), (pages[60:], blobs[:40])):
