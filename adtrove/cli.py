@@ -9,6 +9,7 @@ import argparse
 import datetime as dt
 import inspect
 import json
+import logging
 import sys
 import typing
 from collections.abc import Callable, Sequence
@@ -130,5 +131,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("adtrove").setLevel(logging.INFO)
     with build_session(settings=dict(setting.split("=", 1) for setting in arguments.conf)) as spark:
         run(spark, arguments)

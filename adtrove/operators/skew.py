@@ -7,6 +7,7 @@ on the key, which is the usual case here, so such joins are salted explicitly.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 
 from adtrove.session import checkpoint, shuffle_partitions
 
+logger = logging.getLogger(__name__)
+
 ROWS_PER_SLICE_SETTING = "spark.adtrove.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 100_000
 
@@ -112,6 +115,7 @@ def _salted(
     rows: DataFrame, lookup: DataFrame, key_hash: Column, slices: dict[int, int], salt: Column
 ) -> tuple[DataFrame, DataFrame]:
     """`rows`, each in one slice of its key, and `lookup`, with each row repeated in all slices of its key."""
+    logger.info("spreading %d hot keys over %d slices", len(slices), sum(slices.values()))
     hot_keys = pa.table({"_key_hash": list(slices), "_slices": list(slices.values())})
     hot = F.broadcast(rows.sparkSession.createDataFrame(hot_keys))
     n_slices = F.coalesce("_slices", F.lit(1))

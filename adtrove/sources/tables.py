@@ -12,6 +12,7 @@ at a time; readers are never disturbed.
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from collections.abc import Callable, Sequence
@@ -25,6 +26,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from adtrove.sources.locations import Location
 from adtrove.sources.schemas import no_rows, require_schema
 
+logger = logging.getLogger(__name__)
+
 # A part holds all of the table's rows, adds to the parts before it, or points to rows kept elsewhere.
 FULL, ADDED, LINK = "full", "added", "link"
 
@@ -169,12 +172,14 @@ class StoredTable:
             raise ValueError(f"a label has only letters, digits, '_' and '-': {label!r}")
         before = self.parts() if based_on is None else based_on
         if label and any(part.label == label for part in before):
+            logger.info("%s already has the write %s", self.path, label)
             return
         part = Part(f"{len(before):010d}", kind, label, uuid.uuid4().hex[:12])
         fill(self._folder(part))
         if self.parts() != before:
             raise ConcurrentWrite(f"{self.path} changed during this write")
         Location(self.spark, f"{self.path}/_commits/{part.name}").create()
+        logger.info("committed %s", self._folder(part))
 
 
 class KeyedTable(StoredTable):

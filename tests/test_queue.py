@@ -1,6 +1,7 @@
 """Refreshing the queue and handing it out."""
 
 import datetime as dt
+import os
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,8 @@ import pytest
 from adtrove.jobs import queue as jobs
 from adtrove.jobs.setup import working_copy
 from adtrove.operators import backlog
+from adtrove.plans.registry import QUERIES
+from tests.support.expectations import check
 from tests.support.tables import bag, deliver, frame
 
 TODAY = dt.date(2023, 8, 1)
@@ -83,3 +86,11 @@ def test_collectors_get_the_entries_after_their_offsets(spark, odd_store, batche
 def test_offsets_that_would_share_work_are_refused(spark, offsets):
     with pytest.raises(ValueError, match="apart"):
         backlog.parallel_batches(frame(spark, "ad_queue"), offsets, size=10)
+
+
+@pytest.mark.parametrize("name", ["select_batch", "select_parallel_batches", "assign_batches"])
+def test_a_backlog_of_several_full_batches(spark, name):
+    data_dir = str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    result = QUERIES[name](spark, data_dir)
+    check(name, result, data_dir)
+    assert result.count() >= backlog.BATCH_SIZE
