@@ -7,6 +7,7 @@ and its random one changes with the partitioning, so the iteration is written ou
 
 from __future__ import annotations
 
+import json
 import math
 
 from pyspark.sql import Column, DataFrame
@@ -49,16 +50,14 @@ def cluster_shapes(shapes: DataFrame, n_clusters: int = N_CLUSTERS) -> DataFrame
 
 
 def _nearest(centres: list[Centre]) -> Column:
-    options = [
-        F.struct(
-            F.hypot(F.col("x") - x, F.col("y") - y).alias("distance"),
-            F.lit(cluster_id).alias("cluster_id"),
-            F.lit(x).alias("centre_x"),
-            F.lit(y).alias("centre_y"),
-        )
-        for cluster_id, (x, y) in enumerate(centres)
-    ]
-    return F.array_min(F.array(*options)).dropFields("distance")
+    def option(centre: Column, cluster_id: Column) -> Column:
+        x, y = centre[0], centre[1]
+        distance = F.hypot(F.col("x") - x, F.col("y") - y).alias("distance")
+        return F.struct(distance, cluster_id.alias("cluster_id"), x.alias("centre_x"), y.alias("centre_y"))
+
+    # As one literal, the centres can change without Spark having to compile the stage anew.
+    options = F.transform(F.from_json(F.lit(json.dumps(centres)), "array<array<double>>"), option)
+    return F.array_min(options).dropFields("distance")
 
 
 def _weighted_mean(name: str) -> Column:

@@ -43,7 +43,7 @@ def with_risk(loads: DataFrame) -> DataFrame:
     if not (throttles.total and visits.total and throttles.low < visits.high and visits.low < throttles.high):
         return counts.select(*loads.columns, F.lit(None).cast("double").alias("risk"))
     coefficients = _maximise(counts, start=np.array([math.log(throttles.total / visits.total), 0.0]))
-    return counts.select(*loads.columns, _logistic(_log_odds(coefficients)).alias("risk"))
+    return _with_odds(counts, coefficients).select(*loads.columns, "risk")
 
 
 def _outline(count: str) -> Column:
@@ -51,13 +51,12 @@ def _outline(count: str) -> Column:
     return F.struct(F.sum(count).alias("total"), F.min(load).alias("low"), F.max(load).alias("high"))
 
 
-def _log_odds(coefficients: np.ndarray) -> Column:
+def _with_odds(counts: DataFrame, coefficients: np.ndarray) -> DataFrame:
+    """Add the regressor x, the log odds z, and the chances of a throttle and of a visit."""
     intercept, slope = coefficients.tolist()
-    return intercept + slope * F.log1p("visits_1h")
-
-
-def _logistic(log_odds: Column) -> Column:
-    return 1 / (1 + F.exp(-log_odds))
+    x = F.log1p("visits_1h")
+    fitted = counts.withColumns({"x": x, "z": intercept + slope * x})
+    return fitted.selectExpr("*", "1 / (1 + exp(-z)) AS risk", "1 / (1 + exp(z)) AS safety")
 
 
 class _Likelihood(NamedTuple):
@@ -69,19 +68,16 @@ class _Likelihood(NamedTuple):
 
 
 def _likelihood(counts: DataFrame, coefficients: np.ndarray) -> _Likelihood:
-    x, log_odds = F.log1p("visits_1h"), _log_odds(coefficients)
-    throttles, visits = F.col("n_throttles"), F.col("n_visits")
-
-    def log_logistic(value: Column) -> Column:
-        return F.least(value, F.lit(0.0)) - F.log1p(F.exp(-F.abs(value)))
-
-    residual = throttles * _logistic(-log_odds) - visits * _logistic(log_odds)
-    variance = F.col("n_events") * _logistic(log_odds) * _logistic(-log_odds)
-    value, gradient, (flat, mixed, steep) = counts.agg(
-        F.sum(throttles * log_logistic(log_odds) + visits * log_logistic(-log_odds)),
-        F.array(F.sum(residual), F.sum(residual * x)),
-        F.array(F.sum(variance), F.sum(variance * x), F.sum(variance * x * x)),
-    ).first()
+    value, gradient, (flat, mixed, steep) = (
+        _with_odds(counts, coefficients)
+        .selectExpr("*", "n_throttles * safety - n_visits * risk AS residual", "n_events * risk * safety AS spread")
+        .selectExpr(
+            "sum(n_throttles * least(z, 0) + n_visits * least(-z, 0) - n_events * log1p(exp(-abs(z))))",
+            "array(sum(residual), sum(residual * x))",
+            "array(sum(spread), sum(spread * x), sum(spread * x * x))",
+        )
+        .first()
+    )
     return _Likelihood(value, np.array(gradient), np.array([[flat, mixed], [mixed, steep]]))
 
 
