@@ -44,7 +44,8 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     key_hash = _key_hash(rows, lookup, keys)
     if slices := _slices_per_hot_key(rows, key_hash, weight=F.lit(1)):
         # The input partition separates even identical rows and, unlike a random salt, is the same on a retry.
-        rows, lookup = _salted(rows, lookup, key_hash, slices, salt=F.spark_partition_id())
+        salt = F.spark_partition_id() + F.hash(*rows.columns).cast("bigint")
+        rows, lookup = _salted(rows, lookup, key_hash, slices, salt)
         return rows.join(lookup, [*keys, _SLICE], how).drop(_SLICE)
     return rows.join(lookup, list(keys), how)
 
@@ -118,11 +119,11 @@ def _salted(
     logger.info("spreading %d hot keys over %d slices", len(slices), sum(slices.values()))
     hot_keys = pa.table({"_key_hash": list(slices), "_slices": list(slices.values())})
     hot = F.broadcast(rows.sparkSession.createDataFrame(hot_keys))
-    n_slices = F.coalesce("_slices", F.lit(1))
 
     def with_slice(side: DataFrame, number: Column) -> DataFrame:
         counted = side.withColumn("_key_hash", key_hash).join(hot, "_key_hash", "left")
         return counted.select(*side.columns, number.alias(_SLICE))
 
-    every_slice = F.explode(F.sequence(F.lit(0), n_slices - 1))
-    return with_slice(rows, F.pmod(salt, n_slices)), with_slice(lookup, every_slice)
+    own_slice = F.when(F.col("_slices").isNull(), 0).otherwise(F.pmod(salt, "_slices"))
+    every_slice = F.explode(F.sequence(F.lit(0), F.coalesce("_slices", F.lit(1)) - 1))
+    return with_slice(rows, own_slice), with_slice(lookup, every_slice)

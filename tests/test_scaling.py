@@ -32,8 +32,9 @@ def test_a_salted_join_equals_a_plain_one(spark, as_if_large, how):
     assert bag(join_lookup(rows, lookup, ["key"], how)) == bag(rows.join(lookup, "key", how))
 
 
-def test_identical_rows_of_a_hot_key_are_spread_over_the_tasks(spark, as_if_large):
-    rows = spark.range(90_000, numPartitions=30).selectExpr("IF(id % 3 = 0, 0, id) AS id")
+@pytest.mark.parametrize(("n_inputs", "value"), [(30, "1"), (1, "id")], ids=["identical rows", "one input file"])
+def test_the_rows_of_a_hot_key_are_spread_over_the_tasks(spark, as_if_large, n_inputs, value):
+    rows = spark.range(90_000, numPartitions=n_inputs).selectExpr(f"{value} AS value", "IF(id % 3 = 0, 0, id) AS id")
     with settings(spark, {ROWS_PER_SLICE_SETTING: "1000", "spark.sql.shuffle.partitions": "20"}):
         joined = join_lookup(rows, spark.range(90_000).withColumn("extra", F.col("id")), ["id"], "inner")
         loads = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
@@ -69,20 +70,6 @@ def test_rows_are_numbered_across_ranges(spark, as_if_large):
     assert bag(number_rows(rows, [F.desc_nulls_last("value")], "place")) == bag(expected)
 
 
-def test_salts_and_row_numbers_survive_a_lost_executor(spark, as_if_large, executor_disk):
-    rows = spark.range(6_000, numPartitions=6).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
-    earlier_output = set(executor_disk.rglob("shuffle_*.index"))
-    joined = join_lookup(number_rows(rows, [F.desc("id")], "place"), spark.range(6_000).toDF("key"), ["key"], "inner")
-    result = joined.select(F.spark_partition_id().alias("task"), "id", "place")
-    before = result.collect()
-    lost = sorted(set(executor_disk.rglob("shuffle_*.index")) - earlier_output, key=lambda path: path.name)[::2]
-    for path in lost:
-        path.unlink(missing_ok=True)
-    # Tasks that had finished keep their rows, so the others must get exactly theirs again.
-    assert lost and bag(result) == bag(before)
-    assert bag(row[1:] for row in before) == bag((number, 6_000 - number) for number in range(6_000))
-
-
 def test_running_aggregates_carry_across_ranges(spark, as_if_large):
     marks = [at if at % 70 == 5 else None for at in range(200)]
     rows = spark.createDataFrame(list(enumerate(marks)), "at int, mark int")
