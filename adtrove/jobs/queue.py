@@ -13,19 +13,14 @@ from adtrove.operators.backlog import BATCH_SIZE
 from adtrove.sources.store import Store
 
 
-def merge_into_queue(store: Store, catalog: DataFrame, refresh_date: dt.date) -> None:
-    """Replace the stored queue by its refresh with the given catalog rows."""
-    inventory = store.inventory.read()
-    store.queue.rewrite(lambda queue: backlog.refreshed_queue(queue, catalog, inventory, refresh_date))
-
-
 def refresh_queue(spark: SparkSession, store_root: str, refresh_date: dt.date) -> DataFrame:
     """Queue every ad of the catalog, drop the collected ones and remove repeats. Meant to run daily.
 
     Returns the new queue. The old one stays in force until the new one is complete.
     """
     store = Store(spark, store_root)
-    merge_into_queue(store, store.catalog.read(), refresh_date)
+    catalog, inventory = store.catalog.read(), store.inventory.read()
+    store.queue.rewrite(lambda queue: backlog.refreshed_queue(queue, catalog, inventory, refresh_date))
     return store.queue.read()
 
 

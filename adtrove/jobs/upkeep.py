@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from adtrove.functions.text import is_filled
 from adtrove.operators import conform, files
+from adtrove.operators.skew import prefilter
 from adtrove.session import checkpoint
 from adtrove.sources import schemas
 from adtrove.sources.inputs import read_parquet
@@ -37,7 +38,10 @@ def merge_increment(store: Store, increment: DataFrame, label: str) -> None:
     """
     named = is_filled("file_name")
     store.unnamed_media.append(increment.where(~named), label)
-    store.latest_media.upsert(conform.superseding_rows(store.latest_media.read(), increment.where(named)), label)
+    rivals = store.latest_media.read()
+    if store.latest_media.exists():
+        rivals = prefilter(rivals, increment, ["file_name"])
+    store.latest_media.upsert(conform.superseding_rows(rivals, increment.where(named)), label)
 
 
 def update_latest_media(spark: SparkSession, store_root: str) -> DataFrame:

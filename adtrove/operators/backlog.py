@@ -18,8 +18,9 @@ from adtrove.functions.content import byte_size
 from adtrove.functions.links import RENDER_ADDRESS, render_url
 from adtrove.functions.text import capture
 from adtrove.operators.ordering import number_rows
-from adtrove.operators.skew import join_lookup, join_small_lookup
+from adtrove.operators.skew import join_lookup, join_small_lookup, prefilter
 from adtrove.operators.visits import processed
+from adtrove.session import checkpoint
 
 # The ads that one collector takes on in one run.
 BATCH_SIZE = 20_000
@@ -96,6 +97,23 @@ def refreshed_queue(
     return open_entries(enqueue(queue, catalog, refresh_date), inventory)
 
 
+def with_arrivals(queue: DataFrame, listings: DataFrame, inventory: DataFrame, refresh_date: dt.date) -> DataFrame:
+    """Merge a few more catalog rows into a queue that has been refreshed before.
+
+    Only their own entries are looked at, so neither the queue nor the inventory has to be shuffled.
+    """
+    stamped = checkpoint(stamp_catalog(listings, refresh_date).distinct())
+    # As an array, an entry matches its like even where an id is null.
+    entry = F.array(*ENTRY).alias("entry")
+    arrivals = checkpoint(exclude_collected(stamped, prefilter(inventory, stamped, ["ad_id"])).select("*", entry))
+    queued = queue.select("*", entry)
+
+    stamps = arrivals.select("entry", F.col("date").alias("stamp"))
+    restamped = join_small_lookup(queued, stamps, ["entry"]).withColumn("date", F.greatest("date", "stamp"))
+    added = arrivals.join(prefilter(queued, arrivals, ["entry"]), "entry", "left_anti")
+    return restamped.select(*queue.columns).union(added.select(*queue.columns))
+
+
 def _newest_first() -> list[Column]:
     return [F.desc_nulls_last("date"), F.asc_nulls_first("ad_id"), F.asc_nulls_first("page_id")]
 

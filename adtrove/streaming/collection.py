@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adtrove.jobs.ingest import Ingestion
-from adtrove.jobs.queue import merge_into_queue
+from adtrove.operators.backlog import refreshed_queue, with_arrivals
 from adtrove.operators.blobs import BLOB, fingerprint, measure_downloads, pair_measured
 from adtrove.operators.files import non_empty
 from adtrove.operators.pages import wanted_media, with_addresses
@@ -36,12 +36,15 @@ def stream_enqueue(
 ) -> StreamingQuery:
     """Merge arriving catalog rows into the queue, stamped with the refresh date or else the day they arrive.
 
-    Merging the same rows again gives the same queue, so a replayed micro-batch does no harm.
+    The first micro-batch is a full refresh, and later ones change only their own entries. Merging the same
+    rows again gives the same queue, so a replayed micro-batch does no harm.
     """
     store = Store(spark, store_root)
 
     def merge(listings: DataFrame, batch_id: int) -> None:
-        merge_into_queue(store, listings, refresh_date or dt.date.today())
+        merged = with_arrivals if batch_id else refreshed_queue
+        inventory, day = store.inventory.read(), refresh_date or dt.date.today()
+        store.queue.rewrite(lambda queue: merged(queue, listings, inventory, day))
 
     catalog = stream_parquet(spark, catalog_path, schemas.CATALOG, pace.files_per_batch)
     return start(catalog.writeStream.foreachBatch(merge), store, "enqueue", pace)

@@ -10,8 +10,9 @@ from adtrove.jobs import queue as jobs
 from adtrove.jobs.setup import working_copy
 from adtrove.operators import backlog
 from adtrove.plans.registry import QUERIES
+from adtrove.sources.inputs import scan_tables
 from tests.support.expectations import check
-from tests.support.tables import bag, deliver, frame
+from tests.support.tables import bag, deliver, frame, records
 
 TODAY = dt.date(2023, 8, 1)
 
@@ -47,6 +48,14 @@ def test_refresh_rules(spark, store, tmp_path):
         assert bag(jobs.refresh_queue(spark, store.root, TODAY)) == bag(expected)
 
 
+def test_arrivals_too_many_to_broadcast_still_merge_like_a_refresh(spark, odd_dir, as_if_large):
+    queue, inventory = scan_tables(spark, odd_dir, "ad_queue", "media_inventory")
+    rows = records(odd_dir, "ad_catalog")
+    queue = backlog.refreshed_queue(queue, frame(spark, "ad_catalog", rows[:40]), inventory, TODAY)
+    queue = backlog.with_arrivals(queue, frame(spark, "ad_catalog", rows[20:]), inventory, TODAY)
+    check("refresh_queue", queue, odd_dir)
+
+
 @pytest.fixture(scope="module")
 def odd_store(spark, odd_dir):
     return working_copy(spark, odd_dir, "ad_queue", "media_inventory")

@@ -15,41 +15,40 @@ from tests.support.brute_force import BruteForce
 from tests.support.expectations import check
 from tests.support.tables import assert_same_rows, bag, deliver, frame, records, run_sql, visit
 
-FILE_BY_FILE = Pace(files_per_batch=1)
-
 
 @pytest.fixture
 def feed(tmp_path):
     return lambda name, rows: deliver(tmp_path / "feed", name, rows)
 
 
-def lose_last_commit(store, stream):
-    """Leave the checkpoint as a crash does that comes between a micro-batch's writes and its commit."""
-    commits = Path(store.stream_checkpoint(stream), "commits")
-    last = max(int(path.name) for path in commits.glob("[0-9]*"))
-    (commits / str(last)).unlink()
-    (commits / f".{last}.crc").unlink(missing_ok=True)
+def crash_and_restart(store, name, start, deliveries):
+    """Run a stream on each delivery, as if it crashed between its writes and its commit, and then once more."""
+    commits = Path(store.stream_checkpoint(name), "commits")
+    for arguments in deliveries:
+        start(store.spark, store.root, *arguments).awaitTermination()
+        last = max(int(path.name) for path in commits.glob("[0-9]*"))
+        (commits / str(last)).unlink()
+        (commits / f".{last}.crc").unlink(missing_ok=True)
+    start(store.spark, store.root, *arguments).awaitTermination()
+    assert last > 0 and (commits / str(last)).exists()
 
 
-def test_enqueue(spark, store, odd_dir, feed):
+def test_enqueue(store, odd_dir, feed):
     store.queue.link(export_path(odd_dir, "ad_queue"))
     store.inventory.link(export_path(odd_dir, "media_inventory"))
     rows = records(odd_dir, "ad_catalog")
-    for arrivals in (rows[60:], rows[:80]):
-        path = feed("ad_catalog", arrivals)
-        collection.stream_enqueue(spark, store.root, path, REFRESH_DATE, FILE_BY_FILE).awaitTermination()
-        lose_last_commit(store, "enqueue")
+    deliveries = ((feed("ad_catalog", arrivals), REFRESH_DATE) for arrivals in (rows[120:], rows[:140]))
+    crash_and_restart(store, "enqueue", collection.stream_enqueue, deliveries)
     check("refresh_queue", store.queue.read(), odd_dir)
 
 
-def test_ingest_remembers_throttles_and_visits(spark, store, odd_dir, feed):
+def test_ingest_remembers_throttles_and_visits(store, odd_dir, feed):
     store.queue.link(export_path(odd_dir, "ad_queue"))
     store.inventory.link(export_path(odd_dir, "media_inventory"))
     rows, blobs_path = records(odd_dir, "page_snapshots"), export_path(odd_dir, "media_blobs")
-    for arrivals in ([row for row in rows if row["seq"] < 30], [row for row in rows if row["seq"] > 10]):
-        path = feed("page_snapshots", arrivals)
-        collection.stream_ingest(spark, store.root, path, blobs_path, FILE_BY_FILE).awaitTermination()
-        lose_last_commit(store, "ingest")
+    overlapping = [row for row in rows if row["seq"] < 30], [row for row in rows if row["seq"] > 10]
+    deliveries = ((feed("page_snapshots", arrivals), blobs_path) for arrivals in overlapping)
+    crash_and_restart(store, "ingest", collection.stream_ingest, deliveries)
 
     first, second = (store.journal.read_part(part) for part in store.journal.parts())
     assert not first.where("status = 'stopped'").join(second, "run_id").isEmpty()
@@ -74,26 +73,23 @@ def test_a_running_ingest_sees_downloads_that_came_after_its_start(spark, store,
 
 def test_downloads_match_whichever_side_comes_first(spark, store, odd_dir, feed):
     pages, blobs = records(odd_dir, "page_snapshots"), records(odd_dir, "media_blobs")
-    for page_rows, blob_rows in ((pages[:80], blobs[30:]), (pages[60:], blobs[:40])):
-        paths = feed("page_snapshots", page_rows), feed("media_blobs", blob_rows)
-        collection.stream_match_downloads(spark, store.root, *paths).awaitTermination()
-        lose_last_commit(store, "match_downloads")
+    halves = (pages[:80], blobs[30:]), (pages[60:], blobs[:40])
+    deliveries = ((feed("page_snapshots", some), feed("media_blobs", others)) for some, others in halves)
+    crash_and_restart(store, "match_downloads", collection.stream_match_downloads, deliveries)
     check("stream_match_downloads", spark.read.parquet(store.matched_downloads_path), odd_dir)
 
 
-def test_the_registry_lets_late_earlier_rows_take_over(spark, store, odd_dir, feed):
+def test_the_registry_lets_late_earlier_rows_take_over(store, odd_dir, feed):
     rows = sorted(records(odd_dir, "media_inventory"), key=lambda row: row["import_time"] or "")
-    for arrivals in (rows[150:], rows[:200]):
-        monitors.stream_content_registry(spark, store.root, feed("media_inventory", arrivals)).awaitTermination()
-        lose_last_commit(store, "content_registry")
+    deliveries = ([feed("media_inventory", arrivals)] for arrivals in (rows[150:], rows[:200]))
+    crash_and_restart(store, "content_registry", monitors.stream_content_registry, deliveries)
     check("stream_duplicate_registry", store.content_registry.read(), odd_dir)
 
 
 def test_log_rows_count_once_and_untimed_ones_are_set_aside(spark, store, odd_dir, feed):
     rows = records(odd_dir, "collect_log")
-    for arrivals in (rows[30:], rows[:60]):
-        monitors.stream_log_counts(spark, store.root, feed("collect_log", arrivals)).awaitTermination()
-        lose_last_commit(store, "log_counts")
+    deliveries = ([feed("collect_log", arrivals)] for arrivals in (rows[30:], rows[:60]))
+    crash_and_restart(store, "log_counts", monitors.stream_log_counts, deliveries)
     check("stream_log_counts", store.hourly_log_counts.read(), odd_dir)
     untimed = typed_log(scan_table(spark, odd_dir, "collect_log").distinct()).where("logged_at IS NULL")
     assert bag(store.untimed_log.read()) == bag(untimed.select("msg_time", "message"))
