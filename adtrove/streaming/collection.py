@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from adtrove.functions.names import IMAGE, VIDEO
 from adtrove.jobs.ingest import Ingestion
 from adtrove.operators.backlog import refreshed_queue, with_arrivals
 from adtrove.operators.blobs import BLOB, fingerprint, measure_downloads, pair_measured
@@ -89,9 +90,10 @@ def stream_match_downloads(
     pages = stream_parquet(spark, pages_path, schemas.SNAPSHOTS, pace.files_per_batch)
     blobs = stream_parquet(spark, blobs_path, schemas.BLOBS, pace.files_per_batch)
 
-    wanted = first_arrivals(wanted_media(with_addresses(pages, "videos", "images")).dropna(subset="url"))
+    wanted = wanted_media(with_addresses(pages, "videos", "images")).dropna(subset="url")
+    wanted = first_arrivals(wanted, [*VISIT, "type", "ordinal"])
     wanted = wanted.withColumn("slice", F.pmod(F.hash(*VISIT, "ordinal"), F.lit(MATCH_SLICES)))
-    downloads = first_arrivals(fingerprint(non_empty(blobs)))
+    downloads = first_arrivals(fingerprint(non_empty(blobs).where(F.col("type").isin(VIDEO, IMAGE))), BLOB)
     downloads = downloads.withColumn("slice", F.explode(F.lit(list(range(MATCH_SLICES)))))
 
     matches = wanted.join(downloads, [*BLOB, "slice"]).select(*schemas.MATCHED_DOWNLOADS.names)

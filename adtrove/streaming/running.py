@@ -27,13 +27,13 @@ def start(writer: DataStreamWriter, store: Store, name: str, pace: Pace) -> Stre
     return writer.option("checkpointLocation", store.stream_checkpoint(name)).trigger(**trigger).start()
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
+def first_arrivals(stream: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Each distinct row of `stream` once, however late its repeats come.
 
-    A streaming `distinct` shuffles every row, so a much repeated one would flood a single task.
-    Repeats within an Arrow batch are therefore dropped where they are read.
+    If `keys` identify a row, the state holds only those. Spark shuffles every row for this, so a much
+    repeated one would flood a single task. Repeats within an Arrow batch are therefore dropped first.
     """
-    return stream.mapInArrow(_distinct_per_batch, stream.schema).distinct()
+    return stream.mapInArrow(_distinct_per_batch, stream.schema).dropDuplicates(keys)
 
 
 def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
