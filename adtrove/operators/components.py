@@ -32,7 +32,9 @@ def connected_components(memberships: DataFrame, member: str, link: str) -> Data
     """
     member_node = F.concat(F.lit(_MEMBER), member)
     link_node = F.coalesce(F.concat(F.lit(_LINK), link), member_node)
+    # Sorted, so that a retried task cuts the same chunks and names the same roots. Later passes read checkpoints.
     edges = memberships.select(member_node.alias("a"), link_node.alias("b"))
+    edges = edges.sortWithinPartitions(F.xxhash64("a"), "a", "b")
 
     passes = []
     while True:

@@ -8,7 +8,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from adtrove.operators import backlog, blobs, components, conform, files, pages, reuse, runs
+from adtrove.operators import backlog, blobs, components, conform, duplicates, files, pages, reuse, runs
 from adtrove.operators.ordering import max_before, min_after, number_rows, sum_before, with_running
 from adtrove.operators.skew import (
     BROADCAST_BYTES_SETTING,
@@ -19,7 +19,7 @@ from adtrove.operators.skew import (
     prefilter,
 )
 from adtrove.plans.activity_sql import RUN_CONCURRENCY
-from adtrove.plans.duplicates_sql import PAGES_SHARING_VIDEOS
+from adtrove.plans.duplicates_sql import DUPLICATE_CLUSTERS, PAGES_SHARING_VIDEOS
 from adtrove.sources.inputs import scan_table, scan_tables
 from tests.support.tables import assert_same_rows, bag, deliver, physical_plan, run_sql, settings, visit
 
@@ -99,6 +99,13 @@ def test_long_chains_and_hubs_contract_in_few_passes(spark, monkeypatch):
     assert 2 < len(passes) < 15
 
 
+def test_edges_that_exceed_a_tasks_memory_are_contracted_in_chunks(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(components, "CHUNK_BYTES", 4_000)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
+        clusters = duplicates.duplicate_clusters(scan_table(spark, odd_dir, "media_inventory").repartition(2))
+    assert_same_rows(clusters, run_sql(odd_dir, DUPLICATE_CLUSTERS))
+
+
 def test_tiles_give_each_pair_of_pages_once(spark, odd_dir):
     pairs = reuse.pages_sharing_videos(scan_table(spark, odd_dir, "media_inventory"), tile_side=2)
     assert_same_rows(pairs, run_sql(odd_dir, PAGES_SHARING_VIDEOS))
