@@ -120,8 +120,12 @@ def _absolute(page_url: str, base_href: str | None, values: list[str | None] | N
     return [None if raw is None else resolve_url(base, decode_attribute(raw)) for raw in values or ()]
 
 
-@F.arrow_udf(ArrayType(StringType()))
-def absolute_urls(page_url: pa.Array, base_href: pa.Array, values: pa.Array) -> pa.Array:
-    """A page's raw attribute values as absolute addresses. Nulls keep their places."""
+def _absolute_batch(page_url: pa.Array, base_href: pa.Array, values: pa.Array) -> pa.Array:
     pages = map(_absolute, page_url.to_pylist(), base_href.to_pylist(), values.to_pylist())
     return pa.array(pages, pa.list_(pa.string()))
+
+
+def absolute_urls(page_url: Column | str, base_href: Column | str, values: Column | str) -> Column:
+    """A page's raw attribute values as absolute addresses. Nulls keep their places."""
+    # Made on each call, because a UDF stays tied to the session that first used it.
+    return F.arrow_udf(_absolute_batch, ArrayType(StringType()))(page_url, base_href, values)
