@@ -5,7 +5,7 @@ The ids are percent-encoded. The middle folder keeps a long run from filling a s
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtrove.functions.links import RENDER_ADDRESS, render_url
@@ -17,14 +17,21 @@ from adtrove.sources.file_tree import list_files, read_files, write_files
 PATH_FORMAT = "run-%s/%d/%d-%s.html"
 PATH_PATTERN = r"run-([^/]*)/(?:[^/]*/)?(-?[0-9]+)-([^/]*)\.html"
 
+# Breaks an id that is too long for one name over several folders. An encoded id never has these characters.
+_NAME_BREAK = "=/="
+
+
+def _encoded(name: str) -> Column:
+    return F.regexp_replace(F.url_encode(name), ".{200}", f"$0{_NAME_BREAK}")
+
 
 def write_snapshot_files(snapshots: DataFrame, root: str) -> None:
     """Write each visit that has a page as one UTF-8 file below the new folder `root`."""
     thousands = F.floor(F.col("seq") / 1_000)
-    path = F.format_string(PATH_FORMAT, F.url_encode("run_id"), thousands, "seq", F.url_encode("ad_id"))
+    path = F.format_string(PATH_FORMAT, _encoded("run_id"), thousands, "seq", _encoded("ad_id"))
     pages = snapshots.where(is_filled("html")).select(path.alias("path"), F.col("html").cast("binary").alias("content"))
     if skipped := write_files(pages.dropDuplicates(["path"]), root):
-        raise ValueError(f"the ids of {skipped} visits are too long for a file name")
+        raise ValueError(f"the ids of {skipped} visits are too long for a path")
 
 
 def read_snapshot_files(spark: SparkSession, root: str, address: str = RENDER_ADDRESS) -> DataFrame:
@@ -32,7 +39,8 @@ def read_snapshot_files(spark: SparkSession, root: str, address: str = RENDER_AD
 
     A file's time stands in for its fetch_time, and a run's earliest for its run_date; page_id is unknown.
     """
-    run_id, seq, ad_id = (capture("path", PATH_PATTERN, group) for group in (1, 2, 3))
+    path = F.replace("path", F.lit(_NAME_BREAK))
+    run_id, seq, ad_id = (capture(path, PATH_PATTERN, group) for group in (1, 2, 3))
     ids = {"run_id": F.try_url_decode(run_id), "seq": seq.try_cast("bigint"), "ad_id": F.try_url_decode(ad_id)}
     visits = list_files(spark, root).withColumns(ids).dropna(subset=list(ids))
     runs = visits.groupBy("run_id").agg(F.min("modified_at").cast("date").alias("run_date"))

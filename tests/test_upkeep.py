@@ -107,6 +107,13 @@ def test_files_are_never_written_into_an_existing_folder(spark, tmp_path):
         file_tree.write_files(frame(spark, "stored_files"), str(tmp_path))
 
 
+def test_ids_longer_than_a_file_name_come_back_whole(spark, store, tmp_path):
+    visits = [visit("r" * 200, 1, "é" * 150, "<p>"), visit("r" * 200 + "..", 2, "7" * 400, "<p>")]
+    write_snapshot_files(frame(spark, "page_snapshots", visits), str(tmp_path / "pages"))
+    loaded = archive.load_snapshot_files(spark, store.root, str(tmp_path / "pages"))
+    assert bag(loaded.select("run_id", "ad_id")) == bag((row["run_id"], row["ad_id"]) for row in visits)
+
+
 def test_loaded_pages_are_complete_snapshots(spark, store, tmp_path):
     page, folder = "\ufeff<p>é\r\n\0 ", tmp_path / "pages"
     write_snapshot_files(frame(spark, "page_snapshots", [visit("../r 1", -5, "7-1/+", page)]), str(folder))
