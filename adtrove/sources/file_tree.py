@@ -124,9 +124,14 @@ def _write_batches(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 def _list_folders(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_system, base = _open(uri)
     for batch in batches:
-        for folder in batch["path"].to_pylist():
-            found = file_system.get_file_info(FileSelector(f"{base}/{folder}".rstrip("/")))
-            entries = [entry for entry in found if entry.type in (FileType.File, FileType.Directory)]
+        folders = [f"{base}/{folder}".rstrip("/") for folder in batch["path"].to_pylist()]
+        while folders:
+            found = file_system.get_file_info(FileSelector(folders.pop()))
+            below = [entry for entry in found if entry.type == FileType.Directory]
+            if len(below) == 1:
+                # Handing a lone folder to the next level would gain nothing.
+                folders.append(below.pop().path)
+            entries = below + [entry for entry in found if entry.is_file]
             columns = [
                 [entry.path[len(base) + 1 :] for entry in entries],
                 [not entry.is_file for entry in entries],

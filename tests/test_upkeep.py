@@ -91,7 +91,8 @@ def test_the_content_store_gives_every_file_back(spark, store, tmp_path):
 
 def test_no_path_leads_out_of_the_tree_and_none_inside_is_missed(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(file_tree, "BATCH_BYTES", 1)
-    good = ["a/b", ".hidden", "_x/y:z [1]*.gz", "é/%20", *(f"many/{number}" for number in range(30))]
+    good = ["a/b", ".hidden", "_x/y:z [1]*.gz", "é/%20", "deep/" * 30 + "x"]
+    good += [f"many/{number}" for number in range(30)]
     bad = ["a", "../out", "a/../../out", str(tmp_path / "absolute"), "a//b", "", "n" * 256]
     root = tmp_path / "outer" / "a tree"
     files = frame(spark, "stored_files", [(path, START, path.encode()) for path in good + bad])
