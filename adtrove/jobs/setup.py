@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,6 @@ from adtrove.sources.schemas import require_schema
 from adtrove.sources.store import Store
 from adtrove.sources.tables import StoredTable
 
-LOAD_LABEL = "initial-load"
-
 
 def _maintained(store: Store) -> dict[str, StoredTable]:
     return {"ad_queue": store.queue, "media_inventory": store.inventory, "collect_log": store.log}
@@ -32,7 +31,7 @@ def set_up_store(spark: SparkSession, store_root: str, catalog_path: str | None
 
 
 def load_store(spark: SparkSession, store_root: str, data_dir: str) -> None:
-    """Append the queue, inventory and log of an export to the store, unchanged and once only.
+    """Append the queue, inventory and log of an export to the store, unchanged and once per export.
 
     If any of the three has other columns than its table, nothing is loaded.
     """
@@ -40,8 +39,9 @@ def load_store(spark: SparkSession, store_root: str, data_dir: str) -> None:
         (table, require_schema(spark.read.parquet(export_path(data_dir, name)), table.schema))
         for name, table in _maintained(Store(spark, store_root)).items()
     ]
+    export_id = uuid.uuid5(uuid.NAMESPACE_URL, Location(spark, data_dir).qualified())
     for table, rows in loads:
-        table.append(rows, LOAD_LABEL)
+        table.append(rows, f"export-{export_id.hex}")
 
 
 def compact_store(spark: SparkSession, store_root: str) -> None:
