@@ -82,8 +82,8 @@ def latest_per_entry(queue: DataFrame) -> DataFrame:
 
 
 def open_entries(queue: DataFrame, inventory: DataFrame) -> DataFrame:
-    """The backlog: each uncollected entry of the queue once."""
-    return latest_per_entry(exclude_collected(queue, inventory))
+    """The backlog: each uncollected entry of the queue once. Repeats are merged before anything is joined."""
+    return exclude_collected(checkpoint(latest_per_entry(queue)), inventory)
 
 
 def refreshed_queue(
@@ -188,7 +188,7 @@ def exclude_on_disk(queue: DataFrame, inventory: DataFrame, files: DataFrame) ->
     first_image = names.file_name_pattern(names.IMAGE, ad_id=names.ANY_ID, ordinal="1")
     images = files.where(F.col("path").startswith(f"{names.IMAGE}/") & (byte_size("content") > 0))
     on_disk = images.select(capture(names.last_segment("path"), first_image).alias("ad_id"))
-    return latest_per_entry(without_ads(queue, collected_ids(inventory).unionByName(on_disk)))
+    return without_ads(checkpoint(latest_per_entry(queue)), imported_rows(inventory).select("ad_id").union(on_disk))
 
 
 def queue_changes(
@@ -199,22 +199,22 @@ def queue_changes(
     rows = queue.withColumn("queued", F.lit(True)).unionByName(
         stamp_catalog(catalog, refresh_date).withColumn("queued", F.lit(False))
     )
-    collected = collected_ids(inventory).withColumn("collected", F.lit(True))
-    entries = (
-        join_lookup(rows, collected, ["ad_id"])
-        .where(queued | F.col("collected").isNull())
-        .groupBy(*ENTRY)
-        .agg(
-            F.count_if(queued).alias("n_old_rows"),
-            F.max(F.when(queued, F.col("date"))).alias("old_date"),
-            F.max(F.when(F.col("collected").isNull(), F.col("date"))).alias("new_date"),
-            F.bool_or("collected").alias("collected"),
-        )
+    entries = rows.groupBy(*ENTRY).agg(
+        F.count_if(queued).alias("n_old_rows"),
+        F.max(F.when(queued, F.col("date"))).alias("old_date"),
+        F.max("date").alias("date"),
     )
+    collected = collected_ids(inventory).withColumn("collected", F.lit(True))
+    stays, was_queued = F.col("collected").isNull(), F.col("n_old_rows") > 0
+    new_date = F.when(stays, F.col("date"))
     change = (
-        F.when(F.col("collected"), "removed")
-        .when(F.col("n_old_rows") == 0, "added")
-        .when(F.col("old_date").eqNullSafe(F.col("new_date")), "kept")
+        F.when(~stays, "removed")
+        .when(~was_queued, "added")
+        .when(F.col("old_date").eqNullSafe(new_date), "kept")
         .otherwise("restamped")
     )
-    return entries.withColumn("change", change).drop("collected")
+    return (
+        join_lookup(checkpoint(entries), collected, ["ad_id"])
+        .where(stays | was_queued)
+        .select(*ENTRY, "n_old_rows", "old_date", new_date.alias("new_date"), change.alias("change"))
+    )

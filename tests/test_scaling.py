@@ -146,10 +146,11 @@ def test_pages_and_bytes_are_read_once_and_never_shuffled(spark, odd_dir, capsys
 
 
 def test_a_refresh_reads_two_columns_of_the_inventory_and_runs_no_python(spark, odd_dir):
-    tables = scan_tables(spark, odd_dir, "ad_queue", "ad_catalog", "media_inventory")
-    plan = physical_plan(backlog.refreshed_queue(*tables, dt.date(2023, 8, 1)))
-    assert "struct<ad_id:string,import_time:string>" in plan and "IsNotNull(import_time)" in plan
-    assert "LeftAnti" in plan and "Python" not in plan
+    queue, catalog, inventory = scan_tables(spark, odd_dir, "ad_queue", "ad_catalog", "media_inventory")
+    merging = physical_plan(backlog.latest_per_entry(backlog.enqueue(queue, catalog, dt.date(2023, 8, 1))))
+    joining = physical_plan(backlog.refreshed_queue(queue, catalog, inventory, dt.date(2023, 8, 1)))
+    assert "struct<ad_id:string,import_time:string>" in joining and "IsNotNull(import_time)" in joining
+    assert "partial_max" in merging and "LeftAnti" in joining and "Python" not in merging + joining
 
 
 def test_rankings_are_cut_before_they_are_shuffled(spark, odd_dir):
