@@ -8,14 +8,19 @@ on the key, which is the usual case here, so such joins are salted explicitly.
 from __future__ import annotations
 
 import logging
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow.fs import FileType
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtrove.session import checkpoint, shuffle_partitions
+from adtrove.session import checkpoint, scratch_folder, shuffle_partitions
+from adtrove.sources.locations import Location, open_in_task
 
 logger = logging.getLogger(__name__)
 
@@ -25,29 +30,37 @@ DEFAULT_ROWS_PER_SLICE = 100_000
 BROADCAST_BYTES_SETTING = "spark.adtrove.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
 
-# Any key beyond the heaviest thousand has under a thousandth of the load, and joins unsalted.
-MAX_HOT_KEYS = 1_000
-
 # So many bytes of a file weigh as much as one ordinary row.
 BYTES_PER_ROW = 2_000
 
+# Loads are estimated from so many draws per slice. A key of two slices is missed about once in 10^8 times.
+DRAWS_PER_SLICE = 50
+
+# A table of hot keys up to this length is a few kilobytes, and is broadcast whatever the setting says.
+FEW_KEYS = 1_000
+
 _SLICE = "_slice"
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """`rows.join(lookup, keys, how)`, where `lookup` has each key at most once.
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", weight: Column | float = 1
+) -> DataFrame:
+    """`rows.join(lookup, keys, how)`, where `lookup` has each key once or a few times.
 
-    The rows of a hot key are cut into slices that go to different tasks, and its lookup row is
+    The rows of a hot key are cut into slices that go to different tasks, and its lookup rows are
     repeated for each slice. Finding the hot keys runs a job over the key columns of `rows`, so
-    checkpoint `rows` first if they are costly. `how` is inner, left, left_semi or left_anti.
+    checkpoint `rows` first if they are costly. `how` is inner, left, left_semi or left_anti, and
+    `weight` says how many ordinary rows each joined row is worth.
     """
     key_hash = _key_hash(rows, lookup, keys)
-    if slices := _slices_per_hot_key(rows, key_hash, weight=F.lit(1)):
-        # The input partition separates even identical rows and, unlike a random salt, is the same on a retry.
-        salt = F.spark_partition_id() + F.hash(*rows.columns).cast("bigint")
-        rows, lookup = _salted(rows, lookup, key_hash, slices, salt)
-        return rows.join(lookup, [*keys, _SLICE], how).drop(_SLICE)
-    return rows.join(lookup, list(keys), how)
+    hot = _hot_keys(rows, key_hash, weight)
+    if hot is None:
+        return rows.join(lookup, list(keys), how)
+    # The input partition separates even identical rows and, unlike a random salt, is the same on a retry.
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    salt = F.spark_partition_id() + F.hash(*hashable).cast("bigint")
+    rows, lookup = _salted(rows, lookup, key_hash, hot, salt, weight)
+    return rows.join(lookup, [*keys, _SLICE], how).drop(_SLICE)
 
 
 def join_content(files: DataFrame, contents: DataFrame, key: str) -> DataFrame:
@@ -56,13 +69,14 @@ def join_content(files: DataFrame, contents: DataFrame, key: str) -> DataFrame:
     Here a key is hot by the bytes that it fans out to: a few thousand uses of one video are enough.
     """
     contents = contents.select(key, "content")
-    key_hash = _key_hash(files, contents, [key])
-    if slices := _slices_per_hot_key(files, key_hash, weight=1 + F.col("size") / BYTES_PER_ROW):
-        files, contents = _salted(files, contents, key_hash, slices, salt=F.hash("path"))
-        # Left to itself, Spark might broadcast the files and make all copies in the task that read the bytes.
-        contents = contents.repartition(shuffle_partitions(files.sparkSession), key, _SLICE)
-        return files.join(contents, [key, _SLICE]).drop(_SLICE)
-    return files.join(contents, key)
+    key_hash, weight = _key_hash(files, contents, [key]), 1 + F.col("size") / BYTES_PER_ROW
+    hot = _hot_keys(files, key_hash, weight)
+    if hot is None:
+        return files.join(contents, key)
+    files, contents = _salted(files, contents, key_hash, hot, F.hash("path"), weight)
+    # Left to itself, Spark might broadcast the files and make all copies in the task that read the bytes.
+    contents = contents.repartition(shuffle_partitions(files.sparkSession), key, _SLICE)
+    return files.join(contents, [key, _SLICE]).drop(_SLICE)
 
 
 def join_small_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -72,27 +86,54 @@ def join_small_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], h
     """
     lookup = checkpoint(lookup)
     n_bytes = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if _may_broadcast(rows.sparkSession, n_bytes):
+    if may_broadcast(rows.sparkSession, n_bytes):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return join_lookup(rows, lookup, keys, how)
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """At least those of `rows` whose keys are in `wanted`, for rows that are too large to shuffle.
+    """The rows whose keys are in `wanted`, where null matches null, and at worst a few others.
 
-    It spares the others costly work if the wanted keys are few enough to broadcast, and else keeps all rows.
+    Few wanted keys are broadcast, and many are joined. Rows with a column `content` stay where they are
+    read in either case: only their keys take part in the join.
     """
     key_hash = _key_hash(rows, wanted, keys)
-    hashes = checkpoint(wanted.select(key_hash.alias("_key_hash")).distinct())
-    if _may_broadcast(rows.sparkSession, 8 * hashes.count()):
-        return rows.join(F.broadcast(hashes), key_hash == F.col("_key_hash"), "left_semi")
-    return rows
+    hashes = checkpoint(wanted.select(key_hash.alias("_wanted")).distinct())
+    rows = rows.withColumn("_wanted", key_hash)
+    if may_broadcast(rows.sparkSession, 8 * hashes.count()):
+        return rows.join(F.broadcast(hashes), "_wanted", "left_semi").drop("_wanted")
+    if "content" in rows.columns:
+        return _filter_in_place(rows, hashes).drop("_wanted")
+    return join_lookup(rows, hashes, ["_wanted"], "left_semi").drop("_wanted")
 
 
-def _may_broadcast(spark: SparkSession, n_bytes: int) -> bool:
+def may_broadcast(spark: SparkSession, n_bytes: int) -> bool:
     return n_bytes <= int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
+def _filter_in_place(rows: DataFrame, hashes: DataFrame) -> DataFrame:
+    """Write for each task of `rows` the list of its unwanted keys, and let it drop those as it reads.
+
+    Lists of what to drop stay safe if Spark should cut the tasks differently the second time.
+    """
+    folder = scratch_folder(rows.sparkSession, "unwanted")
+    held = rows.select(F.spark_partition_id().alias("task"), "_wanted")
+    unwanted = join_lookup(held, hashes, ["_wanted"], "left_anti")
+    unwanted.repartition("task").write.partitionBy("task").parquet(folder)
+    return rows.mapInArrow(partial(_drop_listed, Location(rows.sparkSession, folder).uri()), rows.schema)
+
+
+def _drop_listed(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, base = open_in_task(uri)
+    own_list = f"{base}/task={TaskContext.get().partitionId()}"
+    if file_system.get_file_info(own_list).type == FileType.NotFound:
+        yield from batches
+        return
+    unwanted = pq.read_table(own_list, filesystem=file_system)["_wanted"].combine_chunks()
+    for batch in batches:
+        yield batch.filter(pc.invert(pc.is_in(batch["_wanted"], unwanted)))
+
+
 def _key_hash(one: DataFrame, other: DataFrame, keys: Sequence[str]) -> Column:
     """A hash of `keys` that agrees between the two tables. Equal numbers of different types would not."""
     for key in keys:
@@ -101,29 +142,43 @@ def _key_hash(one: DataFrame, other: DataFrame, keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys)
 
 
-def _slices_per_hot_key(rows: DataFrame, key_hash: Column, weight: Column) -> dict[int, int]:
-    """The hash of each hot key, with the number of slices that it needs."""
+def _hot_keys(rows: DataFrame, key_hash: Column, weight: Column | float) -> DataFrame | None:
+    """The hash of every hot key with the number of slices that it needs, or None if no key is hot.
+
+    Rows are drawn in proportion to their weight, so that about one in 2,000 is shuffled. The estimate
+    decides only how far a key is spread, never which rows a join returns.
+    """
     spark = rows.sparkSession
     rows_per_slice = int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
+    step = rows_per_slice / DRAWS_PER_SLICE
+    weighted = rows.select(key_hash.alias("hash"), F.lit(weight).alias("weight"))
+    drawn = weighted.where(F.rand(seed=0) * step < F.col("weight"))
+    loads = drawn.groupBy("hash").agg(F.sum(F.greatest("weight", F.lit(step))).alias("load"))
     # Slices are hashed to partitions, so it takes a few per partition to fill them evenly.
-    most_slices = 4 * shuffle_partitions(spark)
-    loads = rows.groupBy(key_hash).agg(F.sum(weight).alias("load")).where(F.col("load") > rows_per_slice)
-    hottest = loads.orderBy(F.desc("load")).take(MAX_HOT_KEYS)
-    return {key: min(math.ceil(load / rows_per_slice), most_slices) for key, load in hottest}
+    n_slices = F.least(F.ceil(F.col("load") / rows_per_slice), F.lit(4 * shuffle_partitions(spark)))
+    hot = loads.where(F.col("load") > rows_per_slice).select("hash", n_slices.alias("n_slices"))
+    return None if hot.isEmpty() else checkpoint(hot)
 
 
 def _salted(
-    rows: DataFrame, lookup: DataFrame, key_hash: Column, slices: dict[int, int], salt: Column
+    rows: DataFrame, lookup: DataFrame, key_hash: Column, hot: DataFrame, salt: Column, weight: Column | float
 ) -> tuple[DataFrame, DataFrame]:
     """`rows`, each in one slice of its key, and `lookup`, with each row repeated in all slices of its key."""
-    logger.info("spreading %d hot keys over %d slices", len(slices), sum(slices.values()))
-    hot_keys = pa.table({"_key_hash": list(slices), "_slices": list(slices.values())})
-    hot = F.broadcast(rows.sparkSession.createDataFrame(hot_keys))
-
-    def with_slice(side: DataFrame, number: Column) -> DataFrame:
-        counted = side.withColumn("_key_hash", key_hash).join(hot, "_key_hash", "left")
-        return counted.select(*side.columns, number.alias(_SLICE))
-
-    own_slice = F.when(F.col("_slices").isNull(), 0).otherwise(F.pmod(salt, "_slices"))
-    every_slice = F.explode(F.sequence(F.lit(0), F.coalesce("_slices", F.lit(1)) - 1))
-    return with_slice(rows, own_slice), with_slice(lookup, every_slice)
+    n_hot = hot.count()
+    logger.info("spreading %d hot keys", n_hot)
+    fits = n_hot <= FEW_KEYS or may_broadcast(rows.sparkSession, 16 * n_hot)
+
+    def with_slice(side: DataFrame, number: Column, salt: Column, weight: Column | float) -> DataFrame:
+        packed = side.select(
+            F.struct("*").alias("row"), key_hash.alias("hash"), salt.alias("salt"), F.lit(weight).alias("weight")
+        )
+        if fits:
+            counted = packed.join(F.broadcast(hot), "hash", "left")
+        else:
+            # This join has the same hot keys. It cuts them more coarsely, so that far fewer need cutting.
+            counted = join_lookup(packed, hot, ["hash"], weight=F.col("weight") / 16)
+        return counted.select("row.*", number.alias(_SLICE))
+
+    n_slices = F.coalesce("n_slices", F.lit(1))
+    own_slice, every_slice = F.pmod("salt", n_slices), F.explode(F.sequence(F.lit(0), n_slices - 1))
+    return with_slice(rows, own_slice, salt, weight), with_slice(lookup, every_slice, F.lit(0), 0)

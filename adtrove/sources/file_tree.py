@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from adtrove.session import checkpoint
-from adtrove.sources.locations import Location
+from adtrove.sources.locations import Location, open_in_task
 
 # What common file systems allow.
 MAX_NAME_BYTES = 255
@@ -45,7 +45,7 @@ def write_files(files: DataFrame, root: str) -> int:
     if location.exists():
         raise FileExistsError(f"{root} exists already")
     uri = location.uri()
-    file_system, base = _open(uri)
+    file_system, base = open_in_task(uri)
     file_system.create_dir(base)
 
     path = F.col("path")
@@ -85,13 +85,8 @@ def read_files(listing: DataFrame, root: str) -> DataFrame:
     return listing.repartition(n_tasks, "path").mapInArrow(partial(_read_batches, Location(spark, root).uri()), schema)
 
 
-def _open(uri: str) -> tuple[FileSystem, str]:
-    file_system, base = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-    return file_system, base.rstrip("/")
-
-
 def _make_folders(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, base = _open(uri)
+    file_system, base = open_in_task(uri)
     for batch in batches:
         for folder in batch["path"].to_pylist():
             file_system.create_dir(f"{base}/{folder}")
@@ -111,7 +106,7 @@ def _write_file(file_system: FileSystem, path: str, content: pa.Buffer) -> bool:
 
 
 def _write_batches(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, base = _open(uri)
+    file_system, base = open_in_task(uri)
     for batch in batches:
         written = sum(
             _write_file(file_system, f"{base}/{path}", content.as_buffer())
@@ -122,7 +117,7 @@ def _write_batches(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 
 
 def _list_folders(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, base = _open(uri)
+    file_system, base = open_in_task(uri)
     for batch in batches:
         folders = [f"{base}/{folder}".rstrip("/") for folder in batch["path"].to_pylist()]
         while folders:
@@ -142,7 +137,7 @@ def _list_folders(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
 
 
 def _read_batches(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, base = _open(uri)
+    file_system, base = open_in_task(uri)
     for batch in batches:
         contents, n_bytes = [], 0
         for end, path in enumerate(batch["path"].to_pylist(), start=1):

@@ -4,9 +4,16 @@ from __future__ import annotations
 
 from contextlib import closing
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
+def open_in_task(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path of a `Location.uri`, for Python code on an executor, which has no JVM to ask."""
+    file_system, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    return file_system, path.rstrip("/")
+
+
 class Location:
     """A file or folder on any file system that Spark can read."""
 
@@ -40,6 +47,9 @@ class Location:
         listed = self._apache.commons.lang3.ArrayUtils.toString(paths)
         return sorted(name[:-1] for name in listed.split(f"{paths[0].getParent()}/")[1:])
 
+    def make_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
     def create(self, note: str = "") -> None:
         """Make a new file that holds a short note. An existing file is an error."""
         with closing(self._files.create(self._path, False)) as stream:

@@ -129,10 +129,10 @@ class StoredTable:
         """Replace the current rows by `change(rows)`."""
         self._commit(FULL, label, lambda folder: self._save(change(self.read()), folder))
 
-    def compact(self, max_parts: int = 1) -> None:
+    def compact(self, max_parts: int = 1, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
         """Fold the live parts into one if there are more than `max_parts`."""
         if len(self.live_parts()) > max_parts:
-            self.rewrite(lambda rows: rows)
+            self.rewrite(fold)
 
     def link(self, source: str) -> None:
         """Make the Parquet at `source` the table's content without copying it. It is never written to."""

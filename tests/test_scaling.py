@@ -12,6 +12,7 @@ from adtrove.operators import backlog, blobs, components, conform, duplicates, f
 from adtrove.operators.ordering import max_before, min_after, number_rows, sum_before, with_running
 from adtrove.operators.skew import (
     BROADCAST_BYTES_SETTING,
+    FEW_KEYS,
     ROWS_PER_SLICE_SETTING,
     join_content,
     join_lookup,
@@ -60,7 +61,24 @@ def test_only_what_measures_small_is_broadcast(spark, as_if_large, n_keys, fits)
     with settings(spark, {BROADCAST_BYTES_SETTING: "1000"}):
         joined, narrowed = join_small_lookup(rows, lookup, ["id"], "inner"), prefilter(rows, lookup, ["id"])
     assert ("Broadcast" in physical_plan(joined)) == fits and joined.count() == n_keys
-    assert "hashpartitioning" not in physical_plan(narrowed) and narrowed.count() == (n_keys if fits else 1_000)
+    assert ("Broadcast" in physical_plan(narrowed)) == fits and narrowed.count() == n_keys
+
+
+def test_unwanted_bytes_are_dropped_where_they_are_read_however_many_keys_are_wanted(spark, as_if_large):
+    rows = spark.range(1_000, numPartitions=5).selectExpr("nullif(id, 7) AS id", "encode(string(id), 'utf-8') content")
+    wanted = spark.range(350).selectExpr("nullif(id, 7) AS id")
+    narrowed = prefilter(rows, wanted, ["id"])
+    assert "Exchange" not in physical_plan(narrowed)
+    assert sorted(int(row.content) for row in narrowed.collect()) == list(range(350))
+
+
+def test_every_one_of_many_hot_keys_is_split(spark, as_if_large):
+    n_keys = 3 * FEW_KEYS // 2
+    rows = spark.range(n_keys * 200, numPartitions=4).selectExpr("id AS value", f"id % {n_keys} AS id")
+    with settings(spark, {ROWS_PER_SLICE_SETTING: "10"}):
+        joined = join_lookup(rows, spark.range(n_keys), ["id"], "inner").withColumn("task", F.spark_partition_id())
+    spread = joined.groupBy("id").agg(F.count_distinct("task").alias("n_tasks"), F.count("*").alias("n_rows"))
+    assert spread.where("n_tasks > 2 AND n_rows = 200").count() == n_keys
 
 
 def test_rows_are_numbered_across_ranges(spark, as_if_large):
