@@ -32,8 +32,16 @@ def connected_components(memberships: DataFrame, member: str, link: str) -> Data
     """
     member_node = F.concat(F.lit(_MEMBER), member)
     link_node = F.coalesce(F.concat(F.lit(_LINK), link), member_node)
+    labels = component_labels(memberships.select(member_node.alias("a"), link_node.alias("b")))
+    value, is_member = F.substr("node", F.lit(2)), F.col("node").startswith(_MEMBER)
+    return labels.select(
+        F.when(is_member, value).alias(member), F.when(~is_member, value).alias(link), "component"
+    )
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Each `node` at an end, a or b, of `edges`, with one of the nodes connected to it as its `component`."""
     # Sorted, so that a retried task cuts the same chunks and names the same roots. Later passes read checkpoints.
-    edges = memberships.select(member_node.alias("a"), link_node.alias("b"))
     edges = edges.sortWithinPartitions(F.xxhash64("a"), "a", "b")
 
     passes = []
@@ -50,17 +58,14 @@ def connected_components(memberships: DataFrame, member: str, link: str) -> Data
     for earlier in reversed(passes):
         relabelled = join_small_lookup(earlier, labels.toDF("component", "merged"), ["component"])
         labels = relabelled.select("node", F.coalesce("merged", "component").alias("component"))
-
-    value, is_member = F.substr("node", F.lit(2)), F.col("node").startswith(_MEMBER)
-    return labels.select(
-        F.when(is_member, value).alias(member), F.when(~is_member, value).alias(link), "component"
-    )
+    return labels
 
 
 def _contract(edges: DataFrame, seed: int) -> DataFrame:
     """Each node with every root that it got and, as its leader, the lowest ranking of them."""
     ranks = {f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in ("a", "b")}
-    rooted = edges.withColumns(ranks).mapInArrow(_roots_by_chunk, "node string, root string")
+    schema = edges.select(F.col("a").alias("node"), F.col("a").alias("root")).schema
+    rooted = edges.withColumns(ranks).mapInArrow(_roots_by_chunk, schema)
     by_rank = Window.partitionBy("node").orderBy(F.xxhash64(F.lit(seed), "root"), "root")
     return rooted.withColumns(
         {"leader": F.first("root").over(by_rank), "is_first": F.row_number().over(by_rank) == 1}
