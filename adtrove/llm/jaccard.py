@@ -106,10 +106,10 @@ class JaccardJoin:
         links = self._verified(pairs)
         for end in ("a", "b"):
             links = links.join(self._hopeful.selectExpr(f"set_id AS {end}", f"document AS document_{end}"), end)
-        ends = ("document_a", "document_b")
-        return links.select(
-            F.least(*ends)["doc_id"].alias("doc_id"), F.greatest(*ends)["doc_id"].alias("other_id"), "jaccard"
-        )
+        # Two lists can name a pair in opposite orders.
+        ends = F.sort_array(F.array("document_a", "document_b")).alias("ends")
+        ordered = links.select(ends, "jaccard").distinct()
+        return ordered.selectExpr("ends[0].doc_id AS doc_id", "ends[1].doc_id AS other_id", "jaccard")
 
     def _led_by(self, leaders: DataFrame) -> DataFrame:
         """The members with the given leader of their set, or else its first copy, or else themselves."""
