@@ -1,7 +1,7 @@
 """Finding tags and their addresses in captured pages.
 
-Pages are scanned in the JVM, by patterns that cut them where an HTML5 tokenizer would. Only the few
-attribute values found cross into Python, to have their entities decoded and be made absolute.
+Pages are scanned in the JVM, by patterns that cut them where an HTML5 tokenizer would. Most addresses
+found are absolute and need at most `&amp;` decoded. Only the others cross into Python.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import re
 from html.entities import html5
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
@@ -66,6 +67,7 @@ def attribute_values(tags: Column | str, name: str, attribute: str) -> Column:
 
 _ENTITY = re.compile(r"&(?:#0*([0-9]+);?|#[xX]0*([0-9A-Fa-f]+);?|([A-Za-z0-9]+[;=]?))")
 _SCHEME = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*:")
+_PLAIN_ADDRESS = rf"\A{_SCHEME.pattern}(?:[^&\x00-\x20]+|&amp;)*+\z"
 # Scheme, authority, path, query and fragment, each with its delimiter (RFC 3986, appendix B).
 _URL_PARTS = re.compile(rf"({_SCHEME.pattern})?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?", re.DOTALL)
 
@@ -115,17 +117,24 @@ def resolve_url(base: str, value: str) -> str:
     return scheme + (authority or base_authority) + _without_dot_segments(path) + query + fragment
 
 
-def _absolute(page_url: str, base_href: str | None, values: list[str | None] | None) -> list[str | None]:
+def _absolute(page_url: str, base_href: str | None, raw: str) -> str:
     base = page_url if base_href is None else resolve_url(page_url, decode_attribute(base_href))
-    return [None if raw is None else resolve_url(base, decode_attribute(raw)) for raw in values or ()]
+    return resolve_url(base, decode_attribute(raw))
 
 
 def _absolute_batch(page_url: pa.Array, base_href: pa.Array, values: pa.Array) -> pa.Array:
-    pages = map(_absolute, page_url.to_pylist(), base_href.to_pylist(), values.to_pylist())
-    return pa.array(pages, pa.list_(pa.string()))
+    flat = values.flatten()
+    pages = pc.list_parent_indices(values).filter(flat.is_valid())
+    columns = page_url.take(pages), base_href.take(pages), flat.drop_null()
+    resolved = pa.array(map(_absolute, *(column.to_pylist() for column in columns)), flat.type)
+    offsets = pc.subtract(values.offsets, values.offsets[0])
+    return pa.ListArray.from_arrays(offsets, pc.replace_with_mask(flat, flat.is_valid(), resolved))
 
 
 def absolute_urls(page_url: Column | str, base_href: Column | str, values: Column | str) -> Column:
     """A page's raw attribute values as absolute addresses. Nulls keep their places."""
+    values = F.coalesce(values, F.array())
+    others = F.transform(values, lambda raw: F.when(~raw.rlike(_PLAIN_ADDRESS), raw))
     # Made on each call, because a UDF stays tied to the session that first used it.
-    return F.arrow_udf(_absolute_batch, ArrayType(StringType()))(page_url, base_href, values)
+    resolved = F.arrow_udf(_absolute_batch, ArrayType(StringType()))(page_url, base_href, others)
+    return F.zip_with(resolved, values, lambda url, raw: F.coalesce(url, F.replace(raw, F.lit("&amp;"), F.lit("&"))))
