@@ -58,7 +58,8 @@ def component_labels(edges: DataFrame) -> DataFrame:
     for earlier in reversed(passes):
         relabelled = join_small_lookup(earlier, labels.toDF("component", "merged"), ["component"])
         labels = relabelled.select("node", F.coalesce("merged", "component").alias("component"))
-    return labels
+    # Callers read the labels more than once, and shouldn't repeat the chain of joins each time.
+    return checkpoint(labels) if passes else labels
 
 
 def _contract(edges: DataFrame, seed: int) -> DataFrame:
