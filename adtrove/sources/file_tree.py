@@ -7,12 +7,14 @@ no sink for loose files at all.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import islice
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import BinaryType, StructField, StructType
@@ -27,32 +29,35 @@ MAX_PATH_BYTES = 4_095
 # The work of one reading task, where opening a file counts like reading so many bytes.
 TASK_BYTES = 256 << 20
 OPEN_COST_BYTES = 64 << 10
-# The most that a task reads before it hands rows on.
+# The most that a task reads or lists before it hands rows on.
 BATCH_BYTES = 32 << 20
+NAMES_PER_BATCH = 10_000
 
 _ENTRIES = pa.schema(
     {"path": pa.string(), "is_folder": pa.bool_(), "size": pa.int64(), "modified_at": pa.timestamp("us")}
 )
 
 
-def write_files(files: DataFrame, root: str) -> int:
-    """Write each row's content to its unique path below the new folder `root`.
+def is_file_name(name: Column) -> Column:
+    """Whether a file or folder can be called `name`."""
+    return ~name.isin("", ".", "..") & ~name.rlike(r"[/\x00]") & (F.octet_length(name) <= MAX_NAME_BYTES)
+
+
+def write_files(files: DataFrame, root: str, may_exist: bool = False) -> int:
+    """Write each row's content to its unique path below the folder `root`, which is new unless it `may_exist`.
 
     Returns the number of rows that were skipped because their path can't name a file there: it would
     leave the root, is too long, or is a folder of another path. A retried task writes the same files.
     """
     location = Location(files.sparkSession, root)
-    if location.exists():
+    if location.exists() and not may_exist:
         raise FileExistsError(f"{root} exists already")
     uri = location.uri()
     file_system, base = open_in_task(uri)
     file_system.create_dir(base)
 
     path = F.col("path")
-    segments_fit = F.forall(
-        F.split(path, "/"), lambda name: ~name.isin("", ".", "..") & (F.octet_length(name) <= MAX_NAME_BYTES)
-    )
-    fits = segments_fit & ~path.contains("\0") & (F.octet_length(path) < MAX_PATH_BYTES - len(base.encode()))
+    fits = F.forall(F.split(path, "/"), is_file_name) & (F.octet_length(path) < MAX_PATH_BYTES - len(base.encode()))
 
     # All folders come first, so that a folder and a file of one name always end the same way.
     folders = files.where(fits).select(F.regexp_extract(path, r"(?s)\A(.*)/", 1).alias("path")).distinct()
@@ -116,24 +121,47 @@ def _write_batches(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         yield pa.record_batch({"skipped": [batch.num_rows - written]})
 
 
+def _entries(file_system: FileSystem, folder: str) -> Iterator[tuple[str, bool, int | None, int | None]]:
+    """Path, is_folder, size and time in microseconds of the files and folders in `folder`, one by one.
+
+    A mounted folder is streamed. For other file systems, PyArrow can only fetch a folder's names all at once.
+    """
+    if isinstance(file_system, LocalFileSystem):
+        with os.scandir(folder) as found:
+            for entry in found:
+                if entry.is_dir():
+                    yield entry.path, True, None, None
+                elif entry.is_file():
+                    yield entry.path, False, entry.stat().st_size, entry.stat().st_mtime_ns // 1_000
+        return
+    for entry in file_system.get_file_info(FileSelector(folder)):
+        if entry.type == FileType.Directory:
+            yield entry.path, True, None, None
+        elif entry.is_file:
+            yield entry.path, False, entry.size, entry.mtime_ns // 1_000
+
+
+def _entries_and_lone_folders(file_system: FileSystem, folder: str) -> Iterator[tuple]:
+    """Like `_entries`, but a lone folder is listed right away: handing it to the next level would gain nothing."""
+    while folder:
+        first_folder, n_folders = None, 0
+        for entry in _entries(file_system, folder):
+            n_folders += entry[1]
+            if entry[1] and n_folders == 1:
+                first_folder = entry
+            else:
+                yield entry
+        if n_folders > 1:
+            yield first_folder
+        folder = first_folder[0] if n_folders == 1 else None
+
+
 def _list_folders(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_system, base = open_in_task(uri)
-    for batch in batches:
-        folders = [f"{base}/{folder}".rstrip("/") for folder in batch["path"].to_pylist()]
-        while folders:
-            found = file_system.get_file_info(FileSelector(folders.pop()))
-            below = [entry for entry in found if entry.type == FileType.Directory]
-            if len(below) == 1:
-                # Handing a lone folder to the next level would gain nothing.
-                folders.append(below.pop().path)
-            entries = below + [entry for entry in found if entry.is_file]
-            columns = [
-                [entry.path[len(base) + 1 :] for entry in entries],
-                [not entry.is_file for entry in entries],
-                [entry.size for entry in entries],
-                [entry.mtime for entry in entries],
-            ]
-            yield from pa.table(columns, schema=_ENTRIES).to_batches(max_chunksize=10_000)
+    folders = (f"{base}/{folder}".rstrip("/") for batch in batches for folder in batch["path"].to_pylist())
+    entries = (entry for folder in folders for entry in _entries_and_lone_folders(file_system, folder))
+    while some := [(path[len(base) + 1 :], *figures) for path, *figures in islice(entries, NAMES_PER_BATCH)]:
+        yield pa.record_batch(list(map(list, zip(*some))), schema=_ENTRIES)
 
 
 def _read_batches(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
