@@ -18,7 +18,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from adtrove.jobs import archive, in_database, ingest, queue, setup, summaries, upkeep
+from adtrove.jobs import archive, assets, daily, in_database, ingest, queue, setup, summaries, upkeep
 from adtrove.plans.registry import QUERIES
 from adtrove.session import build_session
 from adtrove.sources.database import Database
@@ -38,8 +38,10 @@ JOBS = (
     ingest.plan_downloads,
     ingest.ingest,
     ingest.acknowledge,
-    ingest.store_assets,
-    ingest.daily_cycle,
+    assets.store_assets,
+    assets.export_media_tree,
+    daily.daily_cycle,
+    daily.catch_up_days,
     in_database.refresh_queue_in_database,
     in_database.select_batch_in_database,
     in_database.ingest_in_database,
@@ -49,6 +51,7 @@ JOBS = (
     upkeep.update_latest_media,
     upkeep.backfill_checksums,
     upkeep.recover_files,
+    upkeep.restore_damaged_files,
     archive.load_snapshot_files,
     archive.index_media_tree,
     archive.pack_media_tree,

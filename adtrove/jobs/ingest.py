@@ -2,79 +2,104 @@
 
 An ingestion changes three tables and can stop between any two writes. So the outcome of its visits
 goes to the store's journal first, in one write, and the three changes are derived from that entry,
-each under the entry's label. A restart repeats whichever of them are missing and nothing else.
+each under the entry's label. Whoever comes next makes those that are missing and nothing else.
+
+Several collectors may ingest into one store at once. Entries of different runs don't affect each other.
+Of two that share a run, one wins, and the other is worked out again without the winner's visits.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtrove.jobs.queue import refresh_queue
 from adtrove.operators import backlog, collection
 from adtrove.operators.blobs import pair_video_audio
 from adtrove.operators.conform import inventory_as_text, log_as_text
-from adtrove.operators.skew import join_lookup
+from adtrove.operators.skew import prefilter
 from adtrove.operators.visits import VISIT, labelled_visits, processed
 from adtrove.session import checkpoint
 from adtrove.sources import schemas
-from adtrove.sources.inputs import read_parquet, with_row_id
+from adtrove.sources.inputs import read_parquet
 from adtrove.sources.store import Store
-from adtrove.sources.tables import ADDED, Part
+from adtrove.sources.tables import ADDED, Part, retrying
+
+# Up to this many run ids go into the journal's scan as a filter. More are joined.
+MAX_PUSHED_RUNS = 1_000
 
 
 class Ingestion:
-    """One entry of the journal and the writes that follow from it. Each takes effect only once."""
+    """One entry of the journal, or none, and the writes that follow from it. Each takes effect only once.
+
+    `outcomes` are the entry's visits. `repeats` are those of the same delivery that the journal had already.
+    """
 
-    def __init__(self, store: Store, entry: Part):
+    def __init__(self, store: Store, entry: Part | None, repeats: DataFrame | None = None):
         self.store = store
-        self.outcomes = store.journal.read_part(entry)
-        self._label = f"ingestion-{entry.attempt}"
+        self.outcomes = store.journal.read_part(entry) if entry else store.journal.read_part()
+        self._repeats = repeats
+        self._label = _label(entry) if entry else None
 
     @classmethod
-    def latest(cls, store: Store) -> Ingestion | None:
-        """The only ingestion that can be unfinished. A journal that was just compacted has none."""
-        entries = store.journal.parts()
-        return cls(store, entries[-1]) if entries and entries[-1].kind == ADDED else None
+    def finish_all(cls, store: Store) -> None:
+        """Complete the ingestions that were broken off. It does no harm if one is in fact still running."""
+        acknowledged = store.queue.labels()
+        for entry in store.journal.parts():
+            if entry.kind == ADDED and _label(entry) not in acknowledged:
+                cls(store, entry).finish()
 
     @classmethod
     def begin(cls, store: Store, snapshots: DataFrame, downloads: DataFrame) -> Ingestion:
-        """Finish the previous ingestion, then enter the visits that are new to the journal.
-
-        If there are none, nothing is written and the previous ingestion is returned.
-        """
-        entries = store.journal.parts()
-        earlier = _journal_of_runs(store, snapshots) if entries else None
-        if previous := cls.latest(store):
-            previous.finish()
-            if snapshots.select(*VISIT).distinct().join(earlier, VISIT, "left_anti").isEmpty():
-                return previous
-        store.journal.append(collection.visit_outcomes(snapshots, downloads, earlier), based_on=entries)
-        return cls.latest(store)
+        """Finish earlier ingestions, then enter the visits that are new to the journal, if there are any."""
+        cls.finish_all(store)
+        return retrying(lambda: cls._enter(store, snapshots, downloads))
+
+    @classmethod
+    def _enter(cls, store: Store, snapshots: DataFrame, downloads: DataFrame) -> Ingestion:
+        journal, earlier, repeats = store.journal, None, None
+        if entries := journal.parts():
+            earlier, delivered = _of_runs(journal.read(), snapshots), snapshots.select(*VISIT).distinct()
+            repeats = earlier.join(delivered, VISIT, "left_semi")
+            if delivered.join(earlier, VISIT, "left_anti").isEmpty():
+                return cls(store, None, repeats)
+        entry = journal.append(
+            collection.visit_outcomes(snapshots, downloads, earlier),
+            based_on=entries,
+            is_affected=lambda later: not _of_runs(journal.read_part(*later), snapshots).isEmpty(),
+        )
+        return cls(store, entry, repeats)
+
+    def processed_visits(self) -> DataFrame:
+        """The delivery's processed visits, whether they were new or not."""
+        return processed(self.outcomes if self._repeats is None else self.outcomes.unionByName(self._repeats))
 
     def write_media(self) -> None:
-        self.store.inventory.append(inventory_as_text(collection.media_rows(self.outcomes)), self._label)
+        if self._label:
+            self.store.inventory.append(inventory_as_text(collection.media_rows(self.outcomes)), self._label)
 
     def write_messages(self) -> None:
-        self.store.log.append(log_as_text(collection.log_messages(self.outcomes)), self._label)
+        if self._label:
+            self.store.log.append(log_as_text(collection.log_messages(self.outcomes)), self._label)
 
     def finish(self) -> None:
         """Make all three changes. The queue comes last, so that no ad leaves it unrecorded."""
-        self.write_media()
-        self.write_messages()
-        _acknowledge(self.store, self.outcomes, self._label)
+        if self._label:
+            self.write_media()
+            self.write_messages()
+            self.store.queue.remove(backlog.ad_ids(processed(self.outcomes)), self._label)
 
 
-def _journal_of_runs(store: Store, snapshots: DataFrame) -> DataFrame:
-    """The part of the journal that can concern these pages. Run ids that sort by time skip the history."""
-    lowest, highest = snapshots.agg(F.min("run_id"), F.max("run_id")).first()
-    return store.journal.read().where(F.col("run_id").between(F.lit(lowest), F.lit(highest)))
+def _label(entry: Part) -> str:
+    return f"ingestion-{entry.attempt}"
 
 
-def _acknowledge(store: Store, visits: DataFrame, label: str = "") -> None:
-    store.queue.rewrite(lambda queue: backlog.acknowledged(queue, visits), label)
+def _of_runs(journal: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The journal's visits of the runs in `snapshots`. Parquet skips the row groups that have none of them."""
+    runs = snapshots.select("run_id").distinct()
+    few = [row.run_id for row in runs.take(MAX_PUSHED_RUNS + 1)]
+    if len(few) <= MAX_PUSHED_RUNS:
+        return journal.where(F.col("run_id").isin(few))
+    return prefilter(journal, runs, ["run_id"])
 
 
 def begin_ingestion(store: Store, pages_path: str, blobs_path: str) -> Ingestion:
@@ -86,7 +111,7 @@ def begin_ingestion(store: Store, pages_path: str, blobs_path: str) -> Ingestion
 def ingest(spark: SparkSession, store_root: str, pages_path: str, blobs_path: str) -> DataFrame:
     """Record the files of captured pages, log throttles and empty ads, and take the ads off the queue.
 
-    Visits that were ingested before are passed over. Returns the media rows of the latest ingestion.
+    Visits that were ingested before are passed over. Returns the media rows of the others.
     """
     store = Store(spark, store_root)
     store.queue.require()
@@ -98,7 +123,9 @@ def ingest(spark: SparkSession, store_root: str, pages_path: str, blobs_path: st
 def acknowledge(spark: SparkSession, store_root: str, pages_path: str) -> DataFrame:
     """Only take the processed ads of captured pages off the queue, under any page. Returns the queue."""
     store = Store(spark, store_root)
-    _acknowledge(store, labelled_visits(read_parquet(spark, pages_path, schemas.SNAPSHOTS)))
+    store.queue.require()
+    store.queue.remove(backlog.ad_ids(processed(labelled_visits(read_parquet(spark, pages_path, schemas.SNAPSHOTS)))))
+    store.queue.compact()
     return store.queue.read()
 
 
@@ -110,36 +137,3 @@ def plan_downloads(spark: SparkSession, store_root: str, pages_path: str, blobs_
     plan = checkpoint(collection.download_plan(snapshots, blobs, store.inventory.read()))
     store.download_list.replace(plan.where(F.col("state") == "to_download").drop("state"))
     return plan
-
-
-def store_assets(spark: SparkSession, store_root: str, blobs_path: str) -> None:
-    """Store the bytes of ingested files by media type and run month.
-
-    A path that is stored stays as it is. A file whose download isn't among these blobs waits for a later run.
-    """
-    store = Store(spark, store_root)
-    claims = collection.claimed_paths(store.journal.read()).join(store.assets.read(), "path", "left_anti")
-    claims = checkpoint(claims)
-    if not claims.isEmpty():
-        blobs = with_row_id(read_parquet(spark, blobs_path, schemas.BLOBS))
-        store.assets.append(collection.with_content(claims, blobs))
-
-
-def daily_cycle(
-    spark: SparkSession,
-    store_root: str,
-    pages_path: str,
-    blobs_path: str,
-    refresh_date: dt.date,
-    size: int = backlog.BATCH_SIZE,
-) -> DataFrame:
-    """Run a whole day: ingest the captured pages, refresh the queue and write the next batches.
-
-    Returns the batches, with requeued for ads that are back in the queue although they were visited.
-    """
-    store = Store(spark, store_root)
-    ingest(spark, store_root, pages_path, blobs_path)
-    store.batches.replace(backlog.assign_batches(refresh_queue(spark, store_root, refresh_date), size))
-    visited = backlog.distinct_ads(processed(store.journal.read())).withColumn("requeued", F.lit(True))
-    batches = join_lookup(store.batches.read(), visited, ["ad_id"]).fillna({"requeued": False})
-    return batches.select(*schemas.QUEUE.names, "seq", "batch", "requeued")

@@ -11,6 +11,7 @@ from adtrove.functions.links import RENDER_ADDRESS
 from adtrove.operators import backlog
 from adtrove.operators.backlog import BATCH_SIZE
 from adtrove.sources.store import Store
+from adtrove.sources.tables import retrying
 
 
 def refresh_queue(spark: SparkSession, store_root: str, refresh_date: dt.date) -> DataFrame:
@@ -19,8 +20,16 @@ def refresh_queue(spark: SparkSession, store_root: str, refresh_date: dt.date) -
     Returns the new queue. The old one stays in force until the new one is complete.
     """
     store = Store(spark, store_root)
-    catalog, inventory = store.catalog.read(), store.inventory.read()
-    store.queue.rewrite(lambda queue: backlog.refreshed_queue(queue, catalog, inventory, refresh_date))
+    return refresh_from(store, store.catalog.read(), refresh_date)
+
+
+def refresh_from(store: Store, catalog: DataFrame, refresh_date: dt.date) -> DataFrame:
+    """`refresh_queue` with the given catalog rows. It starts over if a collector acknowledges ads meanwhile."""
+
+    def refreshed(queue: DataFrame) -> DataFrame:
+        return backlog.refreshed_queue(queue, catalog, store.inventory.read(), refresh_date)
+
+    retrying(lambda: store.queue.rewrite(refreshed))
     return store.queue.read()
 
 

@@ -6,6 +6,7 @@ import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adtrove.jobs.ingest import Ingestion
 from adtrove.operators.conform import column_profile
@@ -21,35 +22,49 @@ def _maintained(store: Store) -> dict[str, StoredTable]:
     return {"ad_queue": store.queue, "media_inventory": store.inventory, "collect_log": store.log}
 
 
-def set_up_store(spark: SparkSession, store_root: str, catalog_path: str | None = None) -> None:
-    """Create the queue, inventory and log where they don't exist, and point the store at the ad catalog."""
+def set_up_store(
+    spark: SparkSession, store_root: str, catalog_path: str | None = None, files_path: str | None = None
+) -> None:
+    """Create the queue, inventory and log where they don't exist, and point the store at the ad catalog.
+
+    `files_path` is the table of the files that earlier collection left. A store takes it on only once.
+    """
     store = Store(spark, store_root)
     for table in _maintained(store).values():
         table.create()
     if catalog_path:
         store.catalog.link(catalog_path)
+    if files_path and not store.files.exists():
+        store.files.link(files_path)
+
+
+class ChangedExport(ValueError):
+    """An export has other files than when it was loaded. Deliver further rows as an export of their own."""
 
 
 def load_store(spark: SparkSession, store_root: str, data_dir: str) -> None:
     """Append the queue, inventory and log of an export to the store, unchanged and once per export.
 
-    If any of the three has other columns than its table, nothing is loaded.
+    If any of the three has other columns than its table, or other files than at an earlier load, nothing is loaded.
     """
-    loads = [
-        (table, require_schema(spark.read.parquet(export_path(data_dir, name)), table.schema))
-        for name, table in _maintained(Store(spark, store_root)).items()
-    ]
-    export_id = uuid.uuid5(uuid.NAMESPACE_URL, Location(spark, data_dir).qualified())
-    for table, rows in loads:
-        table.append(rows, f"export-{export_id.hex}")
+    export = f"export-{uuid.uuid5(uuid.NAMESPACE_URL, Location(spark, data_dir).qualified()).hex}"
+    loads = []
+    for name, table in _maintained(Store(spark, store_root)).items():
+        scan = spark.read.parquet(export_path(data_dir, name))
+        files = scan.select("_metadata.file_path", "_metadata.file_size").distinct()
+        label = f"{export}_{files.agg(F.bit_xor(F.xxhash64(*files.columns))).first()[0]}"
+        if any(earlier.startswith(export) for earlier in table.labels() - {label}):
+            raise ChangedExport(f"{export_path(data_dir, name)} has changed since it was loaded")
+        loads.append((table, require_schema(scan, table.schema), label))
+    for table, rows, label in loads:
+        table.append(rows, label)
 
 
 def compact_store(spark: SparkSession, store_root: str) -> None:
-    """Fold the appends to the inventory, log and journal into one part each. A stream leaves many small ones."""
+    """Fold the changes to queue, inventory, log and journal into one part each. A stream leaves many small ones."""
     store = Store(spark, store_root)
-    if ingestion := Ingestion.latest(store):
-        ingestion.finish()
-    for table in (store.inventory, store.log, store.journal):
+    Ingestion.finish_all(store)
+    for table in (store.queue, store.inventory, store.log, store.journal):
         table.compact()
 
 
@@ -70,7 +85,7 @@ def working_copy(spark: SparkSession, data_dir: str, *names: str) -> Store:
     Jobs can be tried on it without touching `data_dir`. An export's tables are linked, not copied.
     """
     store = Store(spark, scratch_folder(spark, "store"))
-    tables = {"ad_catalog": store.catalog, **_maintained(store)}
+    tables = {"ad_catalog": store.catalog, "stored_files": store.files, **_maintained(store)}
     for name in names:
         if Location(spark, export_path(data_dir, name)).exists():
             tables[name].link(export_path(data_dir, name))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adtrove.models import no_media
 from adtrove.operators import sketches
-from adtrove.operators.backlog import collected_ids, distinct_ads, listed_ads
+from adtrove.operators.backlog import ad_ids, collected_ids, listed_ads
 from adtrove.session import checkpoint
 from adtrove.sources.store import Store
 
@@ -27,7 +27,7 @@ def publish_collected_filter(spark: SparkSession, store_root: str) -> None:
 def screen_catalog(spark: SparkSession, store_root: str) -> DataFrame:
     """Tell from the published filter alone which catalog ads may be collected. The others certainly aren't."""
     store = Store(spark, store_root)
-    ads = distinct_ads(listed_ads(store.catalog.read()))
+    ads = ad_ids(listed_ads(store.catalog.read()))
     return sketches.screen(ads, store.collected_filter.read(), "maybe_collected")
 
 

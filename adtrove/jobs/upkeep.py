@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,3 +93,20 @@ def recover_files(spark: SparkSession, store_root: str, files_path: str) -> Data
         empty = dict.fromkeys(("text_content1", "text_content2"), F.lit(""))
         store.inventory.append(conform.inventory_as_text(recovered.withColumns(unknown | empty)))
     return recovered
+
+
+def restore_damaged_files(spark: SparkSession, store_root: str) -> DataFrame:
+    """Give recorded files that are missing or corrupted a new copy, from any stored file with their content.
+
+    No file is overwritten. Those whose content is nowhere go to the table lost_files. Returns both kinds.
+    """
+    store = Store(spark, store_root)
+    written, stored = store.files.parts(), store.all_files()
+    damaged = checkpoint(files.damaged_records(store.inventory.read(), stored))
+    is_lost = F.col("source").isNull()
+    if not damaged.where(~is_lost).isEmpty():
+        folder = f"restored-{uuid.uuid4().hex[:12]}"
+        store.files.append(files.restored_copies(damaged, stored, folder), based_on=written)
+    store.lost_files.replace(damaged.where(is_lost).drop("source"))
+    findings = {"source_path": F.col("source.path"), "outcome": F.when(is_lost, "lost").otherwise("restored")}
+    return damaged.withColumns(findings).drop("source")

@@ -18,8 +18,7 @@ from adtrove.functions.content import byte_size
 from adtrove.functions.links import RENDER_ADDRESS, render_url
 from adtrove.functions.text import capture
 from adtrove.operators.ordering import number_rows
-from adtrove.operators.skew import join_lookup, join_small_lookup, prefilter
-from adtrove.operators.visits import processed
+from adtrove.operators.skew import join_lookup, prefilter
 from adtrove.session import checkpoint
 
 # The ads that one collector takes on in one run.
@@ -41,7 +40,12 @@ def enqueue(queue: DataFrame, catalog: DataFrame, refresh_date: dt.date) -> Data
     return queue.unionByName(stamp_catalog(catalog, refresh_date))
 
 
-def distinct_ads(rows: DataFrame) -> DataFrame:
+def distinct_ads(rows: DataFrame, columns: Sequence[str] = ENTRY) -> DataFrame:
+    """Each combination of `columns` once, with null as a value of its own."""
+    return rows.select(*columns).distinct()
+
+
+def ad_ids(rows: DataFrame) -> DataFrame:
     """Each ad_id of `rows` once. A null id names no ad."""
     return rows.select("ad_id").dropna().distinct()
 
@@ -58,12 +62,12 @@ def imported_rows(inventory: DataFrame) -> DataFrame:
 
 def collected_ids(inventory: DataFrame) -> DataFrame:
     """Each collected ad once."""
-    return distinct_ads(imported_rows(inventory))
+    return ad_ids(imported_rows(inventory))
 
 
 def without_ads(queue: DataFrame, ads: DataFrame) -> DataFrame:
     """The queue rows whose ad isn't among `ads`, repeats kept. Rows without an ad_id always stay."""
-    return join_lookup(queue, distinct_ads(ads), ["ad_id"], "left_anti").select(*queue.columns)
+    return join_lookup(queue, ad_ids(ads), ["ad_id"], "left_anti").select(*queue.columns)
 
 
 def exclude_collected(queue: DataFrame, inventory: DataFrame) -> DataFrame:
@@ -71,19 +75,14 @@ def exclude_collected(queue: DataFrame, inventory: DataFrame) -> DataFrame:
     return without_ads(queue, collected_ids(inventory))
 
 
-def acknowledged(queue: DataFrame, visits: DataFrame) -> DataFrame:
-    """The queue rows whose ad has no processed visit among the labelled `visits`, with or without media."""
-    return join_small_lookup(queue, distinct_ads(processed(visits)), ["ad_id"], "left_anti").select(*queue.columns)
-
-
 def latest_per_entry(queue: DataFrame) -> DataFrame:
     """One row per entry, with its greatest date."""
     return queue.groupBy(*ENTRY).agg(F.max("date").alias("date"))
 
 
 def open_entries(queue: DataFrame, inventory: DataFrame) -> DataFrame:
-    """The backlog: each uncollected entry of the queue once. Repeats are merged before anything is joined."""
-    return exclude_collected(checkpoint(latest_per_entry(queue)), inventory)
+    """The backlog: each uncollected entry of the queue once. The join's shuffle also serves the merging."""
+    return latest_per_entry(exclude_collected(queue, inventory))
 
 
 def refreshed_queue(
@@ -97,21 +96,10 @@ def refreshed_queue(
     return open_entries(enqueue(queue, catalog, refresh_date), inventory)
 
 
-def with_arrivals(queue: DataFrame, listings: DataFrame, inventory: DataFrame, refresh_date: dt.date) -> DataFrame:
-    """Merge a few more catalog rows into a queue that has been refreshed before.
-
-    Only their own entries are looked at, so neither the queue nor the inventory has to be shuffled.
-    """
-    stamped = checkpoint(stamp_catalog(listings, refresh_date).distinct())
-    # As an array, an entry matches its like even where an id is null.
-    entry = F.array(*ENTRY).alias("entry")
-    arrivals = checkpoint(exclude_collected(stamped, prefilter(inventory, stamped, ["ad_id"])).select("*", entry))
-    queued = queue.select("*", entry)
-
-    stamps = arrivals.select("entry", F.col("date").alias("stamp"))
-    restamped = join_small_lookup(queued, stamps, ["entry"]).withColumn("date", F.greatest("date", "stamp"))
-    added = arrivals.join(prefilter(queued, arrivals, ["entry"]), "entry", "left_anti")
-    return restamped.select(*queue.columns).union(added.select(*queue.columns))
+def arrivals(listings: DataFrame, inventory: DataFrame, refresh_date: dt.date) -> DataFrame:
+    """The queue entries for a few more catalog rows. Only their own ads are looked up in the inventory."""
+    stamped = checkpoint(distinct_ads(stamp_catalog(listings, refresh_date), [*ENTRY, "date"]))
+    return exclude_collected(stamped, prefilter(inventory, stamped, ["ad_id"]))
 
 
 def _newest_first() -> list[Column]:
@@ -188,7 +176,7 @@ def exclude_on_disk(queue: DataFrame, inventory: DataFrame, files: DataFrame) ->
     first_image = names.file_name_pattern(names.IMAGE, ad_id=names.ANY_ID, ordinal="1")
     images = files.where(F.col("path").startswith(f"{names.IMAGE}/") & (byte_size("content") > 0))
     on_disk = images.select(capture(names.last_segment("path"), first_image).alias("ad_id"))
-    return without_ads(checkpoint(latest_per_entry(queue)), imported_rows(inventory).select("ad_id").union(on_disk))
+    return latest_per_entry(without_ads(queue, imported_rows(inventory).select("ad_id").union(on_disk)))
 
 
 def queue_changes(

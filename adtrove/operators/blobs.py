@@ -80,13 +80,18 @@ def pair_measured(measured: DataFrame) -> DataFrame:
     """From `measure_downloads`, what pages can ask for: one row per image and per video.
 
     A video's row has audio_size, audio_checksum and duration from its audio track. The one aggregation
-    both removes repeated deliveries and brings the pairs together.
+    both removes repeated deliveries and brings the pairs together. Where deliveries of an address differ,
+    all figures come from one of them, a readable one if there is any.
     """
     is_track = F.col("type") == AUDIO
-    own = [F.max(F.when(~is_track, F.col(name))).alias(name) for name in ("size", "checksum", "dims")]
-    track = [F.max(F.when(is_track, F.col(name))).alias(f"audio_{name}") for name in ("size", "checksum")]
+    own = F.max(F.when(~is_track, F.struct("dims", "size", "checksum")))
+    track = F.max(F.when(is_track, F.struct("duration", "size", "checksum")))
     media_type = F.when(is_track, VIDEO).otherwise(F.col("type")).alias("type")
-    return measured.groupBy("url", media_type).agg(*own, *track, F.max("duration").alias("duration"))
+    return measured.groupBy("url", media_type).agg(
+        *(own[name].alias(name) for name in ("size", "checksum", "dims")),
+        *(track[name].alias(f"audio_{name}") for name in ("size", "checksum")),
+        track["duration"].alias("duration"),
+    )
 
 
 def pair_video_audio(blobs: DataFrame) -> DataFrame:
@@ -94,6 +99,12 @@ def pair_video_audio(blobs: DataFrame) -> DataFrame:
     return pair_measured(measure_downloads(blobs))
 
 
+def complete_pairs(blobs: DataFrame) -> DataFrame:
+    """The videos that can be collected: those with bytes and with a readable audio track."""
+    pairs = pair_video_audio(blobs.where(F.col("type").isin(VIDEO, AUDIO)))
+    return pairs.where(F.col("size").isNotNull() & F.col("duration").isNotNull()).drop("type", "dims")
+
+
 def profile_blobs(blobs: DataFrame, inventory: DataFrame) -> DataFrame:
     """Size and checksum of each blob, and whether the inventory knows its content or its address."""
     profiles = checkpoint(fingerprint(blobs).dropDuplicates(BLOB))

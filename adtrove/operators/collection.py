@@ -6,17 +6,19 @@ its images count only if every one of them is readable. Either can fail without
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtrove.functions.content import byte_size
 from adtrove.functions.links import is_web_url, links_before_gap, pack_links
 from adtrove.functions.messages import THROTTLE_MESSAGE, no_media_message
-from adtrove.functions.names import AUDIO, IMAGE, VIDEO, asset_file_name, asset_path, month_folder
+from adtrove.functions.names import AUDIO, IMAGE, VIDEO, asset_file_name
 from adtrove.functions.times import whole_seconds
 from adtrove.operators.blobs import BLOB
-from adtrove.operators.pages import wanted_media, with_addresses
-from adtrove.operators.skew import join_content, join_lookup, prefilter
+from adtrove.operators.pages import MEDIA_KINDS, wanted_media, with_addresses
+from adtrove.operators.skew import join_lookup, prefilter
 from adtrove.operators.visits import (
     PROCESSED,
     STOPPED,
@@ -36,7 +38,7 @@ def _parsed_visits(snapshots: DataFrame, *kinds: str) -> DataFrame:
 
 def processed_media(snapshots: DataFrame) -> DataFrame:
     """One row for the first video and for each image of every processed visit."""
-    return wanted_media(processed(label_visits(_parsed_visits(snapshots, "videos", "images"))))
+    return wanted_media(processed(label_visits(_parsed_visits(snapshots, *MEDIA_KINDS))))
 
 
 def attach_downloads(wanted: DataFrame, downloads: DataFrame) -> DataFrame:
@@ -72,19 +74,22 @@ def collected_files(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNull()).select(*VISIT, F.explode(files).alias("file"))
 
 
-def visit_outcomes(snapshots: DataFrame, downloads: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+def visit_outcomes(
+    snapshots: DataFrame, downloads: DataFrame, earlier: DataFrame | None = None, kinds: Sequence[str] = MEDIA_KINDS
+) -> DataFrame:
     """One row per visit with its status and the files that it yields, in the form of the store's journal.
 
     Visits in `earlier`, the outcomes of former deliveries, are left out, and their throttles still apply.
     All that is grouped by visit here came from that visit's one page, so no group outgrows an input row.
+    Only addresses of `kinds` are looked for.
     """
-    visits = _parsed_visits(snapshots, "links", "videos", "images")
+    visits = _parsed_visits(snapshots, "links", *kinds)
     visits = visits.withColumn("all_urls", pack_links(links_before_gap("links"))).drop("links")
     if earlier is not None:
         visits = visits.join(earlier, VISIT, "left_anti")
     visits = label_visits(visits, earlier)
 
-    wanted = wanted_media(processed(visits))
+    wanted = wanted_media(processed(visits), kinds)
     if earlier is not None:
         # One delivery among many needs few of the downloads, and shouldn't have to shuffle them all.
         downloads = prefilter(downloads, wanted, BLOB)
@@ -164,21 +169,3 @@ def download_plan(snapshots: DataFrame, blobs: DataFrame, inventory: DataFrame)
     has_bytes = F.col("has_bytes")
     state = F.when(has_bytes, "downloaded").when(~has_bytes, "in_inventory").otherwise("to_download")
     return wanted.join(known, BLOB, "left").select("type", "url", "n_refs", "n_ads", state.alias("state"))
-
-
-def claimed_paths(outcomes: DataFrame) -> DataFrame:
-    """One row per path in the media tree that collected files need. The earliest visit gets a shared one."""
-    files = outcomes.select("*", F.inline("files")).withColumn("month", month_folder("run_date"))
-    claim = F.struct("fetch_time", *VISIT, "type", "month", "file_name", "url", "size")
-    paths = files.groupBy(asset_path("type", "run_date", "file_name").alias("path"))
-    return paths.agg(F.min(claim).alias("claim")).select("path", "claim.*").drop("fetch_time")
-
-
-def with_content(claims: DataFrame, blobs: DataFrame) -> DataFrame:
-    """Exchange address and size in each claim for its bytes in `blobs`, whose rows have a unique row_id.
-
-    Among repeated deliveries one row is chosen by its id alone, so the bytes are shuffled only once.
-    """
-    chosen = blobs.groupBy(*BLOB).agg(F.min("row_id").alias("row_id"))
-    located = checkpoint(join_lookup(claims, chosen, BLOB, "inner").drop("url"))
-    return join_content(located, blobs, "row_id").drop("row_id", "size")

@@ -24,7 +24,7 @@ from adtrove.functions.text import (
     parse_size,
 )
 from adtrove.functions.times import whole_seconds
-from adtrove.operators.backlog import distinct_ads
+from adtrove.operators.backlog import ad_ids
 from adtrove.operators.blobs import fingerprint, measure
 from adtrove.operators.skew import join_content, join_lookup, join_small_lookup, prefilter
 from adtrove.session import checkpoint
@@ -111,6 +111,31 @@ def reconcile(inventory: DataFrame, files: DataFrame) -> DataFrame:
     return per_file.withColumn("status", status).drop("claims_hold")
 
 
+def damaged_records(inventory: DataFrame, files: DataFrame) -> DataFrame:
+    """Each type, file_name and valid checksum of the inventory for which no such file is stored.
+
+    Its damage is missing or mismatch. `source` is the first file anywhere with the content, if there is one.
+    """
+    record = [*FILE, "checksum"]
+    is_valid = F.col("file_name").rlike(r"\A[^/]+\z") & F.col("checksum").rlike(r"\A[0-9a-fA-F]{64}\z")
+    records = inventory.where(F.col("type").isin(*MEDIA_TYPES) & is_valid).withColumn("checksum", F.lower("checksum"))
+    stored = checkpoint(fingerprint(non_empty(_named(files))))
+    damaged = checkpoint(records.select(record).distinct().join(stored.select(record).distinct(), record, "left_anti"))
+
+    present = stored.select(*FILE, F.lit("mismatch").alias("damage")).distinct()
+    sources = stored.groupBy("checksum").agg(F.min(F.struct("path", "size", "modified_at")).alias("source"))
+    classified = checkpoint(join_lookup(damaged, present, FILE).fillna({"damage": "missing"}))
+    return join_lookup(classified, sources, ["checksum"]).select(*record, "damage", "source")
+
+
+def restored_copies(damaged: DataFrame, files: DataFrame, folder: str) -> DataFrame:
+    """For each of `damaged_records` that has a source, a file at <type>/<folder>/<checksum>/<file_name>."""
+    path = F.concat_ws("/", "type", F.lit(folder), "checksum", "file_name").alias("path")
+    copies = damaged.select(path, F.col("source.path").alias("source_path"), "source.size", "source.modified_at")
+    sources = prefilter(files.withColumnRenamed("path", "source_path"), copies, ["source_path"])
+    return join_content(copies.dropna(subset="source_path"), sources, "source_path").drop("source_path", "size")
+
+
 def checksum_repairs(inventory: DataFrame, files: DataFrame) -> DataFrame:
     """What the tree offers for rows without a checksum, by their type, file_name and size.
 
@@ -214,8 +239,8 @@ def unrecorded_visits(files: DataFrame, inventory: DataFrame, log: DataFrame, qu
     )
     recorded = inventory.select("ad_id").unionByName(log.select(no_media_ad_id("message").alias("ad_id")))
     return (
-        visited.join(distinct_ads(recorded), "ad_id", "left_anti")
-        .join(distinct_ads(queue).withColumn("queued", F.lit(True)), "ad_id", "left")
+        visited.join(ad_ids(recorded), "ad_id", "left_anti")
+        .join(ad_ids(queue).withColumn("queued", F.lit(True)), "ad_id", "left")
         .fillna({"queued": False})
     )
 

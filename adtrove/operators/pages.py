@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from adtrove.operators.visits import VISIT, distinct_visits
 
 # Each kind of address, with the tag and the attribute that hold it.
 ADDRESSES = {"links": ("a", "href"), "videos": ("video", "src"), "images": ("img", "src")}
+MEDIA_KINDS = ("videos", "images")
 
 
 def with_addresses(snapshots: DataFrame, *kinds: str) -> DataFrame:
@@ -71,8 +74,8 @@ def join_links(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def wanted_media(visits: DataFrame) -> DataFrame:
-    """What collection wants of visits that have `videos` and `images`: the first video and every image."""
+def wanted_media(visits: DataFrame, kinds: Sequence[str] = MEDIA_KINDS) -> DataFrame:
+    """What collection wants of visits that have the addresses of `kinds`: the first video and every image."""
 
     def numbered(urls: Column, media_type: str) -> Column:
         return F.transform(
@@ -80,5 +83,5 @@ def wanted_media(visits: DataFrame) -> DataFrame:
             lambda url, at: F.struct(F.lit(media_type).alias("type"), (at + 1).alias("ordinal"), url.alias("url")),
         )
 
-    wanted = F.concat(numbered(F.slice("videos", 1, 1), VIDEO), numbered(F.col("images"), IMAGE))
-    return visits.select(*VISIT, "ad_id", F.inline(wanted))
+    wanted = {"videos": numbered(F.slice("videos", 1, 1), VIDEO), "images": numbered(F.col("images"), IMAGE)}
+    return visits.select(*VISIT, "ad_id", F.inline(F.concat(*(wanted[kind] for kind in kinds))))

@@ -3,14 +3,21 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from adtrove.jobs import in_database, ingest
+from adtrove.jobs import assets, daily, in_database, ingest
 from adtrove.jobs.setup import working_copy
-from adtrove.operators import blobs, collection, coverage, pages, visits
+from adtrove.operators import blobs, collection, coverage, files, pages, visits
+from adtrove.operators.ordering import number_rows
+from adtrove.operators.skew import join_small_lookup
+from adtrove.operators.visits import VISIT
 from adtrove.plans.queue import REFRESH_DATE
+from adtrove.session import scratch_folder
 from adtrove.sources.database import embedded_database
+from adtrove.sources.file_tree import list_files, read_files
 from adtrove.sources.inputs import export_path, scan_table, scan_tables
 
 NEXT_REFRESH_DATE = REFRESH_DATE + dt.timedelta(days=1)
@@ -101,8 +108,22 @@ def store_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collected files as stored by media type and run month, measured from the stored bytes."""
     store, (pages_path, blobs_path) = working_copy(spark, data_dir), _delivery(data_dir)
     ingest.begin_ingestion(store, pages_path, blobs_path)
-    ingest.store_assets(spark, store.root, blobs_path)
-    return blobs.fingerprint(store.assets.read())
+    assets.store_assets(spark, store.root, blobs_path)
+    return blobs.fingerprint(store.assets.read().select("path", "type", "month", "file_name", *VISIT, "content"))
+
+
+def export_media_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The collected files as found in a tree of real files, each held against the rows recorded for its name."""
+    store, (pages_path, blobs_path) = working_copy(spark, data_dir), _delivery(data_dir)
+    ingest.begin_ingestion(store, pages_path, blobs_path).write_media()
+    assets.store_assets(spark, store.root, blobs_path)
+    root = scratch_folder(spark, "tree")
+    assets.export_media_tree(spark, store.root, root)
+
+    tree = read_files(list_files(spark, root), root)
+    month = F.split_part("path", F.lit("/"), F.lit(2)).alias("month")
+    audited = files.file_listing(tree).join(files.reconcile(store.inventory.read(), tree), files.FILE)
+    return audited.select("path", "type", month, "file_name", "size", "checksum", "n_rows", "status")
 
 
 def resume_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,6 +139,24 @@ def resume_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.rows_per_ad(visited, store.inventory.read(), store.log.read(), store.queue.read())
 
 
+def ingest_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the store holds of each ad after two collectors, taking turns by run, have ingested at the same time."""
+    store = working_copy(spark, data_dir, "ad_queue", "media_inventory", "collect_log")
+    snapshots, queued = scan_table(spark, data_dir, "page_snapshots"), store.queue.read()
+    runs = number_rows(snapshots.select("run_id").distinct(), [F.asc("run_id")], "turn")
+    dealt = join_small_lookup(snapshots, runs, ["run_id"], "inner")
+    deliveries = [scratch_folder(spark, f"collector-{collector}") for collector in (1, 2)]
+    for collector, pages_path in enumerate(deliveries, start=1):
+        dealt.where(F.col("turn") % 2 == collector % 2).drop("turn").write.parquet(pages_path)
+
+    blobs_path = export_path(data_dir, "media_blobs")
+    with ThreadPoolExecutor(len(deliveries)) as pool:
+        first, second = pool.map(lambda path: ingest.ingest(spark, store.root, path, blobs_path), deliveries)
+    ads = snapshots.select("ad_id").union(queued.select("ad_id")).dropna()
+    stored = store.inventory.read(), store.log.read(), store.queue.read()
+    return coverage.rows_per_ad(ads, *stored, n_added_1=first, n_added_2=second)
+
+
 def ingest_in_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a SQL database holds of each visited ad after an ingestion. Its embedded copy needs a local session."""
     tables = {name: scan_table(spark, data_dir, name) for name in ("ad_queue", "media_inventory", "collect_log")}
@@ -130,4 +169,10 @@ def ingest_in_database(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_cycle(spark: SparkSession, data_dir: str, refresh_date: dt.date = NEXT_REFRESH_DATE) -> DataFrame:
     """The next batches after a whole day: ingestion, acknowledgement and refresh."""
     store = working_copy(spark, data_dir, "ad_catalog", "ad_queue", "media_inventory")
-    return ingest.daily_cycle(spark, store.root, *_delivery(data_dir), refresh_date)
+    return daily.daily_cycle(spark, store.root, *_delivery(data_dir), refresh_date)
+
+
+def catch_up_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each day changes when the captured runs are worked off day by day on one growing store."""
+    store = working_copy(spark, data_dir, "ad_queue", "media_inventory", "collect_log")
+    return daily.catch_up_days(spark, store.root, *_delivery(data_dir), export_path(data_dir, "ad_catalog"))

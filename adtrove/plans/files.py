@@ -55,6 +55,11 @@ def recover_unrecorded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.recover_files(spark, store.root, export_path(data_dir, "stored_files"))
 
 
+def restore_damaged_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recorded files that are missing or corrupted, and whether an intact duplicate restores them."""
+    return upkeep.restore_damaged_files(spark, working_copy(spark, data_dir, "media_inventory", "stored_files").root)
+
+
 def storage_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files and bytes per media folder and month, with subtotals and the size of the distinct content."""
     return files.storage_by_month(scan_table(spark, data_dir, "stored_files"))

@@ -71,3 +71,19 @@ FROM (SELECT file_name[3:-5] AS ad_id, count(*) AS n_screenshots, max(modified_a
       GROUP BY ALL) s
 WHERE NOT EXISTS (FROM media_inventory m WHERE m.ad_id = s.ad_id) AND NOT {was_found_empty("s.ad_id")}
 """
+
+RESTORE_DAMAGED_FILES = """
+WITH stored AS (
+    SELECT path, split_part(path, '/', 1) AS type, split_part(path, '/', -1) AS file_name, sha256(content) AS checksum
+    FROM stored_files WHERE octet_length(content) > 0
+), records AS (
+    SELECT type, file_name, lower(checksum) AS checksum FROM media_inventory
+    WHERE type IN ('video', 'audio', 'image') AND regexp_full_match(file_name, '[^/]+')
+      AND regexp_full_match(checksum, '[0-9a-fA-F]{64}')
+    EXCEPT SELECT type, file_name, checksum FROM stored
+), sources AS (SELECT checksum, min(path) AS source_path FROM stored GROUP BY checksum)
+SELECT type, file_name, checksum,
+       if(EXISTS (FROM stored s WHERE s.type = r.type AND s.file_name = r.file_name), 'mismatch', 'missing') AS damage,
+       source_path, if(source_path IS NULL, 'lost', 'restored') AS outcome
+FROM records r LEFT JOIN sources USING (checksum)
+"""

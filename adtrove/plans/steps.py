@@ -10,7 +10,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtrove.functions.names import IMAGE, VIDEO
+from adtrove.functions.names import AUDIO, IMAGE, VIDEO
 from adtrove.operators import backlog, blobs, collection, visits
 from adtrove.operators.visits import VISIT
 from adtrove.plans.queue import REFRESH_DATE
@@ -28,7 +28,7 @@ def enqueue(spark: SparkSession, data_dir: str, refresh_date: dt.date = REFRESH_
 
 
 def distinct_ads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ad in the queue once, whatever its pages and dates."""
+    """Each page and ad in the queue once, whatever its dates. Null is an id of its own."""
     return backlog.distinct_ads(scan_table(spark, data_dir, "ad_queue"))
 
 
@@ -65,9 +65,8 @@ def stop_at_throttle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pair_video_audio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each video address with the measurements of its video and its audio track; null where one is missing."""
-    downloads = scan_table(spark, data_dir, "media_blobs").where(F.col("type") != IMAGE)
-    return blobs.pair_video_audio(downloads).drop("type", "dims")
+    """Each downloaded video that has a readable audio track, with the measurements of both."""
+    return blobs.complete_pairs(scan_table(spark, data_dir, "media_blobs"))
 
 
 def attach_blobs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +86,13 @@ def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return collection.visit_outcomes(snapshots, blobs.pair_video_audio(downloads))
 
 
+def _media_rows(spark: SparkSession, data_dir: str, kind: str, *media_types: str) -> DataFrame:
+    """The rows for one kind of address. Downloads of other types aren't even read."""
+    snapshots, downloads = scan_tables(spark, data_dir, "page_snapshots", "media_blobs")
+    downloads = blobs.pair_video_audio(downloads.where(F.col("type").isin(*media_types)))
+    return collection.media_rows(collection.visit_outcomes(snapshots, downloads, kinds=[kind]))
+
+
 def union_media(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows that an ingestion would add to the inventory."""
     return collection.media_rows(_outcomes(spark, data_dir))
@@ -94,12 +100,12 @@ def union_media(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def video_audio_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two rows that an ingestion would add for each video."""
-    return union_media(spark, data_dir).where(F.col("type") != IMAGE)
+    return _media_rows(spark, data_dir, "videos", VIDEO, AUDIO)
 
 
 def image_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row that an ingestion would add for each image."""
-    return union_media(spark, data_dir).where(F.col("type") == IMAGE)
+    return _media_rows(spark, data_dir, "images", IMAGE)
 
 
 def throttle_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ STAMP_CATALOG = "SELECT page_id, id AS ad_id, '2023-08-01' AS date FROM ad_catal
 
 ENQUEUE = f"SELECT page_id, ad_id, date FROM ad_queue UNION ALL {STAMP_CATALOG}"
 
-DISTINCT_ADS = "SELECT DISTINCT ad_id FROM ad_queue WHERE ad_id IS NOT NULL"
+DISTINCT_ADS = "SELECT DISTINCT page_id, ad_id FROM ad_queue"
 
 SCRAPED_IDS = "SELECT DISTINCT ad_id FROM media_inventory WHERE ad_id IS NOT NULL AND import_time IS NOT NULL"
 

@@ -20,6 +20,8 @@ SESSION_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A join of two streams then opens one store per partition, not four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
     # A row can be a whole video, so rows are read and handed to Python in small batches.
     "spark.sql.parquet.columnarReaderBatchSize": "128",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",

@@ -8,6 +8,8 @@ from pyspark.sql.types import StructType
 
 from adtrove.sources import schemas
 from adtrove.sources.locations import Location
+from adtrove.sources.store import Store
+from adtrove.sources.table_stream import stream_commits
 from adtrove.sources.tables import StoredTable
 
 
@@ -31,7 +33,7 @@ def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     schema, exported = schemas.INPUTS[name], export_path(data_dir, name)
     if Location(spark, exported).exists():
         return read_parquet(spark, exported, schema)
-    return StoredTable(spark, f"{data_dir}/{name}", schema, required=True).read()
+    return Store(spark, data_dir).read(name)
 
 
 def scan_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -42,7 +44,12 @@ def scan_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files at `path` as a stream, oldest first. A micro-batch takes all new files by default."""
+    """The Parquet files at `path` as a stream, oldest first. A micro-batch takes all new files by default.
+
+    If `path` is a table of a store, the stream follows its finished writes instead.
+    """
+    if StoredTable(spark, path, schema).exists():
+        return stream_commits(spark, path, schema, files_per_batch)
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

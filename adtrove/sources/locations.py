@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
+import uuid
 from contextlib import closing
+from pathlib import Path
 
+from py4j.java_gateway import JavaClass
+from py4j.protocol import Py4JJavaError
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
@@ -18,10 +24,14 @@ class Location:
     """A file or folder on any file system that Spark can read."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._apache = spark._jvm.org.apache
-        self._path = self._apache.hadoop.fs.Path(path)
+        self._jvm = spark._jvm
+        self._path = self._class("org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def _class(self, name: str) -> JavaClass:
+        # By its whole name, which takes one call to the JVM and not one for each dot.
+        return getattr(self._jvm, name)
+
     def qualified(self) -> str:
         """The absolute path with its scheme, which means the same on every machine."""
         return self._files.makeQualified(self._path).toString()
@@ -40,20 +50,36 @@ class Location:
         """The sorted names in this folder; none if it doesn't exist."""
         if not self.exists():
             return []
-        paths = self._apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
+        paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
         if not paths:
             return []
         # Fetched from the JVM as one text, "{<path>,<path>}", not with calls for each of what may be thousands.
-        listed = self._apache.commons.lang3.ArrayUtils.toString(paths)
+        listed = self._class("org.apache.commons.lang3.ArrayUtils").toString(paths)
         return sorted(name[:-1] for name in listed.split(f"{paths[0].getParent()}/")[1:])
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
     def create(self, note: str = "") -> None:
-        """Make a new file that holds a short note. An existing file is an error."""
-        with closing(self._files.create(self._path, False)) as stream:
+        """Make a new file that appears at once with its short note. Of several who try, one succeeds."""
+        if self._files.getScheme() == "file":
+            # A local rename would replace an existing file, where a link refuses.
+            target = Path(self._files.makeQualified(self._path).toUri().getPath())
+            target.parent.mkdir(parents=True, exist_ok=True)
+            with tempfile.TemporaryDirectory(prefix=".", dir=target.parent) as drafts:
+                draft = Path(drafts, "note")
+                draft.write_bytes(note.encode())
+                os.link(draft, target)
+            return
+        draft = self._class("org.apache.hadoop.fs.Path")(self._path.getParent(), f".{uuid.uuid4().hex}")
+        with closing(self._files.create(draft, False)) as stream:
             stream.write(note.encode())
+        try:
+            if self.exists() or not self._files.rename(draft, self._path):
+                raise OSError(f"{self.qualified()} could not be created")
+        except (OSError, Py4JJavaError) as refusal:
+            self._files.delete(draft, False)
+            raise FileExistsError(self.qualified()) if self.exists() else refusal
 
     def read_note(self) -> str:
         with closing(self._files.open(self._path)) as stream:

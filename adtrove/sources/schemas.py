@@ -72,13 +72,28 @@ JOURNAL = _schema(
     all_urls=TEXT,
     files=T.ArrayType(COLLECTED_FILE),
 )
+DAY_REPORT = _schema(
+    day=DATE,
+    n_processed=LONG,
+    n_new_media=LONG,
+    n_new_messages=LONG,
+    n_new_files=LONG,
+    n_acknowledged=LONG,
+    n_inventory=LONG,
+    n_queued=LONG,
+    n_requeued=LONG,
+)
 BATCHES = _schema(page_id=TEXT, ad_id=TEXT, date=TEXT, seq=LONG, batch=LONG, batch_offset=LONG)
 WORK_LISTS = _schema(worker=INT, batch_offset=LONG, seq=LONG, page_id=TEXT, ad_id=TEXT)
 DOWNLOAD_LIST = _schema(type=TEXT, url=TEXT, n_refs=LONG, n_ads=LONG)
 MATCHED_DOWNLOADS = _schema(
     run_id=TEXT, seq=LONG, ad_id=TEXT, type=TEXT, ordinal=INT, url=TEXT, size=LONG, checksum=TEXT
 )
-ASSETS = _schema(path=TEXT, type=TEXT, month=TEXT, file_name=TEXT, run_id=TEXT, seq=LONG, content=BYTES)
+# Of two claims to a path, the one that is less in the order of these columns wins.
+_PLACED_FILE = dict(path=TEXT, modified_at=TIME, run_id=TEXT, seq=LONG, type=TEXT, month=TEXT, file_name=TEXT)
+CLAIMS = _schema(**_PLACED_FILE, url=TEXT, size=LONG, checksum=TEXT)
+ASSETS = _schema(**_PLACED_FILE, content=BYTES)
+LOST_FILES = _schema(type=TEXT, file_name=TEXT, checksum=TEXT, damage=TEXT)
 CONTENTS = _schema(checksum=TEXT, size=LONG, content=BYTES)
 MANIFEST = _schema(path=TEXT, modified_at=TIME, size=LONG, checksum=TEXT)
 FILE_LISTING = _schema(

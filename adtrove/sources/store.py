@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from adtrove.sources import schemas
-from adtrove.sources.tables import KeyedTable, StoredTable
+from adtrove.sources.tables import KeyedTable, QueueTable, StoredTable
 
 
 class Store:
@@ -18,7 +18,7 @@ class Store:
 
         # All known ads; those waiting for a visit; one row per collected file; the collector's messages.
         self.catalog = self._table("ad_catalog", schemas.CATALOG, required=True)
-        self.queue = self._table("ad_queue", schemas.QUEUE, required=True)
+        self.queue = QueueTable(spark, f"{self.root}/ad_queue", schemas.QUEUE, required=True)
         self.inventory = self._table("media_inventory", schemas.INVENTORY, required=True)
         self.log = self._table("collect_log", schemas.LOG, required=True)
 
@@ -36,8 +36,15 @@ class Store:
         self.measured_downloads_path = f"{self.root}/measured_downloads"
         self.matched_downloads_path = f"{self.root}/matched_downloads"
 
-        # Bytes by path; bytes by checksum, with the paths that have them; the index of a file tree.
+        # The bytes of ingested files, and the files whose bytes haven't been delivered yet.
         self.assets = self._table("assets", schemas.ASSETS, partition_by=["type", "month"])
+        self.waiting_assets = self._table("waiting_assets", schemas.CLAIMS)
+
+        # Files that were taken over or restored, and the recorded files of which no intact copy is left.
+        self.files = self._table("stored_files", schemas.FILES)
+        self.lost_files = self._table("lost_files", schemas.LOST_FILES)
+
+        # Bytes by checksum, with the paths that have them; the index of a file tree.
         self.contents = self._table("contents", schemas.CONTENTS)
         self.manifest = self._keyed("content_manifest", schemas.MANIFEST, "path")
         self.file_listing = self._table("file_listing", schemas.FILE_LISTING)
@@ -60,6 +67,18 @@ class Store:
     def tables(self) -> list[StoredTable]:
         return [table for table in vars(self).values() if isinstance(table, StoredTable)]
 
+    def all_files(self) -> DataFrame:
+        """Every file that the store has the bytes of, in the form that the file audits take."""
+        if not self.assets.exists():
+            self.files.require()
+        return self.files.read().union(self.assets.read().select(*schemas.FILES.names))
+
+    def read(self, name: str) -> DataFrame:
+        """The store's version of the input table `name`."""
+        if name == "stored_files":
+            return self.all_files()
+        return (self.queue if name == "ad_queue" else self._table(name, schemas.INPUTS[name], required=True)).read()
+
     def stream_checkpoint(self, stream: str) -> str:
         """Where a stream keeps its progress and state, beside the tables that they describe."""
         return f"{self.root}/streams/{stream}"

@@ -1,13 +1,13 @@
 """Parquet tables that a job can replace while reading them, and append to exactly once.
 
 Overwriting a Parquet folder destroys it before the new rows exist, and a repeated append doubles
-rows. So every write goes to a folder of its own, and counts only once its marker exists:
+rows. So every write goes to a folder of its own, and counts only once a marker names it:
 
     <table>/part=<name>/*.parquet
-    <table>/_commits/<name>
+    <table>/_commits/<number>
 
-Nothing is renamed or deleted, which also makes this safe on object stores. A table has one writer
-at a time; readers are never disturbed.
+Markers are numbered without gaps, and only one writer can create each. That puts the writes of any
+number of jobs into one order. No data is renamed or deleted, so readers are never disturbed.
 """
 
 from __future__ import annotations
@@ -15,9 +15,11 @@ from __future__ import annotations
 import logging
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
-from functools import reduce
-from typing import NamedTuple
+from contextlib import suppress
+from functools import partial, reduce
+from typing import NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,12 +33,24 @@ logger = logging.getLogger(__name__)
 # A part holds all of the table's rows, adds to the parts before it, or points to rows kept elsewhere.
 FULL, ADDED, LINK = "full", "added", "link"
 
+COMMITS, LINK_NOTE = "_commits", "_source"
+
+# A marker also repeats the earlier names of its page, so a long history takes few reads.
+COMMITS_PER_PAGE = 500
+
+MAX_ATTEMPTS = 5
+
+# The column that tells, from 1, which of the scanned parts a row is from.
+PLACE = "_place"
+
 _PART = "part"
 _LABEL = re.compile(r"[A-Za-z0-9_-]*")
 
 # Parquet looks at a row group's size only every 100 to 10,000 rows, too rarely when a row is a video.
 _LARGE_ROW_OPTIONS = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "10"}
 
+Result = TypeVar("Result")
+
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write `rows` to a new folder."""
@@ -49,11 +63,21 @@ class MissingTable(FileNotFoundError):
 
 
 class ConcurrentWrite(RuntimeError):
-    """Another job wrote to the table first. Nothing was changed, and the job can be run again."""
+    """Another job changed what this write was based on. Nothing was changed, and the write can be made again."""
+
+
+def retrying(read_and_write: Callable[[], Result]) -> Result:
+    """Call `read_and_write` again if another job overtakes it, up to `MAX_ATTEMPTS` times."""
+    for _ in range(MAX_ATTEMPTS - 1):
+        try:
+            return read_and_write()
+        except ConcurrentWrite as overtaken:
+            logger.info("%s; trying again", overtaken)
+    return read_and_write()
 
 
 class Part(NamedTuple):
-    """One write to a table. Its label, if any, says which piece of work it came from."""
+    """One write to a table, begun after `number` others. Its label, if any, says which work it came from."""
 
     number: str
     kind: str
@@ -64,6 +88,14 @@ class Part(NamedTuple):
     def name(self) -> str:
         return ".".join(self)
 
+    @property
+    def folder(self) -> str:
+        return f"{_PART}={self.name}"
+
+    @property
+    def replaces(self) -> bool:
+        return self.kind in (FULL, LINK)
+
 
 class StoredTable:
     """A table of write-once parts. Unless it is `required`, it reads as empty before its first write.
@@ -84,21 +116,34 @@ class StoredTable:
         self.schema = schema
         self.partition_by = partition_by
         self.required = required
+        self._seen: list[Part] = []
 
     def parts(self) -> list[Part]:
-        """Every finished write, oldest first."""
-        return [Part(*name.split(".")) for name in Location(self.spark, f"{self.path}/_commits").names()]
+        """Every finished write, oldest first. Only markers that this object hasn't seen are looked for."""
+        parts, reach = list(self._seen), 1
+        while self._marker(len(parts) + reach - 1).exists():
+            reach *= 2
+        unsure = range(len(parts) + reach // 2, len(parts) + reach - 1)
+        n_parts = unsure.start + bisect_left(unsure, True, key=lambda number: not self._marker(number).exists())
+        while len(parts) < n_parts:
+            start = len(parts) - len(parts) % COMMITS_PER_PAGE
+            page = self._marker(min(start + COMMITS_PER_PAGE, n_parts) - 1).read_note()
+            parts[start:] = [Part(*name.split(".")) for name in page.split("\n")]
+        self._seen = parts
+        return list(parts)
 
     def live_parts(self) -> list[Part]:
-        """The writes that make up the table now: the last complete content and what was added since."""
+        """The writes that make up the table now: the last complete content and the changes since."""
         parts = self.parts()
         if self.required and not parts:
             self.require()
-        start = max((place for place, part in enumerate(parts) if part.kind != ADDED), default=0)
-        return parts[start:]
+        return parts[_last_replacement(parts) :]
+
+    def labels(self) -> set[str]:
+        return {part.label for part in self.parts()}
 
     def exists(self) -> bool:
-        return bool(self.parts())
+        return bool(self._seen) or self._marker(0).exists()
 
     def require(self) -> None:
         if not self.exists():
@@ -106,80 +151,118 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table's rows as of now. Later writes don't change the result."""
-        return self._scan(self.live_parts()).select(*self.schema.names)
+        return self.read_part(*self.live_parts())
 
-    def read_part(self, part: Part) -> DataFrame:
-        """The rows of one write."""
-        return self._scan([part]).select(*self.schema.names)
+    def read_part(self, *parts: Part) -> DataFrame:
+        """The rows of the given writes."""
+        return self._scan(parts).drop(PLACE)
 
     def create(self) -> None:
         """Make the table, empty. An existing table keeps its rows."""
         if not self.exists():
-            self.replace(no_rows(self.spark, self.schema))
+            with suppress(ConcurrentWrite):
+                self.replace(no_rows(self.spark, self.schema), based_on=[])
 
-    def append(self, rows: DataFrame, label: str = "", based_on: list[Part] | None = None) -> None:
-        """Add `rows`. If they depend on the table's content, `based_on` is its `parts` at that time."""
-        self._commit(ADDED, label, lambda folder: self._save(rows, folder), based_on)
-
-    def replace(self, rows: DataFrame, label: str = "") -> None:
+    def append(
+        self,
+        rows: DataFrame,
+        label: str = "",
+        based_on: list[Part] | None = None,
+        is_affected: Callable[[list[Part]], bool] = lambda later: True,
+    ) -> Part:
+        """Add `rows`. If they depend on the table's content, `based_on` is its `parts` at that time.
+
+        Later writes then make this one fail, unless `is_affected` says that they don't matter.
+        """
+        return self._commit(ADDED, label, partial(self._save, rows), based_on, is_affected)
+
+    def replace(self, rows: DataFrame, label: str = "", based_on: list[Part] | None = None) -> None:
         """Make `rows` the table's content. The old content stays whole until the new one is."""
-        self._commit(FULL, label, lambda folder: self._save(rows, folder))
+        self._commit(FULL, label, partial(self._save, rows), based_on)
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame], label: str = "") -> None:
-        """Replace the current rows by `change(rows)`."""
-        self._commit(FULL, label, lambda folder: self._save(change(self.read()), folder))
+        """Replace the current rows by `change(rows)`. It fails if the table is written to meanwhile."""
+        self._commit(FULL, label, lambda folder: self._save(change(self.read()), folder), self.parts())
 
     def compact(self, max_parts: int = 1, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
-        """Fold the live parts into one if there are more than `max_parts`."""
+        """Fold the live parts into one if there are more than `max_parts`. It gives way to any other write."""
         if len(self.live_parts()) > max_parts:
-            self.rewrite(fold)
+            with suppress(ConcurrentWrite):
+                self.rewrite(fold)
 
     def link(self, source: str) -> None:
         """Make the Parquet at `source` the table's content without copying it. It is never written to."""
         target = Location(self.spark, source).qualified()
-        self._commit(LINK, "", lambda folder: Location(self.spark, f"{folder}/_source").create(target))
+        self._commit(LINK, "", lambda folder: Location(self.spark, f"{folder}/{LINK_NOTE}").create(target))
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced parts and failed writes, for a retention policy to expire."""
-        if not self.exists():
+        parts = self.parts()
+        if not any(part.replaces for part in parts):
             return []
-        live = self.live_parts()
+        start = _last_replacement(parts)
         names = Location(self.spark, self.path).names()
-        written = [Part(*name.split("=")[1].split(".")) for name in names if name.startswith(f"{_PART}=")]
-        # A folder with a higher number may be a write that is still going on.
-        return [self._folder(part) for part in written if part not in live and part.number <= live[-1].number]
+        written = {Part(*name.split("=")[1].split(".")) for name in names if name.startswith(f"{_PART}=")}
+        # A write that began after the last replacement may still be going on.
+        return [self._folder(part) for part in sorted(written - set(parts[start:])) if int(part.number) <= start]
 
     def _folder(self, part: Part) -> str:
-        return f"{self.path}/{_PART}={part.name}"
+        return f"{self.path}/{part.folder}"
 
-    def _scan(self, parts: list[Part]) -> DataFrame:
-        """The rows of `parts`, each with the name of its part."""
-        schema, scans = StructType([*self.schema, StructField(_PART, StringType())]), []
-        for part in parts:
+    def _marker(self, number: int) -> Location:
+        return Location(self.spark, f"{self.path}/{COMMITS}/{number:010d}")
+
+    def _scan(self, parts: Sequence[Part]) -> DataFrame:
+        """The rows of `parts`, each with its `PLACE`."""
+        scans = []
+        for place, part in enumerate(parts, start=1):
             if part.kind == LINK:
-                source = Location(self.spark, f"{self._folder(part)}/_source").read_note()
-                linked = self.spark.read.schema(self.schema).parquet(source)
-                scans.append(linked.select(*self.schema.names, F.lit("").alias(_PART)))
+                source = Location(self.spark, f"{self._folder(part)}/{LINK_NOTE}").read_note()
+                scans.append(self.spark.read.schema(self.schema).parquet(source).withColumn(PLACE, F.lit(place)))
         if folders := [self._folder(part) for part in parts if part.kind != LINK]:
-            scans.append(self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders))
-        return reduce(DataFrame.unionByName, scans) if scans else no_rows(self.spark, schema)
+            reader = self.spark.read.schema(StructType([*self.schema, StructField(_PART, StringType())]))
+            place = F.array_position(F.split(F.lit(" ".join(part.name for part in parts)), " "), F.col(_PART))
+            scans.append(reader.option("basePath", self.path).parquet(*folders).withColumn(PLACE, place))
+        scans = scans or [no_rows(self.spark, self.schema).withColumn(PLACE, F.lit(0))]
+        return reduce(DataFrame.union, (scan.select(*self.schema.names, PLACE) for scan in scans))
 
     def _save(self, rows: DataFrame, folder: str) -> None:
         write_parquet(require_schema(rows, self.schema), folder, self.partition_by)
 
-    def _commit(self, kind: str, label: str, fill: Callable[[str], None], based_on: list[Part] | None = None) -> None:
+    def _commit(
+        self,
+        kind: str,
+        label: str,
+        fill: Callable[[str], None],
+        based_on: list[Part] | None = None,
+        is_affected: Callable[[list[Part]], bool] = lambda later: True,
+    ) -> Part:
         if not _LABEL.fullmatch(label):
             raise ValueError(f"a label has only letters, digits, '_' and '-': {label!r}")
-        before = self.parts() if based_on is None else based_on
-        if label and any(part.label == label for part in before):
-            logger.info("%s already has the write %s", self.path, label)
-            return
-        part = Part(f"{len(before):010d}", kind, label, uuid.uuid4().hex[:12])
-        fill(self._folder(part))
-        if self.parts() != before:
-            raise ConcurrentWrite(f"{self.path} changed during this write")
-        Location(self.spark, f"{self.path}/_commits/{part.name}").create()
-        logger.info("committed %s", self._folder(part))
+        part = None
+        while True:
+            parts = self.parts()
+            if label and (done := next((earlier for earlier in parts if earlier.label == label), None)):
+                logger.info("%s already has the write %s", self.path, label)
+                return done
+            if based_on is not None:
+                if len(parts) > len(based_on) and is_affected(parts[len(based_on) :]):
+                    raise ConcurrentWrite(f"{self.path} changed during this write")
+                based_on = parts
+            # A folder from before a replacement counts as unused, and may be gone at any time.
+            if part is None or any(later.replaces for later in parts[int(part.number) :]):
+                part = Part(f"{len(parts):010d}", kind, label, uuid.uuid4().hex[:12])
+                fill(self._folder(part))
+            page = [*parts[len(parts) - len(parts) % COMMITS_PER_PAGE :], part]
+            with suppress(FileExistsError):
+                self._marker(len(parts)).create("\n".join(written.name for written in page))
+                self._seen = [*parts, part]
+                logger.info("committed %s", self._folder(part))
+                return part
+
+
+def _last_replacement(parts: list[Part]) -> int:
+    return max((place for place, part in enumerate(parts) if part.replaces), default=0)
 
 
 class KeyedTable(StoredTable):
@@ -199,10 +282,44 @@ class KeyedTable(StoredTable):
         rows = self._scan(parts)
         if len(parts) > 1:
             values = F.struct(*(name for name in self.schema.names if name != self.key))
-            rows = rows.groupBy(self.key).agg(F.max_by(values, _PART).alias("row")).select(self.key, "row.*")
+            rows = rows.groupBy(self.key).agg(F.max_by(values, PLACE).alias("row")).select(self.key, "row.*")
         return rows.select(*self.schema.names)
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Insert or update `rows`, which have each key once."""
         self.append(rows, label)
         self.compact(self.MAX_PARTS)
+
+
+class QueueTable(StoredTable):
+    """The queue, where arrivals and acknowledgements are small parts that reading applies.
+
+    The daily refresh folds them in. So does every `MAX_PARTS`-th change, in case there is none.
+    """
+
+    MAX_PARTS = 256
+    MERGED, REMOVED = "merged", "removed"
+
+    def read(self) -> DataFrame:
+        parts = self.live_parts()
+        rows = changes = self._scan(parts)
+        if places := [place for place, part in enumerate(parts, start=1) if part.kind == self.REMOVED]:
+            # Both sides are plain scans, so Spark broadcasts by measured size, and else splits a hot ad itself.
+            is_removal = F.col(PLACE).isin(places)
+            removals = changes.where(is_removal).select(F.col("ad_id").alias("removed"), F.col(PLACE).alias("at"))
+            is_removed = (F.col("ad_id") == F.col("removed")) & (F.col(PLACE) < F.col("at"))
+            rows = changes.where(~is_removal).join(removals, is_removed, "left_anti")
+        if any(part.kind == self.MERGED for part in parts):
+            rows = rows.groupBy("page_id", "ad_id").agg(F.max("date").alias("date"))
+        return rows.select(*self.schema.names)
+
+    def merge(self, entries: DataFrame, based_on: list[Part] | None = None) -> None:
+        """Add `entries`. Afterwards the queue has each page and ad once, with its greatest date."""
+        self._commit(self.MERGED, "", partial(self._save, entries), based_on)
+        self.compact(self.MAX_PARTS)
+
+    def remove(self, ads: DataFrame, label: str = "") -> None:
+        """Take out every row that has the ad_id of one of `ads`."""
+        ids = no_rows(self.spark, self.schema).unionByName(ads.select("ad_id"), allowMissingColumns=True)
+        self._commit(self.REMOVED, label, partial(self._save, ids))
+        self.compact(self.MAX_PARTS)

@@ -1,7 +1,4 @@
-"""Queueing and ingesting as streams.
-
-Both `stream_enqueue` and `stream_ingest` write the queue, so run them in turns, not side by side.
-"""
+"""Queueing and ingesting as streams. They can run side by side on one store."""
 
 from __future__ import annotations
 
@@ -13,20 +10,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adtrove.functions.names import IMAGE, VIDEO
 from adtrove.jobs.ingest import Ingestion
-from adtrove.operators.backlog import refreshed_queue, with_arrivals
+from adtrove.jobs.queue import refresh_from
+from adtrove.operators.backlog import arrivals
 from adtrove.operators.blobs import BLOB, fingerprint, measure_downloads, pair_measured
 from adtrove.operators.files import non_empty
 from adtrove.operators.pages import wanted_media, with_addresses
 from adtrove.operators.visits import VISIT
+from adtrove.session import shuffle_partitions
 from adtrove.sources import schemas
 from adtrove.sources.inputs import read_parquet, stream_parquet
 from adtrove.sources.store import Store
+from adtrove.sources.tables import retrying
 from adtrove.streaming.running import Pace, first_arrivals, start
 
-# The pages that want one address are spread over this many keys of the join's state. The state of a
-# running stream depends on it, so changing it takes a new checkpoint.
-MATCH_SLICES = 16
-
 
 def stream_enqueue(
     spark: SparkSession,
@@ -37,15 +33,26 @@ def stream_enqueue(
 ) -> StreamingQuery:
     """Merge arriving catalog rows into the queue, stamped with the refresh date or else the day they arrive.
 
-    The first micro-batch is a full refresh, and later ones change only their own entries. Merging the same
+    The first micro-batch is a full refresh, and later ones write only their own entries. Merging the same
     rows again gives the same queue, so a replayed micro-batch does no harm.
     """
     store = Store(spark, store_root)
+    listed = read_parquet(spark, catalog_path, schemas.CATALOG)
+    if not listed.inputFiles():
+        # No first micro-batch is in sight, and repeats and collected ads shouldn't wait for one.
+        refresh_from(store, listed, refresh_date or dt.date.today())
+
+    def merge_arrivals(listings: DataFrame, day: dt.date) -> None:
+        # Seen before the inventory is, so that an ad that is collected meanwhile can't come back.
+        changes = store.queue.parts()
+        store.queue.merge(arrivals(listings, store.inventory.read(), day), based_on=changes)
 
     def merge(listings: DataFrame, batch_id: int) -> None:
-        merged = with_arrivals if batch_id else refreshed_queue
-        inventory, day = store.inventory.read(), refresh_date or dt.date.today()
-        store.queue.rewrite(lambda queue: merged(queue, listings, inventory, day))
+        day = refresh_date or dt.date.today()
+        if batch_id:
+            retrying(lambda: merge_arrivals(listings, day))
+        else:
+            refresh_from(store, listings, day)
 
     catalog = stream_parquet(spark, catalog_path, schemas.CATALOG, pace.files_per_batch)
     return start(catalog.writeStream.foreachBatch(merge), store, "enqueue", pace)
@@ -85,17 +92,21 @@ def stream_match_downloads(
 
     Either side may be late by any amount, so there is no watermark. The state holds addresses and
     checksums only, never pages or bytes.
+
+    The references to one address are dealt into slices, a few for each partition of the stream. Each slice
+    asks for the download once, so the site icon is spread over all tasks and a rare file is copied to one.
     """
     store = Store(spark, store_root)
     pages = stream_parquet(spark, pages_path, schemas.SNAPSHOTS, pace.files_per_batch)
     blobs = stream_parquet(spark, blobs_path, schemas.BLOBS, pace.files_per_batch)
 
     wanted = wanted_media(with_addresses(pages, "videos", "images")).dropna(subset="url")
-    wanted = first_arrivals(wanted, [*VISIT, "type", "ordinal"])
-    wanted = wanted.withColumn("slice", F.pmod(F.hash(*VISIT, "ordinal"), F.lit(MATCH_SLICES)))
+    n_slices = 4 * shuffle_partitions(spark)
+    wanted = wanted.withColumn("slice", F.pmod(F.hash(*VISIT, "ordinal"), F.lit(n_slices)))
+    requests = first_arrivals(wanted.select(*BLOB, "slice"))
     downloads = first_arrivals(fingerprint(non_empty(blobs).where(F.col("type").isin(VIDEO, IMAGE))), BLOB)
-    downloads = downloads.withColumn("slice", F.explode(F.lit(list(range(MATCH_SLICES)))))
 
-    matches = wanted.join(downloads, [*BLOB, "slice"]).select(*schemas.MATCHED_DOWNLOADS.names)
+    references = first_arrivals(wanted, [*VISIT, "type", "ordinal"])
+    matches = references.join(requests.join(downloads, BLOB), [*BLOB, "slice"]).select(*schemas.MATCHED_DOWNLOADS.names)
     writer = matches.writeStream.format("parquet").option("path", store.matched_downloads_path)
     return start(writer, store, "match_downloads", pace)

@@ -41,6 +41,8 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR must name the folder with the sample exports")
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

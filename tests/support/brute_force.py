@@ -238,7 +238,7 @@ class BruteForce:
         return [{"url": url} | (read_audio(content) or unreadable) for url, content in tracks.items()]
 
     def pair_video_audio(self) -> list[dict]:
-        urls = {url for (url, kind), content in self._blobs.items() if content and kind in ("video", "audio")}
+        urls = {url for url, _ in self._blobs if not self._fault("video", url)}
         measures = ("size", "checksum", "audio_size", "audio_checksum", "duration")
         return [{"url": url} | _only(self._download("video", url), *measures) for url in urls]
 
@@ -311,14 +311,39 @@ class BruteForce:
                 stored.setdefault(path, dict(path=path, type=file["type"], month=month, **rest))
         return list(stored.values())
 
+    def export_media_tree(self) -> list[dict]:
+        files = [file for file in self.store_assets() if re.fullmatch(b"[^/\0]{1,255}", file["file_name"].encode())]
+        stored, recorded = defaultdict(set), defaultdict(list)
+        for file in files:
+            stored[file["file_name"]].add(file["checksum"])
+        for row in self.ingest_media():
+            recorded[row["file_name"]].append(row["checksum"])
+        return [
+            _only(file, "path", "type", "month", "file_name", "size", "checksum")
+            | dict(n_rows=len(recorded[file["file_name"]]))
+            | dict(status="ok" if stored[file["file_name"]].issuperset(recorded[file["file_name"]]) else "mismatch")
+            for file in files
+        ]
+
     def resume_ingest(self) -> list[dict]:
+        return self._rows_per_ad({visit["ad_id"] for visit in self._visits})
+
+    def ingest_side_by_side(self) -> list[dict]:
+        runs = sorted({visit["run_id"] for visit in self._visits})
+        added = Counter((row["ad_id"], runs.index(row["run_id"]) % 2) for row in self.ingest_media())
+        return [
+            dict(ad_id=row["ad_id"], n_added_1=added[row["ad_id"], 0], n_added_2=added[row["ad_id"], 1]) | row
+            for row in self._rows_per_ad({row["ad_id"] for row in self._visits + self._table("ad_queue")} - {None})
+        ]
+
+    def _rows_per_ad(self, ads: set[str]) -> list[dict]:
         media = Counter(row["ad_id"] for row in self._table("media_inventory") + self.ingest_media())
         messages = Counter(row["message"] for row in self._table("collect_log") + self.ingest_messages())
         queued = Counter(row["ad_id"] for row in self._acknowledged_queue())
         return [
             dict(ad_id=ad_id, n_media=media[ad_id], n_messages=messages[f"Ad {ad_id} did not have any media"])
             | dict(n_queued=queued[ad_id])
-            for ad_id in {visit["ad_id"] for visit in self._visits}
+            for ad_id in ads
         ]
 
     ingest_in_database = resume_ingest
@@ -343,6 +368,33 @@ class BruteForce:
             for before, (page_id, ad_id) in enumerate(entries)
         ]
 
+    def catch_up_days(self) -> list[dict]:
+        by_date = sorted(self._visits, key=lambda visit: visit["run_date"], reverse=True)
+        days = {visit["run_id"]: visit["run_date"] for visit in by_date}
+        queue = [(row["page_id"], row["ad_id"]) for row in self._table("ad_queue")]
+        inventory, paths, report = self._table("media_inventory"), set(), []
+        for day in sorted(set(days.values())):
+            visits = [visit for visit in self._visits if days[visit["run_id"]] == day]
+            done = [visit["ad_id"] for visit in visits if visit["processed"]]
+            files = [(f"{visit['run_date']:%m_%Y}", file) for visit in visits for file in visit["files"]]
+            new_paths = {(month, file["file_name"]) for month, file in files} - paths
+            paths |= new_paths
+            inventory += [file for _, file in files]
+
+            visited, n_before = set(done), len(queue)
+            left = [entry for entry in queue if entry[1] not in visited]
+            listed = [row for row in self._table("ad_catalog") if (row["listed_on"] or day) <= day]
+            collected = {row["ad_id"] for row in inventory if row["import_time"] is not None} - {None}
+            entries = {*left, *((row["page_id"], row["id"]) for row in listed)}
+            queue = [entry for entry in entries if entry[1] not in collected]
+            report.append(
+                dict(day=day, n_processed=len(done), n_new_media=len(files))
+                | dict(n_new_messages=sum(bool(visit["message"]) for visit in visits), n_new_files=len(new_paths))
+                | dict(n_acknowledged=n_before - len(left), n_inventory=len(inventory), n_queued=len(queue))
+                | dict(n_requeued=len(visited & {ad_id for _, ad_id in queue}))
+            )
+        return report
+
     def stream_ingest(self) -> list[dict]:
         queued = Counter(row["ad_id"] for row in self._acknowledged_queue())
         return [

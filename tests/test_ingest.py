@@ -7,11 +7,12 @@ import shutil
 import pytest
 
 from adtrove.functions.messages import THROTTLE_MESSAGE
-from adtrove.jobs import ingest, setup
+from adtrove.jobs import assets, daily, ingest, setup
 from adtrove.operators import collection
-from adtrove.sources.tables import ConcurrentWrite, StoredTable
+from adtrove.plans.registry import QUERIES
+from adtrove.sources.tables import StoredTable
 from tests.support import media
-from tests.support.tables import bag, deliver, frame, visit
+from tests.support.tables import bag, deliver, frame, physical_plan, settings, visit
 
 ICON, FILM, TRACK = media.png(3, 2), b"film", media.wav(10, 4)
 BLOBS = [
@@ -91,18 +92,63 @@ def test_a_restart_may_find_more_pages_than_the_broken_run_had(spark, store, del
     assert_ingested_once(store)
 
 
-def test_an_ingestion_that_is_overtaken_fails_and_doubles_nothing(spark, store, delivery, monkeypatch):
+def overtake(monkeypatch, rival):
+    """Let `rival` run once the next ingestion has read the journal. Returns the list of all workings-out."""
+    calls, visit_outcomes = [], collection.visit_outcomes
+
     def overtaken(*arguments):
-        monkeypatch.undo()
-        ingest.ingest(spark, store.root, *delivery)
-        return collection.visit_outcomes(*arguments)
+        calls.append(arguments)
+        if len(calls) == 1:
+            rival()
+        return visit_outcomes(*arguments)
 
     monkeypatch.setattr(collection, "visit_outcomes", overtaken)
-    with pytest.raises(ConcurrentWrite):
-        ingest.ingest(spark, store.root, *delivery)
+    return calls
+
+
+def test_an_ingestion_that_is_overtaken_in_its_own_run_retries_and_doubles_nothing(
+    spark, store, delivery, monkeypatch, tmp_path
+):
+    first_page = deliver(tmp_path / "first", "page_snapshots", VISITS[:1])
+    calls = overtake(monkeypatch, lambda: ingest.ingest(spark, store.root, first_page, delivery[1]))
+    assert bag(ingest.ingest(spark, store.root, *delivery).select("file_name")) == bag([("x_2_1.jpg",)])
+    assert len(calls) == 3
+    assert_ingested_once(store)
+
+
+def test_collectors_with_different_runs_both_finish_without_redoing_work(spark, store, delivery, monkeypatch, tmp_path):
+    other_run = deliver(tmp_path / "other", "page_snapshots", [visit("s", 1, "7", None)])
+    calls = overtake(monkeypatch, lambda: ingest.ingest(spark, store.root, other_run, delivery[1]))
+    assert ingest.ingest(spark, store.root, *delivery).count() == 3 and len(calls) == 2
     assert_ingested_once(store)
 
 
+def day(tmp_path, run_id, with_media, without):
+    pages = [visit(run_id, 1, with_media, f"{BASE}<img src=icon>"), visit(run_id, 2, without, "")]
+    return deliver(tmp_path / run_id, "page_snapshots", pages)
+
+
+@pytest.mark.parametrize("max_pushed_runs", [ingest.MAX_PUSHED_RUNS, 0])
+def test_each_delivery_returns_only_its_own_new_rows(spark, store, delivery, tmp_path, monkeypatch, max_pushed_runs):
+    monkeypatch.setattr(ingest, "MAX_PUSHED_RUNS", max_pushed_runs)
+    a, b, empty = day(tmp_path, "a", "1", "2"), day(tmp_path, "b", "3", "4"), deliver(tmp_path / "c", "page_snapshots")
+    returned = [ingest.ingest(spark, store.root, pages, delivery[1]).collect() for pages in (a, b, a, empty)]
+    assert [[row.ad_id for row in rows] for rows in returned] == [["1"], ["3"], [], []]
+
+
+def test_only_the_days_own_visits_count_as_requeued(spark, store, delivery, tmp_path):
+    store.catalog.link(deliver(tmp_path, "ad_catalog", [("1", ad_id) for ad_id in "1234"]))
+    a, b, empty = day(tmp_path, "a", "1", "2"), day(tmp_path, "b", "3", "4"), deliver(tmp_path / "c", "page_snapshots")
+    cycles = (daily.daily_cycle(spark, store.root, pages, delivery[1], dt.date.today()) for pages in (a, b, a, empty))
+    assert [[row.ad_id for row in rows.where("requeued").collect()] for rows in cycles] == [["2"], ["4"], ["2"], []]
+
+
+def test_a_day_that_is_caught_up_again_adds_nothing(spark, store, delivery, tmp_path):
+    catalog = deliver(tmp_path, "ad_catalog", [("1", "3", None), ("1", "8", dt.date(2023, 8, 1))])
+    reports = [tuple(daily.catch_up_days(spark, store.root, *delivery, catalog).first())[1:] for _ in range(2)]
+    assert reports == [(3, 3, 2, 3, 6, 3, 9, 1), (3, 0, 0, 0, 0, 3, 9, 1)]
+
+
 def test_compaction_between_ingestions_loses_and_repeats_nothing(spark, store, delivery, tmp_path):
     for place in range(2):
         pages = deliver(tmp_path / "first", "page_snapshots", VISITS[place : place + 1])
@@ -118,17 +164,17 @@ def test_compaction_between_ingestions_loses_and_repeats_nothing(spark, store, d
 def test_an_ad_without_media_is_back_after_each_daily_cycle(spark, store, delivery, tmp_path):
     store.catalog.link(deliver(tmp_path, "ad_catalog", [("1", "2"), ("1", "3")]))
     for _ in range(2):
-        batches = ingest.daily_cycle(spark, store.root, *delivery, dt.date(2023, 8, 2))
+        batches = daily.daily_cycle(spark, store.root, *delivery, dt.date(2023, 8, 2))
         assert bag(batches.where("ad_id < '4' OR requeued")) == bag([("1", "3", "2023-08-02", 1, 0, True)])
 
 
 def test_assets_go_to_the_month_in_which_their_run_started(spark, store, delivery, tmp_path):
     ingest.ingest(spark, store.root, *delivery)
-    ingest.store_assets(spark, store.root, delivery[1])
+    assets.store_assets(spark, store.root, delivery[1])
     deliver(tmp_path, "page_snapshots", [VISITS[1] | {"run_id": "s", "run_date": dt.date(2023, 8, 1)}])
     ingest.ingest(spark, store.root, *delivery)
     for _ in range(2):
-        ingest.store_assets(spark, store.root, delivery[1])
+        assets.store_assets(spark, store.root, delivery[1])
     assert bag(store.assets.read().select("path", "content")) == bag(
         [
             ("video/m07_2023/x_1.mp4", FILM),
@@ -139,6 +185,79 @@ def test_assets_go_to_the_month_in_which_their_run_started(spark, store, deliver
     )
 
 
+def test_an_asset_gets_the_recorded_bytes_although_its_address_served_others(spark, store, tmp_path):
+    days, url = [], "https://cdn.example/icon"
+    for ad_id, content in (("1", ICON), ("2", media.png(5, 5))):
+        days.append(deliver(tmp_path / ad_id, "media_blobs", [(url, "image", content)]))
+        ingest.ingest(spark, store.root, day(tmp_path, ad_id, ad_id, "9"), days[-1])
+    waiting = [[row.file_name for row in assets.store_assets(spark, store.root, blobs).collect()] for blobs in days]
+    assert waiting == [["x_2_1.jpg"], []]
+    stored = store.assets.read().selectExpr("file_name", "sha2(content, 256)")
+    assert bag(stored) == bag(store.inventory.read().select("file_name", "checksum"))
+
+
+@pytest.mark.parametrize("failure", [None, b"z" * 999], ids=["nothing", "an error page"])
+def test_a_retried_download_replaces_the_failed_one_beside_it(spark, store, tmp_path, failure):
+    for content in (failure, ICON):
+        blobs = deliver(tmp_path, "media_blobs", [("https://cdn.example/icon", "image", content)])
+    (row,) = ingest.ingest(spark, store.root, day(tmp_path, "a", "1", "2"), blobs).collect()
+    assets.store_assets(spark, store.root, blobs)
+    assert (row.size, row.checksum) == (len(ICON), hashlib.sha256(ICON).hexdigest())
+    assert bag(store.assets.read().select("content")) == bag([(ICON,)])
+
+
+def test_storing_assets_reads_only_the_new_entries_of_the_journal(spark, store, delivery, tmp_path):
+    ingest.ingest(spark, store.root, day(tmp_path, "a", "1", "2"), delivery[1])
+    assets.store_assets(spark, store.root, delivery[1])
+    ingest.ingest(spark, store.root, day(tmp_path, "b", "3", "4"), delivery[1])
+    shutil.rmtree(f"{store.journal.path}/{store.journal.parts()[0].folder}")
+    assets.store_assets(spark, store.root, delivery[1])
+    assert bag(store.assets.read().select("file_name")) == bag([("x_1_1.jpg",), ("x_3_1.jpg",)])
+
+
+def test_stored_assets_pass_the_audits_and_come_out_as_a_tree(spark, store, delivery, tmp_path):
+    deliver(tmp_path, "page_snapshots", [visit("s", 1, "/../../../../out", f"{BASE}<img src=icon>")])
+    ingest.ingest(spark, store.root, *delivery)
+    setup.compact_store(spark, store.root)
+    assets.store_assets(spark, store.root, delivery[1])
+    audit = QUERIES["reconcile_files"](spark, store.root).where("NOT contains(file_name, 'out')")
+    assert bag(audit.select("status")) == {("ok",): 3} and QUERIES["verify_measurements"](spark, store.root).isEmpty()
+
+    tree = tmp_path / "tree"
+    (tree / "image").mkdir(parents=True)
+    (tree / "image/older.jpg").write_bytes(b"older")
+    for _ in range(2):
+        skipped = assets.export_media_tree(spark, store.root, str(tree))
+    assert [row.run_id for row in skipped.collect()] == ["s"]
+    assert {str(path.relative_to(tree)): path.read_bytes() for path in tree.rglob("*") if path.is_file()} == {
+        "image/older.jpg": b"older",
+        "image/m07_2023/x_2_1.jpg": ICON,
+        "video/m07_2023/x_1.mp4": FILM,
+        "audio/m07_2023/x_1.wav": TRACK,
+    }
+
+
+def test_only_a_video_with_bytes_and_a_readable_track_is_a_pair(spark, delivery, tmp_path):
+    halves = [("no video", "audio", TRACK), ("bad track", "video", FILM), ("bad track", "audio", b"noise")]
+    deliver(tmp_path, "media_blobs", [*halves, ("empty", "video", b""), ("empty", "audio", TRACK)])
+    pairs = QUERIES["pair_video_audio"](spark, str(tmp_path)).select("url", "size", "audio_size", "duration")
+    assert bag(pairs) == bag([("https://cdn.example/film", len(FILM), len(TRACK), 2.5)])
+
+
+@pytest.mark.parametrize(
+    ("name", "pushed", "files"),
+    [
+        ("image_rows", "EqualTo(type,image)", ["x_2_1.jpg"]),
+        ("video_audio_rows", "In(type, [audio,video])", ["x_1.mp4", "x_1.wav"]),
+    ],
+)
+def test_the_rows_of_one_kind_read_only_its_downloads(spark, delivery, tmp_path, name, pushed, files):
+    rows = QUERIES[name](spark, str(tmp_path))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert pushed in physical_plan(rows)
+    assert sorted(row.file_name for row in rows.collect()) == files
+
+
 def test_the_download_list_has_only_what_is_missing(spark, store, delivery):
     ingest.plan_downloads(spark, store.root, *delivery)
     assert bag(store.download_list.read()) == bag([("image", "https://cdn.example/missing", 1, 1)])

@@ -48,12 +48,30 @@ def test_refresh_rules(spark, store, tmp_path):
         assert bag(jobs.refresh_queue(spark, store.root, TODAY)) == bag(expected)
 
 
-def test_arrivals_too_many_to_broadcast_still_merge_like_a_refresh(spark, odd_dir, as_if_large):
+def test_arrivals_too_many_to_broadcast_still_merge_like_a_refresh(spark, store, odd_dir, as_if_large):
     queue, inventory = scan_tables(spark, odd_dir, "ad_queue", "media_inventory")
     rows = records(odd_dir, "ad_catalog")
-    queue = backlog.refreshed_queue(queue, frame(spark, "ad_catalog", rows[:40]), inventory, TODAY)
-    queue = backlog.with_arrivals(queue, frame(spark, "ad_catalog", rows[20:]), inventory, TODAY)
-    check("refresh_queue", queue, odd_dir)
+    store.queue.replace(backlog.refreshed_queue(queue, frame(spark, "ad_catalog", rows[:40]), inventory, TODAY))
+    store.queue.merge(backlog.arrivals(frame(spark, "ad_catalog", rows[20:]), inventory, TODAY))
+    check("refresh_queue", store.queue.read(), odd_dir)
+
+
+def test_distinct_ads_are_by_the_chosen_columns_and_keep_nulls(spark):
+    queue = frame(spark, "ad_queue", [("1", "a", "x"), ("1", "a", "y"), ("2", "a", "x"), *[(None, None, None)] * 2])
+    assert bag(backlog.distinct_ads(queue)) == bag([("1", "a"), ("2", "a"), (None, None)])
+    assert bag(backlog.distinct_ads(queue, ["ad_id", "date"])) == bag([("a", "x"), ("a", "y"), (None, None)])
+
+
+def test_a_refresh_that_an_acknowledgement_overtakes_starts_over(spark, store, monkeypatch):
+    store.queue.append(frame(spark, "ad_queue", [("1", "done", None), ("1", "open", None)]))
+
+    def overtaken(*arguments):
+        monkeypatch.undo()
+        store.queue.remove(frame(spark, "ad_queue", [{"ad_id": "done"}]))
+        return backlog.refreshed_queue(*arguments)
+
+    monkeypatch.setattr(backlog, "refreshed_queue", overtaken)
+    assert bag(jobs.refresh_from(store, frame(spark, "ad_catalog"), TODAY)) == bag([("1", "open", None)])
 
 
 @pytest.fixture(scope="module")

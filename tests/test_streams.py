@@ -8,12 +8,13 @@ from adtrove.operators.conform import typed_log
 from adtrove.plans.collection_sql import ACK_QUEUE
 from adtrove.plans.queue import REFRESH_DATE
 from adtrove.sources.inputs import export_path, scan_table
+from adtrove.sources.locations import Location
 from adtrove.streaming import collection, monitors
 from adtrove.streaming.running import Pace
 from tests.support import media
 from tests.support.brute_force import BruteForce
 from tests.support.expectations import check
-from tests.support.tables import assert_same_rows, bag, deliver, frame, records, run_sql, visit
+from tests.support.tables import assert_same_rows, bag, deliver, frame, records, run_sql, settings, visit
 
 
 @pytest.fixture
@@ -42,6 +43,24 @@ def test_enqueue(store, odd_dir, feed):
     check("refresh_queue", store.queue.read(), odd_dir)
 
 
+def test_the_queue_is_cleaned_even_if_nothing_arrives(spark, store, tmp_path):
+    store.queue.append(frame(spark, "ad_queue", [("1", "open", "a"), ("1", "open", "b"), ("1", "done", "a")]))
+    store.inventory.append(frame(spark, "media_inventory", [{"ad_id": "done", "import_time": ""}]))
+    (tmp_path / "catalog").mkdir()
+    collection.stream_enqueue(spark, store.root, str(tmp_path / "catalog")).awaitTermination()
+    assert bag(store.queue.read()) == bag([("1", "open", "b")])
+
+
+def test_a_small_batch_writes_only_its_own_rows_to_the_queue(spark, store, feed):
+    for ads in (range(1_000), (5, 2_000)):
+        catalog = feed("ad_catalog", [("1", str(ad_id)) for ad_id in ads])
+        collection.stream_enqueue(spark, store.root, catalog).awaitTermination()
+    paths = feed("page_snapshots", [visit("r", 1, "7", "")]), feed("media_blobs", [])
+    collection.stream_ingest(spark, store.root, *paths).awaitTermination()
+    assert [store.queue.read_part(part).count() for part in store.queue.parts()] == [0, 1_000, 2, 1]
+    assert store.queue.read().count() == 1_000
+
+
 def test_ingest_remembers_throttles_and_visits(store, odd_dir, feed):
     store.queue.link(export_path(odd_dir, "ad_queue"))
     store.inventory.link(export_path(odd_dir, "media_inventory"))
@@ -79,6 +98,21 @@ def test_downloads_match_whichever_side_comes_first(spark, store, odd_dir, feed)
     check("stream_match_downloads", spark.read.parquet(store.matched_downloads_path), odd_dir)
 
 
+def test_a_hot_address_is_spread_over_the_partitions_and_a_rare_one_is_not_copied(spark, store, feed):
+    pages = [visit("r", seq, "7", f"<img src=//cdn.example/icon><img src=//cdn.example/{seq}>") for seq in range(600)]
+    blobs = [(f"https://cdn.example/{name}", "image", b"bytes") for name in ("icon", *range(1_200))]
+    paths = feed("page_snapshots", pages), feed("media_blobs", blobs)
+    # Spark can read a join's state back only in this format.
+    with settings(spark, {"spark.sql.streaming.join.stateFormatVersion": "2"}):
+        collection.stream_match_downloads(spark, store.root, *paths).awaitTermination()
+
+    folder = store.stream_checkpoint("match_downloads")
+    references, copies = (spark.read.load(folder, "statestore", joinSide=side) for side in ("left", "right"))
+    loads = bag(references.where("endswith(value.url, 'icon')").select("partition_id"))
+    assert loads.total() == 600 and len(loads) > 6 and max(loads.values()) < 200
+    assert copies.where("NOT endswith(value.url, 'icon')").count() == 600
+
+
 def test_the_registry_lets_late_earlier_rows_take_over(store, odd_dir, feed):
     rows = sorted(records(odd_dir, "media_inventory"), key=lambda row: row["import_time"] or "")
     deliveries = ([feed("media_inventory", arrivals)] for arrivals in (rows[150:], rows[:200]))
@@ -106,3 +140,15 @@ def test_a_stream_with_an_interval_follows_the_stores_own_log(spark, store):
         assert [row.n_other for row in store.hourly_log_counts.read().collect()] == [2]
     finally:
         stream.stop()
+
+
+def test_a_stream_on_a_stored_table_sees_finished_writes_only(spark, store, feed, monkeypatch):
+    def stop(marker, note):
+        raise OSError("stopped before the commit")
+
+    store.log.link(feed("collect_log", [("2023-08-01 10:00:00", "linked")]))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Location, "create", stop)
+        store.log.append(frame(spark, "collect_log", [("2023-08-01 10:00:00", "unfinished")]))
+    monitors.stream_log_counts(spark, store.root, store.log.path).awaitTermination()
+    assert [row.n_other for row in store.hourly_log_counts.read().collect()] == [1]

@@ -1,7 +1,11 @@
 """What the cleaning, repairing and archiving jobs leave in the store."""
 
+import hashlib
+import os
+from contextlib import contextmanager
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -72,6 +76,41 @@ def test_files_are_recovered_once(spark, odd_store, odd_dir):
     assert bag((row[0], row[-1]) for row in (after - before).elements()) == bag(recovered["file_name", "checksum"])
 
 
+def test_damaged_files_are_restored_once_and_nothing_is_overwritten(spark, store):
+    files = [("image/m/good", START, b"twin"), ("image/m/cut", START, b"tw"), ("image/m/empty", START, b"")]
+    contents = {"good": b"twin", "cut": b"twin", "empty": b"twin", "gone": b"unique"}
+    checksums = {name: hashlib.sha256(content).hexdigest().upper() for name, content in contents.items()}
+    rows = [{"type": "image", "file_name": name, "checksum": checksum} for name, checksum in checksums.items()]
+    store.files.append(frame(spark, "stored_files", files))
+    store.inventory.append(frame(spark, "media_inventory", rows * 2))
+
+    lost = ("gone", "missing", None, "lost")
+    restored = [("cut", "mismatch", "image/m/good", "restored"), ("empty", "missing", "image/m/good", "restored")]
+    for expected in ([lost, *restored], [lost]):
+        assert bag(upkeep.restore_damaged_files(spark, store.root).drop("type", "checksum")) == bag(expected)
+    assert bag(files) < bag(store.files.read()) and store.files.read().count() == 5
+    assert bag(store.lost_files.read().select("file_name")) == bag([("gone",)])
+
+
+def test_a_flat_folder_is_listed_a_few_names_at_a_time(tmp_path, monkeypatch):
+    names, n_read, scandir = [".dot", "_underscore", *map(str, range(98))], [], os.scandir
+    for name in names:
+        (tmp_path / name).touch()
+
+    @contextmanager
+    def counting(folder):
+        with scandir(folder) as entries:
+            yield (n_read.append(1) or entry for entry in entries)
+
+    monkeypatch.setattr(file_tree, "NAMES_PER_BATCH", 10)
+    monkeypatch.setattr(os, "scandir", counting)
+    listed = []
+    for batch in file_tree._list_folders(tmp_path.as_uri(), [pa.record_batch({"path": [""]})]):
+        listed += batch["path"].to_pylist()
+        assert batch.num_rows == 10 and len(n_read) == len(listed)
+    assert sorted(listed) == sorted(names)
+
+
 def files_below(root: Path) -> dict[str, bytes]:
     return {str(path.relative_to(root)): path.read_bytes() for path in root.rglob("*") if path.is_file()}
 
