@@ -14,10 +14,14 @@ from tokenizers import Tokenizer
 SLICE_BYTES = 4 << 20
 MAX_KNOWN_WORDS = 1_000_000
 
-_WORDS_PER_CALL = 2_000
+_WORDS_PER_CALL = 500
+
+# Goes between words that are tokenized as one text. Any rare word of a single token will do.
+_SEPARATOR = " ^"
 
 # The first bytes, in UTF-8, of the white space beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+_CUT = r"^[ \n][^\p{Z}\p{Cc}]"
 
 _TRIAL_TEXT = " One of the 2 500 words,  isn't it?\n\nΟΔΟΣ e \u0301 x.\nNew\tline \u00a0 here \n end  "
 
@@ -30,8 +34,9 @@ def read_vocabulary(name: str, folder: str | None = None) -> str:
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, without special tokens added.
 
-    Word-level and byte-level BPE never merge across the white space before a word, so texts are cut there and
-    the ids of the pieces are remembered. A tokenizer that a trial shows to behave otherwise gets whole texts.
+    Word-level and byte-level BPE start anew at the last white space before a word, and at a period or comma
+    after a letter. So texts are cut there and the ids of the pieces are remembered. A tokenizer that a trial
+    shows to behave otherwise gets whole texts.
     """
 
     def __init__(self, vocabulary: str):
@@ -40,10 +45,11 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._separator = self._tokenize(pa.array([_SEPARATOR])).values.to_pylist()
         self._known = pa.array([], pa.large_string())
         self._ids = self._tokenize(self._known)
         trial = pa.array([_TRIAL_TEXT])
-        self._by_word = self._encode_by_word(trial).equals(self._tokenize(trial))
+        self._by_word = len(self._separator) == 1 and self._encode_by_word(trial).equals(self._tokenize(trial))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """A list of uint32 ids for each of `texts`, none of which is null."""
@@ -57,8 +63,18 @@ class Encoder:
             chunks.append(pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32())))
         return pa.chunked_array(chunks, pa.list_(pa.uint32())).combine_chunks()
 
+    def _tokenize_words(self, words: pa.Array) -> pa.ListArray:
+        """`_tokenize` for pieces that start at a cut. One text costs the tokenizer far less than many."""
+        text = _SEPARATOR.join([*words.to_numpy(zero_copy_only=False), ""])
+        ids = np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+        ends = np.flatnonzero(ids == self._separator[0])
+        if len(ends) != len(words):
+            return self._tokenize(words)
+        offsets = np.append(0, ends - np.arange(len(ends))).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.delete(ids, ends))
+
     def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
-        words, first_words = _cut_before_words(texts)
+        words, first_words = _cut_into_words(texts)
         distinct = words.dictionary_encode()
         ids = self._look_up(distinct.dictionary).take(distinct.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
@@ -67,15 +83,19 @@ class Encoder:
         # Frequent words are met early, so it is the latest ones that are forgotten.
         known, ids = self._known[:MAX_KNOWN_WORDS], self._ids[:MAX_KNOWN_WORDS]
         places = pc.index_in(words, known).fill_null(-1).to_numpy().copy()
-        is_new = places < 0
-        new = words.filter(is_new)
-        places[is_new] = np.arange(len(known), len(known) + len(new))
-        self._known, self._ids = pa.concat_arrays([known, new]), pa.concat_arrays([ids, self._tokenize(new)])
+        unknown = np.flatnonzero(places < 0)
+        is_cut = pc.match_substring_regex(words.take(unknown), _CUT).to_numpy(zero_copy_only=False)
+        openings, others = words.take(unknown[~is_cut]), words.take(unknown[is_cut])
+        places[np.append(unknown[~is_cut], unknown[is_cut])] = len(known) + np.arange(len(unknown))
+
+        calls = (others[start : start + _WORDS_PER_CALL] for start in range(0, len(others), _WORDS_PER_CALL))
+        self._ids = pa.concat_arrays([ids, self._tokenize(openings), *map(self._tokenize_words, calls)])
+        self._known = pa.concat_arrays([known, openings, others])
         return self._ids.take(places)
 
 
-def _cut_before_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Views of `texts`, cut before the last white space ahead of each word, and where each text's views begin."""
+def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Views of the pieces of `texts`, and where each text's pieces begin."""
     texts = texts.cast(pa.large_string())
     _, offset_buffer, content = texts.buffers()
     bounds = np.frombuffer(offset_buffer, np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -84,6 +104,8 @@ def _cut_before_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     following = data[spaces + 1]
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[spaces[(following > ord(" ")) & ~np.isin(following, _WIDE_SPACE_LEADS)]] = True
+    marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    is_cut[marks[(data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))]] = True
     is_cut[bounds - bounds[0]] = True
     cuts = np.flatnonzero(is_cut) + bounds[0]
     words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
