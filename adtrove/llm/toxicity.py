@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -40,8 +40,8 @@ _SYMBOLS = {token: symbol for symbol, tokens in CUES.items() for token in tokens
 _WORD = re.compile(r"\w+(?:'\w+)?")
 _TOKEN = re.compile(_WORD.pattern + '|[\n.!?;"“”„«»]')
 
-# A term is a word, or a stem of one of these lengths followed by a hyphen.
-STEM_LENGTHS = (4, 5)
+# A term is a word, or the stem of longer words: their first so many characters, followed by a hyphen.
+STEM_LENGTHS = (4, 5, 6, 7)
 
 # For a constant, the log of the summed clause weights and the log of their density: the curve without labels.
 PRIOR_CURVE = (-4.0, 2.0, 1.0)
@@ -93,8 +93,8 @@ def _distinct_words(text: pa.Scalar) -> set[str]:
     return set(_WORD.findall(_normalised(text)))
 
 
-def _terms(words: set[str]) -> set[str]:
-    return words.union(*({word[:n] + "-" for word in words if len(word) >= n} for n in STEM_LENGTHS))
+def _stems(words: Collection[str]) -> list[str]:
+    return [word[:n] + "-" for n in STEM_LENGTHS for word in words if len(word) > n]
 
 
 def _learn_insults(sample: DataFrame, max_terms: int) -> frozenset[str]:
@@ -108,7 +108,7 @@ def _learn_insults(sample: DataFrame, max_terms: int) -> frozenset[str]:
     counts = sample.mapInArrow(_count_terms, "term string, n_toxic bigint, n_clean bigint")
     counts = counts.groupBy("term").agg(F.sum("n_toxic").alias("toxic"), F.sum("n_clean").alias("clean"))
 
-    # The log of the odds for "nearly all documents with this term are toxic" against "it makes no difference".
+    # The log of the odds for "documents with this term are mostly toxic" against "it makes no difference".
     usual = n_toxic / n_documents
     marked = 1 - (1 - usual) / 20
     evidence = F.col("toxic") * math.log(marked / usual) + F.col("clean") * math.log((1 - marked) / (1 - usual))
@@ -120,6 +120,7 @@ def _learn_insults(sample: DataFrame, max_terms: int) -> frozenset[str]:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The toxic and clean texts that have each term. A stem counts twice where several words have it."""
     clean, toxic = counters = Counter(), Counter()
 
     def flush() -> pa.RecordBatch:
@@ -129,25 +130,30 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for text, label in zip(batch["text"], batch["label"].to_pylist()):
-            counters[label].update(_terms(_distinct_words(text)))
+            words = _distinct_words(text)
+            stems = Counter(_stems(words))
+            counters[label].update([*words, *stems, *(stem for stem, n_words in stems.items() if n_words > 1)])
             if len(clean) + len(toxic) > _MAX_COUNTED_TERMS:
                 yield flush()
     yield flush()
 
 
 def _best_explanations(evidence: dict[str, float], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each text, the strongest term of each of its two strongest words. On a tie, a word beats its stem."""
+    """For each text, the two strongest of its words' best terms, and two more if they are at least half as strong."""
 
-    def strength(term: str) -> tuple:
-        return evidence[term], not term.endswith("-"), len(term), term
+    def strength(term: str) -> tuple[float, str]:
+        # A shorter stem has to be clearly better than a longer one or the word.
+        n_letters = len(term) - 1 if term.endswith("-") else max(STEM_LENGTHS) + 1
+        return evidence[term] * 1.03**n_letters, term
 
     beginnings = {term[: min(STEM_LENGTHS)] for term in evidence}
     for batch in batches:
         chosen = set()
         for text in batch["text"]:
             words = [word for word in _distinct_words(text) if word[: min(STEM_LENGTHS)] in beginnings]
-            options = [evidence.keys() & _terms({word}) for word in words]
-            chosen.update(sorted({max(terms, key=strength) for terms in options if terms}, key=strength)[-2:])
+            options = [evidence.keys() & {word, *_stems([word])} for word in words]
+            best = sorted({max(terms, key=strength) for terms in options if terms}, key=strength)
+            chosen.update(best[-2:], (term for term in best[-4:] if 2 * evidence[term] >= evidence[best[-1]]))
         yield pa.record_batch({"term": pa.array(chosen, pa.string())})
 
 
@@ -158,15 +164,15 @@ def _measure(insults: frozenset[str], batches: Iterator[pa.RecordBatch]) -> Iter
     for term in (*insults, *CUES[grammar.INSULT].split(), *CUES[grammar.VIOLENCE].split()):
         triggers.add_word(term.rstrip("-"), True)
     triggers.make_automaton()
-    stems = {term[:-1] for term in insults if term.endswith("-")}
+    beginnings = {term[: min(STEM_LENGTHS)] for term in insults}
 
     def weigh(text: str) -> tuple[float, float]:
         # No clause can match in a text that has no abusive term, and most texts have none.
         if not any(triggers.iter(text)):
             return 0.0, 0.0
         tokens = [*_TOKEN.findall(text), "\n"]
-        distinct = set(tokens)
-        abusive = (distinct & insults).union(token for n in STEM_LENGTHS for token in distinct if token[:n] in stems)
+        alike = (token for token in set(tokens) if token[: min(STEM_LENGTHS)] in beginnings)
+        abusive = (token for token in alike if not insults.isdisjoint([token, *_stems([token])]))
         symbols = dict.fromkeys(abusive, grammar.INSULT) | _SYMBOLS
         weight = sum(grammar.clause_weights(table, (symbols.get(token, grammar.WORD) for token in tokens)))
         return weight, 100 * weight / len(tokens)
