@@ -12,7 +12,7 @@ import json
 import logging
 import sys
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -97,15 +97,19 @@ def _add_command(commands: argparse.Action, name: str, function: Callable) -> No
         parser.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="adtrove", description="Build and maintain an inventory of ad media.")
+def build_parser(
+    description: str = "Build and maintain an inventory of ad media.",
+    jobs: Sequence[Callable] = JOBS,
+    named_queries: Mapping[str, Callable] = QUERIES,
+) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="adtrove", description=description)
     parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="command")
-    for job in JOBS:
+    for job in jobs:
         _add_command(commands, job.__name__.replace("_", "-"), job)
     query = commands.add_parser("query", help="Run a named query. Its input is never changed.")
     queries = query.add_subparsers(required=True, metavar="name")
-    for name, function in QUERIES.items():
+    for name, function in named_queries.items():
         _add_command(queries, name, function)
     return parser
 
@@ -132,8 +136,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
             sys.stdout.writelines(f"{line}\n" for line in lines)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
+    arguments = (parser or build_parser()).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("adtrove").setLevel(logging.INFO)
     with build_session(settings=dict(setting.split("=", 1) for setting in arguments.conf)) as spark:
