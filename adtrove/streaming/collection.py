@@ -59,30 +59,38 @@ def stream_enqueue(
 
 
 def stream_ingest(
-    spark: SparkSession, store_root: str, pages_path: str, blobs_path: str, pace: Pace = Pace()
+    spark: SparkSession,
+    store_root: str,
+    pages_path: str,
+    blobs_path: str,
+    pace: Pace = Pace(),
+    download_days: int | None = None,
 ) -> StreamingQuery:
     """Ingest arriving pages, each with the downloads that have arrived before it.
 
     A run's visits must first arrive in order; repeats may come at any time. Each micro-batch is an
     `Ingestion`, so the store's journal remembers visits and throttled runs across batches, restarts and
-    batch jobs.
+    batch jobs. If pages follow their downloads within `download_days`, say so: a micro-batch then reads only
+    the figures of those days, and not those of every download so far.
     """
     store = Store(spark, store_root)
     store.queue.require()
 
     def ingest(snapshots: DataFrame, batch_id: int) -> None:
-        Ingestion.begin(store, snapshots, _downloads_so_far(store, blobs_path)).finish()
+        Ingestion.begin(store, snapshots, _downloads_so_far(store, blobs_path, download_days)).finish()
 
     pages = stream_parquet(spark, pages_path, schemas.SNAPSHOTS, pace.files_per_batch)
     return start(pages.writeStream.foreachBatch(ingest), store, "ingest", pace)
 
 
-def _downloads_so_far(store: Store, blobs_path: str) -> DataFrame:
+def _downloads_so_far(store: Store, blobs_path: str, n_days: int | None) -> DataFrame:
     """Catch up with the downloads. A stream of their own sees to it that each is read only once, ever."""
     measured = measure_downloads(stream_parquet(store.spark, blobs_path, schemas.BLOBS))
-    writer = measured.writeStream.format("parquet").option("path", store.measured_downloads_path)
+    measured = measured.withColumn("day", F.current_date())
+    writer = measured.writeStream.format("parquet").partitionBy("day").option("path", store.measured_downloads_path)
     start(writer, store, "measure_downloads", Pace()).awaitTermination()
-    return pair_measured(read_parquet(store.spark, store.measured_downloads_path, measured.schema))
+    figures = read_parquet(store.spark, store.measured_downloads_path, measured.schema)
+    return pair_measured(figures if n_days is None else figures.where(F.col("day") >= F.current_date() - n_days))
 
 
 def stream_match_downloads(

@@ -79,7 +79,7 @@ def test_ingest_remembers_throttles_and_visits(store, odd_dir, feed):
 
 def test_a_running_ingest_sees_downloads_that_came_after_its_start(spark, store, feed):
     paths = feed("page_snapshots", []), feed("media_blobs", [])
-    stream = collection.stream_ingest(spark, store.root, *paths, Pace(interval="100 milliseconds"))
+    stream = collection.stream_ingest(spark, store.root, *paths, Pace(interval="100 milliseconds"), download_days=1)
     try:
         stream.processAllAvailable()
         feed("media_blobs", [("https://cdn.example/icon", "image", media.png(3, 2))])
