@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtrove.session import checkpoint
 
+_CHANGING_SETTINGS = threading.Lock()
+
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -36,13 +40,15 @@ def keyed_rows(documents: DataFrame) -> DataFrame:
 def settle(rows: DataFrame) -> DataFrame:
     """Checkpoint `rows` and free the shuffle files behind them at once, not at some later garbage collection."""
     settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
-        # A DataFrame takes on the setting when it is made.
-        return checkpoint(rows.select("*"))
-    finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+    with _CHANGING_SETTINGS:
+        before = settings.get(_RELEASE_SHUFFLES)
+        settings.set(_RELEASE_SHUFFLES, "true")
+        try:
+            # A DataFrame takes on the setting when it is made.
+            releasing = rows.select("*")
+        finally:
+            settings.set(_RELEASE_SHUFFLES, before)
+    return checkpoint(releasing)
 
 
 def hash_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
