@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from adtrove.llm.arrays import bind
 from adtrove.llm.documents import document_key, keyed_rows, settle, whole_text
-from adtrove.operators.skew import join_small_lookup
+from adtrove.operators.skew import join_lookup, join_small_lookup, prefilter
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 
@@ -110,5 +110,6 @@ def _candidates(texts: DataFrame, items: DataFrame, n_words: int, miss_probabili
     sets = sets.withColumn("upper_size", F.pow(F.lit(PARTITION_RATIO), partition))
     signature = F.slice("hashes", 1, F.ceil(F.col("upper_size") * deepest).cast("int"))
     postings = sets.select("document", "upper_size", F.posexplode(signature).alias("rank", "hash"))
-    hits = join_small_lookup(postings, queries, ["hash"], "inner")
+    # The bare values of a benchmark can be broadcast long after its queries can't.
+    hits = join_lookup(settle(prefilter(postings, queries, ["hash"])), queries, ["hash"], "inner")
     return hits.where("rank < ceil(upper_size * depth)").select("document", "item").distinct()
