@@ -13,16 +13,26 @@ from adtrove.llm.spans import span_report
 from adtrove.llm.tokens import read_vocabulary
 from adtrove.session import scratch_folder
 from adtrove.sources.inputs import export_path
+from adtrove.sources.locations import Location
 
 COUNTED_TOKENIZERS = ("word_bpe_49k", "byte_bpe_50k")
 PACKING_TOKENIZER, END_OF_DOCUMENT = "word_bpe_49k", 2
 
 TOXIC_SCORE = 0.7
 
+TASK_BYTES, ROW_GROUP_BYTES = 2_000_000, 128_000_000
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table documents, pages, labels or benchmark of an export."""
-    return spark.read.parquet(export_path(data_dir, name))
+    """The table documents, pages, labels or benchmark of an export.
+
+    Texts take much work per byte. So a lone file of a size that usually is one row group is dealt out by its ids.
+    """
+    path = export_path(data_dir, name)
+    rows, location = spark.read.parquet(path), Location(spark, path)
+    if location.is_file() and 2 * TASK_BYTES <= location.size() <= ROW_GROUP_BYTES:
+        return rows.repartition(location.size() // TASK_BYTES, rows[0])
+    return rows
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
