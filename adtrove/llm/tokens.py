@@ -103,10 +103,11 @@ def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
     following = data[spaces + 1]
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[(following > ord(" ")) & ~np.isin(following, _WIDE_SPACE_LEADS)]] = True
+    is_cut[bounds - bounds[0]] = True
+    ends_text = is_cut[spaces + 1]
+    is_cut[spaces[~ends_text & (following > ord(" ")) & ~np.isin(following, _WIDE_SPACE_LEADS)]] = True
     marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
     is_cut[marks[(data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))]] = True
-    is_cut[bounds - bounds[0]] = True
     cuts = np.flatnonzero(is_cut) + bounds[0]
     words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
     return words, np.searchsorted(cuts, bounds)

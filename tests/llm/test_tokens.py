@@ -7,7 +7,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, normalizers
@@ -20,7 +20,8 @@ from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support.tables import bag, physical_plan
 
 WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
-FRAGMENTS = [*" \n\t\r\x1c\x85\u00a0\u2003\u3000\u0301.'1éΣİ😀", " ^", "the", "'s", "Word", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x1c\x85\u00a0\u2003\u3000\u0301.'1éΣİ😀", " ^", "the", "'s", "Word"]
+FRAGMENTS += [*",!#$*", "  ", "'S", "J\u030c", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 @cache
@@ -35,6 +36,7 @@ def ids_of(text, name=WORDS):
 @pytest.mark.parametrize("name", [WORDS, BYTES])
 @settings(deadline=None, max_examples=300, database=None)
 @given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=2, max_size=5))
+@example(texts=["", "ends blank\n\n", "next"])
 def test_encoding_word_by_word_equals_encoding_whole_texts(name, texts):
     encoder, _ = both(name)
     assert encoder._by_word
