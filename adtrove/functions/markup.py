@@ -35,22 +35,27 @@ _SCRIPT_END = rf"</script{_NAME_END}"
 _WRITTEN_SCRIPT = rf"<script{_NAME_END}{_up_to(f'-->|{_SCRIPT_END}')}(?:{_SCRIPT_END})?"
 _SCRIPT_COMMENT = rf"<!(?=--){_up_to(f'-->|{_SCRIPT_END}', _WRITTEN_SCRIPT)}"
 
+# The elements whose content is text up to their end tag, however much it looks like markup.
+_RAW_TEXT_ELEMENTS = ("style", "title", "textarea", "noscript", "iframe", "noembed", "noframes", "xmp")
+
 # What a `<` can open, other than an ordinary tag.
 _COMMENT = rf"!--(?:-?>|{_up_to('--!?>')})"
 _DECLARATION = r"(?:[!?]|/(?![a-z]))[^>]*"
 _SCRIPT = rf"script{_ATTRIBUTES}>{_up_to(_SCRIPT_END, _SCRIPT_COMMENT)}"
-_STYLE = rf"style{_ATTRIBUTES}>{_up_to(f'</style{_NAME_END}')}"
+_RAW_TEXT = "|".join(rf"{name}{_ATTRIBUTES}>{_up_to(f'</{name}{_NAME_END}')}" for name in _RAW_TEXT_ELEMENTS)
+_REST_OF_PAGE = rf"plaintext{_ATTRIBUTES}>.*+"
 _PLAIN_TEXT = r"(?![a-z])"
 
 
 def start_tags(page: Column | str, names: tuple[str, ...]) -> Column:
     """The text of every finished start tag with one of `names`, in document order.
 
-    Comments, scripts, styles and the attribute values of other tags hold no tags.
+    Comments, scripts, elements of raw text and the attribute values of other tags hold no tags.
     """
     wanted = "|".join(names)
-    other_tag = rf"(?:/|(?!(?:{wanted}|script|style){_NAME_END})){_TAG_NAME}(?:>|{_ATTRIBUTES})"
-    skipped = rf"[^<]+|<(?:{other_tag}|{_COMMENT}|{_DECLARATION}|{_SCRIPT}|{_STYLE}|{_PLAIN_TEXT})"
+    special = "|".join((*names, "script", *_RAW_TEXT_ELEMENTS, "plaintext"))
+    other_tag = rf"(?:/|(?!(?:{special}){_NAME_END})){_TAG_NAME}(?:>|{_ATTRIBUTES})"
+    skipped = rf"[^<]+|<(?:{other_tag}|{_COMMENT}|{_DECLARATION}|{_SCRIPT}|{_RAW_TEXT}|{_REST_OF_PAGE}|{_PLAIN_TEXT})"
     pattern = rf"(?is)\G(?:{skipped})*+(<(?:{wanted}){_NAME_END}{_ATTRIBUTES}>)"
     return F.regexp_extract_all(page, F.lit(pattern), 1)
 

@@ -28,7 +28,6 @@ from adtrove.operators.visits import (
     label_visits,
     processed,
 )
-from adtrove.session import checkpoint
 from adtrove.sources import schemas
 
 

@@ -17,6 +17,7 @@ from itertools import takewhile
 from urllib.parse import urljoin
 
 from tests.support.tables import records
+from tests.support.tokenizer import RAW_TEXT
 
 THROTTLED = "Got the message about being suspended for too many requests. Terminating..."
 
@@ -24,6 +25,8 @@ THROTTLED = "Got the message about being suspended for too many requests. Termin
 class Page(HTMLParser):
     """The start tags of a page."""
 
+    CDATA_CONTENT_ELEMENTS = ("script", "plaintext", *RAW_TEXT)
+
     def __init__(self, html: str | None, url: str):
         super().__init__()
         self.tags = []

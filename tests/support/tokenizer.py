@@ -6,6 +6,7 @@ The standard library's parser departs from HTML5 on broken markup, so it can't s
 from __future__ import annotations
 
 SPACE = "\t\n\f\r "
+RAW_TEXT = ("style", "title", "textarea", "noscript", "iframe", "noembed", "noframes", "xmp")
 
 
 def _opens(page: str, at: int, start: str) -> bool:
@@ -73,8 +74,10 @@ def raw_hrefs(page: str) -> list[str | None]:
                 hrefs.append(next((value for key, value in attributes if key.lower() == "href"), None))
             elif name == "script":
                 at = _end_of_script(page, at)
-            elif name == "style":
-                at = next((end for end in range(at, len(page)) if _opens(page, end, "</style")), len(page))
+            elif name in RAW_TEXT:
+                at = next((end for end in range(at, len(page)) if _opens(page, end, f"</{name}")), len(page))
+            elif name == "plaintext":
+                at = len(page)
         elif page.startswith("</", at) and page[at + 2 : at + 3].isalpha():
             at = _read_tag(page, at + 2)[2]
         elif page.startswith("<!--", at):

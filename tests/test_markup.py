@@ -10,7 +10,7 @@ from adtrove.functions.markup import attribute_values, decode_attribute, resolve
 from adtrove.operators.pages import with_addresses
 from tests.support.brute_force import Page
 from tests.support.tables import applied, frame
-from tests.support.tokenizer import raw_hrefs
+from tests.support.tokenizer import RAW_TEXT, raw_hrefs
 
 PAGE_URL = "https://h/d/p?q"
 
@@ -33,7 +33,7 @@ def test_attributes_are_read_as_a_browser_reads_them(spark):
     assert links_of(spark, cases) == cases
 
 
-def test_only_finished_tags_outside_comments_scripts_and_styles_count(spark):
+def test_only_finished_tags_outside_comments_scripts_and_raw_text_count(spark):
     hidden, shown = "<a href=x:0>", "<a href=x:1>"
     with_one_link = [
         f"<!-- {hidden} -- > {hidden} -->{shown}",
@@ -47,7 +47,8 @@ def test_only_finished_tags_outside_comments_scripts_and_styles_count(spark):
         f"<p title='{hidden}'>1 < 2 <<3 </>{shown}",
         f"<p title='<!--'><?x {hidden}<!x {hidden}</ {hidden}{shown}",
         *(shown + rest for rest in ("<a href=x:0", f'<a href="{hidden}', f"<p a='{hidden}", "<", "</")),
-        *(shown + start + hidden for start in ("<!--", "<script>", "<style>")),
+        *(shown + start + hidden for start in ("<!--", "<script>", "<style>", "<title>", "<plaintext></plaintext>")),
+        *(f"<{name.upper()} a=b>{hidden}<!--</{name}s>{hidden}</{name} ><{name}s>{shown}" for name in RAW_TEXT),
     ]
     assert links_of(spark, with_one_link) == dict.fromkeys(with_one_link, ["x:1"])
 
@@ -78,6 +79,7 @@ def test_very_long_pages_are_read_to_their_end(spark):
 def test_scrambled_markup_is_cut_where_an_html5_tokenizer_cuts_it(spark):
     scraps = """<a|<a |<A href|<a href=1>|<a href="2">| href|href=|=|"|'|>|>|>|<|/|</| | |\n|x|<p|</a|!""".split("|")
     scraps += "-|--|<!--|-->|--!>|<!|<?|<script|<script>|</script|</script>|<style>|</style>".split("|")
+    scraps += "<title>|</title|<noscript|</noscript>|<plaintext".split("|")
     generator = random.Random(5)
     pages = ["".join(generator.choices(scraps, k=generator.randint(1, 22))) for _ in range(30_000)]
     found = applied(spark, lambda page: attribute_values(start_tags(page, ("a",)), "a", "href"), pages)
