@@ -36,7 +36,7 @@ def commit_token_counts(
 
 
 def write_archives(spark: SparkSession, pages_path: str, folder: str) -> DataFrame:
-    """Write a table of pages as dictionary-compressed web archives into a new folder, and list the files."""
+    """Write a table of pages as dictionary-compressed web archives into a new folder, and return their index."""
     return warc.write_archives(spark.read.parquet(pages_path), folder)
 
 

@@ -14,7 +14,8 @@ import struct
 import uuid
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain
+from itertools import chain, groupby
+from operator import itemgetter
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -44,7 +45,7 @@ TRAINING_BYTES = 16 << 10
 _MIN_TRAINING_RECORDS = 16
 _BATCH_BYTES = 8 << 20
 
-_FILES = pa.schema({"name": pa.string(), "n_records": pa.int64(), "n_bytes": pa.int64()})
+_INDEX = pa.schema({"page_id": pa.int64(), "file": pa.string(), "offset": pa.int64(), "length": pa.int64()})
 _RECORDS = pa.schema(
     {
         "page_id": pa.int64(),
@@ -67,12 +68,13 @@ def write_archives(
     file_bytes: int = 1 << 30,
     level: int = 6,
 ) -> DataFrame:
-    """Write a record for each row of page_id, url and html into a new folder. Returns the files' names and sizes.
+    """Write a record for each row of page_id, url and html into a new folder, and return their index.
 
     Among equal payloads of at least `min_revisit_bytes`, rows with the smallest page_id are responses and the
     others revisit them. A null html is an empty payload, a null url is about:blank, and a row without a page_id
     is never referred to. The dictionary is trained on at most `max_training_records`, chosen by hash.
 
+    The index has each record's page_id, file, offset and length; write it to a table to `fetch_records` later.
     Files stay hidden until Spark has settled which attempt of each task counts, so a retry doubles nothing.
     """
     location = Location(pages.sparkSession, folder)
@@ -92,8 +94,10 @@ def write_archives(
     dictionary = _train_dictionary(captures, date, max_training_records, level)
     records = _with_revisits(captures, min_revisit_bytes)
     write = partial(_write_hidden, location.uri(), dictionary, date, file_bytes, level)
-    hidden = settle(records.mapInArrow(write, from_arrow_schema(_FILES)))
-    return settle(hidden.mapInArrow(partial(_reveal, location.uri()), hidden.schema))
+    index = settle(records.mapInArrow(write, from_arrow_schema(_INDEX)))
+    files = index.select("file").distinct()
+    settle(files.mapInArrow(partial(_reveal, location.uri()), files.schema))
+    return index
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,6 +110,12 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     return spread.mapInArrow(partial(_read_files, Location(spark, folder).uri()), from_arrow_schema(_RECORDS))
 
 
+def fetch_records(index: DataFrame, folder: str) -> DataFrame:
+    """`read_archives` for some rows of the index. Only their frames and the files' dictionaries are read."""
+    places = index.select("file", "offset", "length").repartition("file").sortWithinPartitions("file", "offset")
+    return places.mapInArrow(partial(_fetch, Location(index.sparkSession, folder).uri()), from_arrow_schema(_RECORDS))
+
+
 def _with_revisits(captures: DataFrame, min_bytes: int) -> DataFrame:
     """Add refers_to, and drop the payload where it is set."""
     large = captures.where(F.col("n_bytes") >= min_bytes)
@@ -157,45 +167,61 @@ def _hidden(name: str) -> str:
     return f".{name}.open"
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row.as_py() for batch in batches for row in batch.to_struct_array())
+
+
+def _batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    held, n_bytes = [], 0
+    for row in rows:
+        held.append(row)
+        n_bytes += len(row.get("payload") or b"") + 1_000
+        if n_bytes >= _BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(held, schema)
+            held, n_bytes = [], 0
+    yield pa.RecordBatch.from_pylist(held, schema)
+
+
 def _write_hidden(
     uri: str, dictionary: bytes, date: str, file_bytes: int, level: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     file_system, base = open_in_task(uri)
     compressor = zstandard.ZstdCompressor(level, zstandard.ZstdCompressionDict(dictionary), write_checksum=True)
-    pages = (page.as_py() for batch in batches for page in batch.to_struct_array())
-    for first in pages:
+    pages = _rows(batches)
+
+    def write_file(first: dict) -> Iterator[dict]:
         name = f"part-{TaskContext.get().partitionId():05d}-{uuid.uuid4().hex[:12]}{SUFFIX}"
         with file_system.open_output_stream(f"{base}/{_hidden(name)}", compression=None, buffer_size=1 << 20) as file:
-            n_records, n_bytes = 0, file.write(struct.pack("<II", DICTIONARY_MAGIC, len(dictionary)) + dictionary)
+            offset = file.write(struct.pack("<II", DICTIONARY_MAGIC, len(dictionary)) + dictionary)
             for page in chain([first], pages):
-                n_records += 1
-                n_bytes += file.write(compressor.compress(_record(page, date)))
-                if n_bytes >= file_bytes:
+                length = file.write(compressor.compress(_record(page, date)))
+                yield {"page_id": page["page_id"], "file": name, "offset": offset, "length": length}
+                offset += length
+                if offset >= file_bytes:
                     break
-        yield pa.record_batch([[name], [n_records], [n_bytes]], _FILES)
+
+    return _batches(chain.from_iterable(map(write_file, pages)), _INDEX)
 
 
 def _reveal(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_system, base = open_in_task(uri)
     for batch in batches:
-        for name in batch["name"].to_pylist():
+        for name in batch["file"].to_pylist():
             if file_system.get_file_info(f"{base}/{name}").type == FileType.NotFound:
                 file_system.move(f"{base}/{_hidden(name)}", f"{base}/{name}")
         yield batch
 
 
-def _decompressed(file: BinaryIO) -> BinaryIO:
-    """The plain archive. The format allows the dictionary to be absent, or compressed itself."""
+def _decompressor(file: BinaryIO) -> zstandard.ZstdDecompressor:
+    """Read up to the first record. The format allows the dictionary to be absent, or compressed itself."""
     magic, length = struct.unpack("<II", file.read(8))
-    dictionary = None
-    if magic == DICTIONARY_MAGIC:
-        content = file.read(length)
-        if content.startswith(zstandard.FRAME_HEADER):
-            content = zstandard.ZstdDecompressor().decompressobj().decompress(content)
-        dictionary = zstandard.ZstdCompressionDict(content)
-    else:
+    if magic != DICTIONARY_MAGIC:
         file.seek(0)
-    return io.BufferedReader(zstandard.ZstdDecompressor(dictionary).stream_reader(file, read_across_frames=True))
+        return zstandard.ZstdDecompressor()
+    content = file.read(length)
+    if content.startswith(zstandard.FRAME_HEADER):
+        content = zstandard.ZstdDecompressor().decompressobj().decompress(content)
+    return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(content))
 
 
 def _read_fields(stream: BinaryIO) -> dict[str, str]:
@@ -224,13 +250,16 @@ def _read_records(stream: BinaryIO, path: str) -> Iterator[dict]:
 
 def _read_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_system, base = open_in_task(uri)
-    records, n_bytes = [], 0
-    for path in (path for batch in batches for path in batch["path"].to_pylist()):
+    for path in map(itemgetter("path"), _rows(batches)):
+        with file_system.open_input_file(f"{base}/{path}") as file:
+            plain = io.BufferedReader(_decompressor(file).stream_reader(file, read_across_frames=True))
+            yield from _batches(_read_records(plain, path), _RECORDS)
+
+
+def _fetch(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, base = open_in_task(uri)
+    for path, places in groupby(_rows(batches), itemgetter("file")):
         with file_system.open_input_file(f"{base}/{path}") as file:
-            for record in _read_records(_decompressed(file), path):
-                records.append(record)
-                n_bytes += len(record["payload"] or b"") + 1_000
-                if n_bytes >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(records, _RECORDS)
-                    records, n_bytes = [], 0
-    yield pa.RecordBatch.from_pylist(records, _RECORDS)
+            decompress = _decompressor(file).decompress
+            plain = (io.BytesIO(decompress(file.read_at(place["length"], place["offset"]))) for place in places)
+            yield from _batches((record for frame in plain for record in _read_records(frame, path)), _RECORDS)

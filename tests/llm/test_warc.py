@@ -36,7 +36,7 @@ def pages(spark, rows):
 
 def test_odd_pages_come_back_exactly(spark, as_if_large, tmp_path):
     folder = str(tmp_path / "an archive")
-    warc.write_archives(pages(spark, ODD_PAGES), folder, file_bytes=1)
+    index = warc.write_archives(pages(spark, ODD_PAGES), folder, file_bytes=1)
     records = warc.read_archives(spark, folder)
 
     def expected(page_id, _, html, refers_to):
@@ -45,16 +45,17 @@ def test_odd_pages_come_back_exactly(spark, as_if_large, tmp_path):
         return page_id, kind, refers_to, len(payload), hashlib.sha256(payload).hexdigest(), stored
 
     assert bag(records.drop("url")) == bag(expected(*page) for page in ODD_PAGES)
+    assert index.select("file").distinct().count() == len(ODD_PAGES)
     escaped = "https://example.org/a%20b%0D%0AWARC-Type:%20%C3%A9"
     assert {row.url for row in records.select("url").collect()} == {URL, "about:blank", escaped}
 
 
 def test_a_file_is_a_dictionary_and_then_a_frame_per_record(spark, tmp_path):
     rows = [(number, f"{URL}{number}", FRAME.format(prose(number, 20))) for number in range(200)]
-    (file,) = warc.write_archives(pages(spark, rows).coalesce(1), str(tmp_path / "archive")).collect()
-    content = (tmp_path / "archive" / file.name).read_bytes()
+    index = warc.write_archives(pages(spark, rows).coalesce(1), str(tmp_path / "archive"))
+    (content,) = (file.read_bytes() for file in tmp_path.glob("archive/*"))
     magic, length = struct.unpack("<II", content[:8])
-    assert (magic, file.n_records, file.n_bytes) == (0x184D2A5D, 200, len(content))
+    assert magic == 0x184D2A5D
 
     dictionary, rest, records = zstandard.ZstdCompressionDict(content[8 : 8 + length]), content[8 + length :], []
     while rest:
@@ -66,6 +67,9 @@ def test_a_file_is_a_dictionary_and_then_a_frame_per_record(spark, tmp_path):
     assert [record.split(b"\r\n\r\n")[2].decode() for record in records] == [html for *_, html in rows]
     assert 2 * (len(content) - length) < sum(len(zstandard.compress(record, 6)) for record in records)
 
+    fetched = warc.fetch_records(index.where("page_id IN (7, 150)"), str(tmp_path / "archive"))
+    assert bag(fetched.selectExpr("page_id", "url", "string(payload)")) == bag([rows[7], rows[150]])
+
 
 def test_the_files_of_a_lost_attempt_stay_hidden(spark, tmp_path, monkeypatch):
     settle = warc.settle
