@@ -24,7 +24,7 @@ def refresh_queue(spark: SparkSession, store_root: str, refresh_date: dt.date) -
 
 
 def refresh_from(store: Store, catalog: DataFrame, refresh_date: dt.date) -> DataFrame:
-    """`refresh_queue` with the given catalog rows. It starts over if a collector acknowledges ads meanwhile."""
+    """`refresh_queue` with the given catalog rows. Ads that a collector acknowledges meanwhile stay out."""
 
     def refreshed(queue: DataFrame) -> DataFrame:
         return backlog.refreshed_queue(queue, catalog, store.inventory.read(), refresh_date)

@@ -133,11 +133,11 @@ class StoredTable:
         return list(parts)
 
     def live_parts(self) -> list[Part]:
-        """The writes that make up the table now: the last complete content and the changes since."""
+        """The writes that make up the table now: the last complete content and the changes since it was begun."""
         parts = self.parts()
         if self.required and not parts:
             self.require()
-        return parts[_last_replacement(parts) :]
+        return _live(parts)
 
     def labels(self) -> set[str]:
         return {part.label for part in self.parts()}
@@ -182,7 +182,11 @@ class StoredTable:
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame], label: str = "") -> None:
         """Replace the current rows by `change(rows)`. It fails if the table is written to meanwhile."""
-        self._commit(FULL, label, lambda folder: self._save(change(self.read()), folder), self.parts())
+
+        def fill(folder: str) -> None:
+            self._save(change(self.read()), folder)
+
+        self._commit(FULL, label, fill, self.parts(), self._disturb_a_rewrite)
 
     def compact(self, max_parts: int = 1, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
         """Fold the live parts into one if there are more than `max_parts`. It gives way to any other write."""
@@ -204,7 +208,10 @@ class StoredTable:
         names = Location(self.spark, self.path).names()
         written = {Part(*name.split("=")[1].split(".")) for name in names if name.startswith(f"{_PART}=")}
         # A write that began after the last replacement may still be going on.
-        return [self._folder(part) for part in sorted(written - set(parts[start:])) if int(part.number) <= start]
+        return [self._folder(part) for part in sorted(written - set(_live(parts))) if int(part.number) <= start]
+
+    def _disturb_a_rewrite(self, later: list[Part]) -> bool:
+        return True
 
     def _folder(self, part: Part) -> str:
         return f"{self.path}/{part.folder}"
@@ -265,6 +272,12 @@ def _last_replacement(parts: list[Part]) -> int:
     return max((place for place, part in enumerate(parts) if part.replaces), default=0)
 
 
+def _live(parts: list[Part]) -> list[Part]:
+    start = _last_replacement(parts)
+    overtaking = parts[int(parts[start].number) : start] if parts else []
+    return parts[start : start + 1] + overtaking + parts[start + 1 :]
+
+
 class KeyedTable(StoredTable):
     """A table with one row per key, where an upsert writes only the rows that changed.
 
@@ -294,7 +307,8 @@ class KeyedTable(StoredTable):
 class QueueTable(StoredTable):
     """The queue, where arrivals and acknowledgements are small parts that reading applies.
 
-    The daily refresh folds them in. So does every `MAX_PARTS`-th change, in case there is none.
+    The daily refresh folds them in. So does every `MAX_PARTS`-th change, in case there is none. Changes
+    that overtake a refresh don't make it fail: they stay in force, and apply to its result.
     """
 
     MAX_PARTS = 256
@@ -323,3 +337,6 @@ class QueueTable(StoredTable):
         ids = no_rows(self.spark, self.schema).unionByName(ads.select("ad_id"), allowMissingColumns=True)
         self._commit(self.REMOVED, label, partial(self._save, ids))
         self.compact(self.MAX_PARTS)
+
+    def _disturb_a_rewrite(self, later: list[Part]) -> bool:
+        return any(part.kind not in (self.MERGED, self.REMOVED) for part in later)

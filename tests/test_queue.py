@@ -1,7 +1,7 @@
 """Refreshing the queue and handing it out."""
 
 import datetime as dt
-import os
+import shutil
 from pathlib import Path
 
 import pytest
@@ -62,16 +62,24 @@ def test_distinct_ads_are_by_the_chosen_columns_and_keep_nulls(spark):
     assert bag(backlog.distinct_ads(queue, ["ad_id", "date"])) == bag([("a", "x"), ("a", "y"), (None, None)])
 
 
-def test_a_refresh_that_an_acknowledgement_overtakes_starts_over(spark, store, monkeypatch):
+@pytest.mark.parametrize(
+    ("change", "ad_id", "expected", "n_attempts"),
+    [("remove", "done", "open", 1), ("merge", "new", "done new open", 1), ("append", "done", "done open", 2)],
+)
+def test_a_refresh_keeps_the_change_that_overtook_it(spark, store, monkeypatch, change, ad_id, expected, n_attempts):
     store.queue.append(frame(spark, "ad_queue", [("1", "done", None), ("1", "open", None)]))
 
     def overtaken(*arguments):
         monkeypatch.undo()
-        store.queue.remove(frame(spark, "ad_queue", [{"ad_id": "done"}]))
+        getattr(store.queue, change)(frame(spark, "ad_queue", [("1", ad_id, None)]))
         return backlog.refreshed_queue(*arguments)
 
     monkeypatch.setattr(backlog, "refreshed_queue", overtaken)
-    assert bag(jobs.refresh_from(store, frame(spark, "ad_catalog"), TODAY)) == bag([("1", "open", None)])
+    jobs.refresh_from(store, frame(spark, "ad_catalog"), TODAY)
+    assert len(list(Path(store.queue.path).glob("part=*.full.*"))) == 1 + n_attempts
+    for folder in store.queue.unused_folders():
+        shutil.rmtree(folder)
+    assert sorted(row.ad_id for row in store.queue.read().collect()) == expected.split()
 
 
 @pytest.fixture(scope="module")
@@ -116,8 +124,8 @@ def test_offsets_that_would_share_work_are_refused(spark, offsets):
 
 
 @pytest.mark.parametrize("name", ["select_batch", "select_parallel_batches", "assign_batches"])
-def test_a_backlog_of_several_full_batches(spark, name):
-    data_dir = str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+def test_a_backlog_of_several_full_batches(spark, sample_dir, name):
+    data_dir = str(Path(sample_dir).with_name("sf0.1"))
     result = QUERIES[name](spark, data_dir)
     check(name, result, data_dir)
     assert result.count() >= backlog.BATCH_SIZE
