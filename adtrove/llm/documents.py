@@ -12,6 +12,7 @@ from adtrove.session import checkpoint
 _CHANGING_SETTINGS = threading.Lock()
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text() -> Column:
@@ -37,6 +38,17 @@ def keyed_rows(documents: DataFrame) -> DataFrame:
     return documents.select(document_key(), F.struct("*").alias("row"))
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """`rows`, whose session now hands Python 4 MB at a time, unless it was given a size of its own.
+
+    Spark's default is 64 MB, of which each task holds several copies outside the JVM's heap.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, "4000k")
+    return rows
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Checkpoint `rows` and free the shuffle files behind them at once, not at some later garbage collection."""
     settings = rows.sparkSession.conf
@@ -66,4 +78,4 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, max_doc
     known = labels.select(document_id(), F.col(label).cast("int").alias("label")).dropna()
     merged = known.groupBy("doc_id").agg(F.max(F.col("label") > 0).cast("int").alias("label"))
     chosen = checkpoint(hash_sample(merged, "doc_id", max_documents))
-    return documents.select(document_id(), whole_text()).join(F.broadcast(chosen), "doc_id")
+    return in_small_batches(documents).select(document_id(), whole_text()).join(F.broadcast(chosen), "doc_id")

@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtrove.llm.documents import document_key, keyed_rows, settle, whole_text
+from adtrove.llm.documents import document_key, in_small_batches, keyed_rows, settle, whole_text
 from adtrove.llm.shingles import shingle_sets
 from adtrove.llm.words import bounded_slices
 from adtrove.operators.components import component_labels
@@ -71,7 +71,7 @@ class JaccardJoin:
 
     def __init__(self, documents: DataFrame, similarity: Similarity = Similarity(), boundary: int | None = None):
         self.similarity = similarity
-        texts = documents.select(document_key(), whole_text())
+        texts = in_small_batches(documents).select(document_key(), whole_text())
         summaries = _summaries(texts, similarity)
         self._members = settle(summaries.select("document", "fingerprint", "size"))
         self._hopeful = settle(_sets_that_may_link(summaries, similarity))

@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from adtrove.llm.documents import document_id, whole_text
+from adtrove.llm.documents import document_id, in_small_batches, whole_text
 from adtrove.llm.tokens import SLICE_BYTES, Encoder
 from adtrove.llm.words import bounded_slices
 
@@ -73,7 +73,7 @@ def pack(documents: DataFrame, vocabulary: str, end_id: int, layout: Layout = La
     sequence. Every row is a document that ends with `end_id`, also a repeated one or one without id or text.
     Sequence ids are unique but not consecutive. Each task leaves at most one sequence far from full.
     """
-    texts = documents.select(document_id(), whole_text())
+    texts = in_small_batches(documents).select(document_id(), whole_text())
     return texts.mapInArrow(partial(_pack_task, vocabulary, end_id, layout), from_arrow_schema(_SEQUENCES))
 
 

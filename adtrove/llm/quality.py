@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from adtrove.llm.boosting import Boosting, Forest, fit_forest
-from adtrove.llm.documents import document_id, labelled_sample, whole_text
+from adtrove.llm.documents import document_id, in_small_batches, labelled_sample, whole_text
 from adtrove.llm.words import Words, bounded_slices, split_words
 
 MIN_WORDS = 50
@@ -75,12 +75,13 @@ def assess(documents: DataFrame, model: Forest, min_score: float = 0.5) -> DataF
     A text fails the base rules with under 50 words, as a null text does, or with over half of them in
     repeated three-word windows. It is kept if it passes them and scores at least `min_score`.
     """
-    return documents.select(document_id(), _verdict(model, min_score).alias("verdict")).select("doc_id", "verdict.*")
+    judged = in_small_batches(documents).select(document_id(), _verdict(model, min_score).alias("verdict"))
+    return judged.select("doc_id", "verdict.*")
 
 
 def keep_good(documents: DataFrame, model: Forest, min_score: float = 0.5) -> DataFrame:
     """The rows of `documents`, unchanged, that `assess` keeps."""
-    return documents.where(_verdict(model, min_score)["kept"])
+    return in_small_batches(documents).where(_verdict(model, min_score)["kept"])
 
 
 def text_statistics(texts: pa.Array) -> dict[str, np.ndarray]:

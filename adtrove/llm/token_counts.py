@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from adtrove.llm.documents import document_id, whole_text
+from adtrove.llm.documents import document_id, in_small_batches, whole_text
 from adtrove.llm.tokens import SLICE_BYTES, Encoder
 from adtrove.llm.words import bounded_slices
 from adtrove.sources.tables import StoredTable
@@ -37,7 +37,7 @@ def count_tokens(documents: DataFrame, vocabularies: Mapping[str, str]) -> DataF
     """
     texts = documents.select(document_id(), F.col("source").cast("string"), F.col("lang").cast("string"), whole_text())
     schema = "doc_id bigint, source string, lang string, tokenizer_version string, n_bytes bigint, n_tokens bigint"
-    counts = texts.mapInArrow(partial(_count, dict(vocabularies)), schema)
+    counts = in_small_batches(texts).mapInArrow(partial(_count, dict(vocabularies)), schema)
     return counts.withColumn("n_documents", F.lit(1).cast("bigint")).select("doc_id", *GROUP, *MEASURES)
 
 

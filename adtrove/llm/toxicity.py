@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from adtrove.llm import grammar
 from adtrove.llm.boosting import sigmoid
-from adtrove.llm.documents import document_id, labelled_sample, settle, whole_text
+from adtrove.llm.documents import document_id, in_small_batches, labelled_sample, settle, whole_text
 
 # The tokens of each symbol, before any learning.
 CUES = {
@@ -78,7 +78,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel = ToxicityModel())
 
     Only the text counts. A null or empty one has no matched clause, and gets the lowest score.
     """
-    texts = documents.select(document_id(), whole_text())
+    texts = in_small_batches(documents).select(document_id(), whole_text())
     measured = texts.mapInArrow(partial(_measure, model.insults), "doc_id bigint, weight double, density double")
     constant, per_weight, per_density = model.curve
     score = 1 / (1 + F.exp(-constant - per_weight * F.log1p("weight") - per_density * F.log1p("density")))

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from adtrove.llm.documents import hash_sample, settle
+from adtrove.llm.documents import hash_sample, in_small_batches, settle
 from adtrove.operators.skew import join_small_lookup
 from adtrove.sources.file_tree import list_files
 from adtrove.sources.locations import Location, open_in_task
@@ -84,7 +84,7 @@ def write_archives(
     date = (captured_at or dt.datetime.now()).astimezone(dt.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
-    captures = pages.select(
+    captures = in_small_batches(pages).select(
         F.col("page_id").cast("bigint"),
         F.col("url").cast("binary"),
         payload.alias("payload"),
