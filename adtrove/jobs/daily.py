@@ -13,7 +13,7 @@ from adtrove.jobs.ingest import Ingestion, begin_ingestion
 from adtrove.jobs.queue import refresh_from
 from adtrove.operators import backlog, collection
 from adtrove.operators.blobs import pair_video_audio
-from adtrove.operators.skew import join_lookup, join_small_lookup
+from adtrove.operators.skew import join_few_keys
 from adtrove.session import checkpoint
 from adtrove.sources import schemas
 from adtrove.sources.inputs import read_parquet
@@ -37,8 +37,9 @@ def daily_cycle(
     ingestion = begin_ingestion(store, pages_path, blobs_path)
     ingestion.finish()
     store.batches.replace(backlog.assign_batches(refresh_from(store, store.catalog.read(), refresh_date), size))
-    visited = backlog.ad_ids(ingestion.processed_visits()).withColumn("requeued", F.lit(True))
-    batches = join_lookup(store.batches.read(), visited, ["ad_id"]).fillna({"requeued": False})
+    # Both sides are stored, so Spark splits a hot ad itself.
+    visited = checkpoint(backlog.ad_ids(ingestion.processed_visits())).withColumn("requeued", F.lit(True))
+    batches = store.batches.read().join(visited, "ad_id", "left").fillna({"requeued": False})
     return batches.select(*schemas.QUEUE.names, "seq", "batch", "requeued")
 
 
@@ -59,7 +60,7 @@ def catch_up_days(
     report = []
     for (day,) in sorted(runs.select("day").distinct().collect()):
         own_runs = runs.where(F.col("day") == day).select("run_id")
-        pages = join_small_lookup(snapshots.where(F.col("run_date") >= day), own_runs, ["run_id"], "left_semi")
+        pages = join_few_keys(snapshots.where(F.col("run_date") >= day), own_runs, ["run_id"], "left_semi")
         listed = catalog.where(F.col("listed_on").isNull() | (F.col("listed_on") <= day))
 
         ingestion = Ingestion.begin(store, pages, downloads)

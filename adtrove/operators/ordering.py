@@ -26,10 +26,12 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFram
         .withColumns({_RANGE: F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )
     summary = ranged.groupBy(_RANGE).agg(F.count("*").alias("n_rows"), F.max("_row").alias("last_row"))
-    last_place = F.sum("n_rows").over(Window.orderBy(_RANGE))
-    shifts = summary.select(_RANGE, (last_place - F.col("last_row")).alias("_shift"))
-    place = F.col("_row") + F.col("_shift")
-    return ranged.join(F.broadcast(shifts), _RANGE).select(*rows.columns, place.alias(name))
+    shifts, last_place = [0], 0
+    for number, n_rows, last_row in sorted(summary.collect()):
+        last_place += n_rows
+        shifts[number:] = [0] * (number - len(shifts)) + [last_place - last_row]
+    shift = F.split(F.lit(" ".join(map(str, shifts))), " ").cast("array<bigint>")[F.col(_RANGE)]
+    return ranged.select(*rows.columns, (F.col("_row") + shift).alias(name))
 
 
 class Running(NamedTuple):

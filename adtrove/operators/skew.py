@@ -91,6 +91,14 @@ def join_small_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], h
     return join_lookup(rows, lookup, keys, how)
 
 
+def join_few_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """`join_small_lookup` for a cheap lookup that tends to have a handful of rows. Those take far fewer jobs."""
+    few = lookup.limit(FEW_KEYS + 1).toArrow()
+    if few.num_rows <= FEW_KEYS and may_broadcast(rows.sparkSession, few.nbytes):
+        return rows.join(F.broadcast(rows.sparkSession.createDataFrame(few)), list(keys), how)
+    return join_small_lookup(rows, lookup, keys, how)
+
+
 def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys are in `wanted`, where null matches null, and at worst a few others.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from adtrove.functions import names
 from adtrove.functions.messages import THROTTLE_PHRASE
-from adtrove.operators.skew import join_small_lookup
+from adtrove.operators.skew import join_few_keys
 from adtrove.session import checkpoint
 
 VISIT = ["run_id", "seq"]
@@ -46,7 +46,7 @@ def label_visits(visits: DataFrame, earlier: DataFrame | None = None) -> DataFra
         .when(~F.col("captured"), FAILED)
         .otherwise(PROCESSED)
     )
-    return join_small_lookup(visits, stops, ["run_id"]).withColumn("status", status)
+    return join_few_keys(visits, stops, ["run_id"]).withColumn("status", status)
 
 
 def labelled_visits(snapshots: DataFrame) -> DataFrame:

@@ -219,14 +219,14 @@ class StoredTable:
     def _marker(self, number: int) -> Location:
         return Location(self.spark, f"{self.path}/{COMMITS}/{number:010d}")
 
-    def _scan(self, parts: Sequence[Part]) -> DataFrame:
-        """The rows of `parts`, each with its `PLACE`."""
+    def _scan(self, parts: Sequence[Part], is_wanted: Callable[[Part], bool] = lambda part: True) -> DataFrame:
+        """The rows of the wanted parts, each with its `PLACE` among all `parts`."""
         scans = []
         for place, part in enumerate(parts, start=1):
-            if part.kind == LINK:
+            if part.kind == LINK and is_wanted(part):
                 source = Location(self.spark, f"{self._folder(part)}/{LINK_NOTE}").read_note()
                 scans.append(self.spark.read.schema(self.schema).parquet(source).withColumn(PLACE, F.lit(place)))
-        if folders := [self._folder(part) for part in parts if part.kind != LINK]:
+        if folders := [self._folder(part) for part in parts if part.kind != LINK and is_wanted(part)]:
             reader = self.spark.read.schema(StructType([*self.schema, StructField(_PART, StringType())]))
             place = F.array_position(F.split(F.lit(" ".join(part.name for part in parts)), " "), F.col(_PART))
             scans.append(reader.option("basePath", self.path).parquet(*folders).withColumn(PLACE, place))
@@ -316,13 +316,12 @@ class QueueTable(StoredTable):
 
     def read(self) -> DataFrame:
         parts = self.live_parts()
-        rows = changes = self._scan(parts)
-        if places := [place for place, part in enumerate(parts, start=1) if part.kind == self.REMOVED]:
+        rows = self._scan(parts, lambda part: part.kind != self.REMOVED)
+        if any(part.kind == self.REMOVED for part in parts):
             # Both sides are plain scans, so Spark broadcasts by measured size, and else splits a hot ad itself.
-            is_removal = F.col(PLACE).isin(places)
-            removals = changes.where(is_removal).select(F.col("ad_id").alias("removed"), F.col(PLACE).alias("at"))
+            removals = self._scan(parts, lambda part: part.kind == self.REMOVED).select("ad_id", PLACE)
             is_removed = (F.col("ad_id") == F.col("removed")) & (F.col(PLACE) < F.col("at"))
-            rows = changes.where(~is_removal).join(removals, is_removed, "left_anti")
+            rows = rows.join(removals.toDF("removed", "at"), is_removed, "left_anti")
         if any(part.kind == self.MERGED for part in parts):
             rows = rows.groupBy("page_id", "ad_id").agg(F.max("date").alias("date"))
         return rows.select(*self.schema.names)

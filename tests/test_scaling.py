@@ -15,6 +15,7 @@ from adtrove.operators.skew import (
     FEW_KEYS,
     ROWS_PER_SLICE_SETTING,
     join_content,
+    join_few_keys,
     join_lookup,
     join_small_lookup,
     prefilter,
@@ -64,6 +65,11 @@ def test_only_what_measures_small_is_broadcast(spark, as_if_large, n_keys, fits)
     assert ("Broadcast" in physical_plan(narrowed)) == fits and narrowed.count() == n_keys
 
 
+@pytest.mark.parametrize("n_keys", [0, FEW_KEYS, FEW_KEYS + 500])
+def test_a_lookup_with_more_than_a_few_keys_loses_none(spark, n_keys):
+    assert join_few_keys(spark.range(2_000), spark.range(n_keys), ["id"], "inner").count() == n_keys
+
+
 def test_unwanted_bytes_are_dropped_where_they_are_read_however_many_keys_are_wanted(spark, as_if_large):
     rows = spark.range(1_000, numPartitions=5).selectExpr("nullif(id, 7) AS id", "encode(string(id), 'utf-8') content")
     wanted = spark.range(350).selectExpr("nullif(id, 7) AS id")
