@@ -34,7 +34,7 @@ _PIECE = pa.struct(dict.fromkeys(("doc_id", "start", "length", "doc_tokens", "of
 _SEQUENCES = pa.schema(
     {"sequence_id": pa.int64(), "size_class": pa.int32(), "tokens": pa.binary(), "pieces": pa.list_(_PIECE)}
 )
-_BATCH_TOKENS = 1 << 20
+_BATCH_TOKENS = 1 << 18
 
 
 @dataclass(frozen=True)

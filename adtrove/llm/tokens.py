@@ -82,7 +82,10 @@ class Encoder:
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         # Frequent words are met early, so it is the latest ones that are forgotten.
         known, ids = self._known[:MAX_KNOWN_WORDS], self._ids[:MAX_KNOWN_WORDS]
-        places = pc.index_in(words, known).fill_null(-1).to_numpy().copy()
+        # Arrow builds a hash table of the second argument, so that is the smaller side.
+        among_words = pc.index_in(known, words)
+        places = np.full(len(words), -1)
+        places[among_words.drop_null().to_numpy()] = np.flatnonzero(among_words.is_valid())
         unknown = np.flatnonzero(places < 0)
         is_cut = pc.match_substring_regex(words.take(unknown), _CUT).to_numpy(zero_copy_only=False)
         openings, others = words.take(unknown[~is_cut]), words.take(unknown[is_cut])
