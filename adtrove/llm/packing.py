@@ -12,7 +12,7 @@ to the exact share of the next class, and the rest goes to a smaller class.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import count, islice
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from adtrove.llm.documents import document_id, in_small_batches, whole_text
-from adtrove.llm.tokens import SLICE_BYTES, Encoder
+from adtrove.llm.tokens import SLICE_BYTES, Encoder, worker_encoder
 from adtrove.llm.words import bounded_slices
 
 TOKEN = np.dtype("<u4")
@@ -74,7 +74,8 @@ def pack(documents: DataFrame, vocabulary: str, end_id: int, layout: Layout = La
     Sequence ids are unique but not consecutive. Each task leaves at most one sequence far from full.
     """
     texts = in_small_batches(documents).select(document_id(), whole_text())
-    return texts.mapInArrow(partial(_pack_task, vocabulary, end_id, layout), from_arrow_schema(_SEQUENCES))
+    encoder = worker_encoder(documents.sparkSession, vocabulary)
+    return texts.mapInArrow(partial(_pack_task, encoder, end_id, layout), from_arrow_schema(_SEQUENCES))
 
 
 class Piece(NamedTuple):
@@ -141,10 +142,10 @@ def _row(sequence_id: int, size_class: int, pieces: list[Piece]) -> dict:
 
 
 def _pack_task(
-    vocabulary: str, end_id: int, layout: Layout, batches: Iterator[pa.RecordBatch]
+    encoder: Callable[[], Encoder], end_id: int, layout: Layout, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     sequence_ids = count(TaskContext.get().partitionId() << 32)
-    sequences = fill_sequences(_tokenized(Encoder(vocabulary), end_id, batches), layout)
+    sequences = fill_sequences(_tokenized(encoder(), end_id, batches), layout)
     rows = (_row(next(sequence_ids), *sequence) for sequence in sequences)
     while some := list(islice(rows, max(_BATCH_TOKENS // layout.capacity, 1))):
         yield pa.RecordBatch.from_pylist(some, _SEQUENCES)

@@ -8,7 +8,7 @@ group. It costs as much as the batch, however large the corpus is, and nothing i
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from adtrove.llm.documents import document_id, in_small_batches, whole_text
-from adtrove.llm.tokens import SLICE_BYTES, Encoder
+from adtrove.llm.tokens import SLICE_BYTES, Encoder, worker_encoder
 from adtrove.llm.words import bounded_slices
 from adtrove.sources.tables import StoredTable
 
@@ -37,12 +37,12 @@ def count_tokens(documents: DataFrame, vocabularies: Mapping[str, str]) -> DataF
     """
     texts = documents.select(document_id(), F.col("source").cast("string"), F.col("lang").cast("string"), whole_text())
     schema = "doc_id bigint, source string, lang string, tokenizer_version string, n_bytes bigint, n_tokens bigint"
-    counts = in_small_batches(texts).mapInArrow(partial(_count, dict(vocabularies)), schema)
+    encoders = {version: worker_encoder(documents.sparkSession, vocabularies[version]) for version in vocabularies}
+    counts = in_small_batches(texts).mapInArrow(partial(_count, encoders), schema)
     return counts.withColumn("n_documents", F.lit(1).cast("bigint")).select("doc_id", *GROUP, *MEASURES)
 
 
-def _count(vocabularies: dict[str, str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    encoders = {version: Encoder(vocabulary) for version, vocabulary in vocabularies.items()}
+def _count(encoders: dict[str, Callable[[], Encoder]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in bounded_slices(batch["text"], SLICE_BYTES):
             texts, others = batch["text"][rows], batch[rows].drop_columns("text")
@@ -50,7 +50,7 @@ def _count(vocabularies: dict[str, str], batches: Iterator[pa.RecordBatch]) -> I
                 yield (
                     others.append_column("tokenizer_version", pa.repeat(version, len(texts)))
                     .append_column("n_bytes", pc.binary_length(texts).cast(pa.int64()))
-                    .append_column("n_tokens", pc.list_value_length(encoder.encode(texts)).cast(pa.int64()))
+                    .append_column("n_tokens", pc.list_value_length(encoder().encode(texts)).cast(pa.int64()))
                 )
 
 

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-# The text that is worth encoding in one go, and the words whose ids a task remembers.
+# The text that is worth encoding in one go, and the words whose ids a worker remembers.
 SLICE_BYTES = 4 << 20
-MAX_KNOWN_WORDS = 1_000_000
+MAX_KNOWN_WORDS = 500_000
 
 _WORDS_PER_CALL = 500
 
@@ -97,6 +99,20 @@ class Encoder:
         return self._ids.take(places)
 
 
+def worker_encoder(spark: SparkSession, vocabulary: str) -> Callable[[], Encoder]:
+    """A function that gives a task the `Encoder` of its Python worker, with the words that earlier tasks met."""
+    # A worker keeps its own copy of a broadcast value from one task to the next.
+    shared = spark.sparkContext.broadcast({"vocabulary": vocabulary})
+
+    def encoder() -> Encoder:
+        held = shared.value
+        if "encoder" not in held:
+            held["encoder"] = Encoder(held["vocabulary"])
+        return held["encoder"]
+
+    return encoder
+
+
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Views of the pieces of `texts`, and where each text's pieces begin."""
     texts = texts.cast(pa.large_string())
