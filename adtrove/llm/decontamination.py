@@ -7,7 +7,10 @@ containment threshold into the number of MinHash values that a search has to com
 
 Signatures are of the bottom-k kind: the k least values of one hash function. The shingles of a document are
 hashed and sorted where it is read. Only documents whose signature meets an item's are read a second time,
-and for those the shared shingles are counted exactly, as text.
+and for just those pairs the shared shingles are counted exactly, as text.
+
+Benchmarks repeat wording such as "which of the following is" in thousands of items, and so does the web. Such
+template shingles come last in an item's signature, so that they don't pair all those items and documents.
 """
 
 from __future__ import annotations
@@ -26,6 +29,9 @@ WORD = r"[\p{L}\p{M}\p{N}]+"
 # The upper size of a partition over that of the one before.
 PARTITION_RATIO = 1.25
 
+# A shingle that more items have is template wording. This decides only the work, not what is found.
+TEMPLATE_ITEMS = 8
+
 
 def find_contamination(
     documents: DataFrame,
@@ -51,25 +57,8 @@ def find_contamination(
     items = items.where("n_needed > 0")
 
     texts = documents.select(document_key(), whole_text())
-    candidates = settle(_candidates(texts, items, shingle_words, miss_probability))
-
-    suspects = join_small_lookup(texts, candidates.select("document").distinct(), ["document"], "left_semi")
-    held = suspects.select("document", F.explode(shingles).alias("shingle"))
-    wanted = items.select(
-        "item",
-        "n_needed",
-        F.size("shingles").cast("bigint").alias("n_item_shingles"),
-        F.explode("shingles").alias("shingle"),
-    )
-    containment = F.col("n_shared") / F.col("n_item_shingles")
-    return (
-        join_small_lookup(held, wanted, ["shingle"], "inner")
-        .groupBy("document", "item", "n_needed", "n_item_shingles")
-        .agg(F.count_distinct("shingle").alias("n_shared"))
-        .where("n_shared >= n_needed")
-        .join(candidates, ["document", "item"], "left_semi")
-        .select("document", "item.item_id", "n_item_shingles", "n_shared", containment.alias("containment"))
-    )
+    queries = settle(_item_signatures(items, miss_probability))
+    return _verified(settle(_candidates(texts, queries, shingle_words)), texts, items, shingles)
 
 
 def decontaminate(documents: DataFrame, benchmark: DataFrame, **parameters) -> DataFrame:
@@ -93,18 +82,30 @@ def _sorted_hashes(n_words: int) -> Column:
     return F.sort_array(_shingles(n_words, F.xxhash64))
 
 
-def _candidates(texts: DataFrame, items: DataFrame, n_words: int, miss_probability: float) -> DataFrame:
-    """The documents and items whose signatures share a value, within the depth for their sizes.
+def _item_signatures(items: DataFrame, miss_probability: float) -> DataFrame:
+    """Each hash of each item's signature, with the `depth` to which documents' signatures are searched for it.
 
-    If they share n shingles and the document has at most u, none of those is among its k least with a
-    probability of at most (1 - k / u) ^ n, which gives the depth k / u. The least shared value is certain
-    to be in the item's signature, which leaves out only n - 1 values.
+    If an item shares n of its own shingles with a document that has at most u, none of those is among the
+    document's k least with a probability of at most (1 - k / u) ^ n, which gives the depth k / u. Template
+    shingles are all assumed to be shared, which lowers n. The first shared value is certain to be in the
+    item's signature, which leaves out one value fewer than the item needs.
     """
-    depth = 1 - F.pow(F.lit(miss_probability), 1 / F.col("n_needed"))
-    item_signature = F.slice("hashes", 1, (F.size("shingles") - F.col("n_needed") + 1).cast("int"))
-    queries = items.select("item", depth.alias("depth"), F.explode(item_signature).alias("hash"))
-    deepest = items.agg(F.max(depth)).first()[0] or 0.0
+    length = (F.size("shingles") - F.col("n_needed") + 1).cast("int")
+    values = items.select("item", "n_needed", length.alias("length"), F.explode("hashes").alias("hash"))
+    templates = values.groupBy("hash").agg(F.count("*").alias("n_items")).where(F.col("n_items") > TEMPLATE_ITEMS)
+    own_first = F.sort_array(F.collect_list(F.struct(F.zeroifnull("n_items"), "hash")))["hash"]
+    n_own_needed = F.greatest(F.col("n_needed") - F.count("n_items"), F.lit(1))
+    return (
+        join_small_lookup(values, templates, ["hash"])
+        .groupBy("item", "n_needed", "length")
+        .agg(own_first.alias("hashes"), (1 - F.pow(F.lit(miss_probability), 1 / n_own_needed)).alias("depth"))
+        .select("item", "depth", F.explode(F.slice("hashes", 1, F.col("length"))).alias("hash"))
+    )
+
 
+def _candidates(texts: DataFrame, queries: DataFrame, n_words: int) -> DataFrame:
+    """The documents and items whose signatures share a value, within the depth for their sizes."""
+    deepest = queries.agg(F.max("depth")).first()[0] or 0.0
     partition = F.ceil(F.log(PARTITION_RATIO, F.greatest(F.size("hashes"), F.lit(1))))
     sets = texts.select("document", _sorted_hashes(n_words).alias("hashes"))
     sets = sets.withColumn("upper_size", F.pow(F.lit(PARTITION_RATIO), partition))
@@ -113,3 +114,25 @@ def _candidates(texts: DataFrame, items: DataFrame, n_words: int, miss_probabili
     # The bare values of a benchmark can be broadcast long after its queries can't.
     hits = join_lookup(settle(prefilter(postings, queries, ["hash"])), queries, ["hash"], "inner")
     return hits.where("rank < ceil(upper_size * depth)").select("document", "item").distinct()
+
+
+def _verified(candidates: DataFrame, texts: DataFrame, items: DataFrame, shingles: Column) -> DataFrame:
+    """The candidates that share enough shingles. Each costs the size of its item, however long the document is."""
+    item_shingle = F.explode("shingles").alias("shingle")
+    suspects = join_small_lookup(texts, candidates.select("document").distinct(), ["document"], "left_semi")
+    held = suspects.select("document", F.explode(shingles).alias("shingle"))
+    held = settle(prefilter(held, items.select(item_shingle), ["shingle"]).distinct())
+
+    # A document that merely has a common phrase has too few shingles of the whole benchmark.
+    pairs = candidates.join(held.groupBy("document").agg(F.count("*").alias("n_held")), "document")
+    pairs = join_small_lookup(pairs, items.drop("hashes"), ["item"], "inner").where("n_held >= n_needed")
+    size = F.size("shingles").cast("bigint").alias("n_item_shingles")
+    containment = F.col("n_shared") / F.col("n_item_shingles")
+    return (
+        pairs.select("document", "item", "n_needed", size, item_shingle)
+        .join(held, ["document", "shingle"], "left_semi")
+        .groupBy("document", "item", "n_needed", "n_item_shingles")
+        .agg(F.count("*").alias("n_shared"))
+        .where("n_shared >= n_needed")
+        .select("document", "item.item_id", "n_item_shingles", "n_shared", containment.alias("containment"))
+    )

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from adtrove.llm import decontamination
 from adtrove.llm.decontamination import decontaminate, find_contamination
 from tests.llm.corpus import ODD_ROWS, assert_extra_columns_untouched, documents, prose
 from tests.support.tables import bag
@@ -33,20 +34,46 @@ def leaking_rows():
         yield doc_id, f"{around} {draw.choice([passage, passage.upper()])} {around}"
 
 
-def test_every_contained_item_is_found_and_no_other(spark, without_python):
-    rows, items = [*leaking_rows(), *ODD_ROWS], ITEMS + ODD_ITEMS
+def all_leaks(rows, items):
     held, wanted = ([(key, shingles(text)) for key, text in set(table)] for table in (rows, items))
-    expected = [
+    return [
         (doc_id, item_id, len(item), len(item & document), len(item & document) / len(item))
         for doc_id, document in held
         for item_id, item in wanted
         if item and 5 * len(item & document) >= 4 * len(item)
     ]
-    found = find_contamination(documents(spark, rows + rows[:9]), benchmark(spark, items))
-    assert bag(found.select("document.doc_id", *found.columns[1:])) == bag(expected)
+
+
+def found_leaks(spark, rows, items):
+    found = find_contamination(documents(spark, rows), benchmark(spark, items))
+    return bag(found.select("document.doc_id", *found.columns[1:]))
+
+
+def test_every_contained_item_is_found_and_no_other(spark, without_python):
+    rows, items = [*leaking_rows(), *ODD_ROWS], ITEMS + ODD_ITEMS
+    expected = all_leaks(rows, items)
+    assert found_leaks(spark, rows + rows[:9], items) == bag(expected)
     assert {0.8, 1.0} < {row[-1] for row in expected}
 
 
+def test_template_wording_pairs_nothing_but_still_counts(spark, monkeypatch):
+    question, passage = prose(2000, 30), prose(2001, 60)
+    items = [(number, f"{question} {prose(3000 + number, 10 + number % 20)}") for number in range(200)]
+    # These are so nearly all template that the passage alone gives them away.
+    items += [(number, f"{passage} {prose(3000 + number, 3)}") for number in range(200, 212)]
+    rows = [(doc_id, f"{prose(doc_id, 40)} {question}") for doc_id in range(200)]
+    rows += [(200 + number, f"{prose(number, 500)} {items[number][1].rsplit(maxsplit=6)[0]}") for number in range(20)]
+    rows += [(300, f"{prose(300, 40)} {passage}")]
+
+    verify, n_verified = decontamination._verified, []
+    monkeypatch.setattr(
+        decontamination, "_verified", lambda pairs, *rest: n_verified.append(pairs.count()) or verify(pairs, *rest)
+    )
+    expected = all_leaks(rows, items)
+    assert found_leaks(spark, rows, items) == bag(expected)
+    assert n_verified == [len(expected)] == [32]
+
+
 def test_only_the_rows_that_leak_are_dropped(spark, as_if_large):
     leaks = [(doc_id, f"{prose(0, 40)} {ITEMS[4][1]}") for doc_id in (None, 907, *range(20))]
     source = documents(spark, leaks + ODD_ROWS)
