@@ -19,6 +19,12 @@ from adtrove.operators.skew import join_small_lookup
 
 _ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 
+# The key itself is part of the finding: up to its closing line, or else as far as long lines of Base64 go.
+_PRIVATE_KEY = (
+    "-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
+    r"(?:(?:[^-]++|-(?!-))*+-----END [A-Z ]{0,20}PRIVATE KEY-----|(?:\s*+[A-Za-z0-9+/=]{40,}+)*+)"
+)
+
 BASE_RULES = (
     Rule("assign", _ASSIGNMENT, lambda value: F.length(F.regexp_extract(value, _ASSIGNMENT, 2)) >= 12),
     Rule("access", "AKIA[A-Z0-9]{14,}"),
@@ -28,7 +34,7 @@ BASE_RULES = (
 # Published formats of keys and tokens.
 RULES = (
     *BASE_RULES,
-    Rule("private_key", "-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", _PRIVATE_KEY),
     Rule("github_token", "gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack_token", "xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),

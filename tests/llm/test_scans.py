@@ -93,6 +93,15 @@ def test_further_rules_add_their_spans(spark):
     assert found_values(scan_secrets(documents(spark, enumerate(texts))), texts) == set(values.items())
 
 
+def test_the_span_of_a_private_key_covers_its_body(spark):
+    # The keys are made up for the test.
+    opening, body = "-----BEGIN TEST PRIVATE KEY-----", f"\n{'x' * 64}" * 2_000
+    keys = [f"{opening}\nProc-Type: 4,ENCRYPTED\n{body}\nxx==\n-----END TEST PRIVATE KEY-----", opening + body]
+    texts = [f"see {key}\nand more" for key in keys]
+    found = found_values(scan_secrets(documents(spark, enumerate(texts))), texts)
+    assert found == {("private_key", key) for key in keys}
+
+
 def test_only_candidates_are_verified_but_a_rule_without_trigrams_reads_all(spark, tmp_path):
     texts = ["token=0123456789abcdef", "token=fedcba9876543210"]
     trigrams.build_index(documents(spark, [(0, texts[0]), (1, "tok ken")])).write.parquet(str(tmp_path / "index"))
