@@ -6,6 +6,9 @@ is aligned with its partners by patience diff, beginning with the one that share
 the best evidence of a common origin. Frequent lines mostly vanish with those blocks, and a partner is only
 aligned while a line that points to it is left.
 
+A line that is too short to be a block, such as "Home", is shared by chance. It is made rare by hashing it with
+its neighbours, so a menu or a table finds the document that has it as a whole, and no other.
+
 Only line hashes and lengths are shuffled and aligned. The texts are read once more to apply the result.
 """
 
@@ -16,25 +19,31 @@ from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from adtrove.llm.documents import document_key, keyed_rows, settle, whole_text
+from adtrove.llm.documents import document_key, in_small_batches, keyed_rows, settle, whole_text
 from adtrove.llm.patience import Aligner
 from adtrove.operators.skew import join_lookup, join_small_lookup
 
+# A long partner is aligned page by page, and only the pages that a document points to are sent to it.
+PAGE_LINES = 64
+
 _BATCH_LINES = 100_000
 
 
 def remove_shared_blocks(documents: DataFrame, min_block_chars: int = 40) -> DataFrame:
     """For each row: the struct `row` with its columns, its remaining `text`, n_lines and n_removed_lines.
 
-    Lines end at \\n and are compared exactly, by 64-bit hash. A block goes if its lines, blank ones aside, have
-    `min_block_chars` together, so short lines that agree by chance stay. Earlier means a smaller doc_id; see
-    `document_key` for ties. Repeated rows are one document and get the same text, repeats within the first
-    document that has them stay, and a null text stays null.
+    Lines end at \\n and are compared exactly, by 64-bit hash. Every block of an earlier document goes whose lines,
+    blank ones aside, have `min_block_chars` together, so short lines that agree by chance stay. Earlier means a
+    smaller doc_id; see `document_key` for ties. Repeated rows are one document and get the same text, repeats
+    within the first document that has them stay, and a null text stays null.
     """
     cuts = _cuts(documents, min_block_chars)
     lines, removed = F.split("row.text", "\n"), F.col("removed")
@@ -65,52 +74,75 @@ def _cuts(documents: DataFrame, min_block_chars: int) -> DataFrame:
         F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"),
         F.transform("lines", lambda line: F.when(line.rlike(r"\S"), F.length(line)).otherwise(0)).alias("sizes"),
     )
-    outlines = settle(outlines.dropDuplicates(["document"]))
-    pairs = settle(_overlapping_pairs(outlines))
+    outlines = settle(in_small_batches(outlines).dropDuplicates(["document"]))
+    pairs = settle(_overlapping_pairs(outlines, min_block_chars))
 
-    # Of a partner, only the lines that lie level with the document under some shift can be in a block.
-    first = F.greatest("least_shift", F.lit(0))
-    level_lines = F.slice("hashes", first + 1, F.col("greatest_shift") + F.col("n_lines") - first)
+    page = F.slice("hashes", F.col("page_start") + 1, F.col("page_lines")).alias("hashes")
     partners = join_lookup(pairs, outlines.select(F.col("document").alias("partner"), "hashes"), ["partner"], "inner")
-    partners = partners.select("document", "rarity", "partner", "pointers", level_lines.alias("hashes"))
+    partners = partners.select("document", F.struct("rarity", "partner", "page_start").alias("turn"), "pointers", page)
 
-    # A document's own outline has no rarity, so it sorts before its partners, which then stream past it.
+    # A document's own outline has no turn, so it sorts before its partners, which then stream past it.
     work = outlines.join(pairs, "document", "left_semi").unionByName(partners, allowMissingColumns=True)
-    work = work.repartition("document").sortWithinPartitions("document", "rarity", "partner").drop("rarity", "partner")
+    work = work.repartition("document").sortWithinPartitions("document", "turn").drop("turn")
     schema = outlines.select("document", F.lit(None).cast("array<boolean>").alias("removed")).schema
     return work.mapInArrow(partial(_align_task, min_block_chars, to_arrow_schema(schema)), schema)
 
 
-def _overlapping_pairs(outlines: DataFrame) -> DataFrame:
-    """Each document with each partner: the places of the lines that point there, their shifts and their rarity."""
-    lines = outlines.select(
-        "document", F.size("hashes").alias("n_lines"), F.posexplode(F.arrays_zip("hashes", "sizes")).alias("at", "line")
-    )
-    lines = lines.where("line.sizes > 0").select("document", "n_lines", "at", F.col("line.hashes").alias("hash"))
-    holders = lines.groupBy("hash").agg(F.count("*").alias("n_uses"), F.min(F.struct("document", "at")).alias("first"))
+def _overlapping_pairs(outlines: DataFrame, min_block_chars: int) -> DataFrame:
+    """Each document with each page of a partner that it points to: those pointers, and the rarity of the rarest."""
+    schema = f"document {outlines.schema['document'].dataType.simpleString()}, at int, length int, hash bigint"
+    blocks = outlines.mapInArrow(partial(_least_blocks, max(min_block_chars, 1)), schema)
+    holders = blocks.groupBy("hash").agg(F.count("*").alias("n_uses"), F.min(F.struct("document", "at")).alias("first"))
     shared = settle(holders.where("n_uses > 1"))
-    later = join_lookup(lines, shared, ["hash"], "inner").where("document != first.document")
-    shift = F.col("first.at") - F.col("at")
-    return later.groupBy("document", "n_lines", F.col("first.document").alias("partner")).agg(
+    later = join_lookup(blocks, shared, ["hash"], "inner").where("document != first.document")
+    in_page = F.col("first.at") % PAGE_LINES
+    page_start = (F.col("first.at") - in_page).alias("page_start")
+    return later.groupBy("document", F.col("first.document").alias("partner"), page_start).agg(
         F.min("n_uses").alias("rarity"),
-        F.min(shift).alias("least_shift"),
-        F.max(shift).alias("greatest_shift"),
-        F.sort_array(F.collect_list("at")).alias("pointers"),
+        F.greatest(F.max(in_page + F.col("length")), F.lit(PAGE_LINES)).alias("page_lines"),
+        F.sort_array(F.collect_list(F.array("at", in_page, "length"))).alias("pointers"),
     )
 
 
-def _removed_lines(outline: dict, partners: Iterator[dict], min_block_chars: int) -> list[bool]:
+def _least_blocks(min_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shortest blocks of `min_chars` that start or end at a line. For most lines, that is the line alone.
+
+    Any longer block is covered by those within it, so no shared block is overlooked.
+    """
+    for batch in batches:
+        hashes, sizes = (batch[name].flatten().to_numpy() for name in ("hashes", "sizes"))
+        rows, filled = pc.list_parent_indices(batch["sizes"]).to_numpy(), np.flatnonzero(sizes)
+        own, ends = np.arange(len(filled)), np.cumsum(sizes[filled], dtype=np.int64)
+        starts = ends - sizes[filled]
+        ahead, back = np.searchsorted(ends, starts + min_chars), np.searchsorted(starts, ends - min_chars, "right") - 1
+        starting, ending = ahead < len(filled), (back >= 0) & (ahead[back] != own)
+        first, last = filled[np.append(own[starting], back[ending])], filled[np.append(ahead[starting], own[ending])]
+        first, length = (values[rows[first] == rows[last]] for values in (first, last - first + 1))
+
+        keys = hashes[first].view(np.uint64)
+        for block in np.flatnonzero(length > 1).tolist():
+            keys[block] = xxhash.xxh3_64_intdigest(hashes[first[block] : first[block] + length[block]])
+        yield pa.record_batch(
+            {
+                "document": batch["document"].take(rows[first]),
+                "at": (first - np.searchsorted(rows, rows[first])).astype(np.int32),
+                "length": length.astype(np.int32),
+                "hash": keys.view(np.int64),
+            }
+        )
+
+
+def _removed_lines(outline: dict, pages: Iterator[dict], min_block_chars: int) -> list[bool]:
     ours, sizes = outline["hashes"], outline["sizes"]
     aligner, removed = Aligner(ours), [False] * len(ours)
-    for partner in partners:
-        pointers, theirs = [place for place in partner["pointers"] if not removed[place]], partner["hashes"]
-        if not pointers:
+    for page in pages:
+        pointers, theirs = page["pointers"], page["hashes"]
+        if all(all(removed[place : place + length]) for place, _, length in pointers):
             continue
         # A diff keeps the order of lines. Blocks that were moved or repeated are found around their pointers.
-        first_places = {line: place for place, line in reversed(list(enumerate(theirs)))}
-        for match in aligner.align(theirs) + [(place, first_places[ours[place]]) for place in pointers]:
-            if sizes[match[0]] and not removed[match[0]]:
-                block = aligner.block_around(match, theirs)
+        for place, their_place, length in [(*match, 1) for match in aligner.align(theirs)] + pointers:
+            if sizes[place] and not all(removed[place : place + length]):
+                block = aligner.block_around((place, their_place), theirs)
                 if sum(sizes[block]) >= min_block_chars:
                     removed[block] = [True] * (block.stop - block.start)
     return removed

@@ -5,6 +5,7 @@ import random
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from adtrove.llm import line_dedup
 from adtrove.llm.line_dedup import deduplicate_lines, remove_shared_blocks
 from adtrove.llm.patience import Aligner
 from tests.llm.corpus import ODD_ROWS, assert_extra_columns_untouched, documents, prose
@@ -63,6 +64,31 @@ def test_without_a_least_size_exactly_the_lines_of_earlier_documents_go(spark):
     assert bag(remove_shared_blocks(documents(spark, rows), 1).select("row.doc_id", "text")) == bag(expected)
 
 
+def test_blocks_of_short_lines_go_wherever_their_single_lines_came_first(spark):
+    draw, seen, rows, expected = random.Random(2), set(), [], []
+    menu = ["", *(letter * draw.randint(4, 22) for letter in "abcdefg"), "z" * 40]
+    for doc_id in range(150):
+        lines = tuple(draw.choices(menu, k=draw.choice([1, 8, 20, 80])))
+        spans = [(start, end) for end in range(len(lines) + 1) for start in range(end)]
+        blocks = [(start, end) for start, end in spans if sum(map(len, lines[start:end])) >= 40]
+        shared = {place for start, end in blocks if lines[start:end] in seen for place in range(start, end)}
+        rows.append((doc_id, "\n".join(lines)))
+        expected.append([line for place, line in enumerate(lines) if line and place not in shared])
+        seen.update(lines[start:end] for start, end in blocks)
+    cleaned = sorted(remove_shared_blocks(documents(spark, rows)).select("row.doc_id", "text").collect())
+    assert [row.text.split() for row in cleaned] == expected
+
+
+def test_only_the_pages_that_are_pointed_to_leave_a_long_partner(spark, monkeypatch):
+    book = [*prose(0, 60_000).split("\n"), "Home"]
+    rows = [(doc_id, f"{book[0]}\n{prose(doc_id, 12)}\nHome\n{doc_id}\n{book[-2]}") for doc_id in range(1, 51)]
+    find, found = line_dedup._overlapping_pairs, []
+    monkeypatch.setattr(line_dedup, "_overlapping_pairs", lambda *given: found.append(find(*given)) or found[0])
+    cleaned = remove_shared_blocks(documents(spark, [(0, "\n".join(book)), *rows]))
+    assert bag(cleaned.select("n_removed_lines")) == {(0,): 1, (2,): 50}
+    assert bag(found[0].select("page_lines")) == {(line_dedup.PAGE_LINES,): 100}
+
+
 def test_odd_rows_stay_as_they_are_and_emptied_documents_go(spark):
     long = prose(1, 240_000)
     copies = [(2, "\n".join(reversed(long.split("\n")))), (3, f"new\n{long}"), (4, f"\n{long}")]
