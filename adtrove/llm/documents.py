@@ -9,6 +9,15 @@ from pyspark.sql import functions as F
 
 from adtrove.session import checkpoint
 
+WORD = r"[\p{L}\p{M}\p{N}]+"
+
+# Scripts without spaces between words: Thai, Lao, Myanmar, Khmer and their neighbours; then Han, kana, Bopomofo and Yi.
+UNSPACED = (
+    r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{1950}-\x{1AAF}\x{1B00}-\x{1B7F}\x{A980}-\x{A9FF}"
+    r"\x{AA60}-\x{AADF}\x{3005}-\x{312F}\x{31A0}-\x{31FF}\x{3400}-\x{A48F}\x{F900}-\x{FAFF}\x{FF66}-\x{FF9F}"
+    r"\x{1AFF0}-\x{1B16F}\x{20000}-\x{3FFFF}"
+)
+
 _CHANGING_SETTINGS = threading.Lock()
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -20,6 +29,13 @@ def whole_text() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text")
 
 
+def words_of(text: Column) -> Column:
+    """The runs of letters and digits, in lower case. In scripts without spaces, each character with its marks."""
+    # The first class settles most characters with one comparison.
+    spaced = F.regexp_replace(F.lower(text), rf"[[^\x00-\x{{0DFF}}]&&[{UNSPACED}]]\p{{M}}*", " $0 ")
+    return F.regexp_extract_all(spaced, F.lit(WORD), 0)
+
+
 def document_id() -> Column:
     return F.col("doc_id").cast("bigint").alias("doc_id")
 

@@ -4,16 +4,18 @@ Shared line hashes say which documents overlap: every line points to the first d
 makes a star of each group of copies, not all its pairs, so no line is too frequent to take part. A document
 is aligned with its partners by patience diff, beginning with the one that shares its rarest line, which is
 the best evidence of a common origin. Frequent lines mostly vanish with those blocks, and a partner is only
-aligned while a line that points to it is left.
+searched for blocks while a line that points to it is left.
 
-A line that is too short to be a block, such as "Home", is shared by chance. It is made rare by hashing it with
-its neighbours, so a menu or a table finds the document that has it as a whole, and no other.
+A line that is too short to be a block, such as "Home", may be shared by chance. It is made rare by hashing it with
+its neighbours, so a menu or a table finds the document that has it as a whole, and no other. On its own it goes
+where chance doesn't explain it: if it aligns around the blocks shared with a partner, or if it is boilerplate.
 
 Only line hashes and lengths are shuffled and aligned. The texts are read once more to apply the result.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
 from itertools import groupby
@@ -23,17 +25,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from adtrove.llm.documents import document_key, in_small_batches, keyed_rows, settle, whole_text
-from adtrove.llm.patience import Aligner
+from adtrove.llm.documents import document_key, in_small_batches, keyed_rows, settle, whole_text, words_of
+from adtrove.llm.patience import Aligner, align_between
 from adtrove.operators.skew import join_lookup, join_small_lookup
 
 # A long partner is aligned page by page, and only the pages that a document points to are sent to it.
 PAGE_LINES = 64
 
+# A short line is boilerplate if it has so many words and stands in so many documents.
+BOILERPLATE_WORDS, BOILERPLATE_DOCUMENTS = 3, 5
+
 _BATCH_LINES = 100_000
 
 
@@ -41,7 +46,8 @@ def remove_shared_blocks(documents: DataFrame, min_block_chars: int = 40) -> Dat
     """For each row: the struct `row` with its columns, its remaining `text`, n_lines and n_removed_lines.
 
     Lines end at \\n and are compared exactly, by 64-bit hash. Every block of an earlier document goes whose lines,
-    blank ones aside, have `min_block_chars` together, so short lines that agree by chance stay. Earlier means a
+    blank ones aside, have `min_block_chars` together. A shorter line also goes if it aligns with the first holder
+    of such a block, or is a later copy of boilerplate. Other short lines count as chance, and stay. Earlier means a
     smaller doc_id; see `document_key` for ties. Repeated rows are one document and get the same text, repeats
     within the first document that has them stay, and a null text stays null.
     """
@@ -69,21 +75,30 @@ def deduplicate_lines(documents: DataFrame, min_block_chars: int = 40) -> DataFr
 
 def _cuts(documents: DataFrame, min_block_chars: int) -> DataFrame:
     """Each document that loses lines, with `removed`: a flag for each of its lines."""
+
+    def is_phrase(line: Column) -> Column:
+        return (F.length(line) < min_block_chars) & (F.size(words_of(line)) >= BOILERPLATE_WORDS)
+
     outlines = documents.select(document_key(), F.split(whole_text(), "\n").alias("lines")).select(
         "document",
         F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"),
         F.transform("lines", lambda line: F.when(line.rlike(r"\S"), F.length(line)).otherwise(0)).alias("sizes"),
+        F.transform("lines", is_phrase).alias("phrases"),
     )
     outlines = settle(in_small_batches(outlines).dropDuplicates(["document"]))
     pairs = settle(_overlapping_pairs(outlines, min_block_chars))
+    outlines = outlines.drop("phrases")
 
     page = F.slice("hashes", F.col("page_start") + 1, F.col("page_lines")).alias("hashes")
     partners = join_lookup(pairs, outlines.select(F.col("document").alias("partner"), "hashes"), ["partner"], "inner")
-    partners = partners.select("document", F.struct("rarity", "partner", "page_start").alias("turn"), "pointers", page)
+    partners = partners.select("document", "rarity", "partner", "page_start", "pointers", page)
+    partners = partners.unionByName(_short_lines_of_long_partners(outlines, pairs, min_block_chars))
+    turn = F.struct("rarity", "partner", "page_start").alias("turn")
+    partners = partners.select("document", turn, "pointers", "hashes")
 
     # A document's own outline has no turn, so it sorts before its partners, which then stream past it.
     work = outlines.join(pairs, "document", "left_semi").unionByName(partners, allowMissingColumns=True)
-    work = work.repartition("document").sortWithinPartitions("document", "turn").drop("turn")
+    work = work.repartition("document").sortWithinPartitions("document", "turn")
     schema = outlines.select("document", F.lit(None).cast("array<boolean>").alias("removed")).schema
     return work.mapInArrow(partial(_align_task, min_block_chars, to_arrow_schema(schema)), schema)
 
@@ -91,23 +106,49 @@ def _cuts(documents: DataFrame, min_block_chars: int) -> DataFrame:
 def _overlapping_pairs(outlines: DataFrame, min_block_chars: int) -> DataFrame:
     """Each document with each page of a partner that it points to: those pointers, and the rarity of the rarest."""
     schema = f"document {outlines.schema['document'].dataType.simpleString()}, at int, length int, hash bigint"
-    blocks = outlines.mapInArrow(partial(_least_blocks, max(min_block_chars, 1)), schema)
-    holders = blocks.groupBy("hash").agg(F.count("*").alias("n_uses"), F.min(F.struct("document", "at")).alias("first"))
-    shared = settle(holders.where("n_uses > 1"))
-    later = join_lookup(blocks, shared, ["hash"], "inner").where("document != first.document")
+    blocks = outlines.mapInArrow(partial(_least_blocks, max(min_block_chars, 1)), f"{schema}, vote tinyint")
+    holders = blocks.groupBy("hash").agg(
+        F.count("*").alias("n_uses"), F.sum("vote").alias("votes"), F.min(F.struct("document", "at")).alias("first")
+    )
+    is_block = F.col("votes") == 0
+    shared = settle(holders.where("n_uses > 1").where(is_block | (F.col("votes") >= BOILERPLATE_DOCUMENTS)))
+    later = join_lookup(blocks.drop("vote"), shared, ["hash"], "inner").where("document != first.document")
     in_page = F.col("first.at") % PAGE_LINES
     page_start = (F.col("first.at") - in_page).alias("page_start")
     return later.groupBy("document", F.col("first.document").alias("partner"), page_start).agg(
         F.min("n_uses").alias("rarity"),
+        F.bool_or(is_block).alias("overlaps"),
         F.greatest(F.max(in_page + F.col("length")), F.lit(PAGE_LINES)).alias("page_lines"),
         F.sort_array(F.collect_list(F.array("at", in_page, "length"))).alias("pointers"),
     )
 
 
+def _short_lines_of_long_partners(outlines: DataFrame, pairs: DataFrame, min_block_chars: int) -> DataFrame:
+    """As pages of one line, the short lines that a document shares with a long partner, wherever that has them."""
+    short = F.zip_with("hashes", "sizes", lambda line, size: F.when(size.between(1, min_block_chars - 1), line))
+    long = outlines.where(F.size("hashes") > PAGE_LINES).withColumnRenamed("document", "partner")
+    theirs = long.select("partner", F.posexplode(short).alias("at", "hash")).dropna(subset="hash")
+    theirs = theirs.groupBy("partner", "hash").agg(F.collect_list("at").alias("places"))
+
+    asking = join_small_lookup(pairs.where("overlaps"), long.select("partner"), ["partner"], "left_semi")
+    asking = asking.groupBy("document", "partner").agg(F.min("rarity").alias("rarity"))
+    ours = outlines.select("document", F.array_distinct(F.array_compact(short)).alias("hash"))
+    asked = settle(asking.join(ours, "document").withColumn("hash", F.explode("hash")))
+    return join_lookup(asked, theirs, ["partner", "hash"], "inner").select(
+        "document",
+        "rarity",
+        "partner",
+        F.explode("places").alias("page_start"),
+        F.array().cast("array<array<int>>").alias("pointers"),
+        F.array("hash").alias("hashes"),
+    )
+
+
 def _least_blocks(min_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The shortest blocks of `min_chars` that start or end at a line. For most lines, that is the line alone.
 
-    Any longer block is covered by those within it, so no shared block is overlooked.
+    Any longer block is covered by those within it, so no shared block is overlooked. Short lines of several words
+    are also listed alone, with one `vote` for each document that has them.
     """
     for batch in batches:
         hashes, sizes = (batch[name].flatten().to_numpy() for name in ("hashes", "sizes"))
@@ -119,6 +160,12 @@ def _least_blocks(min_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator
         first, last = filled[np.append(own[starting], back[ending])], filled[np.append(ahead[starting], own[ending])]
         first, length = (values[rows[first] == rows[last]] for values in (first, last - first + 1))
 
+        phrases = np.flatnonzero(batch["phrases"].flatten().to_numpy(zero_copy_only=False))
+        _, distinct = np.unique(np.column_stack([rows[phrases], hashes[phrases]]), axis=0, return_index=True)
+        votes = np.zeros(len(first) + len(phrases), np.int8)
+        votes[len(first) + distinct] = 1
+        first, length = np.append(first, phrases), np.append(length, np.ones_like(phrases))
+
         keys = hashes[first].view(np.uint64)
         for block in np.flatnonzero(length > 1).tolist():
             keys[block] = xxhash.xxh3_64_intdigest(hashes[first[block] : first[block] + length[block]])
@@ -128,6 +175,7 @@ def _least_blocks(min_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator
                 "at": (first - np.searchsorted(rows, rows[first])).astype(np.int32),
                 "length": length.astype(np.int32),
                 "hash": keys.view(np.int64),
+                "vote": votes,
             }
         )
 
@@ -135,8 +183,21 @@ def _least_blocks(min_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator
 def _removed_lines(outline: dict, pages: Iterator[dict], min_block_chars: int) -> list[bool]:
     ours, sizes = outline["hashes"], outline["sizes"]
     aligner, removed = Aligner(ours), [False] * len(ours)
+    short, their_short, anchors, boilerplate = defaultdict(list), defaultdict(dict), defaultdict(set), []
+    for place, size in enumerate(sizes):
+        if 0 < size < min_block_chars:
+            short[ours[place]].append(place)
+
     for page in pages:
         pointers, theirs = page["pointers"], page["hashes"]
+        if short:
+            partner, start = tuple(page["turn"]["partner"].values()), page["turn"]["page_start"]
+            their_short[partner].update((place, line) for place, line in enumerate(theirs, start) if line in short)
+            for place, their_place, length in pointers:
+                if sum(sizes[place : place + length]) < min_block_chars:
+                    boilerplate.append(place)
+                else:
+                    anchors[partner].update((place + nth, start + their_place + nth) for nth in range(length))
         if all(all(removed[place : place + length]) for place, _, length in pointers):
             continue
         # A diff keeps the order of lines. Blocks that were moved or repeated are found around their pointers.
@@ -145,6 +206,14 @@ def _removed_lines(outline: dict, pages: Iterator[dict], min_block_chars: int) -
                 block = aligner.block_around((place, their_place), theirs)
                 if sum(sizes[block]) >= min_block_chars:
                     removed[block] = [True] * (block.stop - block.start)
+
+    for place in boilerplate:
+        removed[place] = True
+    for partner, shared in anchors.items():
+        our_short = {place: line for line in set(their_short[partner].values()) for place in short[line]}
+        if not all(removed[place] for place in our_short):
+            for place in align_between(shared, our_short, their_short[partner]):
+                removed[place] = True
     return removed
 
 

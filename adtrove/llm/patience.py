@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter, defaultdict
-from collections.abc import Hashable, Iterator, Sequence
+from collections.abc import Hashable, Iterable, Iterator, Mapping, Sequence
 
 Match = tuple[int, int]
 
@@ -57,7 +57,23 @@ class Aligner:
                     yield places[first], their_place
 
 
-def _longest_rising(matches: Iterator[Match]) -> list[Match]:
+def align_between(anchors: Iterable[Match], ours: Mapping[int, Hashable], theirs: Mapping[int, Hashable]) -> list[int]:
+    """Our places of the lines that align before, between and after `anchors`. Each side gives its lines by place."""
+    chain = _longest_rising(sorted(set(anchors), key=lambda match: (match[1], -match[0])))
+    gaps, aligned = defaultdict(lambda: ({}, {})), []
+    for side, lines in enumerate((ours, theirs)):
+        bounds = [match[side] for match in chain]
+        for place in sorted(lines.keys() - bounds):
+            gaps[bisect_left(bounds, place)][side][place] = lines[place]
+    for our_gap, their_gap in gaps.values():
+        common = set(our_gap.values()) & set(their_gap.values())
+        places = [place for place, line in our_gap.items() if line in common]
+        aligner = Aligner([ours[place] for place in places])
+        aligned += [places[nth] for nth, _ in aligner.align([line for line in their_gap.values() if line in common])]
+    return aligned
+
+
+def _longest_rising(matches: Iterable[Match]) -> list[Match]:
     """The longest rising subsequence, by dealing onto piles as in the card game."""
     tops, previous = [], {}
     for match in matches:

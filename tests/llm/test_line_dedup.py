@@ -1,13 +1,14 @@
 """Patience diff, and which blocks of lines go."""
 
 import random
+from collections import defaultdict
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from adtrove.llm import line_dedup
 from adtrove.llm.line_dedup import deduplicate_lines, remove_shared_blocks
-from adtrove.llm.patience import Aligner
+from adtrove.llm.patience import Aligner, align_between
 from tests.llm.corpus import ODD_ROWS, assert_extra_columns_untouched, documents, prose
 from tests.support.tables import bag
 
@@ -17,6 +18,26 @@ def text(outline):
     return "\n".join(prose(ord(line), 12) if line.isupper() else line.strip() for line in outline)
 
 
+def remaining(spark, rows):
+    return dict(remove_shared_blocks(documents(spark, rows)).select("row.doc_id", "text").collect())
+
+
+def aligned_places(lines, blocks, seen):
+    """The short lines that align with the whole of a first holder. `seen` has each block's holder and place."""
+    tight = [(start, end) for start, end in blocks if lines[start] and lines[end - 1]]
+    least = {*dict(reversed(tight)).items(), *((start, end) for end, start in {e: s for s, e in tight}.items())}
+    anchors = defaultdict(list)
+    for start, end in least:
+        if lines[start:end] in seen:
+            holder, at = seen[lines[start:end]]
+            anchors[holder] += [(start + nth, at + nth) for nth in range(end - start)]
+
+    def short(side):
+        return {place: line for place, line in enumerate(side) if 0 < len(line) < 40}
+
+    return {place for holder in anchors for place in align_between(anchors[holder], short(lines), short(holder))}
+
+
 def test_unique_lines_are_aligned_before_frequent_ones():
     assert Aligner("xxxAy").align("zAxxx") == [(3, 1)]
     assert Aligner("1A.B.C2").align("3A4.5B6.C7") == [(1, 1), (2, 3), (3, 5), (4, 7), (5, 8)]
@@ -31,13 +52,38 @@ def test_an_alignment_pairs_equal_lines_in_order(ours, theirs):
     assert len(Aligner(ours).align(ours)) == len(ours)
 
 
+def test_lines_align_only_on_the_same_side_of_an_anchor():
+    assert align_between([(3, 4)], dict(enumerate("a1bXc2c")), dict(enumerate("3a45Xbc6c7"))) == [0, 4, 6]
+
+
+def test_short_lines_go_where_they_align_with_an_overlapping_document(spark):
+    cases = [(1, "aAbBcCdDe", "aAbBcCdDe"), (2, "aEbFCGe", "EFG"), (3, "aHbIe", "aHbIe"), (4, "eJCKa", "eJKa")]
+    rows = [(doc_id, text(outline)) for doc_id, outline, _ in cases]
+    assert remaining(spark, rows) == {doc_id: text(rest) for doc_id, _, rest in cases}
+
+
+def test_short_lines_align_beyond_the_pages_that_are_pointed_to(spark):
+    book, own = prose(0, 3_000), prose(1, 12)
+    rows = [(0, "Finis"), (1, f"{book}\nFinis"), (2, f"{book.splitlines()[0]}\n{own}\nFinis")]
+    assert remaining(spark, rows) == {**dict(rows), 2: own}
+
+
+def test_short_boilerplate_goes_and_clean_documents_stay(spark):
+    footers = ["All rights reserved.", "版权所有"]
+    footed = [(doc_id, f"Yes.\n{prose(doc_id, 24)}\n{footers[doc_id % 2]}") for doc_id in range(10)]
+    # Neither repeats within a document nor repeated rows make a line frequent.
+    clean = [(doc_id, f"So it is.\n{prose(doc_id, 24)}\nSo it is.\nYes.") for doc_id in range(10, 14)]
+    stripped = [(doc_id, whole.rpartition("\n")[0]) for doc_id, whole in footed[2:]]
+    assert remaining(spark, footed + clean + clean) == dict(footed[:2] + stripped + clean)
+
+
 def test_blocks_go_from_the_later_document(spark, as_if_large):
     # Each document's id, its outline, and what remains of it.
     cases = [
         (1, "Aa BCbDD", "Aa BCbDD"),
         (2, "Aa BCbDD", ""),
-        (3, "EAa BFb", "EFb"),
-        (3, "EAa BFb", "EFb"),
+        (3, "EAa BFb", "EF"),
+        (3, "EAa BFb", "EF"),
         (4, "DGCHA", "GH"),
         (5, "IaJ b", "IaJ b"),
         (6, "KBLBM", "KLM"),
@@ -65,16 +111,18 @@ def test_without_a_least_size_exactly_the_lines_of_earlier_documents_go(spark):
 
 
 def test_blocks_of_short_lines_go_wherever_their_single_lines_came_first(spark):
-    draw, seen, rows, expected = random.Random(2), set(), [], []
+    draw, seen, rows, expected = random.Random(2), {}, [], []
     menu = ["", *(letter * draw.randint(4, 22) for letter in "abcdefg"), "z" * 40]
     for doc_id in range(150):
         lines = tuple(draw.choices(menu, k=draw.choice([1, 8, 20, 80])))
         spans = [(start, end) for end in range(len(lines) + 1) for start in range(end)]
         blocks = [(start, end) for start, end in spans if sum(map(len, lines[start:end])) >= 40]
         shared = {place for start, end in blocks if lines[start:end] in seen for place in range(start, end)}
+        shared |= aligned_places(lines, blocks, seen)
         rows.append((doc_id, "\n".join(lines)))
         expected.append([line for place, line in enumerate(lines) if line and place not in shared])
-        seen.update(lines[start:end] for start, end in blocks)
+        for start, end in blocks:
+            seen.setdefault(lines[start:end], (lines, start))
     cleaned = sorted(remove_shared_blocks(documents(spark, rows)).select("row.doc_id", "text").collect())
     assert [row.text.split() for row in cleaned] == expected
 
