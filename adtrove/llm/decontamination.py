@@ -11,6 +11,8 @@ and for just those pairs the shared shingles are counted exactly, as text.
 
 Benchmarks repeat wording such as "which of the following is" in thousands of items, and so does the web. Such
 template shingles come last in an item's signature, so that they don't pair all those items and documents.
+
+An item with fewer words than a shingle needs no signature. It is looked up among the shingles of its own length.
 """
 
 from __future__ import annotations
@@ -21,11 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtrove.llm.arrays import bind
-from adtrove.llm.documents import document_key, keyed_rows, settle, whole_text
+from adtrove.llm.documents import document_key, keyed_rows, settle, whole_text, words_of
 from adtrove.operators.skew import join_lookup, join_small_lookup, prefilter
 
-WORD = r"[\p{L}\p{M}\p{N}]+"
-
 # The upper size of a partition over that of the one before.
 PARTITION_RATIO = 1.25
 
@@ -43,22 +43,27 @@ def find_contamination(
     """A row for each document and benchmark item of which it has at least `min_percent` of the distinct shingles.
 
     Returns document, item_id, n_item_shingles, n_shared and containment. Words are runs of letters and digits
-    in lower case, so other punctuation or spacing hides nothing. A text with too few words is one shingle, and
+    in lower case, so other punctuation or spacing hides nothing. In scripts without spaces they are single
+    characters. An item with too few words is one shingle, found wherever those words stand in a row, and
     one without words matches nothing. Repeated rows are reported once. There are no false reports, and a pair
     at the very threshold is missed with at most `miss_probability`.
     """
     if shingle_words < 1 or not 0 < min_percent <= 100:
         raise ValueError("shingle_words must be positive and min_percent between 1 and 100")
-    shingles = _shingles(shingle_words, lambda *words: F.concat_ws(" ", *words))
+    shingles = _shingles(shingle_words, _spelled)
     item = F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item")
     items = benchmark.select(item, whole_text()).distinct()
-    items = items.select("item", shingles.alias("shingles"), _sorted_hashes(shingle_words).alias("hashes"))
+    n_words = F.size(words_of(F.col("text"))).alias("n_words")
+    items = items.select("item", n_words, shingles.alias("shingles"), _sorted_hashes(shingle_words).alias("hashes"))
     items = settle(items.withColumn("n_needed", F.ceil(F.size("shingles") * F.lit(min_percent) / 100)))
-    items = items.where("n_needed > 0")
+    short = items.where(F.col("n_words").between(1, shingle_words - 1))
+    items = items.where(F.col("n_words") >= shingle_words).drop("n_words")
 
     texts = documents.select(document_key(), whole_text())
     queries = settle(_item_signatures(items, miss_probability))
-    return _verified(settle(_candidates(texts, queries, shingle_words)), texts, items, shingles)
+    found = _verified(settle(_candidates(texts, queries, shingle_words)), texts, items, shingles)
+    lengths = sorted(row.n_words for row in short.select("n_words").distinct().collect())
+    return found.unionByName(_quoted(texts, short, lengths)) if lengths else found
 
 
 def decontaminate(documents: DataFrame, benchmark: DataFrame, **parameters) -> DataFrame:
@@ -75,13 +80,29 @@ def _shingles(n_words: int, combine: Callable[..., Column]) -> Column:
         combined = F.transform(starts, lambda start: combine(*(F.get(words, start + nth) for nth in range(n_words))))
         return F.when(F.size(words) > 0, combined).otherwise(F.array())
 
-    return F.array_distinct(bind(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0), of_words))
+    return F.array_distinct(bind(words_of(F.col("text")), of_words))
+
+
+def _spelled(*words: Column) -> Column:
+    return F.concat_ws(" ", *words)
 
 
 def _sorted_hashes(n_words: int) -> Column:
     return F.sort_array(_shingles(n_words, F.xxhash64))
 
 
+def _quoted(texts: DataFrame, items: DataFrame, lengths: list[int]) -> DataFrame:
+    """The documents that have the one shingle of an item. `lengths` are the numbers of words of those shingles."""
+    wanted = items.select("item.item_id", F.explode("shingles").alias("shingle"))
+    shingles = F.concat(*(_shingles(length, _spelled) for length in lengths))
+    held = texts.select("document", F.explode(shingles).alias("shingle"))
+    held = settle(prefilter(held, wanted, ["shingle"]).distinct())
+    one = F.lit(1).cast("bigint")
+    return join_lookup(held, wanted, ["shingle"], "inner").select(
+        "document", "item_id", one.alias("n_item_shingles"), one.alias("n_shared"), F.lit(1.0).alias("containment")
+    )
+
+
 def _item_signatures(items: DataFrame, miss_probability: float) -> DataFrame:
     """Each hash of each item's signature, with the `depth` to which documents' signatures are searched for it.
 

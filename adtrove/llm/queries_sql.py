@@ -1,5 +1,7 @@
 """DuckDB statements of what some of the queries return, by brute force."""
 
+from adtrove.llm.documents import UNSPACED
+
 ARCHIVED_PAGES = """
 WITH payloads AS (
     SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest
@@ -13,16 +15,21 @@ SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response',
 FROM referring
 """
 
-BENCHMARK_LEAKS = r"""
+BENCHMARK_LEAKS = rf"""
 WITH texts AS (
     SELECT false AS is_item, doc_id AS id, text FROM documents
     UNION ALL SELECT true, item_id, text FROM benchmark
 ), worded AS (
-    SELECT is_item, id, regexp_extract_all(lower(text), '[\p{L}\p{M}\p{N}]+') AS words FROM texts
+    SELECT is_item, id, regexp_extract_all(
+        regexp_replace(lower(text), '[{UNSPACED}]\pM*', ' \0 ', 'g'), '[\pL\pM\pN]+'
+    ) AS words
+    FROM texts
+), lengths AS (
+    SELECT DISTINCT least(len(words), 5) AS n FROM worded WHERE is_item AND len(words) > 0
 ), shingles AS (
     SELECT DISTINCT is_item, id,
-           unnest([array_to_string(words[i : i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
-    FROM worded WHERE len(words) > 0
+           unnest([array_to_string(words[i : i + n - 1], ' ') FOR i IN range(1, len(words) - n + 2)]) AS shingle
+    FROM worded, lengths WHERE NOT is_item OR n = least(len(words), 5)
 ), items AS (
     SELECT id AS item_id, shingle, count(*) OVER (PARTITION BY id) AS n_item_shingles FROM shingles WHERE is_item
 )

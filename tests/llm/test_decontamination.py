@@ -3,9 +3,10 @@
 import random
 import re
 
+import duckdb
 import pytest
 
-from adtrove.llm import decontamination
+from adtrove.llm import decontamination, queries_sql
 from adtrove.llm.decontamination import decontaminate, find_contamination
 from tests.llm.corpus import ODD_ROWS, assert_extra_columns_untouched, documents, prose
 from tests.support.tables import bag
@@ -18,9 +19,9 @@ def benchmark(spark, items):
     return spark.createDataFrame(items, "item_id bigint, text string").selectExpr("*", "1 AS item", "2 AS shingles")
 
 
-def shingles(text):
+def shingles(text, n=5):
     words = re.findall(r"[^\W_]+", (text or "").lower())
-    return {tuple(words[start : start + 5]) for start in range(max(len(words) - 4, 1))} if words else set()
+    return {tuple(words[start : start + n]) for start in range(max(len(words) - n + 1, 1))} if words else set()
 
 
 def leaking_rows():
@@ -35,7 +36,8 @@ def leaking_rows():
 
 
 def all_leaks(rows, items):
-    held, wanted = ([(key, shingles(text)) for key, text in set(table)] for table in (rows, items))
+    held = [(doc_id, set().union(*(shingles(text, n) for n in range(1, 6)))) for doc_id, text in set(rows)]
+    wanted = [(item_id, shingles(text)) for item_id, text in set(items)]
     return [
         (doc_id, item_id, len(item), len(item & document), len(item & document) / len(item))
         for doc_id, document in held
@@ -56,6 +58,29 @@ def test_every_contained_item_is_found_and_no_other(spark, without_python):
     assert {0.8, 1.0} < {row[-1] for row in expected}
 
 
+def test_short_items_and_scripts_without_spaces_are_found_inside_documents(spark):
+    # These items and quotations are made up for the test.
+    items = ["Zugzwang", "blue whale", "Who wrote Faust?", "name the fifth planet", "Blue, whale!", "水的沸点是多少度？"]
+    items = list(enumerate([*items, "富士山", "แมวกินปลา"]))
+    quotes = [
+        ("ZUGZWANG, zugzwang", [(0, 1)]),
+        ("a blue\nwhale who wrote Faust", [(1, 1), (2, 1), (4, 1)]),
+        ("Name the fifth planet.", [(3, 1)]),
+        ("请问水的沸点是多少度呢", [(5, 4)]),
+        ("あれがMt富士山です", [(6, 1)]),
+        ("วันนี้แมวกินปลาทู", [(7, 4)]),
+        ("blue whales, whale blue, name the fifth, 富士の山", []),
+    ]
+    rows = [(doc_id, f"{prose(doc_id, 30)} {quote} {prose(99, 30)}") for doc_id, (quote, _) in enumerate(quotes)]
+    expected = bag((doc_id, item, n, n, 1.0) for doc_id, (_, leaks) in enumerate(quotes) for item, n in leaks)
+    assert found_leaks(spark, rows + rows, items + items) == expected
+
+    with duckdb.connect() as database:
+        database.register("documents", documents(spark, rows).select("doc_id", "text").toArrow())
+        database.register("benchmark", benchmark(spark, items).toArrow())
+        assert bag(database.sql(queries_sql.BENCHMARK_LEAKS).fetchall()) == expected
+
+
 def test_template_wording_pairs_nothing_but_still_counts(spark, monkeypatch):
     question, passage = prose(2000, 30), prose(2001, 60)
     items = [(number, f"{question} {prose(3000 + number, 10 + number % 20)}") for number in range(200)]
