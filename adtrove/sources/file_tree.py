@@ -7,6 +7,7 @@ no sink for loose files at all.
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Iterator
 from functools import partial, reduce
@@ -26,12 +27,19 @@ from adtrove.sources.locations import Location, open_in_task
 MAX_NAME_BYTES = 255
 MAX_PATH_BYTES = 4_095
 
-# The work of one reading task, where opening a file counts like reading so many bytes.
+# The work of one task, where opening a file counts like moving so many bytes: a request, or a block of a disk.
 TASK_BYTES = 256 << 20
 OPEN_COST_BYTES = 64 << 10
+MOUNTED_OPEN_COST_BYTES = 4 << 10
+# Up to this size, creating or finding a file takes longer than moving its bytes.
+SMALL_FILE_BYTES = 16 << 10
 # The most that a task reads or lists before it hands rows on.
 BATCH_BYTES = 32 << 20
 NAMES_PER_BATCH = 10_000
+# How many files a task asks a disk for at once.
+FILES_AHEAD = 128
+# Folders differ widely in size, so a core that is done with a small one should find another task.
+LISTING_TASKS_PER_CORE = 8
 
 _ENTRIES = pa.schema(
     {"path": pa.string(), "is_folder": pa.bool_(), "size": pa.int64(), "modified_at": pa.timestamp("us")}
@@ -48,8 +56,12 @@ def write_files(files: DataFrame, root: str, may_exist: bool = False) -> int:
 
     Returns the number of rows that were skipped because their path can't name a file there: it would
     leave the root, is too long, or is a folder of another path. A retried task writes the same files.
+
+    A large file is written by the task that holds it, so its bytes are never shuffled. Small ones are spread
+    evenly first, however they are ordered and however many fit into one split of the input.
     """
-    location = Location(files.sparkSession, root)
+    spark = files.sparkSession
+    location = Location(spark, root)
     if location.exists() and not may_exist:
         raise FileExistsError(f"{root} exists already")
     uri = location.uri()
@@ -57,15 +69,16 @@ def write_files(files: DataFrame, root: str, may_exist: bool = False) -> int:
     file_system.create_dir(base)
 
     path = F.col("path")
-    fits = F.forall(F.split(path, "/"), is_file_name) & (F.octet_length(path) < MAX_PATH_BYTES - len(base.encode()))
+    fits = _has_only_file_names(path) & (F.octet_length(path) < MAX_PATH_BYTES - len(base.encode()))
 
     # All folders come first, so that a folder and a file of one name always end the same way.
-    folders = files.where(fits).select(F.regexp_extract(path, r"(?s)\A(.*)/", 1).alias("path")).distinct()
-    folders.mapInArrow(partial(_make_folders, uri), folders.schema).write.format("noop").mode("append").save()
+    folders = files.where(fits).groupBy(_folder(path).alias("path")).count()
+    n_files = folders.mapInArrow(partial(_make_folders, uri), folders.schema).agg(F.sum("count")).first()[0] or 0
 
     rows = files.select(F.when(fits, path).alias("path"), "content")
-    skipped = rows.mapInArrow(partial(_write_batches, uri), "skipped bigint")
-    return skipped.agg(F.sum("skipped")).first()[0] or 0
+    left = rows.mapInArrow(partial(_write_batches, uri, SMALL_FILE_BYTES + 1), rows.schema)
+    spread = _spread_over_writers(left, _n_tasks(spark, uri, n_files))
+    return spread.mapInArrow(partial(_write_batches, uri, 0), rows.schema).count()
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
@@ -76,18 +89,53 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     while True:
         levels.append(checkpoint(folders.mapInArrow(lister, schema)))
         below = levels[-1].where("is_folder").select("path")
-        if below.isEmpty():
+        if not (n_folders := below.count()):
             return reduce(DataFrame.union, levels).where(~F.col("is_folder")).drop("is_folder")
-        folders = below.repartition(spark.sparkContext.defaultParallelism, "path")
+        folders = below.repartition(min(n_folders, LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism))
 
 
 def read_files(listing: DataFrame, root: str) -> DataFrame:
-    """Add content to rows of `list_files`. They are spread evenly first, however full one folder is."""
+    """Add content to rows of `list_files`. They are spread evenly first, however full one folder is.
+
+    Small files are read in the order in which they were written, which is how they lie on a disk.
+    """
     spark = listing.sparkSession
-    work = listing.agg(F.sum(F.col("size") + OPEN_COST_BYTES)).first()[0] or 0
-    n_tasks = max(spark.sparkContext.defaultParallelism, work // TASK_BYTES)
+    uri = Location(spark, root).uri()
+    is_small = F.col("size") <= SMALL_FILE_BYTES
+    totals = listing.groupBy(is_small).agg(F.count("*"), F.sum("size")).collect()
+    n_tasks = {small: _n_tasks(spark, uri, n_files, n_bytes) for small, n_files, n_bytes in totals}
+
+    order = ["modified_at", "path"]
+    large = listing.where(~is_small).repartition(n_tasks.get(False, 1), "path")
+    small = listing.where(is_small).repartitionByRange(n_tasks.get(True, 1), *order).sortWithinPartitions(*order)
     schema = StructType([*listing.schema, StructField("content", BinaryType())])
-    return listing.repartition(n_tasks, "path").mapInArrow(partial(_read_batches, Location(spark, root).uri()), schema)
+    return large.union(small).mapInArrow(partial(_read_batches, uri), schema)
+
+
+def _has_only_file_names(path: Column) -> Column:
+    """Whether `is_file_name` holds for every segment of `path`. Only a long path has to be split to tell."""
+    framed = F.concat(F.lit("/"), path, F.lit("/"))
+    misnamed = framed.contains("//") | framed.contains("/./") | framed.contains("/../") | path.contains("\0")
+    return F.when(F.octet_length(path) <= MAX_NAME_BYTES, ~misnamed).otherwise(
+        F.forall(F.split(path, "/"), is_file_name)
+    )
+
+
+def _folder(path: Column) -> Column:
+    return F.regexp_extract(path, r"(?s)\A(.*)/", 1)
+
+
+def _n_tasks(spark: SparkSession, uri: str, n_files: int, n_bytes: int = 0) -> int:
+    """How many tasks share files below `uri`: equally many for each core."""
+    cores = spark.sparkContext.defaultParallelism
+    work = n_bytes + n_files * (MOUNTED_OPEN_COST_BYTES if uri.startswith("file:") else OPEN_COST_BYTES)
+    return cores * max(math.ceil(work / TASK_BYTES / cores), 1)
+
+
+def _spread_over_writers(files: DataFrame, n_tasks: int) -> DataFrame:
+    """Equal shares of `files`. A folder takes one new file at a time, so each share has its own order of folders."""
+    turn = F.xxhash64(_folder(F.col("path")), F.spark_partition_id())
+    return files.repartition(n_tasks, "path").sortWithinPartitions(turn)
 
 
 def _make_folders(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,7 +146,27 @@ def _make_folders(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         yield batch
 
 
+def _has_descriptors(file_system: FileSystem) -> bool:
+    """Whether files can be handled by plain system calls, which cost a small file far less than a stream does."""
+    return isinstance(file_system, LocalFileSystem) and hasattr(os, "posix_fadvise")
+
+
+def _write_mounted_file(path: str, content: memoryview) -> bool:
+    try:
+        descriptor = os.open(path.encode(), os.O_WRONLY | os.O_CREAT | os.O_TRUNC, 0o666)
+    except IsADirectoryError:
+        return False
+    try:
+        while content:
+            content = content[os.write(descriptor, content) :]
+    finally:
+        os.close(descriptor)
+    return True
+
+
 def _write_file(file_system: FileSystem, path: str, content: pa.Buffer) -> bool:
+    if _has_descriptors(file_system):
+        return _write_mounted_file(path, memoryview(content))
     try:
         stream = file_system.open_output_stream(path, compression=None)
     except OSError:
@@ -110,15 +178,16 @@ def _write_file(file_system: FileSystem, path: str, content: pa.Buffer) -> bool:
     return True
 
 
-def _write_batches(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_batches(uri: str, min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write the files of at least `min_bytes`, and hand on the rows that weren't written."""
     file_system, base = open_in_task(uri)
     for batch in batches:
-        written = sum(
-            _write_file(file_system, f"{base}/{path}", content.as_buffer())
-            for path, content in zip(batch["path"].to_pylist(), batch["content"])
-            if path is not None
-        )
-        yield pa.record_batch({"skipped": [batch.num_rows - written]})
+        contents = (content.as_buffer() for content in batch["content"])
+        left = [
+            path is None or len(content) < min_bytes or not _write_file(file_system, f"{base}/{path}", content)
+            for path, content in zip(batch["path"].to_pylist(), contents)
+        ]
+        yield batch.filter(pa.array(left, pa.bool_()))
 
 
 def _entries(file_system: FileSystem, folder: str) -> Iterator[tuple[str, bool, int | None, int | None]]:
@@ -164,14 +233,39 @@ def _list_folders(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         yield pa.record_batch(list(map(list, zip(*some))), schema=_ENTRIES)
 
 
+def _mounted_contents(files: list[tuple[str, int]]) -> Iterator[bytes]:
+    """Like `_contents`, for a few files. The disk is asked for the starts of all before the first is waited for."""
+    descriptors = []
+    try:
+        for path, _ in files:
+            descriptors.append(os.open(path, os.O_RDONLY))
+            os.posix_fadvise(descriptors[-1], 0, SMALL_FILE_BYTES, os.POSIX_FADV_WILLNEED)
+        for descriptor, (_, size) in zip(descriptors, files):
+            yield b"".join(iter(partial(os.read, descriptor, max(size, SMALL_FILE_BYTES)), b""))
+    finally:
+        for descriptor in descriptors:
+            os.close(descriptor)
+
+
+def _contents(file_system: FileSystem, files: list[tuple[str, int]]) -> Iterator[bytes]:
+    """All bytes of each file, one by one. Files are given by path and listed size, which may be out of date."""
+    if _has_descriptors(file_system):
+        for start in range(0, len(files), FILES_AHEAD):
+            yield from _mounted_contents(files[start : start + FILES_AHEAD])
+        return
+    for path, _ in files:
+        with file_system.open_input_file(path) as file:
+            yield file.read()
+
+
 def _read_batches(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_system, base = open_in_task(uri)
     for batch in batches:
+        files = [(f"{base}/{path}", size) for path, size in zip(batch["path"].to_pylist(), batch["size"].to_pylist())]
         contents, n_bytes = [], 0
-        for end, path in enumerate(batch["path"].to_pylist(), start=1):
-            with file_system.open_input_file(f"{base}/{path}") as file:
-                contents.append(file.read())
-            n_bytes += len(contents[-1])
+        for end, content in enumerate(_contents(file_system, files), start=1):
+            contents.append(content)
+            n_bytes += len(content)
             if n_bytes >= BATCH_BYTES or end == batch.num_rows:
                 yield batch[end - len(contents) : end].append_column("content", pa.array(contents, pa.binary()))
                 contents, n_bytes = [], 0
